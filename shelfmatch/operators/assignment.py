@@ -12,14 +12,14 @@ import heapq
 import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from typing import Iterator
+from typing import Iterator, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.graph import connected_components
-from shelfmatch.operators.scaling import as_lookup, number_within, repeat_rows, tasks_for, top_per_group
+from shelfmatch.operators.scaling import number_within, repeat_rows, tasks_for, top_per_group
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
 from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import materialize, measure, stage
@@ -61,35 +61,55 @@ def _hand_out_records(flows: DataFrame, space: VectorSpace) -> DataFrame:
 
 
 def _solve_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    components = itertools.groupby(rows, lambda row: row["component"])
-    flows = (flow for _, edges in components for flow in _Transport(list(edges)).solve())
-    while chunk := list(itertools.islice(flows, 50_000)):
+    def flows() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in itertools.groupby(rows, lambda row: row["component"]):
+            component = list(group)
+            edges = [Edge(*(row[name] for name in Edge._fields)) for row in component]
+            for row, units in zip(component, best_flow(edges)):
+                if units:
+                    yield {name: row[name] for name in (*VECTOR_PAIR, "similarity")} | {"units": units}
+
+    found = flows()
+    while chunk := list(itertools.islice(found, 50_000)):
         yield pa.RecordBatch.from_pylist(chunk)
 
 
+class Edge(NamedTuple):
+    left_vector: int
+    right_vector: int
+    left_copies: int
+    right_copies: int
+    billionths: int
+
+
+def best_flow(edges: list[Edge]) -> list[int]:
+    """The units of each edge in an optimal solution of one component."""
+    transport = _Transport(edges)
+    for source, copies in {edge.left_vector: edge.left_copies for edge in edges}.items():
+        transport.place(source, copies)
+    return [transport.holders[edge.right_vector][edge.left_vector] for edge in edges]
+
+
 class _Transport:
-    """One component. ``profit[left] + price[right]`` never falls below the weight of an edge, and
-    equals it on the edges in use; a solution with that property is optimal."""
+    """A solution that is optimal for the left vectors placed so far.
+
+    The proof is kept alongside: ``profit[left] + price[right]`` is at least the weight of every edge,
+    and equals it on the edges in use.
+    """
 
-    def __init__(self, edges: list[dict]):
-        self.edges = edges
+    def __init__(self, edges: list[Edge]):
         self.offers = defaultdict(list)
         for edge in edges:
-            self.offers[edge["left_vector"]].append((edge["right_vector"], edge["billionths"]))
-        self.supply = {edge["left_vector"]: edge["left_copies"] for edge in edges}
-        self.spare = {edge["right_vector"]: edge["right_copies"] for edge in edges}
+            self.offers[edge.left_vector].append((edge.right_vector, edge.billionths))
+        self.spare = {edge.right_vector: edge.right_copies for edge in edges}
         self.holders = defaultdict(Counter)
         self.profit, self.price = Counter(), Counter()
 
-    def solve(self) -> Iterator[dict]:
-        for source, waiting in self.supply.items():
-            self.profit[source] = max(0, *(weight - self.price[right] for right, weight in self.offers[source]))
-            while waiting:
-                waiting -= self._move(self._cheapest_path(source), waiting)
-        for edge in self.edges:
-            if units := self.holders[edge["right_vector"]][edge["left_vector"]]:
-                yield {name: edge[name] for name in (*VECTOR_PAIR, "similarity")} | {"units": units}
+    def place(self, source: int, copies: int) -> None:
+        self.profit[source] = max(0, *(weight - self.price[right] for right, weight in self.offers[source]))
+        while copies:
+            copies -= self._move(self._cheapest_path(source), copies)
 
     def _cheapest_path(self, source: int) -> list[int]:
         """Left and right vectors in turn, ending at a spare right copy or at a left copy that gives up."""

@@ -15,6 +15,8 @@ BROADCAST_BYTES = 32 * 2**20
 # A task is worth starting for the lower number of rows, and should not get more than the higher.
 MIN_TASK_ROWS = 20_000
 TASK_ROWS = 2_000_000
+# The most rows of one group that a window may bring together in a task.
+GROUP_ROWS = 5_000_000
 # A hot join key is cut into cells with about this many rows from each side.
 CELL_ROWS = 1_500
 
@@ -115,7 +117,7 @@ def number_within(
     Groups too large for one task are range-partitioned. A row's number is then its position in its
     own partition plus the number of the group's rows in earlier partitions.
     """
-    if largest_group <= TASK_ROWS:
+    if largest_group <= GROUP_ROWS:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     ordered = materialize(
         rows.repartitionByRange(tasks_for(rows.sparkSession, largest_group), group, *order)

@@ -42,8 +42,7 @@ def similarity_join(left: VectorSet, right: VectorSet, min_similarity: float) ->
 
 def self_similarity_join(vectors: VectorSet, min_similarity: float) -> DataFrame:
     """``(id_a, id_b, similarity)`` for the unordered pairs of different records of one catalog."""
-    threshold = least_billionths(min_similarity)
-    candidates = _candidates(vectors, vectors, threshold).where(
+    candidates = candidate_vectors(vectors, vectors, min_similarity).where(
         "left_vector < right_vector OR (left_vector = right_vector AND has_copies)"
     )
     pairs = _verified(candidates, vectors, vectors)
@@ -56,7 +55,12 @@ def self_similarity_join(vectors: VectorSet, min_similarity: float) -> DataFrame
 
 def similar_vectors(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
     """The vector pairs that reach ``min_similarity``."""
-    return _verified(_candidates(left, right, least_billionths(min_similarity)), left, right)
+    return _verified(candidate_vectors(left, right, min_similarity), left, right)
+
+
+def candidate_vectors(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
+    """The vector pairs that the bounds cannot rule out, before they are scored."""
+    return _candidates(left, right, least_billionths(min_similarity))
 
 
 def vectors_above_floors(left: VectorSet, right: VectorSet, floors: DataFrame, lowest: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import scaling
-from shelfmatch.operators.scaling import balanced_join, broadcast_if_small, tasks_for
+from shelfmatch.operators.scaling import as_lookup, balanced_join, broadcast_if_small, tasks_for
 from shelfmatch.operators.text import token_counts
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.sources.scratch import materialize, measure
@@ -186,45 +186,43 @@ def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> tu
             "coalesce(transform(entries.weight, w -> w / length), array()) AS weights",
             "coalesce(transform(entries.rest, r -> float(r / length)), array()) AS rests",
         )
-        .selectExpr("*", "xxhash64(terms, weights) AS digest_a", "xxhash64(weights, terms) AS digest_b")
     )
-    totals = {"records": "1", "postings": "size(terms)", "id_bytes": "octet_length(string(id))"}
-    vectors, size = measure(
-        vectors,
-        **{f"{s}_{name}": f"sum(if(side = '{s}', {sql}, 0))" for s in SIDES for name, sql in totals.items()},
+    sizes = {
+        "n_records": "count_if({own})",
+        "n_postings": "sum(if({own}, size(terms), 0))",
+        "id_bytes": "sum(if({own}, octet_length(string(id)), 0))",
+        "most_copies": "max(if({own}, copies, 0))",
+    }
+    records, size = measure(
+        _mark_copies(vectors, n_postings),
+        **{f"{side}_{name}": sql.format(own=f"side = '{side}'") for side in SIDES for name, sql in sizes.items()},
     )
-    records, most_copies = _mark_copies(vectors)
-    records = materialize(records)
     return tuple(
-        VectorSet(
-            records.where(f"side = '{side}'"),
-            n_records=size[f"{side}_records"],
-            n_postings=size[f"{side}_postings"],
-            id_bytes=size[f"{side}_id_bytes"],
-            most_copies=most_copies[side],
-        )
+        VectorSet(records.where(f"side = '{side}'"), **{name: size[f"{side}_{name}"] for name in sizes})
         for side in SIDES
     )
 
 
-def _mark_copies(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Add ``vector``, ``copies`` and ``first_id``; also return the most copies on each side.
+def _mark_copies(vectors: DataFrame, largest_group: int) -> DataFrame:
+    """Add ``vector``, ``copies`` and ``first_id``. Vectors are compared by a 128-bit digest.
 
-    Vectors are compared by their 128-bit digest, so that the arrays need not be shuffled to count them.
+    An empty vector matches nothing, so it stays on its own.
     """
-    key = ["side", "digest_a", "digest_b"]
-    repeated, size = measure(
-        vectors.where("size(terms) > 0")
-        .groupBy(*key)
-        .agg(F.expr("min(record) AS vector"), F.expr("count(*) AS copies"), F.expr("min(id) AS first_id"))
-        .where("copies > 1"),
-        n_bytes="sum(octet_length(string(first_id)) + 72)",
-        **{f"most_{side}": f"max(if(side = '{side}', copies, 1))" for side in SIDES},
-    )
-    own = {"vector": "record", "copies": "1", "first_id": "id"}
-    records = (
-        vectors.join(broadcast_if_small(repeated, size["n_bytes"]), key, "left")
-        .withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in own.items()})
-        .drop("digest_a", "digest_b")
+    digests = {"digest_a": "xxhash64(terms, weights)", "digest_b": "if(size(terms) = 0, record, xxhash64(weights, terms))"}
+    shared = {"vector": "min(record)", "copies": "count(*)", "first_id": "min(id)"}
+    key = ["side", *digests]
+    vectors = vectors.selectExpr("*", *(f"{sql} AS {name}" for name, sql in digests.items()))
+    if largest_group <= scaling.GROUP_ROWS:
+        group = f"OVER (PARTITION BY {', '.join(key[::-1])})"
+        spread = vectors.repartition(tasks_for(vectors.sparkSession, largest_group), *key)
+        return spread.selectExpr("*", *(f"{sql} {group} AS {name}" for name, sql in shared.items())).drop(*digests)
+
+    # One group of copies could be too large for a task, so only digests are shuffled, pre-aggregated.
+    vectors = materialize(vectors)
+    groups = vectors.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in shared.items()))
+    alone = {"vector": "record", "copies": "1", "first_id": "id"}
+    return (
+        vectors.join(as_lookup(groups.where("copies > 1")), key, "left")
+        .withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in alone.items()})
+        .drop(*digests)
     )
-    return records, {side: max(1, size[f"most_{side}"]) for side in SIDES}

@@ -1 +1,13 @@
 """Complete jobs. Each takes a session and the paths of its input, and returns a DataFrame."""
+
+import inspect
+
+from shelfmatch.plans import approximate, corpus, linking, models, quality, refresh, scoring
+
+# Every public function of these modules is a job that runs on a folder of tables.
+TABLE_JOBS = {
+    name: function
+    for module in (corpus, scoring, linking, quality, approximate, models, refresh)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}

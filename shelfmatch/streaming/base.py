@@ -5,10 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import landed
 
 
@@ -17,14 +18,16 @@ class StreamJob(ABC):
 
     Spark's checkpoint replays an unfinished micro-batch with the same number and rows, and the tables
     ignore a batch number that they already hold. A job that is started again on the same folder
-    therefore neither loses nor doubles anything.
+    therefore neither loses nor doubles anything. ``catalogs`` supplies whatever stays fixed.
     """
 
+    # The table whose rows arrive. Without one, the stream holds the ``(file_name, line)`` of text files.
+    feed: str | None = None
     # The column that names an event, if events can be delivered more than once.
     event_id: str | None = None
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, catalogs: Catalogs, folder: str):
+        self.spark = catalogs.spark
         self.folder = folder
 
     @abstractmethod

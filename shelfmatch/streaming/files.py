@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfmatch.operators.changes import StoredDictionary
-from shelfmatch.operators.text import StopWords
+from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.lines import data_lines, parse_products, rejected_lines
 from shelfmatch.sources.scratch import materialize
 from shelfmatch.sources.store import BatchTable
@@ -15,13 +15,13 @@ from shelfmatch.streaming.base import StreamJob, sum_by
 class CatalogIngest(StreamJob):
     """Parse ``(file_name, line)`` rows into ``records`` and ``quarantine``, with a load report per file."""
 
-    def __init__(self, spark: SparkSession, folder: str, dialect: str = "line"):
-        super().__init__(spark, folder)
+    def __init__(self, catalogs: Catalogs, folder: str, dialect: str = "line"):
+        super().__init__(catalogs, folder)
         self.dialect = dialect
-        self.records = BatchTable(spark, f"{folder}/records", "file_name string, id string, text string")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string")
+        self.records = BatchTable(self.spark, f"{folder}/records", "file_name string, id string, text string")
+        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", "file_name string, line string")
         counts = "file_name string, n_data bigint, n_header bigint, n_malformed bigint"
-        self.report = BatchTable(spark, f"{folder}/report", counts, fold=sum_by("file_name"))
+        self.report = BatchTable(self.spark, f"{folder}/report", counts, fold=sum_by("file_name"))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(parse_products(rows, self.dialect))
@@ -38,10 +38,10 @@ class CatalogIngest(StreamJob):
 class DictionaryBuilder(StreamJob):
     """Keep the IDF dictionary of all catalog lines received so far."""
 
-    def __init__(self, spark: SparkSession, folder: str, stopwords: StopWords, dialect: str = "line"):
-        super().__init__(spark, folder)
+    def __init__(self, catalogs: Catalogs, folder: str, dialect: str = "line"):
+        super().__init__(catalogs, folder)
         self.dialect = dialect
-        self.dictionary = StoredDictionary(spark, f"{folder}/dictionary", stopwords)
+        self.dictionary = StoredDictionary(self.spark, f"{folder}/dictionary", catalogs.stopwords)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         self.dictionary.add(batch, data_lines(parse_products(rows, self.dialect)))

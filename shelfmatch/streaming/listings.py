@@ -1,12 +1,11 @@
 """Streaming jobs over the feed of listing changes.
 
 The dictionary is fixed: updates never change it, and tokens that it lacks are dropped before scoring.
-Left vectors must keep all their terms, because an update may hold any known token.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.time import utc_day
@@ -14,8 +13,9 @@ from shelfmatch.operators.changes import VERSION, latest_updates
 from shelfmatch.operators.neighbours import best_records
 from shelfmatch.operators.similarity import similar_vectors, similarity_join
 from shelfmatch.operators.text import StopWords, latest_rows, to_records, tokenize
-from shelfmatch.operators.vectors import VectorSet, VectorSpace, vectorize
+from shelfmatch.operators.vectors import VectorSet, apply_dictionary, vectorize
 from shelfmatch.operators.weighting import Dictionary
+from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import materialize
 from shelfmatch.sources.store import BatchTable
 from shelfmatch.streaming.base import StreamJob, sum_by
@@ -24,17 +24,19 @@ _HAS_CONTENT = "id IS NOT NULL AND NOT is_deleted"
 
 
 class _MatchingJob(StreamJob):
-    def __init__(
-        self, spark: SparkSession, folder: str, space: VectorSpace, stopwords: StopWords, threshold: float = 0.5
-    ):
-        super().__init__(spark, folder)
-        self.space = space
-        self.stopwords = stopwords
+    feed = "listing_updates"
+
+    def __init__(self, catalogs: Catalogs, folder: str, threshold: float = 0.5):
+        super().__init__(catalogs, folder)
+        self.stopwords = catalogs.stopwords
         self.threshold = threshold
+        corpus = materialize(catalogs.corpus())
+        # Products keep all their terms, because an update may hold any token that the dictionary knows.
+        self.products, _, self.dictionary = apply_dictionary(corpus.where("side = 'left'"), Dictionary.fit(corpus))
 
     def _vectorize(self, updates: DataFrame, key: str) -> VectorSet:
         tokens = tokenize(to_records(updates.where(_HAS_CONTENT)), self.stopwords)
-        return vectorize(tokens.selectExpr(f"{key} AS id", "tokens"), self.space.dictionary, keep="df_left > 0")
+        return vectorize(tokens.selectExpr(f"{key} AS id", "tokens"), self.dictionary, keep="df_left > 0")
 
 
 class ListingMatches(_MatchingJob):
@@ -56,7 +58,7 @@ class ListingMatches(_MatchingJob):
 
     def _matches(self, updates: DataFrame) -> DataFrame:
         versions = self._vectorize(updates, "struct(update_id, id)")
-        return similarity_join(self.space.left, versions, self.threshold).selectExpr(
+        return similarity_join(self.products, versions, self.threshold).selectExpr(
             "right_id.update_id", "left_id", "right_id.id AS right_id", "similarity"
         )
 
@@ -86,23 +88,24 @@ class CurrentLinks(_MatchingJob):
 
     def _relink(self, updates: DataFrame) -> DataFrame:
         latest = materialize(latest_updates(updates))
-        listings, products = self._vectorize(latest, "id"), self.space.left
-        best = listings.with_ids(best_records(similar_vectors(listings, products, self.threshold), products, 1), "left")
-        links = best.selectExpr("left_id AS id", "right_id AS left_id", "similarity")
+        listings = self._vectorize(latest, "id")
+        best = best_records(similar_vectors(listings, self.products, self.threshold), self.products, 1)
+        links = listings.with_ids(best, "left").selectExpr("left_id AS id", "right_id AS left_id", "similarity")
         return latest.select("id", "effective_at", "update_id", "is_deleted").join(links, "id", "left")
 
 
 class VocabularyDrift(StreamJob):
     """Count per day how much incoming text the dictionary does not know, to tell when to fit it again."""
 
+    feed = "listing_updates"
     event_id = "update_id"
 
-    def __init__(self, spark: SparkSession, folder: str, dictionary: Dictionary, stopwords: StopWords):
-        super().__init__(spark, folder)
-        self.dictionary = dictionary
-        self.stopwords = stopwords
+    def __init__(self, catalogs: Catalogs, folder: str):
+        super().__init__(catalogs, folder)
+        self.stopwords = catalogs.stopwords
+        self.dictionary = Dictionary.fit(catalogs.corpus())
         schema = "day date, n_updates bigint, n_affected bigint, n_tokens bigint, n_unknown bigint"
-        self.days = BatchTable(spark, f"{folder}/drift", schema, fold=sum_by("day"))
+        self.days = BatchTable(self.spark, f"{folder}/drift", schema, fold=sum_by("day"))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         per_update = (

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfmatch.functions.scores import reaches
 from shelfmatch.functions.time import utc_day
 from shelfmatch.operators.evaluation import flag_gold
 from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.operators.similarity import PAIR, score_pairs
-from shelfmatch.operators.vectors import VectorSpace
+from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.store import BatchTable
 from shelfmatch.streaming.base import StreamJob, sum_by
 
@@ -26,15 +26,16 @@ _OUTCOMES = {
 class RequestQuality(StreamJob):
     """Score requests as they arrive, and keep daily confusion counts against the known matches."""
 
+    feed = "pair_requests"
     event_id = "request_id"
 
-    def __init__(self, spark: SparkSession, folder: str, space: VectorSpace, gold: DataFrame, threshold: float = 0.5):
-        super().__init__(spark, folder)
-        self.space = space
-        self.gold = as_lookup(gold)
+    def __init__(self, catalogs: Catalogs, folder: str, threshold: float = 0.5):
+        super().__init__(catalogs, folder)
+        self.space = catalogs.vectors()
+        self.gold = as_lookup(catalogs.gold)
         self.threshold = threshold
         schema = "day date, " + ", ".join(f"{name} bigint" for name in _OUTCOMES)
-        self.days = BatchTable(spark, f"{folder}/quality", schema, fold=sum_by("day"))
+        self.days = BatchTable(self.spark, f"{folder}/quality", schema, fold=sum_by("day"))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         asked = rows.groupBy(utc_day("requested_at").alias("day"), *PAIR).count()

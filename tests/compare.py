@@ -1,14 +1,38 @@
-"""Running the SQL definitions in DuckDB, and comparing tables regardless of row order."""
+"""Running jobs and their SQL definitions, and comparing results regardless of row order."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from shelfmatch.sources.tables import SCHEMAS
 
 
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with nulls first."""
+    rows = map(tuple, table.select(*columns or table.columns).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def scores_of(table: DataFrame) -> dict[tuple, float]:
+    """``similarity`` by the pair in the first two columns. No pair may come twice."""
+    rows = table.collect()
+    scores = {(row[0], row[1]): row.similarity for row in rows}
+    assert len(scores) == len(rows)
+    return scores
+
+
+def run_together(jobs: dict[Hashable, Callable[[], DataFrame]]) -> dict[Hashable, Future[pa.Table]]:
+    """Run jobs side by side: on tiny tables a single one leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(lambda job: job().toArrow(), job) for key, job in jobs.items()}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
