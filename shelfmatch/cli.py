@@ -14,9 +14,8 @@ from shelfmatch import streaming
 from shelfmatch.plans import TABLE_JOBS, deliveries
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.session import get_session
-from shelfmatch.sources.lines import GOLD_HEADER, stream_lines
+from shelfmatch.sources.lines import GOLD_HEADER
 from shelfmatch.sources.store import write_table
-from shelfmatch.sources.tables import stream_table
 
 # These commands store their own result. The result of any other goes to ``<output>/result``.
 LOADING_COMMANDS = {
@@ -68,9 +67,7 @@ def _run_on_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = STREAM_JOBS[args.job](Catalogs(spark, args.data), args.output, **dict(args.set))
-    stream = stream_table(spark, args.input, job.feed) if job.feed else stream_lines(spark, args.input)
-    job.start(stream, args.every).awaitTermination()
-    return job.result()
+    return job.follow(args.input, args.every)
 
 
 def _store(result: DataFrame, output_dir: str | None) -> DataFrame:

@@ -11,11 +11,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def statements(folder: Path = _HERE) -> dict[str, str]:
-    """The complete statement for each definition in ``folder``, by job name."""
+def statement(query: str, folder: Path = _HERE) -> str:
+    """``query`` with the shared relations in front: these, and those of ``folder`` if it has its own."""
     shared_files = (path / "_shared.sql" for path in dict.fromkeys([_HERE, folder]))
     shared = ",\n".join(path.read_text(encoding="utf-8") for path in shared_files if path.exists())
-    return {
-        path.stem: f"WITH RECURSIVE\n{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(folder.glob("[!_]*.sql"))
-    }
+    return f"WITH RECURSIVE\n{shared}\nSELECT * FROM (\n{query})"
+
+
+def statements(folder: Path = _HERE) -> dict[str, str]:
+    """The complete statement for each definition in ``folder``, by job name."""
+    return {path.stem: statement(path.read_text(encoding="utf-8"), folder) for path in sorted(folder.glob("[!_]*.sql"))}

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmatch.plans.catalogs import Catalogs
+from shelfmatch.sources.lines import stream_lines
 from shelfmatch.sources.scratch import landed
+from shelfmatch.sources.tables import stream_table
 
 
 class StreamJob(ABC):
@@ -47,9 +49,13 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(stream).awaitTermination()
+    def follow(self, inbox: str, interval: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+        """Run on the files that arrive in the folder ``inbox`` until the stream ends, and return the result."""
+        if self.feed:
+            stream = stream_table(self.spark, inbox, self.feed, files_per_batch)
+        else:
+            stream = stream_lines(self.spark, inbox, files_per_batch)
+        self.start(stream, interval).awaitTermination()
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
