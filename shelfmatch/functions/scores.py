@@ -38,16 +38,21 @@ def score_bin(n_thresholds: int = 100, score: str = "similarity") -> Column:
     return F.floor(billionths(score) * n_thresholds / BILLION).cast("int")
 
 
-def dot_product(left: str = "left", right: str = "right") -> Column:
-    """Dot product of two sparse vectors, held in ``<prefix>_terms`` and ``<prefix>_weights``.
+def dot_product() -> Column:
+    """Dot product of the sparse vectors ``left_terms, left_weights`` and ``right_terms, right_weights``.
 
-    The time is linear in the lengths of the vectors.
+    A few ``shared_terms`` are quickest looked up one by one. Otherwise the vectors are merged as maps,
+    which keeps the time linear in their lengths. Both ways add the same products in the same order.
     """
-    return F.expr(f"""
+    return F.expr("""
         aggregate(
-            map_values(map_zip_with(
-                map_from_arrays({left}_terms, {left}_weights),
-                map_from_arrays({right}_terms, {right}_weights),
-                (term, a, b) -> coalesce(a * b, 0D))),
+            if(size(shared_terms) <= 12,
+                transform(shared_terms, term ->
+                    left_weights[array_position(left_terms, term) - 1]
+                    * right_weights[array_position(right_terms, term) - 1]),
+                map_values(map_zip_with(
+                    map_from_arrays(left_terms, left_weights),
+                    map_from_arrays(right_terms, right_weights),
+                    (term, a, b) -> coalesce(a * b, 0D)))),
             0D, (total, product) -> total + product)
     """)

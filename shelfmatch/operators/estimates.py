@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.scores import dot_product, least_billionths
+from shelfmatch.functions.scores import least_billionths
 from shelfmatch.operators.evaluation import label_vector_pairs, non_matches
 from shelfmatch.operators.overlap import partner_counts
 from shelfmatch.operators.scaling import as_lookup, tasks_for
-from shelfmatch.operators.similarity import PAIR, similar_vectors, vectors_above_floors
+from shelfmatch.operators.similarity import PAIR, similar_vectors, vectors_above_floors, with_records, with_similarity
 from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import materialize, measure
 
@@ -76,13 +76,9 @@ def draw_non_matches(space: VectorSpace, gold: DataFrame, n_wanted: int = 200_00
             .repartition(n_tasks, "term", "bucket")
             for side, vectors in (("left", left), ("right", right))
         )
-        drawn, size = measure(
-            non_matches(left_postings.hint("shuffle_hash").join(right_postings, ["term", "bucket"]), gold)
-            .join(left.record_lookup("left", "id", "terms", "weights"), "left_id")
-            .join(right.record_lookup("right", "id", "terms", "weights"), "right_id")
-            .where("term = get(array_intersect(left_terms, right_terms), 0)")
-            .select(*PAIR, dot_product().alias("similarity"))
-        )
+        met = non_matches(left_postings.hint("shuffle_hash").join(right_postings, ["term", "bucket"]), gold)
+        at_rarest = with_records(met, left, right).where("term = get(array_intersect(left_terms, right_terms), 0)")
+        drawn, size = measure(with_similarity(at_rarest).select(*PAIR, "similarity"))
         if size["n_rows"] >= n_wanted or n_buckets == 1:
             return drawn
         n_buckets = max(1, int(n_buckets * max(0.8 * size["n_rows"] / n_wanted, 0.02)))

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from shelfmatch.sources.scratch import materialize, measure
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 # A task is worth starting for the lower number of rows, and should not get more than the higher.
 MIN_TASK_ROWS = 20_000
 TASK_ROWS = 2_000_000
@@ -24,10 +24,11 @@ CELL_ROWS = 1_500
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Prepare a join side whose size is known to be at most ``n_bytes``.
 
-    A side too large to broadcast is joined through a shuffle, where adaptive execution splits
-    skewed partitions.
+    A side too large to broadcast is joined through a shuffle, where adaptive execution splits skewed
+    partitions. That is asked for explicitly: Spark's size estimates ignore ``explode``, and it might
+    otherwise broadcast the other side.
     """
-    return rows.hint("broadcast") if fits_broadcast(n_bytes) else rows
+    return rows.hint("broadcast" if fits_broadcast(n_bytes) else "merge")
 
 
 def fits_broadcast(n_bytes: int) -> bool:

@@ -9,7 +9,7 @@ Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), and An
 "L2AP" (2014).
 
 Operators that return *vector pairs* give ``left_vector``, ``right_vector``, their ``left_copies`` and
-``right_copies``, ``similarity`` and its rounded form ``billionths``.
+``right_copies``, the number of shared tokens ``n_shared``, ``similarity`` and its rounded form ``billionths``.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ BAND_RATIO = 4
 # Bounds are widened by this factor, which covers the single precision of the stored rests.
 SLACK = 1.00001
 
+_N_SHARED = "bigint(array_size(shared_terms)) AS n_shared"
+
 
 def similarity_join(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
     """``(left_id, right_id, similarity)`` for exactly the pairs that reach ``min_similarity``."""
@@ -96,15 +98,18 @@ def with_vectors(vector_pairs: DataFrame, left: VectorSet, right: VectorSet, *co
     )
 
 
-def score_vectors(vector_pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFrame:
-    """Score given ``(left_vector, right_vector)`` rows on their whole vectors."""
+def with_similarity(pairs: DataFrame) -> DataFrame:
+    """Add ``shared_terms``, rarest first, and ``similarity`` to rows that hold both vectors' arrays."""
     # Filters cannot be pushed below a generator, so the score is computed once and not once per use.
     once = F.explode(F.array(dot_product())).alias("similarity")
-    return (
-        with_vectors(vector_pairs, left, right, "copies")
-        .select(*vector_pairs.columns, "left_copies", "right_copies", once)
-        .withColumn("billionths", billionths())
-    )
+    return pairs.selectExpr("*", "array_intersect(left_terms, right_terms) AS shared_terms").select("*", once)
+
+
+def score_vectors(vector_pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFrame:
+    """Score given ``(left_vector, right_vector)`` rows on their whole vectors."""
+    scored = with_similarity(with_vectors(vector_pairs, left, right, "copies"))
+    columns = [*vector_pairs.columns, "left_copies", "right_copies", _N_SHARED, "similarity"]
+    return scored.selectExpr(*columns).withColumn("billionths", billionths())
 
 
 def score_pairs(pairs: DataFrame, left: VectorSet, right: VectorSet, keep_unknown: bool = False) -> DataFrame:
@@ -112,15 +117,14 @@ def score_pairs(pairs: DataFrame, left: VectorSet, right: VectorSet, keep_unknow
 
     A row with an unknown id is dropped, or with ``keep_unknown`` gets nulls.
     """
-    how = "left" if keep_unknown else "inner"
-    return (
-        pairs.join(left.record_lookup("left", "id", "terms", "weights"), "left_id", how)
-        .join(right.record_lookup("right", "id", "terms", "weights"), "right_id", how)
-        .select(
-            *pairs.columns,
-            F.expr("bigint(array_size(array_intersect(left_terms, right_terms))) AS n_shared"),
-            dot_product().alias("similarity"),
-        )
+    scored = with_similarity(with_records(pairs, left, right, "left" if keep_unknown else "inner"))
+    return scored.selectExpr(*pairs.columns, _N_SHARED, "similarity")
+
+
+def with_records(pairs: DataFrame, left: VectorSet, right: VectorSet, how: str = "inner") -> DataFrame:
+    """Add both records' ``terms`` and ``weights``, prefixed with their side, to ``(left_id, right_id)`` rows."""
+    return pairs.join(left.record_lookup("left", "id", "terms", "weights"), "left_id", how).join(
+        right.record_lookup("right", "id", "terms", "weights"), "right_id", how
     )
 
 

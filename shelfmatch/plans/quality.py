@@ -15,7 +15,7 @@ from shelfmatch.operators.graph import connected_components, implied_pairs
 from shelfmatch.operators.neighbours import nearest_records
 from shelfmatch.operators.overlap import partner_counts
 from shelfmatch.operators.scaling import as_lookup, tasks_for, top_per_group
-from shelfmatch.operators.similarity import PAIR, known_pairs, similar_vectors, similarity_join
+from shelfmatch.operators.similarity import PAIR, known_pairs, similar_vectors, similarity_join, with_records
 from shelfmatch.operators.text import TEXT_FIELDS, tokenize
 from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, SIDES, VectorSpace, fit_vectors
 from shelfmatch.plans.catalogs import Catalogs
@@ -237,8 +237,7 @@ def blocking_quality(
         .selectExpr("max_df", "copies * size(array_distinct(partners)) AS n_candidates")
     )
     kept = (
-        catalogs.gold.join(left.record_lookup("left", "id", "terms"), "left_id")
-        .join(right.record_lookup("right", "id", "terms"), "right_id")
+        with_records(catalogs.gold, left, right)
         .selectExpr("get(array_intersect(left_terms, right_terms), 0) AS term")
         .join(dictionary.lookup("term", "df"), "term", "left")
         .select("df", each_limit)

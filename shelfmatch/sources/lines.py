@@ -54,7 +54,7 @@ def parse_products(lines: DataFrame, dialect: str = "line") -> DataFrame:
     fields and also adds each of them as a column, with null for an empty value.
     """
     if dialect == "line":
-        return _parse_catalog_lines(lines)
+        return _parse(lines, CATALOG_LINE, CATALOG_HEADER, rest="$2 $3 $4")
     if dialect == "csv":
         return _parse_csv_lines(lines)
     raise ValueError(f"dialect must be 'line' or 'csv', got {dialect!r}")
@@ -62,14 +62,8 @@ def parse_products(lines: DataFrame, dialect: str = "line") -> DataFrame:
 
 def parse_gold(lines: DataFrame, header: str = GOLD_HEADER) -> DataFrame:
     """Add ``status``, ``left_id`` and ``right_id`` to lines of known matches."""
-    left, right = (F.regexp_extract("line", _whole_line(GOLD_LINE), group) for group in (1, 2))
-    return lines.withColumns(
-        {
-            "status": _status(left == "", left == f'"{header}"'),
-            "left_id": F.translate(left, '"', ""),
-            "right_id": F.translate(right, '"', ""),
-        }
-    )
+    parsed = _parse(lines, GOLD_LINE, header, rest="$2").withColumnRenamed("id", "left_id")
+    return parsed.withColumn("right_id", F.translate("text", '"', "")).drop("text")
 
 
 def read_products(spark: SparkSession, path: str, dialect: str = "line") -> DataFrame:
@@ -97,15 +91,19 @@ def rejected_lines(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.where("status = 'malformed'").select(*keep, "file_name", "line")
 
 
-def _parse_catalog_lines(lines: DataFrame) -> DataFrame:
-    pattern = _whole_line(CATALOG_LINE)
-    first = F.regexp_extract("line", pattern, 1)
-    return lines.withColumns(
-        {
-            "status": _status(first == "", first == f'"{CATALOG_HEADER}"'),
-            "id": F.translate(first, '"', ""),
-            "text": F.regexp_replace("line", pattern, "$2 $3 $4"),
-        }
+def _parse(lines: DataFrame, grammar: str, header: str, rest: str) -> DataFrame:
+    """Add ``status``, the grammar's first group as ``id``, and the groups named in ``rest`` as ``text``."""
+    # A dot matches no Unicode line separator. The lookahead rejects a line that holds one at once, where
+    # the greedy groups would first try every way to split it. A rejected line leaves all groups empty.
+    pattern = rf"\A(?:(?=.*+\z){grammar}|(?s:.*))\z"
+    parts = F.split(F.regexp_replace("line", pattern, f"$1\n{rest}"), "\n")
+    first = F.col("parts")[0]
+    # Filters cannot be pushed below a generator, so each line is matched once.
+    return lines.withColumn("parts", F.explode(F.array(parts))).select(
+        *lines.columns,
+        _status(first == "", first == f'"{header}"').alias("status"),
+        F.translate(first, '"', "").alias("id"),
+        F.col("parts")[1].alias("text"),
     )
 
 
@@ -125,14 +123,5 @@ def _csv_value(field: str) -> Column:
     return F.expr(f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')""")
 
 
-def _whole_line(grammar: str) -> str:
-    """Anchor a grammar at both ends.
-
-    A dot matches no Unicode line separator. The lookahead rejects a line that holds one straight
-    away, where the greedy groups would first try every way to split it.
-    """
-    return rf"\A(?=.*+\z){grammar}\z"
-
-
 def _status(is_malformed: Column, is_header: Column) -> Column:
     return F.when(is_malformed, "malformed").when(is_header, "header").otherwise("data")
