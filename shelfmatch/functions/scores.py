@@ -38,21 +38,23 @@ def score_bin(n_thresholds: int = 100, score: str = "similarity") -> Column:
     return F.floor(billionths(score) * n_thresholds / BILLION).cast("int")
 
 
+def merged_weights(combine: str) -> str:
+    """SQL for a map from each term of ``left_terms`` or ``right_terms`` to the expression ``combine``.
+
+    In it, ``a`` and ``b`` are the term's entries in ``left_weights`` and ``right_weights``, or null.
+    """
+    left, right = (f"map_from_arrays({side}_terms, {side}_weights)" for side in ("left", "right"))
+    return f"map_zip_with({left}, {right}, (term, a, b) -> {combine})"
+
+
 def dot_product() -> Column:
     """Dot product of the sparse vectors ``left_terms, left_weights`` and ``right_terms, right_weights``.
 
     A few ``shared_terms`` are quickest looked up one by one. Otherwise the vectors are merged as maps,
     which keeps the time linear in their lengths. Both ways add the same products in the same order.
     """
-    return F.expr("""
-        aggregate(
-            if(size(shared_terms) <= 12,
-                transform(shared_terms, term ->
-                    left_weights[array_position(left_terms, term) - 1]
-                    * right_weights[array_position(right_terms, term) - 1]),
-                map_values(map_zip_with(
-                    map_from_arrays(left_terms, left_weights),
-                    map_from_arrays(right_terms, right_weights),
-                    (term, a, b) -> coalesce(a * b, 0D)))),
-            0D, (total, product) -> total + product)
-    """)
+    left, right = (f"{side}_weights[array_position({side}_terms, term) - 1]" for side in ("left", "right"))
+    looked_up = f"transform(shared_terms, term -> {left} * {right})"
+    merged = f"map_values({merged_weights('coalesce(a * b, 0D)')})"
+    products = f"if(size(shared_terms) <= 12, {looked_up}, {merged})"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a token is, in lowercased text. Under the ASCII rule accented letters separate tokens.
-ASCII_WORD = "[a-z0-9_]+"
+# What a token is, in lowercased text. The ASCII rule takes runs of a-z, 0-9 and underscore, so accented
+# letters separate tokens.
+ASCII_WORD = r"\w+"
 UNICODE_WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 
 # A price that can be compared: no currency sign, no thousands separator, at most two decimals.
@@ -26,6 +29,18 @@ def tokens_of(text: Column | str, pattern: str = ASCII_WORD) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
+def without_accents(text: Column | str) -> Column:
+    """The text lowercased, with each accented Latin letter replaced by its plain one."""
+    names = {chr(code): unicodedata.name(chr(code), "") for code in range(0x2000)}
+    plain = {
+        letter: match[1].lower()
+        for letter, name in names.items()
+        if (match := re.match("LATIN SMALL LETTER ([A-Z]) WITH ", name))
+    }
+    unmarked = F.regexp_replace(F.lower(text), r"\p{Mn}", "")
+    return F.translate(unmarked, "".join(plain), "".join(plain.values()))
+
+
 def without_words(tokens: str, words: Collection[str]) -> Column:
     """The token array without ``words``. Unlike ``array_except`` it keeps repeated tokens."""
     if not words:

@@ -25,17 +25,21 @@ def group_records(corpus: DataFrame, n_groups: int = 32, n_features: int = 1024,
     features = Dictionary.fit(corpus).table.orderBy(F.desc("df"), "token").take(n_features)
     vocabulary = [row.token for row in features]
     has_features = F.size(without_words("tokens", vocabulary)) < F.size("tokens")
-    ungrouped = corpus.where(~has_features).selectExpr("side", "id", "int(NULL) AS group_id", "string(NULL) AS keywords")
+    no_group = ("int(NULL) AS group_id", "string(NULL) AS keywords")
+    ungrouped = corpus.where(~has_features).selectExpr("side", "id", *no_group)
     if not features:
         return ungrouped
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=np.log1p([row.idf for row in features]), inputCol="counts", outputCol="features")
     # A fixed row order makes the seeded start, and so the groups, repeatable.
-    ordered = corpus.where(has_features).repartition(tasks_for(corpus.sparkSession, size["n"] / 4), "side", "id")
-    vectors = materialize(
-        weigher.transform(counter.transform(ordered.sortWithinPartitions("side", "id"))).select("side", "id", "features")
+    ordered = (
+        corpus.where(has_features)
+        .repartition(tasks_for(corpus.sparkSession, size["n"] / 4), "side", "id")
+        .sortWithinPartitions("side", "id")
     )
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts")
+    weights = np.log1p([row.idf for row in features])
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = materialize(weigher.transform(counter.transform(ordered)).select("side", "id", "features"))
     model = KMeans(k=n_groups, distanceMeasure="cosine", maxIter=15, seed=0).fit(vectors)
     keywords = [" ".join(vocabulary[i] for i in np.argsort(-centre)[:n_keywords]) for centre in model.clusterCenters()]
     grouped = model.transform(vectors).select("side", "id", "prediction", F.get(F.lit(keywords), "prediction"))

@@ -36,10 +36,15 @@ def match_probabilities(compared: DataFrame, penalty: float = 0.003) -> DataFram
         *(f"coalesce({name} - 0.5D, 0)" for name in COMPARISONS),
         *(f"agreement / {side}_best - 1" for side in SIDES),
     ]
-    products = [f"({a}) * ({b})" for a, b in combinations_with_replacement(inputs, 2)]
-    rows = materialize(rows.selectExpr(*compared.columns, f"array({', '.join(inputs + products)}) AS inputs"))
-    coefficients = _fit_logistic(rows.where("label IS NOT NULL"), regParam=penalty, maxIter=30)
-    return rows.selectExpr(*compared.columns, f"1 / (1 + exp(-({_margin(coefficients)}))) AS probability")
+    # On a grid of inputs the pairs between copies collapse into a few weighted examples.
+    names = [f"x{i}" for i in range(len(inputs))]
+    rows = rows.selectExpr(*compared.columns, *(f"rint(50 * ({sql})) / 50 AS {x}" for sql, x in zip(inputs, names)))
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(names, 2)]
+    expanded = f"array({', '.join(names + products)}) AS inputs"
+    examples = rows.where("label IS NOT NULL").groupBy("label", *names).count()
+    coefficients = _fit_logistic(materialize(examples).selectExpr("*", expanded), regParam=penalty, maxIter=20)
+    probability = f"1 / (1 + exp(-({_margin(coefficients)}))) AS probability"
+    return rows.selectExpr("*", expanded).selectExpr(*compared.columns, probability)
 
 
 def fit_weights(examples: DataFrame, features: Sequence[str], penalty: float = 0.0005) -> DataFrame:
@@ -49,7 +54,7 @@ def fit_weights(examples: DataFrame, features: Sequence[str], penalty: float = 0
     ``w_<feature>``. There is no row unless both labels occur.
     """
     examples, seen = measure(
-        examples.selectExpr("double(is_gold) AS label", f"array({', '.join(features)}) AS inputs"),
+        examples.selectExpr("double(is_gold) AS label", "1 AS count", f"array({', '.join(features)}) AS inputs"),
         share="avg(label)",
     )
     names = ["intercept", *(f"w_{name}" for name in features)]
@@ -67,9 +72,9 @@ def fit_weights(examples: DataFrame, features: Sequence[str], penalty: float = 0
 
 
 def _fit_logistic(examples: DataFrame, **settings: float) -> list[float]:
-    """The intercept and the weights of a logistic model of ``label`` on the array ``inputs``."""
-    vectors = examples.select("label", array_to_vector(F.col("inputs")).alias("features"))
-    model = LogisticRegression(**settings).fit(vectors)
+    """The intercept and weights of a logistic model of ``label`` on ``inputs``, each row taken ``count`` times."""
+    vectors = examples.select("label", "count", array_to_vector(F.col("inputs")).alias("features"))
+    model = LogisticRegression(weightCol="count", **settings).fit(vectors)
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 

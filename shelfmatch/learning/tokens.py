@@ -60,7 +60,10 @@ def predict_labels(training: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("token", "label")
         .count()
         .groupBy("token")
-        .agg(F.expr("min(struct(-count, label)).label AS label"), F.expr("pow(max(count) / (sum(count) + 1), 6) AS vote"))
+        .agg(
+            F.expr("min(struct(-count, label)).label AS label"),
+            F.expr("pow(max(count) / (sum(count) + 1), 6) AS vote"),
+        )
     )
     winner = F.expr("min(if(label IS NULL, NULL, struct(-float(votes), label))).label")
     return (

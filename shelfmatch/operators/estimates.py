@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import least_billionths
-from shelfmatch.operators.evaluation import label_vector_pairs, non_matches
+from shelfmatch.operators.evaluation import label_matches, label_vector_pairs, non_matches
 from shelfmatch.operators.overlap import partner_counts
 from shelfmatch.operators.scaling import as_lookup, tasks_for
-from shelfmatch.operators.similarity import PAIR, similar_vectors, vectors_above_floors, with_records, with_similarity
+from shelfmatch.operators.similarity import PAIR, vectors_above_floors, with_records, with_similarity
 from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import materialize, measure
 
@@ -95,7 +95,7 @@ def estimate_non_gold(
     keep the standard error below ``error`` times the true count, so small catalogs are counted exactly.
     """
     left, right, _ = space
-    exact = label_vector_pairs(similar_vectors(left, right, bands[0]), left, right, gold)
+    exact = label_matches(left, right, gold, bands[0])
     counted, size = measure(exact.selectExpr("similarity", "double(n_non_gold)"), total="sum(n_non_gold)")
     term_totals = (
         right.records.selectExpr("inline(arrays_zip(terms, weights)) AS (term, weight)")

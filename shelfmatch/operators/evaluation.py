@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import reaches, score_bin
-from shelfmatch.operators.scaling import as_lookup
-from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, vector_similarity
+from shelfmatch.operators.reports import each, one_row, with_every
+from shelfmatch.operators.scaling import as_lookup, top_per_group
+from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, similar_vectors, vector_similarity
 from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.operators.weighting import Dictionary, inverted_index, tfidf
 from shelfmatch.sources.scratch import materialize
@@ -53,6 +54,13 @@ def label_scores(scores: DataFrame, gold: DataFrame) -> DataFrame:
     return _label(scores.selectExpr(*PAIR, "similarity", "1L AS n_pairs"), gold, PAIR)
 
 
+def label_matches(
+    left: VectorSet, right: VectorSet, gold: DataFrame, min_similarity: float, **by: Sequence[str]
+) -> DataFrame:
+    """Labelled scores that are complete from ``min_similarity`` upwards. See ``label_vector_pairs``."""
+    return label_vector_pairs(similar_vectors(left, right, min_similarity), left, right, gold, **by)
+
+
 def label_vector_pairs(
     vector_pairs: DataFrame,
     left: VectorSet,
@@ -63,17 +71,17 @@ def label_vector_pairs(
 ) -> DataFrame:
     """Labelled scores from vector pairs, counting the pairs of copies without listing them.
 
-    Counts are kept apart by the record columns in ``left_by`` and ``right_by``, which come back as
-    ``left_<column>`` and ``right_<column>``. They are null for a gold pair whose id is unknown.
+    Counts are kept apart by the record columns in ``left_by`` and ``right_by``. These are null for a
+    gold pair whose id is unknown.
     """
-    keys = list(VECTOR_PAIR)
     for side, vectors, by in (("left", left, left_by), ("right", right, right_by)):
-        gold = gold.join(vectors.record_lookup(side, "id", "vector", *by), f"{side}_id", "left")
+        vector, copies = f"{side}_vector", f"{side}_copies"
+        members = vectors.record_lookup(side, "id", "vector", *by).toDF(f"{side}_id", vector, *by)
+        gold = gold.join(members, f"{side}_id", "left")
         if by:
-            names = [f"{side}_{column}" for column in by]
-            groups = vectors.records.groupBy("vector", *by).count().toDF(f"{side}_vector", *names, f"{side}_copies")
-            vector_pairs = vector_pairs.drop(f"{side}_copies").join(groups, f"{side}_vector")
-            keys += names
+            groups = vectors.records.groupBy("vector", *by).count().toDF(vector, *by, copies)
+            vector_pairs = vector_pairs.drop(copies).join(groups, vector)
+    keys = [*VECTOR_PAIR, *left_by, *right_by]
     return _label(vector_pairs.selectExpr(*keys, "similarity", "left_copies * right_copies AS n_pairs"), gold, keys)
 
 
@@ -96,7 +104,7 @@ def score_histogram(labelled: DataFrame, n_thresholds: int = 100, groups: DataFr
     With ``groups``, a small table of key values, there is one histogram for each of its rows.
     """
     by = [] if groups is None else groups.columns
-    every_group = labelled.sparkSession.range(0, 1, 1, 1) if groups is None else groups
+    every_group = one_row(labelled.sparkSession) if groups is None else groups
     empty_bins = every_group.selectExpr(*by, f"explode(sequence(0, {n_thresholds}))", "0L", "0L")
     return (
         labelled.select(*by, score_bin(n_thresholds).alias("bin"), "n_gold", "n_non_gold")
@@ -143,6 +151,63 @@ def precision_recall(confusion: DataFrame) -> DataFrame:
     )
 
 
+def sweep_thresholds(left: VectorSet, right: VectorSet, gold: DataFrame, n_thresholds: int = 100) -> DataFrame:
+    """Confusion counts, precision, recall and F-measure at all thresholds, from one join at the lowest."""
+    histogram = score_histogram(label_matches(left, right, gold, 1 / n_thresholds), n_thresholds)
+    return precision_recall(confusion_counts(histogram, n_thresholds))
+
+
+def best_operating_point(sweep: DataFrame) -> DataFrame:
+    """The row of a sweep with the greatest F-measure, and the curve's ``average_precision``.
+
+    Among ties the highest threshold wins. There is no row if nothing true is ever found.
+    """
+    return (
+        sweep.where("tp > 0")
+        .selectExpr("*", "(tp - lag(tp, 1, 0) OVER (ORDER BY step DESC)) / (tp + fn) AS recall_gained")
+        .selectExpr("*", "sum(precision * recall_gained) OVER () AS average_precision")
+        .orderBy(F.desc("f_measure"), F.desc("threshold"))
+        .limit(1)
+        .select("threshold", "tp", "fp", "fn", "f_measure", "average_precision")
+    )
+
+
+def cross_validate(confusion: DataFrame) -> DataFrame:
+    """From ``confusion_counts`` by ``fold``: each fold's row at the threshold that is best on the others."""
+    tp, total = (f"(sum({name}) OVER (PARTITION BY step) - {name})" for name in ("tp", "total"))
+    scored = confusion.selectExpr("*", "2 * tp + fp + fn AS total").selectExpr(
+        "*",
+        "coalesce(try_divide(2 * tp, total), 0) AS f_measure",
+        f"coalesce(try_divide(2 * {tp}, {total}), 0) AS f_on_others",
+    )
+    chosen = top_per_group(scored, "fold", "f_on_others DESC, step DESC", 1)
+    return chosen.select("fold", "threshold", "tp", "fp", "fn", "f_measure")
+
+
+def ranking_metrics(ranked: DataFrame, gold: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Per depth ``k``: the gold pairs that ``ranked`` places within it, recall and mean reciprocal rank."""
+    per_record = (
+        gold.join(ranked, PAIR, "left")
+        .select("left_id", "rank", each("k", depths))
+        .groupBy("left_id", "k")
+        .agg(
+            F.expr("count(*) AS n_gold"),
+            F.expr("count_if(rank <= k) AS n_found"),
+            F.expr("max(if(rank <= k, 1 / rank, 0)) AS reciprocal_rank"),
+        )
+    )
+    return (
+        with_every(per_record, "k", depths)
+        .groupBy("k")
+        .agg(
+            F.expr("coalesce(sum(n_gold), 0) AS n_gold"),
+            F.expr("coalesce(sum(n_found), 0) AS n_found"),
+            F.expr("sum(n_found) / sum(n_gold) AS recall"),
+            F.expr("avg(reciprocal_rank) AS mrr"),
+        )
+    )
+
+
 def evaluate_model(corpus: DataFrame, gold: DataFrame) -> DataFrame:
     """One row: ``n_gold`` and ``n_other`` left-right pairs, and their mean scores with zeros included.
 
@@ -173,7 +238,7 @@ def evaluate_model(corpus: DataFrame, gold: DataFrame) -> DataFrame:
         "gold_scores": gold_dots.selectExpr("sum(dot)"),
     }
     return (
-        corpus.sparkSession.range(0, 1, 1, 1)
+        one_row(corpus.sparkSession)
         .select(*(F.coalesce(total.scalar(), F.lit(0)).alias(name) for name, total in totals.items()))
         .selectExpr(
             "n_gold",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators import scaling
 from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for
-from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import materialize, measure, stage
 
 # The most edges that one task may hold in memory.
@@ -70,21 +69,6 @@ def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)
 
 
-def cluster_records(vector_pairs: DataFrame, space: VectorSpace) -> DataFrame:
-    """The records of both catalogs with the ``cluster`` that chains of ``vector_pairs`` put them in.
-
-    Copies of a linked vector share its cluster. Any other record is a cluster of its own.
-    """
-    edges = materialize(vector_pairs.selectExpr("left_vector AS a", "right_vector AS b"))
-    components = as_lookup(connected_components(edges).toDF("vector", "component"))
-    return (
-        space.left.records.union(space.right.records)
-        .drop("terms", "weights", "rests")
-        .join(components, "vector", "left")
-        .selectExpr("* EXCEPT (component)", "coalesce(component, record) AS cluster")
-    )
-
-
 def implied_pairs(pairs: DataFrame) -> DataFrame:
     """The pairs that distinct ``(left_id, right_id)`` rows connect through chains but do not state.
 

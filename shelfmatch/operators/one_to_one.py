@@ -33,7 +33,7 @@ _SIZES = {
 
 def greedy_links(vector_pairs: DataFrame, space: VectorSpace) -> DataFrame:
     """``(left_id, right_id, similarity)`` for the candidates that the greedy rule accepts."""
-    free = space.left.records.union(space.right.records).select("vector", "id")
+    free = space.records.select("vector", "id")
     edges, size = stage(vector_pairs, **_SIZES)
     accepted = []
     while True:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -25,10 +28,14 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Prepare a join side whose size is known to be at most ``n_bytes``.
 
     A side too large to broadcast is joined through a shuffle, where adaptive execution splits skewed
-    partitions. That is asked for explicitly: Spark's size estimates ignore ``explode``, and it might
-    otherwise broadcast the other side.
+    partitions: by hashing while its partitions are small, otherwise by sorting, which can spill. The
+    choice is never left open, because Spark's size estimates ignore ``explode`` and it might broadcast
+    the other side.
     """
-    return rows.hint("broadcast" if fits_broadcast(n_bytes) else "merge")
+    if fits_broadcast(n_bytes):
+        return rows.hint("broadcast")
+    partition_bytes = n_bytes // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash" if fits_broadcast(partition_bytes) else "merge")
 
 
 def fits_broadcast(n_bytes: int) -> bool:
@@ -58,6 +65,13 @@ def tasks_for(spark: SparkSession, n_rows: float) -> int:
     return max(1, busy_cores, math.ceil(n_rows / TASK_ROWS))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Many-to-many inner join in which no task gets much more output than ``TASK_ROWS``.
 

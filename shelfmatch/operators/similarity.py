@@ -15,6 +15,7 @@ Operators that return *vector pairs* give ``left_vector``, ``right_vector``, the
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ BAND_RATIO = 4
 # Bounds are widened by this factor, which covers the single precision of the stored rests.
 SLACK = 1.00001
 
+_POSTING_BYTES = 96
 _N_SHARED = "bigint(array_size(shared_terms)) AS n_shared"
 
 
@@ -82,7 +84,7 @@ def likely_similar_vectors(left: VectorSet, right: VectorSet, min_similarity: fl
     every pair of repeated vectors, where one miss would lose many record pairs.
     """
     candidates = _candidates(left, right, least_billionths(min_similarity), overlap=0)
-    return _verified(candidates.where("partial * 1e9 >= floor / 5 OR has_copies"), left, right)
+    return _verified(candidates.where(f"partial * {BILLION} >= floor / 5 OR has_copies"), left, right)
 
 
 def record_pairs(vector_pairs: DataFrame, left: VectorSet, right: VectorSet, *columns: str) -> DataFrame:
@@ -222,31 +224,26 @@ def _candidates(
     a pair must then collect that much from them, which spares most chance meetings the costlier
     scoring of whole vectors.
     """
-    least_score = (lowest - 0.5) / BILLION
-    least_cut = (least_score - min(least_score / 2, overlap)) / SLACK
+
+    def cut_for(floor: str) -> str:
+        score = f"({floor} - 0.5D) / {BILLION}"
+        return f"({score} - least({score} / 2, {overlap}D)) / {SLACK}D"
+
     if floors is None:
         probes = left.distinct.selectExpr("*", f"{lowest}L AS floor")
     else:
         probes = left.distinct.join(floors, "vector")
-    probes = probes.selectExpr("*", f"((floor - 0.5D) / 1e9 - least((floor - 0.5D) / 2e9, {overlap}D)) / {SLACK}D AS cut")
+    probes = probes.selectExpr("*", f"{cut_for('floor')} AS cut")
 
     # A left posting visits only the bands in which a right posting can be long enough for it.
-    last_band = f"int(log({BAND_RATIO}, left_reach / cut))"
-    probing = _postings(probes, "left", "cut", "floor", "cut").selectExpr(
-        "*", f"explode(sequence(0, {last_band})) AS band"
+    probing = _postings(probes, "left", cut="cut", carry=["floor", "cut"]).selectExpr(
+        "*", f"explode(sequence(0, int(log({BAND_RATIO}, left_reach / cut)))) AS band"
     )
-    indexed = _postings(right.distinct, "right", f"{least_cut!r}D").selectExpr(
+    indexed = _postings(right.distinct, "right", cut=cut_for(f"{lowest}L")).selectExpr(
         "*", f"int(-log({BAND_RATIO}, right_reach)) AS band"
     )
-    probing_bytes = 80 * left.n_postings * (1 + int(math.log(SLACK / least_cut, BAND_RATIO)))
-    indexed_bytes = 64 * right.n_postings
-    if not fits_broadcast(min(probing_bytes, indexed_bytes)):
-        met = balanced_join(probing, indexed, ["term", "band"])
-    elif probing_bytes < indexed_bytes:
-        met = indexed.join(probing.hint("broadcast"), ["term", "band"])
-    else:
-        met = probing.join(indexed.hint("broadcast"), ["term", "band"])
-
+    most_bands = 1 + int(math.log(2 * BILLION / (lowest - 0.5), BAND_RATIO))
+    met = _join_postings(probing, most_bands * left.n_postings, indexed, right.n_postings)
     return (
         met.where("left_reach * right_reach >= cut")
         .groupBy(*VECTOR_PAIR)
@@ -256,11 +253,23 @@ def _candidates(
             F.expr("min(floor) AS floor"),
             F.expr("any(left_repeated OR right_repeated) AS has_copies"),
         )
-        .where(f"(partial + unseen * {SLACK}D) * 1e9 >= floor - 0.501D")
+        .where(f"(partial + unseen * {SLACK}D) * {BILLION} >= floor - 1")
     )
 
 
-def _postings(vectors: DataFrame, side: str, cut: str, *carry: str) -> DataFrame:
+def _join_postings(left: DataFrame, most_left: int, right: DataFrame, most_right: int) -> DataFrame:
+    """Join on term and band, given bounds on the numbers of rows.
+
+    Against a broadcast side the other stays partitioned by record, so no term can overload a task.
+    """
+    key = ["term", "band"]
+    if not fits_broadcast(_POSTING_BYTES * min(most_left, most_right)):
+        return balanced_join(left, right, key)
+    small, large = (left, right) if most_left < most_right else (right, left)
+    return large.join(small.hint("broadcast"), key)
+
+
+def _postings(vectors: DataFrame, side: str, cut: str, carry: Sequence[str] = ()) -> DataFrame:
     """The postings whose ``reach``, the vector's length from their term onwards, is at least ``cut``."""
     return (
         vectors.selectExpr("vector", "copies", *carry, "weights", "rests", "posexplode(terms) AS (i, term)")

@@ -10,10 +10,10 @@ operators compare each distinct vector once, however many copies of it a catalog
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import scaling
@@ -53,6 +53,11 @@ class VectorSet:
         """One record for each distinct vector."""
         return self.records.where("record = vector")
 
+    def restrict(self, ids: DataFrame) -> VectorSet:
+        """Only the vectors of the records in a table of ``id``, with all their copies. The sizes remain as bounds."""
+        wanted = self.records.join(ids, "id", "left_semi").select("vector").distinct()
+        return replace(self, records=materialize(self.records.join(as_lookup(wanted), "vector", "left_semi")))
+
     def record_lookup(self, prefix: str, *columns: str) -> DataFrame:
         """Columns of all records, named ``<prefix>_<column>``, as a join side of checked size."""
         return self._lookup(self.records, prefix, columns)
@@ -82,21 +87,29 @@ class VectorSpace(NamedTuple):
     right: VectorSet
     dictionary: Dictionary
 
+    @property
+    def records(self) -> DataFrame:
+        """The records of both catalogs. Their ``record`` and ``vector`` numbers do not clash."""
+        return self.left.records.union(self.right.records)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.left.records.sparkSession
+
 
-def fit_vectors(corpus: DataFrame, keep: str = IN_BOTH_CATALOGS, idf: str = "idf") -> VectorSpace:
+def fit_vectors(corpus: DataFrame, keep: str = IN_BOTH_CATALOGS) -> VectorSpace:
     """Fit a dictionary on a ``(side, id, tokens)`` corpus and turn its records into TF-IDF vectors.
 
-    ``keep`` and ``idf`` are SQL over the dictionary: the terms to keep in the arrays, and the weight
-    of one occurrence.
+    ``keep`` is a SQL condition on the dictionary that selects the terms for the arrays.
     """
     numbered, n_tokens = _number_records(corpus)
     dictionary = Dictionary.fit(numbered)
-    return VectorSpace(*_tfidf_vectors(numbered, n_tokens, dictionary, keep, idf), dictionary)
+    return VectorSpace(*_tfidf_vectors(numbered, n_tokens, dictionary, keep), dictionary)
 
 
 def apply_dictionary(corpus: DataFrame, dictionary: Dictionary, keep: str = ANY_TERM) -> VectorSpace:
     """TF-IDF vectors under a dictionary fitted earlier. Tokens that it lacks are dropped."""
-    return VectorSpace(*_tfidf_vectors(*_number_records(corpus), dictionary, keep, "idf"), dictionary)
+    return VectorSpace(*_tfidf_vectors(*_number_records(corpus), dictionary, keep), dictionary)
 
 
 def vectorize(records: DataFrame, dictionary: Dictionary, keep: str = ANY_TERM) -> VectorSet:
@@ -140,10 +153,8 @@ def _number_records(corpus: DataFrame) -> tuple[DataFrame, int]:
     return numbered, size["n_tokens"]
 
 
-def _tfidf_vectors(
-    numbered: DataFrame, n_tokens: int, dictionary: Dictionary, keep: str, idf: str
-) -> tuple[VectorSet, ...]:
-    entries = dictionary.lookup("token", "df", f"if({keep}, term, NULL) AS term", f"{idf} AS idf")
+def _tfidf_vectors(numbered: DataFrame, n_tokens: int, dictionary: Dictionary, keep: str) -> tuple[VectorSet, ...]:
+    entries = dictionary.lookup("token", "df", f"if({keep}, term, NULL) AS term", "idf")
     postings = (
         token_counts(numbered, ["record"])
         .join(entries, "token")
@@ -208,7 +219,10 @@ def _mark_copies(vectors: DataFrame, largest_group: int) -> DataFrame:
 
     An empty vector matches nothing, so it stays on its own.
     """
-    digests = {"digest_a": "xxhash64(terms, weights)", "digest_b": "if(size(terms) = 0, record, xxhash64(weights, terms))"}
+    digests = {
+        "digest_a": "xxhash64(terms, weights)",
+        "digest_b": "if(size(terms) = 0, record, xxhash64(weights, terms))",
+    }
     shared = {"vector": "min(record)", "copies": "count(*)", "first_id": "min(id)"}
     key = ["side", *digests]
     vectors = vectors.selectExpr("*", *(f"{sql} AS {name}" for name, sql in digests.items()))

@@ -6,7 +6,7 @@ The inverse document frequency is the plain ratio ``N / df``, without logarithm
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,10 @@ class Dictionary:
         )
         return cls(table, size["n_records"], size["n_bytes"])
 
+    def with_idf(self, idf: str) -> Dictionary:
+        """The same vocabulary under another weighting, given as SQL such as ``ln(idf)``."""
+        return replace(self, table=self.table.withColumn("idf", F.expr(idf)))
+
     def lookup(self, *columns: str) -> DataFrame:
         """The given SQL columns, as a join side that is broadcast while the vocabulary is small."""
         return broadcast_if_small(self.table.selectExpr(*columns), self.n_bytes)

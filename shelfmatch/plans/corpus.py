@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators import text, weighting
 from shelfmatch.operators.changes import CONTENT
+from shelfmatch.operators.reports import sum_by, with_every
 from shelfmatch.operators.vectors import SIDES
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
@@ -43,7 +44,7 @@ def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "if(id IS NULL, 0, n - 1) AS n_replaced",
         *(f"int(id IS NOT NULL AND {flag}) AS n_{flag}" for flag in ("conflicting", "shared_ids", *blank)),
     )
-    return _sum_per_side(counts, SIDES)
+    return sum_by(with_every(counts, "side", SIDES), "side")
 
 
 def tokenize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Dictionary.fit(corpus).table.selectExpr(
         "stack(3, 'left', int(df_left > 0), 'right', int(df_right > 0), 'both', 1) AS (side, n_distinct)"
     )
-    return _sum_per_side(totals.unionByName(vocabulary, allowMissingColumns=True), (*SIDES, "both"))
+    counts = totals.unionByName(vocabulary, allowMissingColumns=True)
+    return sum_by(with_every(counts, "side", [*SIDES, "both"]), "side")
 
 
 def biggest_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +141,3 @@ def token_join_load(spark: SparkSession, data_dir: str, top: int = 100) -> DataF
 
 def _weights(corpus: DataFrame) -> DataFrame:
     return weighting.tfidf(corpus, Dictionary.fit(corpus).lookup("token", "idf"))
-
-
-def _sum_per_side(counts: DataFrame, sides: tuple[str, ...]) -> DataFrame:
-    """Sum all other columns by ``side``. Each of ``sides`` gets a row, with zeros if need be."""
-    every_side = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(sides))).alias("side"))
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns if name != "side")
-    return counts.unionByName(every_side, allowMissingColumns=True).groupBy("side").agg(*sums)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.scores import least_billionths
 from shelfmatch.operators import evaluation, text
 from shelfmatch.operators.overlap import indexed_similarity
-from shelfmatch.operators.similarity import PAIR, similar_vectors, similarity_join
+from shelfmatch.operators.reports import one_row
+from shelfmatch.operators.similarity import PAIR, similarity_join
 from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, VectorSpace, apply_dictionary
 from shelfmatch.operators.weighting import Dictionary, idf_histogram, inverse_document_frequencies
 from shelfmatch.sources import lines
@@ -104,9 +105,7 @@ def report_threshold_sweep(
     gold = materialize(_gold_pairs(gold_lines))
     unscored = evaluation.score_gold(gold, left, right).where("missed").select(*PAIR)
     set_aside(unscored, f"{output_dir}/unscored_gold", "known matches got no score")
-    labelled = evaluation.label_vector_pairs(similar_vectors(left, right, 1 / n_thresholds), left, right, gold)
-    histogram = evaluation.score_histogram(labelled, n_thresholds)
-    return evaluation.precision_recall(evaluation.confusion_counts(histogram, n_thresholds))
+    return evaluation.sweep_thresholds(left, right, gold, n_thresholds)
 
 
 def match_catalogs(
@@ -132,7 +131,7 @@ def _claim_folder(spark: SparkSession, output_dir: str, delivery: Delivery, thre
     note = f"{output_dir}/run"
     if Folder(spark, note).exists() and (earlier := spark.read.parquet(note).first().run) != run:
         raise ValueError(f"{output_dir} holds the output of another run: {earlier}")
-    write_once(spark, note, lambda: spark.range(0, 1, 1, 1).select(F.lit(run).alias("run")))
+    write_once(spark, note, lambda: one_row(spark).select(F.lit(run).alias("run")))
 
 
 def _parse_catalogs(spark: SparkSession, delivery: Delivery) -> DataFrame:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmatch.functions.text import usable_price
+from shelfmatch.operators import explanations
 from shelfmatch.operators.assignment import heaviest_links
-from shelfmatch.operators.graph import cluster_records
+from shelfmatch.operators.entities import cluster_records, merge_clusters
 from shelfmatch.operators.neighbours import link_records, mutual_best, nearest_records
+from shelfmatch.operators.offers import compare_prices
 from shelfmatch.operators.one_to_one import greedy_links
-from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.operators.similarity import similar_vectors
 from shelfmatch.operators.text import tokenize
-from shelfmatch.operators.vectors import VectorSpace, apply_dictionary
+from shelfmatch.operators.vectors import apply_dictionary
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import materialize, output_folder
@@ -65,85 +65,27 @@ def best_assignment(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 
 def unmatched_records(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """List the records without a match in the other catalog, each with the reason."""
-    left, right, _ = Catalogs(spark, data_dir).vectors()
-    matched = similar_vectors(left, right, threshold).selectExpr("stack(2, left_vector, right_vector) AS (vector)")
-    reason = "CASE WHEN norm = 0 THEN 'no_tokens' WHEN size(terms) = 0 THEN 'no_shared_token' ELSE 'low_score' END"
-    records = left.records.union(right.records).selectExpr("vector", "side", "id", f"{reason} AS reason")
-    return records.join(as_lookup(matched.distinct()), "vector", "left_anti").drop("vector")
+    return explanations.unmatched_records(Catalogs(spark, data_dir).vectors(), threshold)
 
 
 def matched_price_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Compare each product's price with the usable prices of the listings that match it.
-
-    Offers are counted per distinct price, so equal texts and equal prices are never paired one by one.
-    """
-    left, right, _ = Catalogs(spark, data_dir).vectors(usable_price().alias("price"))
-    asked = right.records.where("price IS NOT NULL").groupBy(F.expr("vector AS right_vector"), "price").count()
-    offers = similar_vectors(left, right, threshold).join(asked, "right_vector")
-    # Usable prices are positive, so 0 can stand for an unusable one in the join key.
-    products = left.records.selectExpr("vector", "coalesce(price, 0) AS price", "id", "price AS own_price")
-    over = "OVER (PARTITION BY vector ORDER BY price ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    ladders = (
-        offers.selectExpr("left_vector AS vector", "price", "count")
-        .union(products.selectExpr("vector", "price", "0L"))
-        .groupBy("vector", "price")
-        .agg(F.expr("sum(count) AS n"))
-        .selectExpr("*", "cast(if(n > 0, price, NULL) AS decimal(11,2)) AS offered")
-        .selectExpr(
-            "vector",
-            "price",
-            f"sum(n) {over} UNBOUNDED FOLLOWING) AS n_offers",
-            f"min(offered) {over} UNBOUNDED FOLLOWING) AS min_price",
-            f"max(offered) {over} UNBOUNDED FOLLOWING) AS max_price",
-            f"if(price > 0, sum(n) {over} CURRENT ROW) - n, NULL) AS n_cheaper",
-        )
-        .where("n_offers > 0")
-    )
-    return products.join(ladders, ["vector", "price"]).selectExpr(
-        "id AS left_id", "own_price", "n_offers", "min_price", "max_price", "n_cheaper"
-    )
+    """Compare each product's price with the usable prices of the listings that match it."""
+    products, listings, _ = Catalogs(spark, data_dir).vectors(usable_price().alias("price"))
+    return compare_prices(products, listings, threshold)
 
 
 def entity_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Resolve both catalogs into entities: records connected by matches, directly or through others.
-
-    A cluster is named by the least ``side:id`` among its members.
-    """
-    clustered = _named_clusters(Catalogs(spark, data_dir).vectors(), threshold)
+    """Resolve both catalogs into entities: records connected by matches, directly or through others."""
+    clustered = cluster_records(Catalogs(spark, data_dir).vectors(), threshold)
     return clustered.select("side", "id", "cluster_id", "cluster_size")
 
 
 def merged_entities(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one master product per entity as ``master``, and each record's entity as ``mapping``.
-
-    A master product takes its members' longest title and their commonest manufacturer.
-    """
+    """Store one merged product per entity as the table ``master``, and each record's entity as ``mapping``."""
     output_dir = output_folder(spark, output_dir, "merged_entities")
-    members = materialize(_named_clusters(Catalogs(spark, data_dir).vectors("title", "manufacturer"), threshold))
-    write_table(members.select("side", "id", "cluster_id"), f"{output_dir}/mapping")
-    master = (
-        members.groupBy("cluster_id", "manufacturer")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("count_if(side = 'left') AS n_left"),
-            F.expr("min(if(title != '', struct(-length(title), title), NULL)) AS longest"),
-        )
-        .groupBy("cluster_id")
-        .agg(
-            F.expr("sum(n_left) AS n_left"),
-            F.expr("sum(n - n_left) AS n_right"),
-            F.expr("min(longest).title AS title"),
-            F.expr("min(if(manufacturer != '', struct(-n, manufacturer), NULL)).manufacturer AS manufacturer"),
-        )
-    )
-    return write_table(master, f"{output_dir}/master")
-
-
-def _named_clusters(space: VectorSpace, threshold: float) -> DataFrame:
-    records = cluster_records(similar_vectors(space.left, space.right, threshold), space)
-    names = records.groupBy("cluster").agg(
-        F.expr("min(side || ':' || id) AS cluster_id"), F.expr("count(*) AS cluster_size")
-    )
-    return records.join(as_lookup(names), "cluster")
+    space = Catalogs(spark, data_dir).vectors("title", "manufacturer")
+    members = materialize(cluster_records(space, threshold).select("side", "id", "cluster_id", "title", "manufacturer"))
+    write_table(members.drop("title", "manufacturer"), f"{output_dir}/mapping")
+    return write_table(merge_clusters(members), f"{output_dir}/master")

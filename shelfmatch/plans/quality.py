@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.scores import BILLION
-from shelfmatch.functions.text import joined_text, maker_name
+from shelfmatch.functions.scores import reaches
+from shelfmatch.functions.text import maker_name
 from shelfmatch.operators import evaluation
-from shelfmatch.operators.evaluation import confusion_at, confusion_counts, label_vector_pairs, precision_recall
-from shelfmatch.operators.graph import connected_components, implied_pairs
+from shelfmatch.operators.blocking import blocking_curve
+from shelfmatch.operators.entities import compare_clusterings
+from shelfmatch.operators.evaluation import confusion_at, confusion_counts, label_matches, precision_recall
+from shelfmatch.operators.explanations import missed_pairs
+from shelfmatch.operators.graph import implied_pairs
 from shelfmatch.operators.neighbours import nearest_records
 from shelfmatch.operators.overlap import partner_counts
-from shelfmatch.operators.scaling import as_lookup, tasks_for, top_per_group
-from shelfmatch.operators.similarity import PAIR, known_pairs, similar_vectors, similarity_join, with_records
-from shelfmatch.operators.text import TEXT_FIELDS, tokenize
-from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, SIDES, VectorSpace, fit_vectors
+from shelfmatch.operators.reports import each, one_row
+from shelfmatch.operators.scaling import as_lookup, side_by_side
+from shelfmatch.operators.similarity import PAIR, known_pairs, score_pairs, similarity_join
+from shelfmatch.operators.text import TEXT_FIELDS, to_records, tokenize
+from shelfmatch.operators.vectors import ANY_TERM, IN_BOTH_CATALOGS, SIDES, VectorSpace, apply_dictionary, fit_vectors
+from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
-from shelfmatch.sources.scratch import materialize, measure, output_folder, set_aside
+from shelfmatch.sources.scratch import materialize, output_folder, set_aside
 
 FIELD_CHOICES = {
     "title": ("title",),
@@ -27,8 +33,8 @@ FIELD_CHOICES = {
     "title_manufacturer": ("title", "manufacturer"),
     "all": TEXT_FIELDS,
 }
-# What one occurrence of a token weighs, as SQL over the ratio N / df.
-WEIGHTINGS = {"ratio": "{ratio}", "log": "ln({ratio})", "none": "1D"}
+# What one occurrence of a token weighs, as SQL over the dictionary.
+WEIGHTINGS = {"ratio": "idf", "log": "ln(idf)", "none": "1D"}
 
 LOWEST_THRESHOLD = 0.01
 
@@ -79,235 +85,137 @@ def false_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
     return pairs.select(*PAIR, "similarity", "left_in_gold", "right_in_gold").fillna(False)
 
 
+def true_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """List the predicted matches that the known ones confirm."""
+    catalogs = Catalogs(spark, data_dir)
+    left, right, _ = catalogs.vectors()
+    return score_pairs(catalogs.gold, left, right).where(reaches(threshold)).drop("n_shared")
+
+
+def missed_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """List the known matches that stay below the threshold, with the reason and the token most in the way."""
+    catalogs = Catalogs(spark, data_dir)
+    return missed_pairs(catalogs.vectors(keep=ANY_TERM), catalogs.gold, threshold)
+
+
+def mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the mean score of the known matches with the mean score of all other pairs."""
+    catalogs = Catalogs(spark, data_dir)
+    return evaluation.evaluate_model(catalogs.corpus(), catalogs.gold)
+
+
 def confusion_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Give the confusion counts, precision, recall and F-measure at any one threshold in (0, 1]."""
     catalogs = Catalogs(spark, data_dir)
-    space = catalogs.vectors()
-    n_non_gold = space.left.n_records * space.right.n_records - known_pairs(catalogs.gold, *space[:2]).count()
-    counts = confusion_at(_labelled(space, catalogs.gold, threshold), threshold)
+    left, right, _ = catalogs.vectors()
+    n_non_gold = left.n_records * right.n_records - known_pairs(catalogs.gold, left, right).count()
+    counts = confusion_at(label_matches(left, right, catalogs.gold, threshold), threshold)
     return precision_recall(counts.selectExpr(f"{threshold}D AS threshold", "*", f"{n_non_gold}L - fp AS tn"))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the known matches and the other token-sharing pairs in 101 score bins.
-
-    Nearly all pairs lie in bin 0. They are not scored: that bin gets what the others leave of the
-    number of token-sharing pairs.
-    """
+def threshold_sweep(spark: SparkSession, data_dir: str, n_thresholds: int = 100) -> DataFrame:
+    """Give confusion counts, precision, recall and F-measure at evenly spaced thresholds up to 1."""
     catalogs = Catalogs(spark, data_dir)
-    space = catalogs.vectors()
-    sharing = partner_counts(*(vectors.records.selectExpr("record AS id", "terms") for vectors in space[:2]))
-    n_sharing = sharing.selectExpr("coalesce(sum(n_partners), 0)").first()[0]
-    n_non_gold = n_sharing - evaluation.score_gold(catalogs.gold, *space[:2]).where("NOT missed").count()
-    histogram = evaluation.score_histogram(_labelled(space, catalogs.gold, LOWEST_THRESHOLD))
-    return histogram.withColumn("n_non_gold", F.expr(f"if(bin = 0, {n_non_gold}L - sum(n_non_gold) OVER (), n_non_gold)"))
+    left, right, _ = catalogs.vectors()
+    return evaluation.sweep_thresholds(left, right, catalogs.gold, n_thresholds)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the threshold with the highest F-measure, and sum the whole curve up as average precision."""
-    catalogs = Catalogs(spark, data_dir)
-    labelled = _labelled(catalogs.vectors(), catalogs.gold, LOWEST_THRESHOLD)
-    return (
-        precision_recall(confusion_counts(evaluation.score_histogram(labelled)))
-        .where("tp > 0")
-        .selectExpr("*", "(tp - lag(tp, 1, 0) OVER (ORDER BY step DESC)) / (tp + fn) AS recall_gained")
-        .selectExpr("threshold", "tp", "fp", "fn", "f_measure", "sum(precision * recall_gained) OVER () AS average_precision")
-        .orderBy(F.desc("f_measure"), F.desc("threshold"))
-        .limit(1)
-    )
+    return evaluation.best_operating_point(threshold_sweep(spark, data_dir))
 
 
 def cross_validated_threshold(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """For each fold of the products, choose the threshold on the other folds and test it on this one."""
     catalogs = Catalogs(spark, data_dir)
-    space = catalogs.vectors(F.expr(f"int(pmod(row_no, {n_folds})) AS fold"))
-    labelled = _labelled(space, catalogs.gold, LOWEST_THRESHOLD, left_by=["fold"]).withColumnRenamed("left_fold", "fold")
-    folds = spark.range(0, n_folds, 1, 1).selectExpr("int(id) AS fold")
-    curves = confusion_counts(evaluation.score_histogram(labelled.dropna(subset="fold"), groups=folds), by=["fold"])
-    others = curves.selectExpr("*", "2 * tp + fp + fn AS total").selectExpr(
-        "*",
-        "coalesce(try_divide(2 * tp, total), 0) AS f_measure",
-        "coalesce(try_divide(2 * (sum(tp) OVER (PARTITION BY step) - tp), sum(total) OVER (PARTITION BY step) - total), 0)"
-        " AS f_on_others",
-    )
-    chosen = top_per_group(others, "fold", "f_on_others DESC, step DESC", 1)
-    return chosen.select("fold", "threshold", "tp", "fp", "fn", "f_measure")
+    left, right, _ = catalogs.vectors(F.expr(f"int(pmod(row_no, {n_folds})) AS fold"))
+    labelled = label_matches(left, right, catalogs.gold, LOWEST_THRESHOLD, left_by=["fold"]).dropna(subset="fold")
+    histograms = evaluation.score_histogram(labelled, groups=one_row(spark).select(each("fold", range(n_folds))))
+    return evaluation.cross_validate(confusion_counts(histograms, by=["fold"]))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the known matches and the other token-sharing pairs in 101 score bins.
+
+    Nearly all pairs lie in bin 0. They are not scored: that bin gets what the others leave of the
+    number of token-sharing pairs.
+    """
+    catalogs = Catalogs(spark, data_dir)
+    left, right, _ = catalogs.vectors()
+    sharing = partner_counts(*(vectors.records.selectExpr("record AS id", "terms") for vectors in (left, right)))
+    sharing_gold = evaluation.score_gold(catalogs.gold, left, right).where("NOT missed")
+    n_non_gold = sharing.select("n_partners").union(sharing_gold.selectExpr("-1L")).groupBy().sum().first()[0] or 0
+    histogram = evaluation.score_histogram(label_matches(left, right, catalogs.gold, LOWEST_THRESHOLD))
+    remainder = f"{n_non_gold}L - sum(n_non_gold) OVER ()"
+    return histogram.withColumn("n_non_gold", F.expr(f"if(bin = 0, {remainder}, n_non_gold)"))
 
 
 def quality_by_manufacturer(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Break precision and recall down by the listing's manufacturer, to see where the matcher fails."""
     catalogs = Catalogs(spark, data_dir)
-    space = catalogs.vectors(maker_name().alias("maker"))
-    counts = confusion_at(_labelled(space, catalogs.gold, threshold, right_by=["maker"]), threshold, ["right_maker"])
-    makers = space.right.records.groupBy(F.expr("maker AS right_maker")).agg(F.expr("count(*) AS n_listings"))
-    quality = precision_recall(makers.join(counts, "right_maker", "left").fillna(0))
-    return quality.withColumnRenamed("right_maker", "manufacturer").drop("f_measure")
+    left, right, _ = catalogs.vectors(maker_name().alias("manufacturer"))
+    labelled = label_matches(left, right, catalogs.gold, threshold, right_by=["manufacturer"])
+    makers = right.records.groupBy("manufacturer").agg(F.expr("count(*) AS n_listings"))
+    counts = makers.join(confusion_at(labelled, threshold, ["manufacturer"]), "manufacturer", "left")
+    return precision_recall(counts.fillna(0)).drop("f_measure")
 
 
 def field_choice_quality(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Compare match quality when different product fields make up the text."""
     catalogs = Catalogs(spark, data_dir)
-    texts = F.posexplode(F.array(*(joined_text(*fields) for fields in FIELD_CHOICES.values())))
-    corpus = tokenize(catalogs.records.select("side", "id", texts.alias("variant", "text")), catalogs.stopwords)
-    return _compare_variants(corpus, catalogs.gold, threshold, "fields", list(FIELD_CHOICES))
+    records = materialize(catalogs.records.select("side", "id", *TEXT_FIELDS))
+
+    def fit(name: str) -> VectorSpace:
+        corpus = tokenize(to_records(records, FIELD_CHOICES[name]), catalogs.stopwords)
+        return fit_vectors(corpus.select("side", "id", "tokens"))
+
+    return _compare_variants("fields", FIELD_CHOICES, fit, catalogs.gold, threshold)
 
 
 def weighting_choice_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Compare match quality under the plain IDF, a logarithmic IDF and no IDF."""
     catalogs = Catalogs(spark, data_dir)
-    corpus = catalogs.corpus().selectExpr("*", f"explode(sequence(0, {len(WEIGHTINGS) - 1})) AS variant")
-    # The dictionary counts every record once per variant.
-    weights = ", ".join(WEIGHTINGS.values()).format(ratio=f"idf / {len(WEIGHTINGS)}")
-    idf = f"array({weights})[int(left(token, 1))]"
-    return _compare_variants(corpus, catalogs.gold, threshold, "weighting", list(WEIGHTINGS), idf)
-
+    corpus = materialize(catalogs.corpus())
+    dictionary = Dictionary.fit(corpus)
 
-def _compare_variants(
-    corpus: DataFrame, gold: DataFrame, threshold: float, label: str, names: list[str], idf: str = "idf"
-) -> DataFrame:
-    """Evaluate up to ten numbered variants of a corpus in one join.
+    def fit(name: str) -> VectorSpace:
+        return apply_dictionary(corpus, dictionary.with_idf(WEIGHTINGS[name]), IN_BOTH_CATALOGS)
 
-    Ids and tokens get the variant's digit in front, so the variants share no token and never meet.
-    """
-    tagged = corpus.selectExpr("side", "variant", "variant || id AS id", "transform(tokens, t -> variant || t) AS tokens")
-    gold, size = measure(gold)
-    gold = gold.selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS variant").selectExpr(
-        "variant || left_id AS left_id", "variant || right_id AS right_id"
-    )
-    labelled = _labelled(fit_vectors(tagged, idf=idf), gold, threshold, left_by=["variant"])
-    variants = corpus.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(names)).alias("left_variant", label))
-    counts = variants.join(confusion_at(labelled, threshold, ["left_variant"]), "left_variant", "left").fillna(0)
-    counts = counts.selectExpr(label, "tp", "fp", f"{size['n_rows']}L - tp AS fn")
-    return precision_recall(counts).drop("precision", "recall")
+    return _compare_variants("weighting", WEIGHTINGS, fit, catalogs.gold, threshold)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, depths: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
     """Measure how high known matches rank among a product's listings: recall and mean reciprocal rank."""
     catalogs = Catalogs(spark, data_dir)
     left, right, _ = catalogs.vectors()
-    each_depth = F.explode(F.lit(list(depths))).alias("k")
-    per_product = (
-        known_pairs(catalogs.gold, left, right)
-        .join(nearest_records(left, right, max(depths)), PAIR, "left")
-        .select("left_id", "rank", each_depth)
-        .groupBy("left_id", "k")
-        .agg(
-            F.expr("count(*) AS n_gold"),
-            F.expr("count_if(rank <= k) AS n_found"),
-            F.expr("max(if(rank <= k, 1 / rank, 0)) AS reciprocal_rank"),
-        )
-    )
-    return (
-        per_product.unionByName(spark.range(0, 1, 1, 1).select(each_depth), allowMissingColumns=True)
-        .groupBy("k")
-        .agg(
-            F.expr("coalesce(sum(n_gold), 0) AS n_gold"),
-            F.expr("coalesce(sum(n_found), 0) AS n_found"),
-            F.expr("sum(n_found) / sum(n_gold) AS recall"),
-            F.expr("avg(reciprocal_rank) AS mrr"),
-        )
-    )
+    gold = materialize(known_pairs(catalogs.gold, left, right))
+    judged = left.restrict(gold.selectExpr("left_id AS id"))
+    return evaluation.ranking_metrics(nearest_records(judged, right, max(depths)), gold, depths)
 
 
 def blocking_quality(
     spark: SparkSession, data_dir: str, max_dfs: Sequence[int] = (2, 5, 10, 20, 50, 100, 200)
 ) -> DataFrame:
-    """Show the comparisons saved and the matches lost if only tokens up to ``max_df`` may propose pairs.
-
-    A rare token's holders make a short list. Each product unites the lists of its tokens within its own
-    row, so pairs are counted without ever being shuffled.
-    """
+    """Show the comparisons saved and the matches lost if only tokens up to ``max_df`` may propose pairs."""
     catalogs = Catalogs(spark, data_dir)
-    left, right, dictionary = catalogs.vectors(keep=f"{IN_BOTH_CATALOGS} AND df <= {max(max_dfs)}")
-    holders = (
-        right.records.selectExpr("record", "explode(terms) AS term")
-        .groupBy("term")
-        .agg(F.expr("collect_list(record) AS holders"))
-        .join(dictionary.lookup("term", "df"), "term")
-    )
-    each_limit = F.explode(F.lit(list(max_dfs))).alias("max_df")
-    proposed = (
-        left.distinct.selectExpr("vector", "copies", "explode(terms) AS term")
-        .join(holders.hint("shuffle_hash"), "term")
-        .repartition(tasks_for(spark, left.n_postings), "vector")
-        .groupBy("vector", "copies")
-        .agg(F.expr("collect_list(struct(df, holders)) AS lists"))
-        .select("*", each_limit)
-        .selectExpr("*", "explode(array(flatten(filter(lists, list -> list.df <= max_df).holders))) AS partners")
-        .selectExpr("max_df", "copies * size(array_distinct(partners)) AS n_candidates")
-    )
-    kept = (
-        with_records(catalogs.gold, left, right)
-        .selectExpr("get(array_intersect(left_terms, right_terms), 0) AS term")
-        .join(dictionary.lookup("term", "df"), "term", "left")
-        .select("df", each_limit)
-        .selectExpr("max_df", "coalesce(df <= max_df, false) AS is_kept")
-    )
-    return (
-        proposed.unionByName(kept, allowMissingColumns=True)
-        .unionByName(spark.range(0, 1, 1, 1).select(each_limit), allowMissingColumns=True)
-        .groupBy("max_df")
-        .agg(
-            F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
-            F.expr("count_if(is_kept) AS n_gold_kept"),
-            F.expr("avg(int(is_kept)) AS recall"),
-        )
-        .selectExpr("*", f"1 - try_divide(n_candidates, {left.n_records * right.n_records}D) AS reduction")
-    )
+    return blocking_curve(catalogs.vectors(), catalogs.gold, max_dfs)
 
 
 def cluster_quality(spark: SparkSession, data_dir: str, percents: Sequence[int] = (30, 50, 70, 90)) -> DataFrame:
-    """Compare predicted with true entities at several thresholds, by B-cubed precision and recall.
-
-    The graphs of all thresholds and of the known matches are *layers* of one graph, so a single search
-    for components serves them all.
-    """
+    """Compare predicted with true entities at several thresholds, to see where chains merge too much."""
     catalogs = Catalogs(spark, data_dir)
-    left, right, _ = catalogs.vectors()
-    n_layers, true_layer = len(percents) + 1, len(percents)
-    each_layer = F.posexplode(F.lit(list(percents))).alias("layer", "percent")
+    return compare_clusterings(catalogs.vectors(), catalogs.gold, percents)
 
-    def node(number: str, layer: object = "layer") -> str:
-        return f"{number} * {n_layers} + {layer}"
 
-    predicted = (
-        similar_vectors(left, right, min(percents) / 100)
-        .select("*", each_layer)
-        .where(f"billionths >= percent * {BILLION // 100}L")
-        .selectExpr(f"{node('left_vector')} AS a", f"{node('right_vector')} AS b")
-    )
-    true = (
-        catalogs.gold.join(left.record_lookup("left", "id", "record"), "left_id")
-        .join(right.record_lookup("right", "id", "record"), "right_id")
-        .selectExpr(node("left_record", true_layer), node("right_record", true_layer))
-    )
-    components = as_lookup(connected_components(materialize(predicted.union(true))))
-    overlaps = (
-        left.records.union(right.records)
-        .selectExpr("record", "vector", f"{node('record', true_layer)} AS node")
-        .join(components, "node", "left")
-        .select("record", "vector", F.expr("coalesce(component, node) AS true_cluster"), each_layer)
-        .withColumn("node", F.expr(node("vector")))
-        .join(components, "node", "left")
-        .groupBy("percent", "true_cluster", F.expr(f"coalesce(component, {node('record')}) AS predicted_cluster"))
-        .agg(F.expr("count(*) AS n"))
-    )
-    # The n records of an overlap each add n / size to the sum for their cluster.
-    return (
-        overlaps.selectExpr("percent", "n", "stack(2, true, predicted_cluster, false, true_cluster) AS (predicted, cluster)")
-        .groupBy("percent", "predicted", "cluster")
-        .agg(F.expr("sum(n) AS size"), F.expr("sum(double(n) * n) / sum(n) AS agreement"))
-        .groupBy("percent")
-        .agg(
-            F.expr("count_if(predicted) AS n_clusters"),
-            F.expr("max(size) FILTER (WHERE predicted) AS max_size"),
-            F.expr("sum(agreement) FILTER (WHERE predicted) / sum(size) FILTER (WHERE predicted) AS precision"),
-            F.expr("sum(agreement) FILTER (WHERE NOT predicted) / sum(size) FILTER (WHERE predicted) AS recall"),
-        )
-    )
+def _compare_variants(
+    label: str, names: Collection[str], fit: Callable[[str], VectorSpace], gold: DataFrame, threshold: float
+) -> DataFrame:
+    """One row of confusion counts per named variant of the vectors."""
 
+    def evaluate(name: str) -> DataFrame:
+        left, right, _ = fit(name)
+        counts = confusion_at(label_matches(left, right, gold, threshold), threshold)
+        return materialize(counts.select(F.lit(name).alias(label), "*"))
 
-def _labelled(space: VectorSpace, gold: DataFrame, threshold: float, **by: Sequence[str]) -> DataFrame:
-    """Labelled scores that are complete from ``threshold`` upwards."""
-    pairs = similar_vectors(space.left, space.right, threshold)
-    return label_vector_pairs(pairs, space.left, space.right, gold, **by)
+    counts = side_by_side(gold.sparkSession, *(partial(evaluate, name) for name in names))
+    return precision_recall(reduce(DataFrame.union, counts)).drop("precision", "recall")

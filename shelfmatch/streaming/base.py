@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmatch.operators.reports import sum_by
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.lines import stream_lines
 from shelfmatch.sources.scratch import landed
+from shelfmatch.sources.store import BatchTable
 from shelfmatch.sources.tables import stream_table
 
 
@@ -58,17 +59,13 @@ class StreamJob(ABC):
         self.start(stream, interval).awaitTermination()
         return self.result()
 
+    def _counts_table(self, name: str, key: str, counts: Iterable[str]) -> BatchTable:
+        """A table of the job whose ``counts`` add up over the batches. ``key`` is a column's name and type."""
+        schema = ", ".join([key, *(f"{count} bigint" for count in counts)])
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, lambda rows: sum_by(rows, key.split()[0]))
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # The stream's own session plans without adaptive execution, and would run its stateful step
         # again for every use of the rows. Landing them first avoids both.
         with landed(rows, self.spark) as stored:
             self.merge(stored, batch)
-
-
-def sum_by(key: str) -> Callable[[DataFrame], DataFrame]:
-    """A fold that adds up all columns but ``key``."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != key))
-
-    return fold

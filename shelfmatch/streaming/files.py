@@ -9,7 +9,7 @@ from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.lines import data_lines, parse_products, rejected_lines
 from shelfmatch.sources.scratch import materialize
 from shelfmatch.sources.store import BatchTable
-from shelfmatch.streaming.base import StreamJob, sum_by
+from shelfmatch.streaming.base import StreamJob
 
 
 class CatalogIngest(StreamJob):
@@ -20,8 +20,7 @@ class CatalogIngest(StreamJob):
         self.dialect = dialect
         self.records = BatchTable(self.spark, f"{folder}/records", "file_name string, id string, text string")
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", "file_name string, line string")
-        counts = "file_name string, n_data bigint, n_header bigint, n_malformed bigint"
-        self.report = BatchTable(self.spark, f"{folder}/report", counts, fold=sum_by("file_name"))
+        self.report = self._counts_table("report", "file_name string", ["n_data", "n_header", "n_malformed"])
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         parsed = materialize(parse_products(rows, self.dialect))

@@ -12,13 +12,13 @@ from shelfmatch.functions.time import utc_day
 from shelfmatch.operators.changes import VERSION, latest_updates
 from shelfmatch.operators.neighbours import best_records
 from shelfmatch.operators.similarity import similar_vectors, similarity_join
-from shelfmatch.operators.text import StopWords, latest_rows, to_records, tokenize
+from shelfmatch.operators.text import latest_rows, to_records, tokenize
 from shelfmatch.operators.vectors import VectorSet, apply_dictionary, vectorize
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import materialize
 from shelfmatch.sources.store import BatchTable
-from shelfmatch.streaming.base import StreamJob, sum_by
+from shelfmatch.streaming.base import StreamJob
 
 _HAS_CONTENT = "id IS NOT NULL AND NOT is_deleted"
 
@@ -104,8 +104,7 @@ class VocabularyDrift(StreamJob):
         super().__init__(catalogs, folder)
         self.stopwords = catalogs.stopwords
         self.dictionary = Dictionary.fit(catalogs.corpus())
-        schema = "day date, n_updates bigint, n_affected bigint, n_tokens bigint, n_unknown bigint"
-        self.days = BatchTable(self.spark, f"{folder}/drift", schema, fold=sum_by("day"))
+        self.days = self._counts_table("drift", "day date", ["n_updates", "n_affected", "n_tokens", "n_unknown"])
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         per_update = (

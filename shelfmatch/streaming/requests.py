@@ -10,8 +10,7 @@ from shelfmatch.operators.evaluation import flag_gold
 from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.operators.similarity import PAIR, score_pairs
 from shelfmatch.plans.catalogs import Catalogs
-from shelfmatch.sources.store import BatchTable
-from shelfmatch.streaming.base import StreamJob, sum_by
+from shelfmatch.streaming.base import StreamJob
 
 # ``predicted`` is null for a request with an unknown id.
 _OUTCOMES = {
@@ -34,8 +33,7 @@ class RequestQuality(StreamJob):
         self.space = catalogs.vectors()
         self.gold = as_lookup(catalogs.gold)
         self.threshold = threshold
-        schema = "day date, " + ", ".join(f"{name} bigint" for name in _OUTCOMES)
-        self.days = BatchTable(self.spark, f"{folder}/quality", schema, fold=sum_by("day"))
+        self.days = self._counts_table("quality", "day date", _OUTCOMES)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         asked = rows.groupBy(utc_day("requested_at").alias("day"), *PAIR).count()

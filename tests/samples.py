@@ -79,6 +79,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ids = [f"p{i}" for i in range(45)] + odd_ids + [None, None]
     makers = [None, "", "  ", "Acme", " ACME ", "acme\t", "Größe", "Труба"]
     prices = [None, "", "0", "0.00", "call", "$5.00", " 19.9 ", "19.90", "7", "1,299.00", "5.123", "3\n", "1" * 10]
+    sides = ["left", "right"] * 5 + [None]
     notes = [None, "", "the of", "café <b>w2</b>\nw2\N{NO-BREAK SPACE}w9", "x" * 1500, "w11 " * 300]
 
     def products(texts: Texts) -> list[tuple]:
@@ -133,7 +134,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "listing_updates": updates + updates[::4],
         "pair_requests": requests + requests[::7],
         "text_pairs": [(i - 5, draw.choice(titles), draw.choice(titles + notes)) for i in range(40)],
-        "term_vectors": [(i, draw.choice(["left", "right"] * 5 + [None]), draw.choice(ids), vector()) for i in range(200)],
+        "term_vectors": [(i, draw.choice(sides), draw.choice(ids), vector()) for i in range(200)],
         "left_lines": lines(left),
         "right_lines": lines(right),
         "gold_lines": [("gold.csv", line) for line in gold_lines],

@@ -18,7 +18,8 @@ LATE = [update(4, "a", "stale", 5, 20), update(5, "b", "revived", 5, 20), update
 @pytest.fixture
 def catalog(spark, tmp_path):
     stored = StoredCatalog(spark, f"{tmp_path}/catalog")
-    stored.create(frame(spark, [(0, key, title, None, None, None) for key, title in START.items()], SCHEMAS["right_products"]))
+    rows = [(0, key, title, None, None, None) for key, title in START.items()]
+    stored.create(frame(spark, rows, SCHEMAS["right_products"]))
     return stored
 
 

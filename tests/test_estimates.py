@@ -38,7 +38,8 @@ def test_similarity_join_misses_only_borderline_pairs(spark, data_dir):
 
 
 def test_top_matches(spark, data_dir):
-    true = exact("FROM scores QUALIFY row_number() OVER (PARTITION BY right_id ORDER BY similarity DESC) <= 3", data_dir)
+    query = "FROM scores QUALIFY row_number() OVER (PARTITION BY right_id ORDER BY similarity DESC) <= 3"
+    true = exact(query, data_dir)
     found = approximate.approx_top_matches(spark, data_dir).toPandas()
     true, found = (table.groupby("right_id").similarity for table in (true, found))
     assert found.max().to_dict() == pytest.approx(true.max().to_dict(), abs=1e-9)

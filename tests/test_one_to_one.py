@@ -44,7 +44,6 @@ def test_component_solver_is_optimal(weights, copies):
     units = dict(zip(weights, assignment.best_flow(edges)))
     for vector, n in enumerate(copies):
         assert sum(flow for pair, flow in units.items() if vector in pair) <= n
-    records = {
-        ((a, i), (b, j)): weight for (a, b), weight in weights.items() for i in range(copies[a]) for j in range(copies[b])
-    }
+    members = [[(vector, i) for i in range(n)] for vector, n in enumerate(copies)]
+    records = {(x, y): weight for (a, b), weight in weights.items() for x in members[a] for y in members[b]}
     assert sum(units[pair] * weight for pair, weight in weights.items()) == brute_force.heaviest_total(records)

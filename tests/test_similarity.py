@@ -44,7 +44,8 @@ def test_pruned_join_loses_no_pair(spark, either_scale):
 def test_self_join_gives_each_pair_once(spark, either_scale):
     texts, _ = crowded_catalogs(seed=3)
     vectors = fit_vectors(corpus_of(spark, texts, {}), keep=IN_SEVERAL_RECORDS).left
-    expected = {(a, b): s for (a, b), s in brute_force.at_least(brute_force.scores(texts, texts), 0.05).items() if a < b}
+    both_ways = brute_force.at_least(brute_force.scores(texts, texts), 0.05)
+    expected = {(a, b): score for (a, b), score in both_ways.items() if a < b}
     assert scores_of(similarity.self_similarity_join(vectors, 0.05)) == pytest.approx(expected)
 
 

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException
 
+from shelfmatch.operators.reports import sum_by
 from shelfmatch.sources import scratch
 from shelfmatch.sources.store import BatchTable, write_table
-from shelfmatch.streaming.base import sum_by
 from tests.compare import rows_of
 from tests.samples import frame
 
@@ -24,7 +24,7 @@ def test_existing_table_is_never_overwritten(spark, tmp_path):
 
 
 def test_batches_are_written_once_and_folded(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), COUNTS, fold=sum_by("key"), snapshot_every=2)
+    table = BatchTable(spark, str(tmp_path), COUNTS, fold=lambda rows: sum_by(rows, "key"), snapshot_every=2)
     assert table.read().isEmpty()
     for batch in (0, 1, 1, 2, 2, 3):
         table.write(batch, lambda: frame(spark, [("a", 1), ("b", 10)], COUNTS))

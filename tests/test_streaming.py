@@ -86,7 +86,8 @@ def test_catalog_ingest(run):
 
 
 def test_dictionary_uses_the_final_number_of_records(run):
-    assert rows_of(run(streaming.DictionaryBuilder, LINES).result()) == [("desk", 1, 4), ("lamp", 2, 2), ("red", 3, 4 / 3)]
+    dictionary = run(streaming.DictionaryBuilder, LINES).result()
+    assert rows_of(dictionary) == [("desk", 1, 4), ("lamp", 2, 2), ("red", 3, 4 / 3)]
 
 
 def test_every_listing_version_is_matched_once(run):
@@ -100,7 +101,8 @@ def test_late_updates_neither_relink_nor_revive(run):
 
 
 def test_late_updates_correct_their_own_day(run):
-    assert rows_of(run(streaming.VocabularyDrift, UPDATES).result()) == [(DAY_1, 3, 1, 5, 1, 0.2), (DAY_2, 1, 1, 2, 2, 1)]
+    drift = run(streaming.VocabularyDrift, UPDATES).result()
+    assert rows_of(drift) == [(DAY_1, 3, 1, 5, 1, 0.2), (DAY_2, 1, 1, 2, 2, 1)]
 
 
 def test_late_requests_correct_their_own_day(run):
