@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators.reports import each, with_every
 from shelfmatch.operators.scaling import tasks_for
-from shelfmatch.operators.similarity import VECTOR_PAIR, record_pairs, score_vectors, with_records
-from shelfmatch.operators.vectors import VectorSet, VectorSpace
+from shelfmatch.operators.similarity import VECTOR_PAIR, record_pairs, score_vectors
+from shelfmatch.operators.vectors import VectorSet, VectorSpace, with_arrays
 
 
 def rare_token_pairs(space: VectorSpace, max_df: int) -> DataFrame:
@@ -54,7 +54,7 @@ def blocking_curve(space: VectorSpace, gold: DataFrame, max_dfs: Sequence[int])
         .selectExpr("max_df", "copies * size(array_distinct(partners)) AS n_candidates")
     )
     kept = (
-        with_records(gold, left, right)
+        with_arrays(gold, left, right, "id")
         .selectExpr("get(array_intersect(left_terms, right_terms), 0) AS term")
         .join(dictionary.lookup("term", "df AS least_df"), "term", "left")
         .select("least_df", each("max_df", max_dfs))

@@ -20,8 +20,8 @@ from shelfmatch.functions.scores import least_billionths
 from shelfmatch.operators.evaluation import label_matches, label_vector_pairs, non_matches
 from shelfmatch.operators.overlap import partner_counts
 from shelfmatch.operators.scaling import as_lookup, tasks_for
-from shelfmatch.operators.similarity import PAIR, vectors_above_floors, with_records, with_similarity
-from shelfmatch.operators.vectors import VectorSpace
+from shelfmatch.operators.similarity import PAIR, vectors_above_floors, with_similarity
+from shelfmatch.operators.vectors import VectorSpace, with_arrays
 from shelfmatch.sources.scratch import materialize, measure
 
 
@@ -77,7 +77,7 @@ def draw_non_matches(space: VectorSpace, gold: DataFrame, n_wanted: int = 200_00
             for side, vectors in (("left", left), ("right", right))
         )
         met = non_matches(left_postings.hint("shuffle_hash").join(right_postings, ["term", "bucket"]), gold)
-        at_rarest = with_records(met, left, right).where("term = get(array_intersect(left_terms, right_terms), 0)")
+        at_rarest = with_arrays(met, left, right, "id").where("term = get(array_intersect(left_terms, right_terms), 0)")
         drawn, size = measure(with_similarity(at_rarest).select(*PAIR, "similarity"))
         if size["n_rows"] >= n_wanted or n_buckets == 1:
             return drawn

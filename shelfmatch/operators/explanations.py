@@ -9,14 +9,14 @@ from shelfmatch.functions.scores import billionths, merged_weights, reaches
 from shelfmatch.operators import similarity
 from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
-from shelfmatch.operators.vectors import VectorSpace
+from shelfmatch.operators.vectors import VectorSpace, with_arrays
 
 
 def strongest_tokens(space: VectorSpace, min_similarity: float, top: int) -> DataFrame:
     """For each match, the ``top`` shared tokens by ``contribution``. All contributions sum to the score."""
     left, right, dictionary = space
     contributions = (
-        similarity.with_vectors(similarity.similar_vectors(left, right, min_similarity), left, right)
+        with_arrays(similarity.similar_vectors(left, right, min_similarity), left, right, "vector")
         .selectExpr(*VECTOR_PAIR, "similarity", f"explode({merged_weights('a * b')}) AS (term, contribution)")
         .where("contribution IS NOT NULL")
         .join(dictionary.lookup("term", "token"), "term")
@@ -40,7 +40,7 @@ def missed_pairs(space: VectorSpace, gold: DataFrame, min_similarity: float) ->
         ELSE 'low_score' END"""
     unshared = f"map_filter({merged_weights('if(a * b IS NULL, coalesce(a, b), 0)')}, (term, weight) -> weight > 0)"
     return (
-        similarity.with_similarity(similarity.with_records(gold, left, right, "left"))
+        similarity.with_similarity(with_arrays(gold, left, right, "id", how="left"))
         .fillna(0, ["similarity"])
         .where(~reaches(min_similarity))
         .selectExpr(*PAIR, "similarity", f"{reason} AS reason", f"{unshared} AS unshared")

@@ -48,11 +48,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     Cutting the lineage matters for a large side too: adaptive execution does not split a skewed join
     that directly follows an aggregation on its key.
     """
-    rows, size = measure(rows, n_bytes=f"sum({_row_bytes(rows)})")
-    return broadcast_if_small(rows, size["n_bytes"])
+    return broadcast_if_small(*weigh(rows))
 
 
-def _row_bytes(rows: DataFrame) -> str:
+def weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and return them with their size in bytes."""
+    rows, size = measure(rows, n_bytes=f"sum({row_bytes(rows)})")
+    return rows, size["n_bytes"]
+
+
+def row_bytes(rows: DataFrame) -> str:
     """SQL for about the size of a row in memory."""
     fields = rows.schema.fields
     sized = [field.name for field in fields if not isinstance(field.dataType, (NumericType, BooleanType))]
@@ -89,7 +94,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         counts.where("n_left > 0 AND n_right > 0"),
         work="sum(double(n_left) * n_right + n_left + n_right)",
         n_hot=f"count_if({is_hot})",
-        hot_bytes=f"sum(if({is_hot}, {_row_bytes(counts)}, 0))",
+        hot_bytes=f"sum(if({is_hot}, {row_bytes(counts)}, 0))",
     )
     n_tasks = tasks_for(left.sparkSession, load["work"])
     on = list(keys)

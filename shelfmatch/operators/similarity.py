@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.scores import BILLION, billionths, dot_product, least_billionths
 from shelfmatch.operators.scaling import balanced_join, fits_broadcast
 from shelfmatch.operators.text import StopWords, tokenize
-from shelfmatch.operators.vectors import VectorSet
+from shelfmatch.operators.vectors import VectorSet, with_arrays
 from shelfmatch.operators.weighting import known_idf, vector_norms
 from shelfmatch.sources.scratch import materialize
 
@@ -92,14 +92,6 @@ def record_pairs(vector_pairs: DataFrame, left: VectorSet, right: VectorSet, *co
     return right.with_ids(left.with_ids(vector_pairs, "left"), "right").select(*PAIR, *columns, "similarity")
 
 
-def with_vectors(vector_pairs: DataFrame, left: VectorSet, right: VectorSet, *columns: str) -> DataFrame:
-    """Add both vectors' ``terms``, ``weights`` and other ``columns``, prefixed with their side."""
-    columns = ("terms", "weights", *columns)
-    return vector_pairs.join(left.vector_lookup("left", *columns), "left_vector").join(
-        right.vector_lookup("right", *columns), "right_vector"
-    )
-
-
 def with_similarity(pairs: DataFrame) -> DataFrame:
     """Add ``shared_terms``, rarest first, and ``similarity`` to rows that hold both vectors' arrays."""
     # Filters cannot be pushed below a generator, so the score is computed once and not once per use.
@@ -109,7 +101,7 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
 
 def score_vectors(vector_pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFrame:
     """Score given ``(left_vector, right_vector)`` rows on their whole vectors."""
-    scored = with_similarity(with_vectors(vector_pairs, left, right, "copies"))
+    scored = with_similarity(with_arrays(vector_pairs, left, right, "vector", ["copies"]))
     columns = [*vector_pairs.columns, "left_copies", "right_copies", _N_SHARED, "similarity"]
     return scored.selectExpr(*columns).withColumn("billionths", billionths())
 
@@ -119,17 +111,10 @@ def score_pairs(pairs: DataFrame, left: VectorSet, right: VectorSet, keep_unknow
 
     A row with an unknown id is dropped, or with ``keep_unknown`` gets nulls.
     """
-    scored = with_similarity(with_records(pairs, left, right, "left" if keep_unknown else "inner"))
+    scored = with_similarity(with_arrays(pairs, left, right, "id", how="left" if keep_unknown else "inner"))
     return scored.selectExpr(*pairs.columns, _N_SHARED, "similarity")
 
 
-def with_records(pairs: DataFrame, left: VectorSet, right: VectorSet, how: str = "inner") -> DataFrame:
-    """Add both records' ``terms`` and ``weights``, prefixed with their side, to ``(left_id, right_id)`` rows."""
-    return pairs.join(left.record_lookup("left", "id", "terms", "weights"), "left_id", how).join(
-        right.record_lookup("right", "id", "terms", "weights"), "right_id", how
-    )
-
-
 def known_pairs(pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFrame:
     """The rows whose ``left_id`` and ``right_id`` both name a record."""
     return (

@@ -10,6 +10,7 @@ operators compare each distinct vector once, however many copies of it a catalog
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import scaling
-from shelfmatch.operators.scaling import as_lookup, balanced_join, broadcast_if_small, tasks_for
+from shelfmatch.operators.scaling import (
+    as_lookup,
+    balanced_join,
+    broadcast_if_small,
+    fits_broadcast,
+    row_bytes,
+    tasks_for,
+    weigh,
+)
 from shelfmatch.operators.text import token_counts
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.sources.scratch import materialize, measure
@@ -30,6 +39,9 @@ IN_BOTH_CATALOGS = "df_left > 0 AND df_right > 0"
 IN_SEVERAL_RECORDS = "df > 1"
 ANY_TERM = "true"
 
+# A vector with more terms than this is not shuffled to its partners.
+LONG_VECTOR = 128
+
 _ARRAYS = {"terms", "weights", "rests"}
 
 
@@ -45,7 +57,7 @@ class VectorSet:
     records: DataFrame
     n_records: int
     n_postings: int
-    id_bytes: int
+    label_bytes: int
     most_copies: int
 
     @property
@@ -58,13 +70,18 @@ class VectorSet:
         wanted = self.records.join(ids, "id", "left_semi").select("vector").distinct()
         return replace(self, records=materialize(self.records.join(as_lookup(wanted), "vector", "left_semi")))
 
+    def n_bytes(self, columns: Collection[str]) -> int:
+        """A bound on the size of these columns."""
+        n_arrays = len(_ARRAYS.intersection(columns))
+        return 8 * n_arrays * self.n_postings + self.label_bytes + 16 * len(columns) * self.n_records
+
     def record_lookup(self, prefix: str, *columns: str) -> DataFrame:
         """Columns of all records, named ``<prefix>_<column>``, as a join side of checked size."""
-        return self._lookup(self.records, prefix, columns)
+        return broadcast_if_small(_prefixed(self.records, prefix, columns), self.n_bytes(columns))
 
     def vector_lookup(self, prefix: str, *columns: str) -> DataFrame:
-        """Like ``record_lookup``, with one row per distinct ``<prefix>_vector``."""
-        return self._lookup(self.distinct, prefix, ("vector", *columns))
+        """Like ``record_lookup``, with one row per distinct vector."""
+        return broadcast_if_small(_prefixed(self.distinct, prefix, columns), self.n_bytes(columns))
 
     def with_ids(self, rows: DataFrame, prefix: str) -> DataFrame:
         """Repeat each row for every ``<prefix>_id`` that has its ``<prefix>_vector``."""
@@ -74,11 +91,6 @@ class VectorSet:
         members = self.records.selectExpr(f"vector AS {key}", f"id AS {prefix}_id")
         return balanced_join(materialize(rows), members, [key])
 
-    def _lookup(self, rows: DataFrame, prefix: str, columns: tuple[str, ...]) -> DataFrame:
-        n_arrays = len(_ARRAYS.intersection(columns))
-        n_bytes = 8 * n_arrays * self.n_postings + self.id_bytes + 24 * len(columns) * self.n_records
-        return broadcast_if_small(rows.selectExpr(*(f"{c} AS {prefix}_{c}" for c in columns)), n_bytes)
-
 
 class VectorSpace(NamedTuple):
     """Two catalogs whose vectors use the same dictionary."""
@@ -109,7 +121,11 @@ def fit_vectors(corpus: DataFrame, keep: str = IN_BOTH_CATALOGS) -> VectorSpace:
 
 def apply_dictionary(corpus: DataFrame, dictionary: Dictionary, keep: str = ANY_TERM) -> VectorSpace:
     """TF-IDF vectors under a dictionary fitted earlier. Tokens that it lacks are dropped."""
-    return VectorSpace(*_tfidf_vectors(*_number_records(corpus), dictionary, keep), dictionary)
+    numbered, n_tokens = _number_records(corpus)
+    # A small batch must not cause the whole of a large dictionary to be shuffled.
+    is_small_batch = n_tokens <= scaling.TASK_ROWS and not fits_broadcast(dictionary.n_bytes)
+    needed = dictionary.restrict(numbered) if is_small_batch else dictionary
+    return VectorSpace(*_tfidf_vectors(numbered, n_tokens, needed, keep), dictionary)
 
 
 def vectorize(records: DataFrame, dictionary: Dictionary, keep: str = ANY_TERM) -> VectorSet:
@@ -145,6 +161,43 @@ def supplied_vectors(vectors: DataFrame) -> VectorSpace:
     return VectorSpace(*_unit_vectors(numbered.drop("terms", "tokens"), postings, n_tokens), dictionary)
 
 
+def with_arrays(
+    pairs: DataFrame, left: VectorSet, right: VectorSet, key: str, extra: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Add both sides' ``terms``, ``weights`` and ``extra`` columns, prefixed with the side, to ``pairs``.
+
+    ``key`` says whether the pairs name each side's ``id`` or its ``vector``.
+    """
+    columns = (key, "terms", "weights", *extra)
+    sets = {"left": left, "right": right}
+    n_bytes = {side: vectors.n_bytes(columns) for side, vectors in sets.items()}
+    smaller, larger = sorted(SIDES, key=n_bytes.get)
+    few_pairs = False
+    if not fits_broadcast(n_bytes[larger]):
+        pairs, pair_bytes = weigh(pairs)
+        few_pairs = fits_broadcast(pair_bytes)
+
+    def join(rows: DataFrame, side: str) -> DataFrame:
+        on = f"{side}_{key}"
+        table = _prefixed(sets[side].distinct if key == "vector" else sets[side].records, side, columns)
+        if few_pairs:
+            table = table.join(pairs.select(on).hint("broadcast"), on, "left_semi")
+        return rows.join(broadcast_if_small(table, n_bytes[side]), on, how)
+
+    if fits_broadcast(n_bytes[smaller]):
+        return join(join(pairs, larger), smaller)
+    # The vector that is joined first is shuffled once per pair. A long vector has many partners too, so it
+    # stays where it is and they come to it.
+    on = f"{larger}_{key}"
+    long = as_lookup(_prefixed(sets[larger].records.where(f"size(terms) > {LONG_VECTOR}"), larger, [key]))
+    usual = join(join(pairs.join(long, on, "left_anti"), larger), smaller)
+    return usual.unionByName(join(join(pairs.join(long, on, "left_semi"), smaller), larger))
+
+
+def _prefixed(rows: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"{column} AS {prefix}_{column}" for column in columns))
+
+
 def _number_records(corpus: DataFrame) -> tuple[DataFrame, int]:
     """Fix a number for every record, and count the tokens."""
     numbered, size = measure(
@@ -199,15 +252,17 @@ def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> tu
         )
     )
     sizes = {
-        "n_records": "count_if({own})",
-        "n_postings": "sum(if({own}, size(terms), 0))",
-        "id_bytes": "sum(if({own}, octet_length(string(id)), 0))",
-        "most_copies": "max(if({own}, copies, 0))",
+        "n_records": ("sum", "1"),
+        "n_postings": ("sum", "size(terms)"),
+        "label_bytes": ("sum", row_bytes(labels)),
+        "most_copies": ("max", "copies"),
     }
-    records, size = measure(
-        _mark_copies(vectors, n_postings),
-        **{f"{side}_{name}": sql.format(own=f"side = '{side}'") for side in SIDES for name, sql in sizes.items()},
-    )
+    metrics = {
+        f"{side}_{name}": f"{aggregate}(if(side = '{side}', {value}, 0))"
+        for side in SIDES
+        for name, (aggregate, value) in sizes.items()
+    }
+    records, size = measure(_mark_copies(vectors, n_postings), **metrics)
     return tuple(
         VectorSet(records.where(f"side = '{side}'"), **{name: size[f"{side}_{name}"] for name in sizes})
         for side in SIDES

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.scaling import broadcast_if_small
+from shelfmatch.operators.scaling import as_lookup, broadcast_if_small
 from shelfmatch.operators.text import token_counts
 from shelfmatch.sources.scratch import measure
 
@@ -58,6 +58,12 @@ class Dictionary:
         )
         return cls(table, size["n_records"], size["n_bytes"])
 
+    def restrict(self, corpus: DataFrame) -> Dictionary:
+        """Only the entries for the ``tokens`` of ``corpus``."""
+        used = as_lookup(corpus.selectExpr("explode(tokens) AS token").distinct())
+        table, size = measure(self.table.join(used, "token", "left_semi"), n_bytes=_ENTRY_BYTES)
+        return replace(self, table=table, n_bytes=size["n_bytes"])
+
     def with_idf(self, idf: str) -> Dictionary:
         """The same vocabulary under another weighting, given as SQL such as ``ln(idf)``."""
         return replace(self, table=self.table.withColumn("idf", F.expr(idf)))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfmatch.operators import assignment, graph, one_to_one, overlap, scaling
+from shelfmatch.operators import assignment, graph, one_to_one, overlap, scaling, vectors
 from shelfmatch.session import get_session
 from tests import samples
 
@@ -41,14 +41,19 @@ def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(params=["small data", "large data"])
-def either_scale(request, spark, monkeypatch):
-    """Run a test as it is, and again with limits so low that a few rows take the paths of huge tables."""
-    if request.param == "small data":
-        yield
-        return
+def either_scale(request):
+    """Run a test as it is, and again with ``low_limits``."""
+    if request.param == "large data":
+        request.getfixturevalue("low_limits")
+
+
+@pytest.fixture
+def low_limits(spark, monkeypatch):
+    """Size limits so low that a few rows take the paths of huge tables."""
     limits = {
         scaling: {"BROADCAST_BYTES": -1, "CELL_ROWS": 4, "GROUP_ROWS": 5, "MIN_TASK_ROWS": 100, "TASK_ROWS": 500},
         overlap: {"BLOCK_RECORDS": 16, "SLICE_PAIRS": 40},
+        vectors: {"LONG_VECTOR": 3},
         graph: {"TASK_EDGES": 6},
         one_to_one: {"TASK_PAIRS": 10},
         assignment: {"TASK_EDGES": 3},

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from shelfmatch.operators import similarity
+from shelfmatch.operators import scaling, similarity
 from shelfmatch.operators.vectors import ANY_TERM, IN_SEVERAL_RECORDS, fit_vectors, supplied_vectors, vectorize
 from shelfmatch.plans import corpus, scoring
 from tests import brute_force
@@ -92,7 +92,21 @@ def test_new_records_lose_the_tokens_that_the_dictionary_lacks(spark, shop):
     assert scores_of(similarity.similarity_join(shop.left, searches, 1)) == pytest.approx({("a3", "s"): 1})
 
 
-def test_given_pairs(spark, shop):
+def test_small_batch_against_a_catalog_too_large_to_broadcast(spark, monkeypatch):
+    products = {f"p{i}": f"model{i} line{i // 3} new" for i in range(300)}
+    space = fit_vectors(corpus_of(spark, products, {}), keep=ANY_TERM)
+    batch = corpus_of(spark, {"s": "model7 line2", "t": "line5 new unheard"}, {}).drop("side")
+
+    def matches():
+        return scores_of(similarity.similarity_join(space.left, vectorize(batch, space.dictionary), 0.3))
+
+    expected = matches()
+    assert set(expected) == {("p7", "s"), ("p15", "t"), ("p16", "t"), ("p17", "t")}
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 5000)
+    assert matches() == pytest.approx(expected)
+
+
+def test_given_pairs(spark, shop, either_scale):
     pairs = frame(spark, [("a2", "b1"), ("a4", "b1"), ("a1", "gone"), (None, "b1")], PAIRS)
     known = {("a2", "b1"): 0.341121146, ("a4", "b1"): 0}
     assert scores_of(similarity.score_pairs(pairs, shop.left, shop.right)) == pytest.approx(known)
