@@ -161,31 +161,45 @@ class _Transport:
 def _auction(edges: DataFrame, tolerance: float) -> DataFrame:
     """Flows for components of any size.
 
-    The copies of each right vector are divided into *lots* with a holder and a price. Each bid raises a
-    price by at least ``increment``, which is also the most that one link can fall short of the optimum.
+    The copies of each right vector are divided into *lots* with a holder and a price. A bid exceeds what
+    the lot is worth to the bidder by an increment, and the result falls short of the optimum by at most
+    the increments of the winning bids. Half the tolerance gives every bid a small one. The other half is
+    shared out as an ``extra`` among the bids still being made, which ends the last bidding wars quickly.
     """
     edges, size = stage(edges, lightest="min(billionths)", supply="max(left_copies)", stock="max(right_copies)")
-    increment = max(1, int(size["lightest"] * tolerance))
-    lots = edges.selectExpr(
-        "right_vector", "right_copies", "bigint(NULL) AS holder", "right_copies AS units", "0L AS price"
-    ).distinct()
+    increment = max(1, int(size["lightest"] * tolerance / 2))
+    unsold = ("bigint(NULL) AS holder", "right_copies AS units", "0L AS worth", "0L AS price", "0L AS extra")
+    lots = edges.selectExpr("right_vector", "right_copies", *unsold).distinct()
+    unspent = 0
     while True:
-        bids, placed = stage(_bids(edges, lots, increment, size["supply"]))
-        if not placed["n_rows"]:
+        bids, placed = stage(_bids(edges, lots, size["supply"]), units="sum(units)")
+        if not placed["units"]:
             break
-        highest = "price DESC, holder"
-        sold = f"sum(units) OVER (PARTITION BY right_vector ORDER BY {highest} ROWS UNBOUNDED PRECEDING) - units"
-        lots, _ = stage(
-            top_per_group(lots.unionByName(bids), "right_vector", highest, size["stock"])
-            .withColumn("units", F.expr(f"least(units, right_copies - ({sold}))"))
-            .where("units > 0")
-            .drop("rank")
+        extra = max(0, int(unspent / 4 / placed["units"]))
+        bids = bids.withColumns({"price": F.col("price") + increment + extra, "extra": F.lit(extra)})
+        lots, held = stage(
+            _highest_bids(lots.unionByName(bids), size["stock"]),
+            worth="sum(double(units) * worth)",
+            spent="sum(double(units) * extra)",
         )
+        unspent = held["worth"] * tolerance / 2 - held["spent"]
     won = lots.groupBy(F.expr("holder AS left_vector"), "right_vector").agg(F.expr("sum(units) AS units"))
     return won.join(edges, VECTOR_PAIR).select(*VECTOR_PAIR, "similarity", "units")
 
 
-def _bids(edges: DataFrame, lots: DataFrame, increment: int, most_supply: int) -> DataFrame:
+def _highest_bids(lots: DataFrame, most_stock: int) -> DataFrame:
+    """Each right vector keeps the dearest units, as many as it has copies."""
+    dearest = "price DESC, holder"
+    sold = f"sum(units) OVER (PARTITION BY right_vector ORDER BY {dearest} ROWS UNBOUNDED PRECEDING) - units"
+    return (
+        top_per_group(lots, "right_vector", dearest, most_stock)
+        .withColumn("units", F.expr(f"least(units, right_copies - ({sold}))"))
+        .where("units > 0")
+        .drop("rank")
+    )
+
+
+def _bids(edges: DataFrame, lots: DataFrame, most_supply: int) -> DataFrame:
     """Left copies without a lot bid for the best ones, up to where the next best is as good."""
     held = lots.groupBy(F.expr("holder AS left_vector")).agg(F.expr("sum(units) AS held"))
     cheapest = top_per_group(lots, "right_vector", "price, holder", most_supply + 1).drop("right_copies", "rank")
@@ -210,6 +224,7 @@ def _bids(edges: DataFrame, lots: DataFrame, increment: int, most_supply: int) -
             "right_copies",
             "left_vector AS holder",
             "least(units, waiting - through + units) AS units",
-            f"billionths - next_best + {increment} AS price",
+            "billionths AS worth",
+            "billionths - next_best AS price",
         )
     )

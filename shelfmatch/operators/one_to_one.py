@@ -1,71 +1,86 @@
 """Greedy one-to-one links: the strongest pair chooses first, then the least left id, then the least right id.
 
-The sequential rule has a parallel form. Let the j-th free copy of each vector point at the j-th best
-free record among its partners. It cannot do better, because the copies before it choose first. Two
-records that point at each other are therefore linked by the sequential rule too. Each pass accepts
-all such pairs at once, which also settles a large group of copies in a single pass.
+The rule is sequential, but two parallel steps reproduce it exactly. They alternate until no pair is left.
+
+*Mutual choices.* Let the j-th free copy of each vector point at the j-th best free record among its
+partners. It cannot do better, because the copies before it choose first. Two records that point at each
+other are therefore linked. This settles most pairs, and a large group of copies, in a single pass.
+
+*Leading pairs.* Connected components do not affect each other, and a pair's fate depends only on the
+pairs before it. So a task can apply the rule to as many of a component's best pairs as it has room for.
+This settles the chains and dense clusters in which few choices are mutual.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 from functools import reduce
-from typing import Iterator
+from typing import Iterator, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.scaling import number_within, repeat_rows
+from shelfmatch.operators.graph import connected_components
+from shelfmatch.operators.scaling import as_lookup, number_within, repeat_rows, tasks_for
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
 from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import stage
 
-# Once no more candidate pairs than this remain, one task settles them in order.
-TASK_PAIRS = 500_000
+# The most record pairs of one component that a task goes through in order.
+TASK_PAIRS = 1_000_000
+
+
+class _Open(NamedTuple):
+    """The undecided vector pairs, whose ``*_copies`` count free records, and those ``(vector, id)`` records."""
 
-_SIZES = {
-    "n_pairs": "sum(double(left_copies) * right_copies)",
-    "n_offers": "sum(least(left_copies, right_copies))",
-    "most_copies": "max(greatest(left_copies, right_copies))",
-}
+    edges: DataFrame
+    free: DataFrame
+    n_pairs: float
+    n_offers: int
+    most_copies: int
+
+    @classmethod
+    def of(cls, edges: DataFrame, free: DataFrame) -> _Open:
+        edges, size = stage(
+            edges,
+            n_pairs="sum(double(left_copies) * right_copies)",
+            n_offers="sum(least(left_copies, right_copies))",
+            most_copies="max(greatest(left_copies, right_copies))",
+        )
+        return cls(edges, free, size["n_pairs"], size["n_offers"], size["most_copies"])
+
+    def without(self, links: DataFrame) -> _Open:
+        taken = links.selectExpr("stack(2, left_vector, left_id, right_vector, right_id) AS (vector, id)")
+        in_play = as_lookup(self.edges.selectExpr("stack(2, left_vector, right_vector) AS (vector)").distinct())
+        free, _ = stage(self.free.join(taken, ["vector", "id"], "left_anti").join(in_play, "vector", "left_semi"))
+        edges = self.edges.drop("left_copies", "right_copies")
+        return _Open.of(_join_both_ends(edges, as_lookup(free.groupBy("vector").count()), "copies"), free)
 
 
 def greedy_links(vector_pairs: DataFrame, space: VectorSpace) -> DataFrame:
     """``(left_id, right_id, similarity)`` for the candidates that the greedy rule accepts."""
-    free = space.records.select("vector", "id")
-    edges, size = stage(vector_pairs, **_SIZES)
+    state = _Open.of(vector_pairs, space.records.select("vector", "id"))
     accepted = []
-    while True:
-        links, _ = stage(_mutual_choices(edges, free, size))
-        accepted.append(links.select(*PAIR, "similarity"))
-        taken = links.selectExpr("stack(2, left_vector, left_id, right_vector, right_id) AS (vector, id)")
-        in_play = edges.selectExpr("stack(2, left_vector, right_vector) AS (vector)")
-        free, _ = stage(free.join(in_play, "vector", "left_semi").join(taken, ["vector", "id"], "left_anti"))
-        counts = free.groupBy("vector").count()
-        edges, size = stage(_join_both_sides(edges.drop("left_copies", "right_copies"), counts, "copies"), **_SIZES)
-        if size["n_pairs"] <= TASK_PAIRS:
+    for step in itertools.cycle([_mutual_choices, _leading_pairs]):
+        links, _ = stage(step(state))
+        accepted.append(links)
+        state = state.without(links)
+        if state.n_pairs <= TASK_PAIRS:
             break
-    rest = _join_both_sides(edges, free, "id").repartition(1).sortWithinPartitions(F.desc("billionths"), *PAIR)
-    rest = rest.select(*PAIR, "similarity")
-    return reduce(DataFrame.union, accepted, rest.mapInArrow(_accept_in_order, rest.schema))
-
-
-def _join_both_sides(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Join ``(vector, value)`` rows to both ends of the edges, as ``left_<name>`` and ``right_<name>``."""
-    return edges.join(values.toDF("left_vector", f"left_{name}"), "left_vector").join(
-        values.toDF("right_vector", f"right_{name}"), "right_vector"
-    )
+    accepted.append(_in_order(state.edges.selectExpr("*", "0 AS component"), state))
+    return reduce(DataFrame.union, (links.select(*PAIR, "similarity") for links in accepted))
 
 
-def _mutual_choices(edges: DataFrame, free: DataFrame, size: dict[str, int]) -> DataFrame:
-    queued = number_within(free, "vector", ["id"], "place", size["most_copies"])
-    offers = repeat_rows(edges, "least(left_copies, right_copies)", "place", size["most_copies"])
+def _mutual_choices(state: _Open) -> DataFrame:
+    queued = number_within(state.free, "vector", ["id"], "place", state.most_copies)
+    offers = repeat_rows(state.edges, "least(left_copies, right_copies)", "place", state.most_copies)
 
     def choices(side: str, other: str) -> DataFrame:
         partners = offers.join(queued.toDF(f"{other}_vector", f"{other}_id", "place"), [f"{other}_vector", "place"])
         order = [F.desc("billionths"), f"{other}_id"]
-        ranked = number_within(partners, f"{side}_vector", order, f"{side}_place", size["n_offers"])
+        ranked = number_within(partners, f"{side}_vector", order, f"{side}_place", state.n_offers)
         return ranked.where(f"{side}_place <= {side}_copies").selectExpr(
             *VECTOR_PAIR, f"{side}_place", f"place AS {other}_place", f"{other}_id", "similarity"
         )
@@ -74,7 +89,37 @@ def _mutual_choices(edges: DataFrame, free: DataFrame, size: dict[str, int]) ->
     return choices("left", "right").join(choices("right", "left").drop("similarity"), places)
 
 
-def _accept_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leading_pairs(state: _Open) -> DataFrame:
+    components = connected_components(state.edges.selectExpr("left_vector AS a", "right_vector AS b"))
+    # Scores are cut between coarse levels, which bounds the rows that a component puts into the window.
+    edges, _ = stage(
+        state.edges.join(as_lookup(components.toDF("left_vector", "component")), "left_vector").selectExpr(
+            "*", "billionths DIV 1000 AS level"
+        )
+    )
+    cuts = (
+        edges.groupBy("component", "level")
+        .agg(F.expr("sum(double(left_copies) * right_copies) AS n_pairs"))
+        .selectExpr("*", "sum(n_pairs) OVER (PARTITION BY component ORDER BY level DESC) AS n_leading")
+        .where(f"n_leading <= {TASK_PAIRS}")
+        .groupBy("component")
+        .agg(F.expr("min(level) AS lowest"))
+    )
+    return _in_order(edges.join(as_lookup(cuts), "component").where("level >= lowest"), state)
+
+
+def _in_order(edges: DataFrame, state: _Open) -> DataFrame:
+    """Apply the sequential rule within each ``component`` of ``edges``."""
+    pairs = (
+        _join_both_ends(edges, state.free, "id")
+        .repartition(tasks_for(edges.sparkSession, state.n_pairs), "component")
+        .sortWithinPartitions(F.desc("billionths"), *PAIR)
+        .select(*VECTOR_PAIR, *PAIR, "similarity")
+    )
+    return pairs.mapInArrow(_accept_if_free, pairs.schema)
+
+
+def _accept_if_free(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     taken_left, taken_right = set(), set()
     for batch in batches:
         accepted = []
@@ -84,3 +129,10 @@ def _accept_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 taken_right.add(right)
                 accepted.append(row)
         yield batch.take(pa.array(accepted, pa.int64()))
+
+
+def _join_both_ends(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Join ``(vector, value)`` rows to both ends of the edges, as ``left_<name>`` and ``right_<name>``."""
+    return edges.join(values.toDF("left_vector", f"left_{name}"), "left_vector").join(
+        values.toDF("right_vector", f"right_{name}"), "right_vector"
+    )

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +21,18 @@ def test_greedy_links_equal_the_sequential_rule(spark, either_scale):
     assert scores_of(links) == pytest.approx(brute_force.greedy(brute_force.at_least(brute_force.scores(*texts), 0.2)))
 
 
+def test_dense_cluster_takes_fewer_passes_than_links(spark, monkeypatch):
+    """Everyone prefers the same partner, so only one choice at a time is mutual."""
+    left, right = ({f"p{i}": "lamp " * (60 + 5 * i) + f"{side}{i}" for i in range(24)} for side in "ab")
+    space = fit_vectors(corpus_of(spark, left, right))
+    passes = Mock(wraps=one_to_one._mutual_choices)
+    monkeypatch.setattr(one_to_one, "_mutual_choices", passes)
+    monkeypatch.setattr(one_to_one, "TASK_PAIRS", 60)
+    links = one_to_one.greedy_links(similar_vectors(space.left, space.right, 0.3), space)
+    assert scores_of(links) == pytest.approx(brute_force.greedy(brute_force.scores(left, right)))
+    assert passes.call_count <= 3
+
+
 def test_assignment_beats_greedy_and_reaches_the_optimum(spark, either_scale):
     left = {"a": "red red lamp", "b": "red", "c": "red", "d": "oak desk", "e": "oak", "f": "rug", "g": "rug"}
     right = {"u": "red red lamp", "v": "lamp", "w": "oak desk", "x": "desk", "y": "rug", "z": "red oak"}
