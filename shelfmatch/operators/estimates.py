@@ -64,26 +64,32 @@ def draw_non_matches(space: VectorSpace, gold: DataFrame, n_wanted: int = 200_00
     Each term's holders are hashed into buckets and only those in the same bucket meet, which thins the
     token join evenly. A pair counts only at its rarest shared term, so sharing many does not favour it.
     """
-    left, right, dictionary = space
-    join_rows = dictionary.table.selectExpr("sum(double(df_left) * df_right)").first()[0] or 0
+    join_rows = space.dictionary.table.selectExpr("sum(double(df_left) * df_right)").first()[0] or 0
     n_buckets = max(1, int(join_rows / (2 * n_wanted)))
     while True:
-        n_tasks = tasks_for(gold.sparkSession, left.n_postings + right.n_postings + join_rows / n_buckets)
-        left_postings, right_postings = (
-            vectors.records.selectExpr("side", "id", "explode(terms) AS term")
-            .join(dictionary.lookup("term", "xxhash64(token) AS seed"), "term")
-            .selectExpr(f"id AS {side}_id", "term", f"pmod(xxhash64(seed, side, id), {n_buckets}) AS bucket")
-            .repartition(n_tasks, "term", "bucket")
-            for side, vectors in (("left", left), ("right", right))
-        )
-        met = non_matches(left_postings.hint("shuffle_hash").join(right_postings, ["term", "bucket"]), gold)
-        at_rarest = with_arrays(met, left, right, "id").where("term = get(array_intersect(left_terms, right_terms), 0)")
-        drawn, size = measure(with_similarity(at_rarest).select(*PAIR, "similarity"))
+        drawn, size = measure(non_matches(_draw_pairs(space, n_buckets, join_rows), gold))
         if size["n_rows"] >= n_wanted or n_buckets == 1:
             return drawn
         n_buckets = max(1, int(n_buckets * max(0.8 * size["n_rows"] / n_wanted, 0.02)))
 
 
+def _draw_pairs(space: VectorSpace, n_buckets: int, join_rows: float) -> DataFrame:
+    """Each token-sharing pair, scored, with a chance of one in ``n_buckets``."""
+    left, right, dictionary = space
+    n_tasks = tasks_for(space.spark, left.n_postings + right.n_postings + join_rows / n_buckets)
+    left_postings, right_postings = (
+        vectors.records.selectExpr("record", "xxhash64(side, id) AS own", "explode(terms) AS term")
+        .join(dictionary.lookup("term", "xxhash64(token) AS seed"), "term")
+        .selectExpr(f"record AS {side}_record", "term", f"pmod(xxhash64(seed, own), {n_buckets}) AS bucket")
+        .repartition(n_tasks, "term", "bucket")
+        for side, vectors in (("left", left), ("right", right))
+    )
+    met = left_postings.join(right_postings.hint("merge"), ["term", "bucket"])
+    pairs = with_arrays(met, left, right, "record", ["id"])
+    at_rarest = pairs.where("term = get(array_intersect(left_terms, right_terms), 0)")
+    return with_similarity(at_rarest).select(*PAIR, "similarity")
+
+
 def estimate_non_gold(
     space: VectorSpace, gold: DataFrame, bands: Sequence[float] = (0.1, 0.01), error: float = 0.02
 ) -> DataFrame:

@@ -18,6 +18,8 @@ BROADCAST_BYTES = 64 * 2**20
 # A task is worth starting for the lower number of rows, and should not get more than the higher.
 MIN_TASK_ROWS = 20_000
 TASK_ROWS = 2_000_000
+# Beyond this many tasks in a stage, scheduling costs more than larger tasks do.
+MAX_TASKS = 200_000
 # The most rows of one group that a window may bring together in a task.
 GROUP_ROWS = 5_000_000
 # A hot join key is cut into cells with about this many rows from each side.
@@ -34,8 +36,7 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """
     if fits_broadcast(n_bytes):
         return rows.hint("broadcast")
-    partition_bytes = n_bytes // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.hint("shuffle_hash" if fits_broadcast(partition_bytes) else "merge")
+    return rows.hint("shuffle_hash" if fits_broadcast(n_bytes // _shuffle_partitions(rows)) else "merge")
 
 
 def fits_broadcast(n_bytes: int) -> bool:
@@ -67,7 +68,13 @@ def row_bytes(rows: DataFrame) -> str:
 def tasks_for(spark: SparkSession, n_rows: float) -> int:
     """How many tasks should share ``n_rows``: every core if there is enough work, more if needed."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(1, busy_cores, math.ceil(n_rows / TASK_ROWS))
+    return max(1, busy_cores, min(math.ceil(n_rows / TASK_ROWS), MAX_TASKS))
+
+
+def _shuffle_partitions(rows: DataFrame, at_least_for: int = 0) -> int:
+    """The session's number of shuffle partitions, or more if ``at_least_for`` rows alone need more."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, at_least_for))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -140,7 +147,7 @@ def number_within(
     if largest_group <= GROUP_ROWS:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     ordered = materialize(
-        rows.repartitionByRange(tasks_for(rows.sparkSession, largest_group), group, *order)
+        rows.repartitionByRange(_shuffle_partitions(rows, largest_group), group, *order)
         .sortWithinPartitions(group, *order)
         .selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS slot")
     )
@@ -157,6 +164,6 @@ def repeat_rows(rows: DataFrame, times: str, name: str, most: int) -> DataFrame:
         return rows.selectExpr("*", f"explode(sequence(1L, {times})) AS {name}")
     step = math.isqrt(most)
     chunks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {step})) AS chunk")
-    return chunks.repartition(tasks_for(rows.sparkSession, most), *chunks.columns).selectExpr(
+    return chunks.repartition(_shuffle_partitions(rows, most), *chunks.columns).selectExpr(
         *rows.columns, f"explode(sequence(chunk, least(chunk + {step - 1}, {times}))) AS {name}"
     )

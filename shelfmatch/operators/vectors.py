@@ -166,7 +166,7 @@ def with_arrays(
 ) -> DataFrame:
     """Add both sides' ``terms``, ``weights`` and ``extra`` columns, prefixed with the side, to ``pairs``.
 
-    ``key`` says whether the pairs name each side's ``id`` or its ``vector``.
+    ``key`` says whether the pairs name each side's ``id``, ``record`` or ``vector``.
     """
     columns = (key, "terms", "weights", *extra)
     sets = {"left": left, "right": right}

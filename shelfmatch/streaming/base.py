@@ -15,6 +15,8 @@ from shelfmatch.sources.scratch import landed
 from shelfmatch.sources.store import BatchTable
 from shelfmatch.sources.tables import stream_table
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables under ``folder``, exactly once.
@@ -52,10 +54,15 @@ class StreamJob(ABC):
 
     def follow(self, inbox: str, interval: str | None = None, files_per_batch: int = 1000) -> DataFrame:
         """Run on the files that arrive in the folder ``inbox`` until the stream ends, and return the result."""
+        # A session of its own gives the stream settings that do not leak into the caller's.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        # Every batch opens every partition of the state, so there is one per core.
+        session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
         if self.feed:
-            stream = stream_table(self.spark, inbox, self.feed, files_per_batch)
+            stream = stream_table(session, inbox, self.feed, files_per_batch)
         else:
-            stream = stream_lines(self.spark, inbox, files_per_batch)
+            stream = stream_lines(session, inbox, files_per_batch)
         self.start(stream, interval).awaitTermination()
         return self.result()
 

@@ -129,8 +129,9 @@ def test_dot_norm_and_cosine_of_any_vectors(spark):
 
 
 def test_text_pairs_with_an_earlier_dictionary(spark):
-    idf = frame(spark, [("acme", 400 / 24), ("paint", 400 / 9), ("draw", 400 / 4)], "token string, idf double")
-    rows = [(1, "Acme Paint", "the Acme Draw"), (2, None, "paint"), (3, "paint new new", "paint")]
+    df = {"adobe": 24, "photoshop": 9, "illustrator": 4}
+    idf = frame(spark, [(token, 400 / n) for token, n in df.items()], "token string, idf double")
+    rows = [(1, "Adobe Photoshop", "Adobe Illustrator"), (2, None, "the adobe"), (3, "adobe new new", "adobe")]
     pairs = frame(spark, rows, "pair_id long, left_text string, right_text string")
     lenient = rows_of(similarity.text_pair_similarity(pairs, idf, ["the"], on_unknown="drop"))
     assert lenient == [(1, 0, pytest.approx(0.0577243382163)), (2, 0, 0), (3, 2, pytest.approx(1))]

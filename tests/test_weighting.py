@@ -31,18 +31,20 @@ def test_idf_is_a_plain_ratio_that_counts_tokenless_records(idf):
 
 
 def test_weights_are_tf_times_idf_to_the_last_bit(spark):
-    record = corpus_of(spark, {"a": "cad cad maker course course kit 2007 2007 custom custom panel panel"}, {})
-    df = {"cad": 2, "maker": 4, "course": 1, "kit": 1, "2007": 19, "custom": 4, "panel": 22}
-    idf = frame(spark, [(token, 400 / n) for token, n in df.items()], "token string, idf double")
-    assert weighting.as_maps(weighting.tfidf(record, idf)).first().weights == {
-        "cad": 33.33333333333333,
-        "maker": 8.333333333333332,
-        "course": 66.66666666666666,
-        "kit": 33.33333333333333,
-        "2007": 3.5087719298245617,
-        "custom": 16.666666666666664,
-        "panel": 3.0303030303030303,
+    # A record of 12 tokens in a corpus of 400: each token's occurrences, df and expected weight.
+    expected = {
+        "autocad": (2, 2, 33.33333333333333),
+        "autodesk": (1, 4, 8.333333333333332),
+        "courseware": (2, 1, 66.66666666666666),
+        "psg": (1, 1, 33.33333333333333),
+        "2007": (2, 19, 3.5087719298245617),
+        "customizing": (2, 4, 16.666666666666664),
+        "interface": (2, 22, 3.0303030303030303),
     }
+    record = corpus_of(spark, {"a": "".join(f"{token} " * n for token, (n, _, _) in expected.items())}, {})
+    idf = frame(spark, [(token, 400 / df) for token, (_, df, _) in expected.items()], "token string, idf double")
+    weights = weighting.as_maps(weighting.tfidf(record, idf)).first().weights
+    assert weights == {token: weight for token, (_, _, weight) in expected.items()}
 
 
 def test_unknown_token_fails_unless_dropped(spark, idf):
