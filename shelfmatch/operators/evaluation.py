@@ -15,8 +15,9 @@ from shelfmatch.functions.scores import reaches, score_bin
 from shelfmatch.operators.reports import each, one_row, with_every
 from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, similar_vectors, vector_similarity
+from shelfmatch.operators.text import token_counts
 from shelfmatch.operators.vectors import SIDES, VectorSet
-from shelfmatch.operators.weighting import Dictionary, inverted_index, tfidf
+from shelfmatch.operators.weighting import Dictionary, inverted_index
 from shelfmatch.sources.scratch import materialize
 
 
@@ -216,16 +217,23 @@ def evaluate_model(corpus: DataFrame, gold: DataFrame) -> DataFrame:
     the whole catalogs as well as for the records behind the two ids of a gold pair.
     """
     corpus = materialize(corpus.selectExpr("monotonically_increasing_id() AS record", "side", "id", "tokens"))
-    keys = ["record", "side", "id"]
-    weights = tfidf(corpus, Dictionary.fit(corpus).lookup("token", "idf"), keys)
+    # Numbers stand in for ids and tokens, which keeps the many rows of weights narrow.
+    owners = as_lookup(corpus.groupBy("side", "id").agg(F.expr("min(record) AS owner"), F.expr("count(*) AS n")))
+    keys = ["record", "side", "owner"]
+    weights = (
+        token_counts(corpus.join(owners, ["side", "id"]), keys)
+        .join(Dictionary.fit(corpus).lookup("token", "term", "idf"), "token")
+        .selectExpr(*keys, "term AS token", "occurrences * idf AS weight")
+    )
     sums = materialize(
-        inverted_index(weights, keys).groupBy("side", "id", "token").agg(F.expr("sum(unit_weight) AS weight"))
+        inverted_index(weights, keys)
+        .groupBy("side", F.expr("owner AS id"), "token")
+        .agg(F.expr("sum(unit_weight) AS weight"))
     )
-    records = as_lookup(corpus.groupBy("side", "id").count())
     for side in SIDES:
-        counts = records.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"count AS n_{side}")
-        gold = gold.join(counts, f"{side}_id")
-    gold = materialize(gold)
+        own = owners.where(f"side = '{side}'").drop("side").toDF(f"{side}_id", f"{side}_owner", f"{side}_n")
+        gold = gold.join(own, f"{side}_id")
+    gold = materialize(gold.selectExpr("left_owner AS left_id", "right_owner AS right_id", "left_n * right_n AS n"))
 
     def across_sides(column: str) -> str:
         return " * ".join(f"sum(if(side = '{side}', {column}, 0))" for side in SIDES)
@@ -233,7 +241,7 @@ def evaluate_model(corpus: DataFrame, gold: DataFrame) -> DataFrame:
     gold_dots = vector_similarity(gold, *(sums.where(f"side = '{side}'") for side in SIDES))
     totals = {
         "n_pairs": corpus.selectExpr(across_sides("1")),
-        "n_gold": gold.selectExpr("sum(n_left * n_right)"),
+        "n_gold": gold.selectExpr("sum(n)"),
         "all_scores": sums.groupBy("token").agg(F.expr(f"{across_sides('weight')} AS dot")).selectExpr("sum(dot)"),
         "gold_scores": gold_dots.selectExpr("sum(dot)"),
     }

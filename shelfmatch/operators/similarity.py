@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import BILLION, billionths, dot_product, least_billionths
-from shelfmatch.operators.scaling import balanced_join, fits_broadcast
+from shelfmatch.operators.scaling import as_lookup, balanced_join, fits_broadcast
 from shelfmatch.operators.text import StopWords, tokenize
 from shelfmatch.operators.vectors import VectorSet, with_arrays
 from shelfmatch.operators.weighting import known_idf, vector_norms
@@ -142,7 +142,7 @@ def vector_similarity(pairs: DataFrame, left_weights: DataFrame, right_weights:
     sized = pairs.select(*PAIR)
     for side, rows in (("left", left_weights), ("right", right_weights)):
         norms = vector_norms(rows, ["id"]).toDF(f"{side}_id", f"{side}_size", f"{side}_norm")
-        sized = sized.join(materialize(norms), f"{side}_id", "left")
+        sized = sized.join(as_lookup(norms), f"{side}_id", "left")
     sized = materialize(sized.fillna(0, ["left_norm", "right_norm"]))
 
     def products(condition: str, shorter: str, longer: str) -> DataFrame:
@@ -238,7 +238,7 @@ def _candidates(
             F.expr("min(floor) AS floor"),
             F.expr("any(left_repeated OR right_repeated) AS has_copies"),
         )
-        .where(f"(partial + unseen * {SLACK}D) * {BILLION} >= floor - 1")
+        .where(f"(partial + unseen) * {SLACK}D * {BILLION} >= floor - 1")
     )
 
 
