@@ -83,7 +83,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _summary(job: Callable) -> str:
-    return inspect.getdoc(job).splitlines()[0]
+    return inspect.getdoc(job).splitlines()[0].replace("``", "'")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import reaches, score_bin
-from shelfmatch.operators.reports import each, one_row, with_every
+from shelfmatch.operators.reports import each, in_order, one_row, with_every
 from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, similar_vectors, vector_similarity
 from shelfmatch.operators.text import token_counts
@@ -112,21 +112,26 @@ def score_histogram(labelled: DataFrame, n_thresholds: int = 100, groups: DataFr
         .union(empty_bins)
         .groupBy(*by, "bin")
         .agg(F.expr("sum(n_gold) AS n_gold"), F.expr("sum(n_non_gold) AS n_non_gold"))
+        .transform(in_order, *by, "bin")
     )
 
 
 def confusion_counts(histogram: DataFrame, n_thresholds: int = 100, by: Sequence[str] = ()) -> DataFrame:
-    """``tp``, ``fp`` and ``fn`` at each ``threshold``, ``step / n_thresholds``, from a score histogram."""
+    """``tp``, ``fp`` and ``fn`` at each ``threshold``, ``step / n_thresholds``, from a score histogram.
+
+    The windows run over the histogram's bins, not over pairs.
+    """
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     above = f"OVER ({group} ORDER BY bin DESC)"
-    return histogram.selectExpr(
+    counts = histogram.selectExpr(
         *by,
         "bin AS step",
         f"bin / {n_thresholds} AS threshold",
         f"sum(n_gold) {above} AS tp",
         f"sum(n_non_gold) {above} AS fp",
         f"sum(n_gold) OVER ({group}) - sum(n_gold) {above} AS fn",
-    ).where("step > 0")
+    )
+    return in_order(counts.where("step > 0"), *by, "step")
 
 
 def confusion_at(labelled: DataFrame, threshold: float, by: Sequence[str] = ()) -> DataFrame:

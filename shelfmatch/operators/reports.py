@@ -27,3 +27,8 @@ def sum_by(rows: DataFrame, key: str) -> DataFrame:
     """Sum all other columns by ``key``. A sum of nulls is 0."""
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name != key)
     return rows.groupBy(key).agg(*sums)
+
+
+def in_order(report: DataFrame, *columns: str) -> DataFrame:
+    """Sort an aggregated report. Its few rows need neither a range partitioning nor several files."""
+    return report.coalesce(1).sortWithinPartitions(*columns)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.reports import in_order
 from shelfmatch.operators.scaling import as_lookup, broadcast_if_small
 from shelfmatch.operators.text import token_counts
 from shelfmatch.sources.scratch import measure
@@ -142,4 +143,5 @@ def idf_histogram(idf: DataFrame, bins: int = 50) -> DataFrame:
             "n_tokens",
             f"try_divide(n_tokens, {n_tokens}L) AS share",
         )
+        .transform(in_order, "bin")
     )

@@ -21,9 +21,11 @@ from shelfmatch.operators.similarity import PAIR, similarity_join
 from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, VectorSpace, apply_dictionary
 from shelfmatch.operators.weighting import Dictionary, idf_histogram, inverse_document_frequencies
 from shelfmatch.sources import lines
-from shelfmatch.sources.scratch import materialize, output_folder, set_aside
+from shelfmatch.sources.scratch import materialize, output_folder, set_aside, warn_about
 from shelfmatch.sources.store import Folder, write_once, write_table
 
+_UNPARSED = "lines could not be parsed"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -119,9 +121,16 @@ def match_catalogs(
     output_dir = output_folder(spark, output_dir, "match_catalogs")
     _claim_folder(spark, output_dir, delivery, threshold)
     parsed = _parse_catalogs(spark, delivery)
-    write_once(spark, f"{output_dir}/quarantine", lambda: _rejected(parsed))
-    write_once(spark, f"{output_dir}/matches", lambda: similarity_join(*_vectors(parsed, delivery)[:2], threshold))
-    return spark.read.parquet(f"{output_dir}/matches")
+    quarantine, matches = f"{output_dir}/quarantine", f"{output_dir}/matches"
+
+    def find_matches() -> DataFrame:
+        left, right, _ = _vectors(parsed, delivery)
+        return similarity_join(left, right, threshold)
+
+    write_once(spark, quarantine, lambda: _rejected(parsed))
+    warn_about(spark.read.parquet(quarantine).count(), quarantine, _UNPARSED)
+    write_once(spark, matches, find_matches)
+    return spark.read.parquet(matches)
 
 
 def _claim_folder(spark: SparkSession, output_dir: str, delivery: Delivery, threshold: float) -> None:
@@ -155,7 +164,7 @@ def _rejected(*parsed: DataFrame) -> DataFrame:
 
 
 def _quarantine(rejected: DataFrame, output_dir: str) -> DataFrame:
-    return set_aside(rejected, f"{output_dir}/quarantine", "lines could not be parsed")
+    return set_aside(rejected, f"{output_dir}/quarantine", _UNPARSED)
 
 
 def _corpus(parsed: DataFrame, delivery: Delivery) -> DataFrame:

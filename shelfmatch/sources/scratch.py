@@ -45,11 +45,15 @@ def set_aside(rows: DataFrame, path: str, what: str) -> DataFrame:
     """Store rows that need a person's attention, and log how many there are."""
     observed, observation = _observe(rows, {})
     stored = write_table(observed, path)
-    if n_rows := _values(observation)["n_rows"]:
-        log.warning("%d %s, listed in %s", n_rows, what, path)
+    warn_about(_values(observation)["n_rows"], path, what)
     return stored
 
 
+def warn_about(n_rows: int, path: str, what: str) -> None:
+    if n_rows:
+        log.warning("%d %s, listed in %s", n_rows, what, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -16,6 +16,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Nothing here runs long enough for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.crossJoin.enabled": "false",
         # Not UTC, so that a result which depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -15,7 +15,8 @@ DEFINITIONS = sql.statements()
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The results for all selected tests of this module."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     cases = [(params["job"], params["data"]) for params in selected]
     return run_together({(job, data): partial(TABLE_JOBS[job], spark, folders[data]) for job, data in cases})
 
@@ -31,3 +32,19 @@ def test_job_equals_its_definition(results, folders, job, data):
 def test_job_without_definition_copes_with_any_tables(results, job, data):
     has_rows = results[job, data].result().num_rows > 0
     assert has_rows == (data == "awkward" or job == "approx_threshold_sweep")
+
+
+def test_paths_for_huge_tables_give_the_same_results(spark, folders, low_limits):
+    jobs = [
+        "rare_token_candidates",
+        "link_listings",
+        "matched_price_comparison",
+        "missed_matches",
+        "score_histogram",
+        "quality_by_manufacturer",
+        "cluster_quality",
+        "match_table_refresh",
+    ]
+    finished = run_together({job: partial(TABLE_JOBS[job], spark, folders["awkward"]) for job in jobs})
+    for job, result in finished.items():
+        assert_same_rows(result.result(), run_sql(DEFINITIONS[job], folders["awkward"]))

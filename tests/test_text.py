@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfmatch.functions.text import UNICODE_WORD
+from shelfmatch.functions.text import UNICODE_WORD, without_accents
 from shelfmatch.operators import text
 from tests.compare import rows_of
 from tests.samples import SHOP_LEFT, SHOP_RIGHT, SHOP_STOP_WORDS, corpus_of, frame
@@ -31,6 +31,11 @@ def test_unicode_pattern_keeps_words_whole(spark):
     assert tokens(spark, "Größe café, ТРУБА_2", pattern=UNICODE_WORD) == ["größe", "café", "труба_2"]
 
 
+def test_accents_are_removed_however_they_are_encoded(spark):
+    texts = frame(spark, [("Café cafe\N{COMBINING ACUTE ACCENT} ØL Łódź Труба",)], "text string")
+    assert texts.select(without_accents("text")).first()[0] == "cafe cafe ol lodz труба"
+
+
 def test_default_stop_words(spark):
     assert len(set(text.default_stopwords())) == 127
     assert tokens(spark, "Being at the top of the pops!", text.default_stopwords()) == ["top", "pops"]
