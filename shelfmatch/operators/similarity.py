@@ -149,8 +149,8 @@ def vector_similarity(pairs: DataFrame, left_weights: DataFrame, right_weights:
         """Look the shorter vector's tokens up in the longer one."""
         return (
             sized.where(condition)
-            .join(weights[shorter], f"{shorter}_id")
-            .join(weights[longer], [f"{longer}_id", "token"])
+            .join(weights[shorter].hint("merge"), f"{shorter}_id")
+            .join(weights[longer].hint("merge"), [f"{longer}_id", "token"])
             .selectExpr(*PAIR, "left_norm", "right_norm", "left_weight * right_weight AS product")
         )
 

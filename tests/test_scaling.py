@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import scaling
+from shelfmatch.operators.weighting import Dictionary, tfidf
 from tests.compare import rows_of
 
 
@@ -41,12 +42,19 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_only_a_side_of_measured_size_is_broadcast(spark, monkeypatch):
-    facts = spark.range(10**9)
-    names = facts.where("id < 100").limit(100).selectExpr("id", "repeat('x', 1000) AS name")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan_of(facts.join(scaling.as_lookup(names), "id"))
-        monkeypatch.setattr(scaling, "BROADCAST_BYTES", 50_000)
-        assert "Broadcast" not in plan_of(facts.join(scaling.as_lookup(names), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    facts, names = spark.range(10), spark.range(100).selectExpr("id", "repeat('x', 1000) AS name")
+    assert "BroadcastHashJoin" in plan_of(facts.join(scaling.as_lookup(names), "id"))
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 50_000)
+    assert "Broadcast" not in plan_of(facts.join(scaling.as_lookup(names), "id"))
+
+
+def test_hot_token_is_split_when_the_dictionary_is_too_large_to_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 500_000)
+    corpus = session.range(0, 20_000, 1, 4).selectExpr("'left' AS side", "id", "array('new', string(id)) AS tokens")
+    weights = tfidf(corpus, Dictionary.fit(corpus).lookup("token", "idf"))
+    assert len(weights.collect()) == 40_000
+    assert "skew=true" in plan_of(weights)
