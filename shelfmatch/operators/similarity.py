@@ -67,13 +67,16 @@ def candidate_vectors(left: VectorSet, right: VectorSet, min_similarity: float)
     return _candidates(left, right, least_billionths(min_similarity))
 
 
-def vectors_above_floors(left: VectorSet, right: VectorSet, floors: DataFrame, lowest: int) -> DataFrame:
+def vectors_above_floors(
+    left: VectorSet, right: VectorSet, floors: DataFrame, lowest: int, indexed: VectorSet | None = None
+) -> DataFrame:
     """The vector pairs that reach a threshold of their left vector's own.
 
-    ``floors`` holds ``(vector, floor)`` in billionths, none below ``lowest``, which is at least 1.
-    Left vectors without a floor get no pairs.
+    ``floors`` holds ``(vector, floor)`` in billionths, none below ``lowest``, which is at least 1. Left
+    vectors without a floor get no pairs. ``indexed`` may be ``right`` with some ``terms`` arrays cut short:
+    those vectors are found only through the terms that remain, but are still scored whole.
     """
-    return _verified(_candidates(left, right, lowest, floors), left, right)
+    return _verified(_candidates(left, indexed or right, lowest, floors), left, right)
 
 
 def likely_similar_vectors(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
@@ -234,7 +237,7 @@ def _candidates(
         .groupBy(*VECTOR_PAIR)
         .agg(
             F.expr("sum(left_weight * right_weight) AS partial"),
-            F.expr("min(least(double(left_rest) * right_rest, cut)) AS unseen"),
+            F.expr("min(least(double(left_rest) * right_rest, if(right_is_whole, cut, 1))) AS unseen"),
             F.expr("min(floor) AS floor"),
             F.expr("any(left_repeated OR right_repeated) AS has_copies"),
         )
@@ -257,11 +260,13 @@ def _join_postings(left: DataFrame, most_left: int, right: DataFrame, most_right
 def _postings(vectors: DataFrame, side: str, cut: str, carry: Sequence[str] = ()) -> DataFrame:
     """The postings whose ``reach``, the vector's length from their term onwards, is at least ``cut``."""
     return (
-        vectors.selectExpr("vector", "copies", *carry, "weights", "rests", "posexplode(terms) AS (i, term)")
+        vectors.selectExpr("*", "size(terms) = size(weights) AS is_whole")
+        .selectExpr("*", "posexplode(terms) AS (i, term)")
         .selectExpr(
             "term",
             f"vector AS {side}_vector",
             f"copies > 1 AS {side}_repeated",
+            f"is_whole AS {side}_is_whole",
             f"weights[i] AS {side}_weight",
             f"rests[i] AS {side}_rest",
             f"sqrt(weights[i] * weights[i] + double(rests[i]) * rests[i]) AS {side}_reach",

@@ -39,6 +39,8 @@ IN_BOTH_CATALOGS = "df_left > 0 AND df_right > 0"
 IN_SEVERAL_RECORDS = "df > 1"
 ANY_TERM = "true"
 
+# A term is rare if at most this many records hold it.
+RARE_DF = 200
 # A vector with more terms than this is not shuffled to its partners.
 LONG_VECTOR = 128
 
@@ -49,9 +51,12 @@ _ARRAYS = {"terms", "weights", "rests"}
 class VectorSet:
     """The vectors of one catalog, and their measured size.
 
-    ``records`` has a row for every record, also for one without tokens: its number ``record``, its
-    ``id`` and any other columns of the corpus, the ``norm`` before scaling, the three arrays,
-    ``vector``, and that vector's number of ``copies`` and least id ``first_id``.
+    ``records`` has a row for every record, also for one without tokens:
+
+    - ``record``, its number, with ``side``, ``id`` and any other columns of the corpus
+    - ``norm``, its length before scaling
+    - ``terms``, ``weights`` and ``rests``, of which the first ``n_rare`` entries are for rare terms
+    - ``vector``, with that vector's number of ``copies`` and their least id ``first_id``
     """
 
     records: DataFrame
@@ -236,6 +241,7 @@ def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> tu
         .groupBy("record")
         .agg(
             F.expr("sqrt(max(squares)) AS length"),
+            F.expr(f"count_if(term IS NOT NULL AND df <= {RARE_DF}) AS n_rare"),
             F.expr(f"sort_array(collect_list(if(term IS NULL, NULL, {entry}))) AS entries"),
         )
     )
@@ -246,6 +252,7 @@ def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> tu
         .selectExpr(
             *labels.columns,
             "coalesce(length, 0) AS norm",
+            "int(coalesce(n_rare, 0)) AS n_rare",
             "coalesce(entries.term, array()) AS terms",
             "coalesce(transform(entries.weight, w -> w / length), array()) AS weights",
             "coalesce(transform(entries.rest, r -> float(r / length)), array()) AS rests",

@@ -56,7 +56,7 @@ def low_limits(spark, monkeypatch):
     limits = {
         scaling: {"BROADCAST_BYTES": -1, "CELL_ROWS": 4, "GROUP_ROWS": 5, "MIN_TASK_ROWS": 100, "TASK_ROWS": 500},
         overlap: {"BLOCK_RECORDS": 16, "SLICE_PAIRS": 40},
-        vectors: {"LONG_VECTOR": 3},
+        vectors: {"LONG_VECTOR": 3, "RARE_DF": 8},
         graph: {"TASK_EDGES": 6},
         one_to_one: {"TASK_PAIRS": 10},
         assignment: {"TASK_EDGES": 3},
