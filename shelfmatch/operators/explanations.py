@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import billionths, merged_weights, reaches
 from shelfmatch.operators import similarity
+from shelfmatch.operators.neighbours import best_records
 from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
-from shelfmatch.operators.vectors import VectorSpace, with_arrays
+from shelfmatch.operators.vectors import VectorSet, VectorSpace, with_arrays
 
 
 def strongest_tokens(space: VectorSpace, min_similarity: float, top: int) -> DataFrame:
     """For each match, the ``top`` shared tokens by ``contribution``. All contributions sum to the score."""
     left, right, dictionary = space
     contributions = (
-        with_arrays(similarity.similar_vectors(left, right, min_similarity), left, right, "vector")
-        .selectExpr(*VECTOR_PAIR, "similarity", f"explode({merged_weights('a * b')}) AS (term, contribution)")
-        .where("contribution IS NOT NULL")
+        _contributions(similarity.similar_vectors(left, right, min_similarity), left, right)
         .join(dictionary.lookup("term", "token"), "term")
         .withColumn("rounded", billionths("contribution"))
     )
@@ -26,6 +25,30 @@ def strongest_tokens(space: VectorSpace, min_similarity: float, top: int) -> Dat
     return similarity.record_pairs(strongest, left, right, "rank", "token", "contribution")
 
 
+def two_part_records(left: VectorSet, right: VectorSet, min_part: float) -> DataFrame:
+    """The left records that match their two best partners for different reasons.
+
+    A partner's *part* is the score from the tokens that the other partner lacks, and both parts must reach
+    ``min_part``. Variants of one product share their telling tokens and so have small parts. Returns
+    ``(left_id, first_id, second_id, first_part, second_part)``.
+    """
+    best_two = best_records(similarity.similar_vectors(left, right, min_part), right, 2)
+    parts = (
+        _contributions(best_two.select(*VECTOR_PAIR, "rank", "right_id"), left, right)
+        .withColumn("n_partners", F.expr("count(*) OVER (PARTITION BY left_vector, term)"))
+        .where("n_partners = 1")
+        .groupBy("left_vector")
+        .agg(
+            F.expr("max(right_id) FILTER (WHERE rank = 1) AS first_id"),
+            F.expr("max(right_id) FILTER (WHERE rank = 2) AS second_id"),
+            F.expr("sum(contribution) FILTER (WHERE rank = 1) AS first_part"),
+            F.expr("sum(contribution) FILTER (WHERE rank = 2) AS second_part"),
+        )
+        .where(reaches(min_part, "first_part") & reaches(min_part, "second_part"))
+    )
+    return left.with_ids(parts, "left").select("left_id", *parts.columns[1:])
+
+
 def missed_pairs(space: VectorSpace, gold: DataFrame, min_similarity: float) -> DataFrame:
     """The gold pairs below ``min_similarity``, with their ``similarity``, a ``reason`` and an ``obstacle``.
 
@@ -60,3 +83,12 @@ def unmatched_records(space: VectorSpace, min_similarity: float) -> DataFrame:
     reason = "CASE WHEN norm = 0 THEN 'no_tokens' WHEN size(terms) = 0 THEN 'no_shared_token' ELSE 'low_score' END"
     records = space.records.selectExpr("vector", "side", "id", f"{reason} AS reason")
     return records.join(as_lookup(matched), "vector", "left_anti").drop("vector")
+
+
+def _contributions(vector_pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFrame:
+    """One row per pair and shared ``term``, with the term's ``contribution`` to the score."""
+    return (
+        with_arrays(vector_pairs, left, right, "vector")
+        .selectExpr(*vector_pairs.columns, f"explode({merged_weights('a * b')}) AS (term, contribution)")
+        .where("contribution IS NOT NULL")
+    )

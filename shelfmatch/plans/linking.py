@@ -68,6 +68,13 @@ def unmatched_records(spark: SparkSession, data_dir: str, threshold: float = 0.5
     return explanations.unmatched_records(Catalogs(spark, data_dir).vectors(), threshold)
 
 
+def bundle_listings(spark: SparkSession, data_dir: str, min_part: float = 0.25) -> DataFrame:
+    """Find the listings that offer two different products, and so chain unrelated entities together."""
+    products, listings, _ = Catalogs(spark, data_dir).vectors()
+    bundles = explanations.two_part_records(listings, products, min_part)
+    return bundles.toDF("right_id", "first_left_id", "second_left_id", "first_part", "second_part")
+
+
 def matched_price_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Compare each product's price with the usable prices of the listings that match it."""
     products, listings, _ = Catalogs(spark, data_dir).vectors(usable_price().alias("price"))

@@ -22,7 +22,7 @@ def spark():
         # Not UTC, so that a result which depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
