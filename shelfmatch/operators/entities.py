@@ -11,7 +11,7 @@ from shelfmatch.functions.scores import BILLION
 from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.reports import each
 from shelfmatch.operators.scaling import as_lookup
-from shelfmatch.operators.similarity import similar_vectors
+from shelfmatch.operators.similarity import record_numbers, similar_vectors
 from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import materialize
 
@@ -74,11 +74,7 @@ def compare_clusterings(space: VectorSpace, gold: DataFrame, percents: Sequence[
         .where(f"billionths >= percent * {BILLION // 100}L")
         .selectExpr(f"{node('left_vector')} AS a", f"{node('right_vector')} AS b")
     )
-    true = (
-        gold.join(left.record_lookup("left", "id", "record"), "left_id")
-        .join(right.record_lookup("right", "id", "record"), "right_id")
-        .selectExpr(node("left_record", "0"), node("right_record", "0"))
-    )
+    true = record_numbers(gold, left, right).selectExpr(node("left_record", "0"), node("right_record", "0"))
     components = as_lookup(connected_components(materialize(predicted.union(true))))
     overlaps = (
         space.records.selectExpr("record", "vector", f"{node('record', '0')} AS node")

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import least_billionths
-from shelfmatch.operators.evaluation import label_matches, label_vector_pairs, non_matches
+from shelfmatch.operators.evaluation import label_matches, label_vector_pairs
 from shelfmatch.operators.overlap import partner_counts
-from shelfmatch.operators.scaling import as_lookup, tasks_for
-from shelfmatch.operators.similarity import PAIR, vectors_above_floors, with_similarity
+from shelfmatch.operators.scaling import as_lookup, repeat_rows, tasks_for
+from shelfmatch.operators.similarity import VECTOR_PAIR, record_numbers, vectors_above_floors, with_similarity
 from shelfmatch.operators.vectors import VectorSpace, with_arrays
 from shelfmatch.sources.scratch import materialize, measure
 
@@ -58,36 +58,43 @@ def candidate_counts(space: VectorSpace, min_holders: int = 2_000) -> DataFrame:
     return records.join(as_lookup(estimates), "vector", "left").drop("vector").fillna(0)
 
 
-def draw_non_matches(space: VectorSpace, gold: DataFrame, n_wanted: int = 200_000) -> DataFrame:
-    """At least ``n_wanted`` scored non-gold pairs that share a token, each equally likely, or all of them.
+def draw_non_gold_scores(space: VectorSpace, gold: DataFrame, n_wanted: int = 200_000) -> DataFrame:
+    """The ``similarity`` of at least ``n_wanted`` evenly drawn non-gold pairs that share a token, or of all.
 
     Each term's holders are hashed into buckets and only those in the same bucket meet, which thins the
     token join evenly. A pair counts only at its rarest shared term, so sharing many does not favour it.
     """
+    excluded = as_lookup(record_numbers(gold, space.left, space.right))
     join_rows = space.dictionary.table.selectExpr("sum(double(df_left) * df_right)").first()[0] or 0
     n_buckets = max(1, int(join_rows / (2 * n_wanted)))
     while True:
-        drawn, size = measure(non_matches(_draw_pairs(space, n_buckets, join_rows), gold))
-        if size["n_rows"] >= n_wanted or n_buckets == 1:
-            return drawn
-        n_buckets = max(1, int(n_buckets * max(0.8 * size["n_rows"] / n_wanted, 0.02)))
+        drawn = _draw_pairs(space, excluded, n_buckets, join_rows)
+        drawn, size = measure(drawn, n_pairs="sum(count)", most="max(count)")
+        if size["n_pairs"] >= n_wanted or n_buckets == 1:
+            return repeat_rows(drawn, "count", "copy", size["most"]).select("similarity")
+        n_buckets = max(1, int(n_buckets * max(0.8 * size["n_pairs"] / n_wanted, 0.02)))
 
 
-def _draw_pairs(space: VectorSpace, n_buckets: int, join_rows: float) -> DataFrame:
-    """Each token-sharing pair, scored, with a chance of one in ``n_buckets``."""
+def _draw_pairs(space: VectorSpace, excluded: DataFrame, n_buckets: int, join_rows: float) -> DataFrame:
+    """``(similarity, count)`` of the record pairs drawn, each with a chance of one in ``n_buckets``."""
     left, right, dictionary = space
     n_tasks = tasks_for(space.spark, left.n_postings + right.n_postings + join_rows / n_buckets)
+    bucket = f"pmod(xxhash64(seed, own), {n_buckets}) AS bucket"
     left_postings, right_postings = (
-        vectors.records.selectExpr("record", "xxhash64(side, id) AS own", "explode(terms) AS term")
+        vectors.records.selectExpr("record", "vector", "xxhash64(side, id) AS own", "explode(terms) AS term")
         .join(dictionary.lookup("term", "xxhash64(token) AS seed"), "term")
-        .selectExpr(f"record AS {side}_record", "term", f"pmod(xxhash64(seed, own), {n_buckets}) AS bucket")
+        .selectExpr(f"record AS {side}_record", f"vector AS {side}_vector", "term", bucket)
         .repartition(n_tasks, "term", "bucket")
         for side, vectors in (("left", left), ("right", right))
     )
-    met = left_postings.join(right_postings.hint("merge"), ["term", "bucket"])
-    pairs = with_arrays(met, left, right, "record", ["id"])
-    at_rarest = pairs.where("term = get(array_intersect(left_terms, right_terms), 0)")
-    return with_similarity(at_rarest).select(*PAIR, "similarity")
+    met = (
+        left_postings.join(right_postings.hint("merge"), ["term", "bucket"])
+        .join(excluded, excluded.columns, "left_anti")
+        .groupBy(*VECTOR_PAIR, "term")
+        .count()
+    )
+    at_rarest = with_arrays(met, left, right, "vector").where("term = get(array_intersect(left_terms, right_terms), 0)")
+    return with_similarity(at_rarest).select("similarity", "count")
 
 
 def estimate_non_gold(

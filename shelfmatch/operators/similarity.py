@@ -127,6 +127,15 @@ def known_pairs(pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFram
     )
 
 
+def record_numbers(pairs: DataFrame, left: VectorSet, right: VectorSet) -> DataFrame:
+    """``(left_record, right_record)`` for the id pairs that name two records."""
+    return (
+        pairs.join(left.record_lookup("left", "id", "record"), "left_id")
+        .join(right.record_lookup("right", "id", "record"), "right_id")
+        .select("left_record", "right_record")
+    )
+
+
 def find_similarity(scores: DataFrame, left_id: object, right_id: object) -> DataFrame:
     """The row of one ordered pair in a table of scores, or no row."""
     return scores.where((F.col("left_id") == left_id) & (F.col("right_id") == right_id))

@@ -54,7 +54,7 @@ def approx_score_quantiles(
     catalogs = Catalogs(spark, data_dir)
     space, gold = catalogs.vectors(), materialize(catalogs.gold)
     true = evaluation.score_gold(gold, space.left, space.right).where("NOT missed")
-    others = estimates.draw_non_matches(space, gold)
+    others = estimates.draw_non_gold_scores(space, gold)
     quantiles = F.percentile_approx("similarity", [percent / 100 for percent in percents], 10_000)
     return (
         true.selectExpr("true AS is_gold", "similarity")
