@@ -22,8 +22,8 @@ CATALOG_HEADER = "id"
 GOLD_HEADER = "idLeft"
 
 # A CSV field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma.
-_CSV_FIELD = '("(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_LINE = r"\A" + ",".join([_CSV_FIELD] * len(CATALOG_FIELDS)) + r"\z"
+_CSV_FIELD = r'("(?:[^"\n]++|"")*+"|[^",\n]*+)'
+_CSV_LINE = ",".join([_CSV_FIELD] * len(CATALOG_FIELDS))
 
 # Spark reports file names as they appear in a URI.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -94,28 +94,32 @@ def rejected_lines(parsed: DataFrame, *keep: str) -> DataFrame:
 def _parse(lines: DataFrame, grammar: str, header: str, rest: str) -> DataFrame:
     """Add ``status``, the grammar's first group as ``id``, and the groups named in ``rest`` as ``text``."""
     # A dot matches no Unicode line separator. The lookahead rejects a line that holds one at once, where
-    # the greedy groups would first try every way to split it. A rejected line leaves all groups empty.
-    pattern = rf"\A(?:(?=.*+\z){grammar}|(?s:.*))\z"
-    parts = F.split(F.regexp_replace("line", pattern, f"$1\n{rest}"), "\n")
-    first = F.col("parts")[0]
-    # Filters cannot be pushed below a generator, so each line is matched once.
-    return lines.withColumn("parts", F.explode(F.array(parts))).select(
+    # the greedy groups would first try every way to split it.
+    matched = _match(lines, rf"(?=.*+\z){grammar}", {"first": "$1", "text": rest})
+    return matched.select(
         *lines.columns,
-        _status(first == "", first == f'"{header}"').alias("status"),
-        F.translate(first, '"', "").alias("id"),
-        F.col("parts")[1].alias("text"),
+        _status(F.col("first") == f'"{header}"'),
+        F.translate("first", '"', "").alias("id"),
+        "text",
     )
 
 
 def _parse_csv_lines(lines: DataFrame) -> DataFrame:
     # Spark's CSV parser repairs stray and unclosed quotes without saying so, hence the pattern.
-    raw = {name: F.regexp_extract("line", _CSV_LINE, i) for i, name in enumerate(CATALOG_FIELDS, 1)}
-    values = {name: _csv_value(name) for name in CATALOG_FIELDS}
-    derived = {
-        "status": _status(~F.col("line").rlike(_CSV_LINE), F.col("id") == CATALOG_HEADER),
-        "text": joined_text("title", "description", "manufacturer"),
-    }
-    return lines.withColumns(raw).withColumns(values).withColumns(derived)
+    groups = {name: f"${number}" for number, name in enumerate(CATALOG_FIELDS, start=1)}
+    fields = _match(lines, _CSV_LINE, groups).withColumns({name: _csv_value(name) for name in CATALOG_FIELDS})
+    text = joined_text("title", "description", "manufacturer").alias("text")
+    return fields.select(*lines.columns, _status(F.col("id") == CATALOG_HEADER), *CATALOG_FIELDS, text)
+
+
+def _match(lines: DataFrame, grammar: str, columns: dict[str, str]) -> DataFrame:
+    """Match each whole line once. Adds ``is_valid`` and ``columns``, which are given in terms of the groups."""
+    pattern = rf"\A(?:{grammar}|(?<rejected>(?s:.*)))\z"
+    rewritten = F.regexp_replace("line", pattern, "\n".join([*columns.values(), "${rejected}"]))
+    # Filters cannot be pushed below a generator, where they would repeat the match.
+    parts = lines.withColumn("parts", F.explode(F.array(F.split(rewritten, "\n", len(columns) + 1))))
+    values = (f"parts[{i}] AS {name}" for i, name in enumerate(columns))
+    return parts.selectExpr(*lines.columns, f"line != '' AND parts[{len(columns)}] = '' AS is_valid", *values)
 
 
 def _csv_value(field: str) -> Column:
@@ -123,5 +127,5 @@ def _csv_value(field: str) -> Column:
     return F.expr(f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')""")
 
 
-def _status(is_malformed: Column, is_header: Column) -> Column:
-    return F.when(is_malformed, "malformed").when(is_header, "header").otherwise("data")
+def _status(is_header: Column) -> Column:
+    return F.when(~F.col("is_valid"), "malformed").when(is_header, "header").otherwise("data").alias("status")
