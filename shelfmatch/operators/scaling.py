@@ -66,9 +66,10 @@ def row_bytes(rows: DataFrame) -> str:
 
 
 def tasks_for(spark: SparkSession, n_rows: float) -> int:
-    """How many tasks should share ``n_rows``: every core if there is enough work, more if needed."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(1, busy_cores, min(math.ceil(n_rows / TASK_ROWS), MAX_TASKS))
+    """How many tasks should share ``n_rows``: every core if there is enough work, in whole waves if there is more."""
+    cores = spark.sparkContext.defaultParallelism
+    n_waves = math.ceil(n_rows / (TASK_ROWS * cores))
+    return max(1, min(math.ceil(n_rows / MIN_TASK_ROWS), n_waves * cores, MAX_TASKS))
 
 
 def _shuffle_partitions(rows: DataFrame, at_least_for: int = 0) -> int:

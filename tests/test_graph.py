@@ -38,6 +38,7 @@ def test_implied_pairs_take_the_shortest_chain(spark, either_scale):
 
 
 def test_tasks_share_the_search_of_a_long_chain(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "MIN_TASK_ROWS", 400)
     monkeypatch.setattr(scaling, "TASK_ROWS", 400)
     pairs = [(f"n{i}", f"n{i + step}") for i in range(30) for step in (0, 1)]
     result = graph.implied_pairs(frame(spark, pairs, "left_id string, right_id string"))

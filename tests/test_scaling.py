@@ -13,6 +13,7 @@ def plan_of(rows) -> str:
 
 def test_balanced_join_spreads_a_hot_key_and_keeps_every_pair(spark, monkeypatch):
     monkeypatch.setattr(scaling, "CELL_ROWS", 10)
+    monkeypatch.setattr(scaling, "MIN_TASK_ROWS", 2000)
     monkeypatch.setattr(scaling, "TASK_ROWS", 2000)
     left = spark.range(300).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "id AS a")
     right = spark.range(450).selectExpr("if(id % 3 = 0, -1, id % 70) AS key", "id AS b")
@@ -26,6 +27,7 @@ def test_numbering_a_huge_group_equals_a_window(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, -1, id % 17) AS key", "hash(id) AS value")
     expected = rows_of(scaling.number_within(rows, "key", [F.desc("value")], "n", 1000))
     monkeypatch.setattr(scaling, "GROUP_ROWS", 100)
+    monkeypatch.setattr(scaling, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(scaling, "TASK_ROWS", 100)
     assert rows_of(scaling.number_within(rows, "key", [F.desc("value")], "n", 1000)) == expected
 
