@@ -213,8 +213,12 @@ def _number_records(corpus: DataFrame) -> tuple[DataFrame, int]:
 
 def _tfidf_vectors(numbered: DataFrame, n_tokens: int, dictionary: Dictionary, keep: str) -> tuple[VectorSet, ...]:
     entries = dictionary.lookup("token", "df", f"if({keep}, term, NULL) AS term", "idf")
+    records = numbered.select("record", "tokens")
+    if fits_broadcast(dictionary.n_bytes):
+        # A broadcast join keeps this partitioning, so whole records are shuffled instead of their postings.
+        records = records.repartition(tasks_for(numbered.sparkSession, n_tokens), "record")
     postings = (
-        token_counts(numbered, ["record"])
+        token_counts(records, ["record"])
         .join(entries, "token")
         .where("idf != 0")
         .selectExpr("record", "df", "term", "occurrences * idf AS weight")
