@@ -3,7 +3,7 @@
 1. Shingles are counted over all documents, which orders every set from rare to common. Two similar
    sets share a shingle within their first few, the *prefix*. Most documents have only shingles of
    their own there and drop out.
-2. Equal sets become one, with their number of copies.
+2. Sets that are equal, or differ only in a few shingles of their own, become one with a number of copies.
 3. The remaining sets are put into bounded *blocks*, similar ones together. Two blocks that share a
    prefix shingle form a *tile*, so that every possible link lies in exactly one tile.
 4. A tile is joined through a prefix tree. It reports no pairs, only each set's number of links and one
@@ -140,7 +140,11 @@ def _ordered_sets(block: pa.Table, totals: np.ndarray, shingle_words: int, ratio
     least_overlap = np.maximum(-(-sizes * ratio.numerator // ratio.denominator), 1)
     may_link = n_shared >= least_overlap
 
-    digests = np.column_stack([sums(shingles, offsets), sums(mix(shingles), offsets)])
+    # Sets of one size with the same shared shingles link alike with all others. If they also link with
+    # each other, they are as good as copies.
+    link_anyway = n_shared * (ratio.numerator + ratio.denominator) >= 2 * sizes * ratio.numerator
+    telling = np.where((frequencies == 1) & np.repeat(link_anyway, sizes), 0, shingles)
+    digests = np.column_stack([sums(telling, offsets), sums(mix(telling), offsets)])
     carries = np.zeros(len(sizes), bool)
     carries[np.unique(digests, axis=0, return_index=True)[1]] = True
     carries &= may_link

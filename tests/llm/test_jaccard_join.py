@@ -58,6 +58,7 @@ def mixed_corpus() -> list[tuple]:
     texts = [" ".join(edited(rng, base, n % 4)) for n in range(70)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 130, 4)]
     texts += [f"{prose(rng, n)} {passage}" for n in range(30)] + [prose(rng, n) for n in range(30)]
+    texts += [f"{prose(rng, n // 3)} {passage}" for n in range(45)]
     texts += [" ".join(long), " ".join(edited(rng, long, 50))]
     texts += [None, "", " \t\n", "One two", "one\x0bTWO", "one two one two one two", "É", "é", "a\u00a0b", "a b"]
     rng.shuffle(texts)
@@ -91,13 +92,26 @@ def test_similarity_exactly_at_the_threshold_links(spark):
     assert in_order(found.collect()) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 20, 2, 0), (3, 16, 3, 0)]
 
 
-def test_a_large_group_of_near_copies_is_split_into_bounded_tiles(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 40)
-    tiles, make_tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets: tiles.append(make_tiles(sets)) or tiles[-1])
+@pytest.fixture
+def tiles(monkeypatch):
+    """The tiles of each join that the test runs."""
+    made, make_tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets: made.append(make_tiles(sets)) or made[-1])
+    return made
+
+
+def test_copies_that_differ_in_a_word_of_their_own_are_never_compared(spark, tiles):
     base = prose(random.Random(2), 80)
     found = jaccard_components(frame(spark, [(n, f"{base} copy{n}") for n in range(400)]))
     assert {(row.component_id, row.n_links) for row in found.collect()} == {(0, 399)}
+    assert tiles[0].isEmpty()
+
+
+def test_a_large_group_of_near_copies_is_split_into_bounded_tiles(spark, tiles, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 40)
+    base = prose(random.Random(2), 80)
+    found = jaccard_components(frame(spark, [(n, f"first{n % 20} {base} last{n // 20}") for n in range(400)]))
+    assert {(row.component_id, row.n_links) for row in found.collect()} == {(0, 399)}
     assert max(row["count"] for row in tiles[0].groupBy("low", "high").count().collect()) < 3 * 40
 
 
