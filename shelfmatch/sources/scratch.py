@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,14 @@ from shelfmatch.sources.store import Folder, write_table
 
 log = logging.getLogger(__name__)
 
+_staged_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave it unset. It then gets a temporary folder, which goes when it ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -26,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="shelfmatch-")
+        Folder(spark, folder).delete_on_exit()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -66,19 +73,27 @@ def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]
     return materialize(observed), _values(observation)
 
 
-def stage(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``measure``, but through a Parquet table that lasts until the application ends.
+def stage(rows: DataFrame, *partition_by: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``measure``, but through a Parquet table that lasts until it is released or the application ends.
 
-    Loops keep their state this way. A checkpoint inherits the size estimate of its plan, which
-    joins multiply at every step, whereas Spark sees the true size of a table.
+    Readers of a table skip the columns and partitions that they do not need. Loops keep their state
+    this way too: a checkpoint inherits the size estimate of its plan, which joins multiply at every
+    step, whereas Spark sees the true size of a table.
     """
     observed, observation = _observe(rows, metrics)
     path = new_folder(rows.sparkSession, "stage")
-    staged = write_table(observed, path)
-    Folder(rows.sparkSession, path).delete_on_exit()
+    staged = write_table(observed, path, *partition_by)
+    _staged_folders[staged] = Folder(rows.sparkSession, path)
+    _staged_folders[staged].delete_on_exit()
     return staged, _values(observation)
 
 
+def release(*staged: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned. Nothing may read them afterwards."""
+    for table in staged:
+        _staged_folders.pop(table).delete()
+
+
 @contextmanager
 def landed(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``rows`` as a table that ``spark`` reads, written for the block and removed after it."""

@@ -39,9 +39,9 @@ class Folder:
         self._fs.deleteOnExit(self._path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new table and return it as stored. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a new table and return it as stored, with its partition columns last. Fails if ``path`` exists."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -44,6 +44,13 @@ def test_measuring_counts_each_row_once(spark):
         assert keep(spark.range(0), total="sum(id)")[1] == {"n_rows": 0, "total": 0}
 
 
+def test_released_tables_are_removed(spark):
+    staged, _ = scratch.stage(spark.range(3))
+    folder = Path(urlparse(staged.inputFiles()[0]).path).parent
+    scratch.release(staged)
+    assert not folder.exists()
+
+
 def test_landed_rows_live_in_the_shared_folder_for_the_block_only(spark):
     with scratch.landed(spark.range(3), spark) as rows:
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
