@@ -7,7 +7,7 @@ ids, so a retried task and a repeated run draw the same ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 from typing import Iterator
 
@@ -16,13 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.scores import least_billionths
-from shelfmatch.operators.evaluation import label_matches, label_vector_pairs
+from shelfmatch.functions.scores import least_billionths, reaches
+from shelfmatch.operators.evaluation import label_matches, label_vector_pairs, score_gold
 from shelfmatch.operators.overlap import partner_counts
 from shelfmatch.operators.scaling import as_lookup, repeat_rows, tasks_for
 from shelfmatch.operators.similarity import VECTOR_PAIR, record_numbers, vectors_above_floors, with_similarity
 from shelfmatch.operators.vectors import VectorSpace, with_arrays
-from shelfmatch.sources.scratch import materialize, measure
+from shelfmatch.sources.scratch import measure
+
+# A cautious guess at the non-gold pairs per right record that an estimated sweep counts exactly.
+ASSUMED_PAIRS_PER_RECORD = 0.2
 
 
 def candidate_counts(space: VectorSpace, min_holders: int = 2_000) -> DataFrame:
@@ -97,49 +100,48 @@ def _draw_pairs(space: VectorSpace, excluded: DataFrame, n_buckets: int, join_ro
     return with_similarity(at_rarest).select("similarity", "count")
 
 
-def estimate_non_gold(
-    space: VectorSpace, gold: DataFrame, bands: Sequence[float] = (0.1, 0.01), error: float = 0.02
+def estimate_labels(
+    space: VectorSpace, gold: DataFrame, lowest: float = 0.01, exact_from: float = 0.1, error: float = 0.02
 ) -> DataFrame:
-    """``(similarity, n_non_gold)`` rows whose sums estimate the non-gold pairs above any threshold.
+    """Labelled scores from ``lowest`` upwards, in which ``n_non_gold`` is estimated below ``exact_from``.
 
-    Pairs down to the first of the falling ``bands`` are counted exactly. In each lower band a left
-    vector is searched with a chance that grows with the most pairs it could have there, which is the
-    sum of all its scores over the band's floor, and its pairs count ``1 / chance`` times. The chances
-    keep the standard error below ``error`` times the true count, so small catalogs are counted exactly.
+    One join searches all left vectors down to ``exact_from``, and a drawn part of them down to ``lowest``.
+    A vector's chance grows with the most pairs it could have there, which is its *mass*, the sum of all
+    its scores, over ``lowest``. Its pairs count ``1 / chance`` times. The chances keep the standard error
+    below ``error`` times the true count, given how many pairs are counted exactly. That number is first
+    assumed, and the search is repeated if there are fewer. Small catalogs are counted exactly.
     """
     left, right, _ = space
-    exact = label_matches(left, right, gold, bands[0])
-    counted, size = measure(exact.selectExpr("similarity", "double(n_non_gold)"), total="sum(n_non_gold)")
-    term_totals = (
-        right.records.selectExpr("inline(arrays_zip(terms, weights)) AS (term, weight)")
-        .groupBy("term")
-        .agg(F.expr("sum(weight) AS total"))
-    )
-    masses = materialize(
-        left.distinct.selectExpr(
-            "vector",
-            "copies",
-            f"{_uniform('first_id')} AS draw",
-            "inline(arrays_zip(terms, weights)) AS (term, weight)",
+    n_assumed = ASSUMED_PAIRS_PER_RECORD * right.n_records
+    # A matched vector has a mass of about 1, so below that hardly any would be spared.
+    while (certain_mass := lowest * (2 * error) ** 2 * n_assumed) > 1:
+        floor = f"if(draw < chance, {least_billionths(lowest)}L, {least_billionths(exact_from)}L) AS floor"
+        chances = as_lookup(_masses(space).selectExpr("vector", f"least(mass / {certain_mass}D, 1) AS chance", floor))
+        pairs = vectors_above_floors(left, right, chances.drop("chance"), least_billionths(lowest))
+        counted, size = measure(
+            label_vector_pairs(pairs, left, right, gold)
+            .join(chances.selectExpr("vector AS left_vector", "chance"), "left_vector")
+            .withColumn("is_exact", reaches(exact_from))
+            .selectExpr("similarity", "is_exact", "n_non_gold / if(is_exact, 1, chance) AS n_non_gold"),
+            n_exact="sum(if(is_exact, n_non_gold, 0))",
         )
-        .join(as_lookup(term_totals), "term")
+        if size["n_exact"] >= n_assumed:
+            true = score_gold(gold, left, right).selectExpr("similarity", "1L AS n_gold")
+            return true.unionByName(counted.drop("is_exact"), allowMissingColumns=True)
+        n_assumed = size["n_exact"]
+    return label_matches(left, right, gold, lowest)
+
+
+def _masses(space: VectorSpace) -> DataFrame:
+    """``(vector, draw, mass)`` for the left vectors that share a term. No pairs are formed."""
+    postings = "inline(arrays_zip(terms, weights)) AS (term, weight)"
+    totals = space.right.records.selectExpr(postings).groupBy("term").agg(F.expr("sum(weight) AS total"))
+    return (
+        space.left.distinct.selectExpr("vector", "copies", f"{_uniform('first_id')} AS draw", postings)
+        .join(as_lookup(totals), "term")
         .groupBy("vector", "draw")
         .agg(F.expr("sum(copies * weight * total) AS mass"))
     )
-    for ceiling, floor in zip(bands, bands[1:]):
-        certain_mass = floor * (2 * error) ** 2 * max(size["total"], 1)
-        searched = as_lookup(
-            masses.selectExpr("vector", "draw", f"least(mass / {certain_mass}D, 1) AS chance").where("draw < chance")
-        )
-        lowest = least_billionths(floor)
-        pairs = vectors_above_floors(left, right, searched.selectExpr("vector", f"{lowest}L AS floor"), lowest)
-        band = (
-            label_vector_pairs(pairs.where(f"billionths < {least_billionths(ceiling)}"), left, right, gold)
-            .join(searched.selectExpr("vector AS left_vector", "chance"), "left_vector")
-            .selectExpr("similarity", "n_non_gold / chance")
-        )
-        counted, size = measure(counted.union(band), total="sum(n_non_gold)")
-    return counted
 
 
 def frequent_tokens(corpus: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import reaches, score_bin
 from shelfmatch.operators.reports import each, in_order, one_row, with_every
-from shelfmatch.operators.scaling import as_lookup, top_per_group
-from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, similar_vectors, vector_similarity
+from shelfmatch.operators.scaling import as_lookup, balanced_join, top_per_group
+from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, shared_weights, similar_vectors
 from shelfmatch.operators.text import token_counts
 from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.operators.weighting import Dictionary, inverted_index
@@ -81,7 +81,7 @@ def label_vector_pairs(
         gold = gold.join(members, f"{side}_id", "left")
         if by:
             groups = vectors.records.groupBy("vector", *by).count().toDF(vector, *by, copies)
-            vector_pairs = vector_pairs.drop(copies).join(groups, vector)
+            vector_pairs = balanced_join(materialize(vector_pairs.drop(copies)), groups, [vector])
     keys = [*VECTOR_PAIR, *left_by, *right_by]
     return _label(vector_pairs.selectExpr(*keys, "similarity", "left_copies * right_copies AS n_pairs"), gold, keys)
 
@@ -223,7 +223,8 @@ def evaluate_model(corpus: DataFrame, gold: DataFrame) -> DataFrame:
     """
     corpus = materialize(corpus.selectExpr("monotonically_increasing_id() AS record", "side", "id", "tokens"))
     # Numbers stand in for ids and tokens, which keeps the many rows of weights narrow.
-    owners = as_lookup(corpus.groupBy("side", "id").agg(F.expr("min(record) AS owner"), F.expr("count(*) AS n")))
+    facts = ("min(record) AS owner", "count(*) AS n", "sum(size(tokens)) AS size")
+    owners = as_lookup(corpus.groupBy("side", "id").agg(*map(F.expr, facts)))
     keys = ["record", "side", "owner"]
     weights = (
         token_counts(corpus.join(owners, ["side", "id"]), keys)
@@ -236,19 +237,19 @@ def evaluate_model(corpus: DataFrame, gold: DataFrame) -> DataFrame:
         .agg(F.expr("sum(unit_weight) AS weight"))
     )
     for side in SIDES:
-        own = owners.where(f"side = '{side}'").drop("side").toDF(f"{side}_id", f"{side}_owner", f"{side}_n")
-        gold = gold.join(own, f"{side}_id")
-    gold = materialize(gold.selectExpr("left_owner AS left_id", "right_owner AS right_id", "left_n * right_n AS n"))
+        own = owners.where(f"side = '{side}'").drop("side")
+        gold = gold.join(own.toDF(*(f"{side}_{name}" for name in own.columns)), f"{side}_id")
+    numbered = ("left_owner AS left_id", "right_owner AS right_id", "left_size", "right_size")
+    gold = materialize(gold.selectExpr(*numbered, "left_n * right_n AS n"))
 
     def across_sides(column: str) -> str:
         return " * ".join(f"sum(if(side = '{side}', {column}, 0))" for side in SIDES)
 
-    gold_dots = vector_similarity(gold, *(sums.where(f"side = '{side}'") for side in SIDES))
     totals = {
         "n_pairs": corpus.selectExpr(across_sides("1")),
         "n_gold": gold.selectExpr("sum(n)"),
         "all_scores": sums.groupBy("token").agg(F.expr(f"{across_sides('weight')} AS dot")).selectExpr("sum(dot)"),
-        "gold_scores": gold_dots.selectExpr("sum(dot)"),
+        "gold_scores": shared_weights(gold, sums).selectExpr("sum(left_weight * right_weight)"),
     }
     return (
         one_row(corpus.sparkSession)

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import BILLION, billionths, dot_product, least_billionths
 from shelfmatch.operators.scaling import as_lookup, balanced_join, fits_broadcast
-from shelfmatch.operators.text import StopWords, tokenize
-from shelfmatch.operators.vectors import VectorSet, with_arrays
-from shelfmatch.operators.weighting import known_idf, vector_norms
+from shelfmatch.operators.text import StopWords, create_corpus, tokenize
+from shelfmatch.operators.vectors import SIDES, VectorSet, with_arrays
+from shelfmatch.operators.weighting import known_idf
 from shelfmatch.sources.scratch import materialize
 
 PAIR = ["left_id", "right_id"]
@@ -34,6 +34,8 @@ VECTOR_PAIR = ["left_vector", "right_vector"]
 BAND_RATIO = 4
 # Bounds are widened by this factor, which covers the single precision of the stored rests.
 SLACK = 1.00001
+# How far below a threshold postings are still joined.
+OVERLAP = 0.1
 
 _POSTING_BYTES = 96
 _N_SHARED = "bigint(array_size(shared_terms)) AS n_shared"
@@ -79,15 +81,10 @@ def vectors_above_floors(
     return _verified(_candidates(left, indexed or right, lowest, floors), left, right)
 
 
-def likely_similar_vectors(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
-    """Nearly all vector pairs that reach ``min_similarity``, from a smaller join than the exact one.
-
-    Postings are cut at the threshold itself, and a pair is scored only if its joined terms already
-    give a fifth of the threshold. Every pair that scores 1.2 times the threshold is still found. So is
-    every pair of repeated vectors, where one miss would lose many record pairs.
-    """
-    candidates = _candidates(left, right, least_billionths(min_similarity), overlap=0)
-    return _verified(candidates.where(f"partial * {BILLION} >= floor / 5 OR has_copies"), left, right)
+def leading_postings(records: DataFrame, min_similarity: float) -> DataFrame:
+    """``(term, vector)`` rows of the records of a ``VectorSet``. Two vectors that reach the similarity share one."""
+    cut = (least_billionths(min_similarity) - 0.5) / BILLION / SLACK
+    return _postings(records.where("record = vector"), "own", f"{cut}D").selectExpr("term", "own_vector AS vector")
 
 
 def record_pairs(vector_pairs: DataFrame, left: VectorSet, right: VectorSet, *columns: str) -> DataFrame:
@@ -147,34 +144,49 @@ def vector_similarity(pairs: DataFrame, left_weights: DataFrame, right_weights:
     Vectors are ``(id, token, weight)`` rows and may be of any length; an id without rows is the zero
     vector, whose cosine is 0. The weights are read several times, so they should be stored.
     """
-    weights = {
-        "left": left_weights.selectExpr("id AS left_id", "token", "weight AS left_weight"),
-        "right": right_weights.selectExpr("id AS right_id", "token", "weight AS right_weight"),
-    }
+    weights = create_corpus(*(rows.select("id", "token", "weight") for rows in (left_weights, right_weights)))
+    # Dividing by the greatest weight keeps the squares within the range of a double.
+    lengths = as_lookup(
+        weights.where("weight != 0")
+        .selectExpr("*", "max(abs(weight)) OVER (PARTITION BY side, id) AS scale")
+        .groupBy("side", "id", "scale")
+        .agg(F.expr("count(*) AS size"), F.expr("sqrt(sum(pow(weight / scale, 2))) AS length"))
+    )
     sized = pairs.select(*PAIR)
-    for side, rows in (("left", left_weights), ("right", right_weights)):
-        norms = vector_norms(rows, ["id"]).toDF(f"{side}_id", f"{side}_size", f"{side}_norm")
-        sized = sized.join(as_lookup(norms), f"{side}_id", "left")
-    sized = materialize(sized.fillna(0, ["left_norm", "right_norm"]))
-
-    def products(condition: str, shorter: str, longer: str) -> DataFrame:
-        """Look the shorter vector's tokens up in the longer one."""
-        return (
-            sized.where(condition)
-            .join(weights[shorter].hint("merge"), f"{shorter}_id")
-            .join(weights[longer].hint("merge"), [f"{longer}_id", "token"])
-            .selectExpr(*PAIR, "left_norm", "right_norm", "left_weight * right_weight AS product")
+    for side in SIDES:
+        own = lengths.where(f"side = '{side}'").drop("side")
+        sized = sized.join(own.toDF(*(f"{side}_{name}" for name in own.columns)), f"{side}_id", "left")
+    sized = materialize(sized)
+    left_unit, right_unit = (f"{side}_weight / {side}_scale / {side}_length" for side in SIDES)
+    return (
+        sized.unionByName(shared_weights(sized.dropna(), weights), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("coalesce(sum(left_weight * right_weight), 0) AS dot"),
+            *(F.expr(f"coalesce(max({side}_scale * {side}_length), 0) AS {side}_norm") for side in SIDES),
+            F.expr(f"coalesce(sum(({left_unit}) * ({right_unit})), 0) AS cosine"),
         )
+    )
 
-    return (
-        sized.selectExpr(*PAIR, "left_norm", "right_norm", "0D AS product")
-        .union(products("left_size <= right_size", "left", "right"))
-        .union(products("left_size > right_size", "right", "left"))
-        .groupBy(*PAIR, "left_norm", "right_norm")
-        .agg(F.expr("sum(product) AS dot"))
-        .select(*PAIR, "dot", "left_norm", "right_norm")
-        .selectExpr("*", "coalesce(try_divide(dot, left_norm * right_norm), 0) AS cosine")
+
+def shared_weights(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Repeat each pair for every token that its vectors share, with ``left_weight`` and ``right_weight``.
+
+    ``weights`` holds ``(side, id, token, weight)``. By a pair's ``left_size`` and ``right_size``, the tokens of
+    its shorter vector are looked up in the longer one. Both tables are read several times.
+    """
+    probes = pairs.selectExpr(
+        "*", "if(left_size <= right_size, 'left', 'right') AS side", "if(side = 'left', left_id, right_id) AS id"
+    )
+    wanted = balanced_join(probes, weights, ["side", "id"]).selectExpr(
+        *pairs.columns,
+        "if(side = 'left', 'right', 'left') AS side",
+        "if(side = 'left', right_id, left_id) AS id",
+        "token",
+        "weight AS other",
     )
+    both = (f"if(side = '{side}', weight, other) AS {side}_weight" for side in SIDES)
+    return wanted.join(weights.hint("merge"), ["side", "id", "token"]).selectExpr(*pairs.columns, *both)
 
 
 def text_pair_similarity(
@@ -211,20 +223,18 @@ def _verified(candidates: DataFrame, left: VectorSet, right: VectorSet) -> DataF
     return scored.where("billionths >= floor").drop("floor")
 
 
-def _candidates(
-    left: VectorSet, right: VectorSet, lowest: int, floors: DataFrame | None = None, overlap: float = 0.1
-) -> DataFrame:
+def _candidates(left: VectorSet, right: VectorSet, lowest: int, floors: DataFrame | None = None) -> DataFrame:
     """The vector pairs whose upper bound reaches their ``floor``, with their ``partial`` score.
 
     Two postings meet if the product of their remaining lengths reaches a cut. Any cut up to the floor
-    finds all pairs. One that lies ``overlap`` lower (at most half the floor) joins more postings, but
+    finds all pairs. One that lies ``OVERLAP`` lower (at most half the floor) joins more postings, but
     a pair must then collect that much from them, which spares most chance meetings the costlier
     scoring of whole vectors.
     """
 
     def cut_for(floor: str) -> str:
         score = f"({floor} - 0.5D) / {BILLION}"
-        return f"({score} - least({score} / 2, {overlap}D)) / {SLACK}D"
+        return f"({score} - least({score} / 2, {OVERLAP}D)) / {SLACK}D"
 
     if floors is None:
         probes = left.distinct.selectExpr("*", f"{lowest}L AS floor")

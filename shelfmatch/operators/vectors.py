@@ -29,7 +29,7 @@ from shelfmatch.operators.scaling import (
 )
 from shelfmatch.operators.text import token_counts
 from shelfmatch.operators.weighting import Dictionary
-from shelfmatch.sources.scratch import materialize, measure
+from shelfmatch.sources.scratch import materialize, measure, stage
 
 SIDES = ("left", "right")
 
@@ -45,6 +45,7 @@ RARE_DF = 200
 LONG_VECTOR = 128
 
 _ARRAYS = {"terms", "weights", "rests"}
+_DERIVED = {"norm", "n_rare", "vector", "copies", "first_id"}
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,12 @@ class VectorSet:
     label_bytes: int
     most_copies: int
 
+    @classmethod
+    def of(cls, records: DataFrame) -> VectorSet:
+        """Compute and measure some ``records`` of another set. They must include all copies of their vectors."""
+        records, size = measure(records, **_size_metrics(records, "true"))
+        return cls(records, **{name: size[name] for name in _size_metrics(records, "true")})
+
     @property
     def distinct(self) -> DataFrame:
         """One record for each distinct vector."""
@@ -121,21 +128,17 @@ def fit_vectors(corpus: DataFrame, keep: str = IN_BOTH_CATALOGS) -> VectorSpace:
     """
     numbered, n_tokens = _number_records(corpus)
     dictionary = Dictionary.fit(numbered)
-    return VectorSpace(*_tfidf_vectors(numbered, n_tokens, dictionary, keep), dictionary)
+    return _stored_by_side(_tfidf_vectors(numbered, n_tokens, dictionary, keep), dictionary)
 
 
 def apply_dictionary(corpus: DataFrame, dictionary: Dictionary, keep: str = ANY_TERM) -> VectorSpace:
     """TF-IDF vectors under a dictionary fitted earlier. Tokens that it lacks are dropped."""
-    numbered, n_tokens = _number_records(corpus)
-    # A small batch must not cause the whole of a large dictionary to be shuffled.
-    is_small_batch = n_tokens <= scaling.TASK_ROWS and not fits_broadcast(dictionary.n_bytes)
-    needed = dictionary.restrict(numbered) if is_small_batch else dictionary
-    return VectorSpace(*_tfidf_vectors(numbered, n_tokens, needed, keep), dictionary)
+    return _stored_by_side(_vectors_under(corpus, dictionary, keep), dictionary)
 
 
 def vectorize(records: DataFrame, dictionary: Dictionary, keep: str = ANY_TERM) -> VectorSet:
-    """``apply_dictionary`` for a single set of ``(id, tokens)`` records, such as searches or updates."""
-    return apply_dictionary(records.selectExpr("'right' AS side", "*"), dictionary, keep).right
+    """``apply_dictionary`` for one batch of ``(id, tokens)`` records. Its files go once it is no longer used."""
+    return VectorSet.of(_vectors_under(records.selectExpr("'right' AS side", "*"), dictionary, keep))
 
 
 def clean_weights(vectors: DataFrame, *keys: str) -> DataFrame:
@@ -163,7 +166,7 @@ def supplied_vectors(vectors: DataFrame) -> VectorSpace:
         .selectExpr("record", "token", scaled)
         .join(dictionary.lookup("token", "df", f"if({IN_BOTH_CATALOGS}, term, NULL) AS term"), "token")
     )
-    return VectorSpace(*_unit_vectors(numbered.drop("terms", "tokens"), postings, n_tokens), dictionary)
+    return _stored_by_side(_unit_vectors(numbered.drop("terms", "tokens"), postings, n_tokens), dictionary)
 
 
 def with_arrays(
@@ -211,7 +214,14 @@ def _number_records(corpus: DataFrame) -> tuple[DataFrame, int]:
     return numbered, size["n_tokens"]
 
 
-def _tfidf_vectors(numbered: DataFrame, n_tokens: int, dictionary: Dictionary, keep: str) -> tuple[VectorSet, ...]:
+def _vectors_under(corpus: DataFrame, dictionary: Dictionary, keep: str) -> DataFrame:
+    numbered, n_tokens = _number_records(corpus)
+    # A small batch must not cause the whole of a large dictionary to be shuffled.
+    is_small_batch = n_tokens <= scaling.TASK_ROWS and not fits_broadcast(dictionary.n_bytes)
+    return _tfidf_vectors(numbered, n_tokens, dictionary.restrict(numbered) if is_small_batch else dictionary, keep)
+
+
+def _tfidf_vectors(numbered: DataFrame, n_tokens: int, dictionary: Dictionary, keep: str) -> DataFrame:
     entries = dictionary.lookup("token", "df", f"if({keep}, term, NULL) AS term", "idf")
     records = numbered.select("record", "tokens")
     if fits_broadcast(dictionary.n_bytes):
@@ -226,8 +236,8 @@ def _tfidf_vectors(numbered: DataFrame, n_tokens: int, dictionary: Dictionary, k
     return _unit_vectors(numbered.drop("tokens"), postings, n_tokens)
 
 
-def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> tuple[VectorSet, ...]:
-    """The left and right vectors of ``(record, df, term, weight)`` rows. A null term is left out."""
+def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> DataFrame:
+    """The records of a ``VectorSet`` from ``(record, df, term, weight)`` rows. A null term is left out."""
     n_tasks = tasks_for(labels.sparkSession, n_postings)
     # Summing from the commonest term keeps small rests precise. The order is total, so that equal
     # records get equal bits.
@@ -262,22 +272,29 @@ def _unit_vectors(labels: DataFrame, postings: DataFrame, n_postings: int) -> tu
             "coalesce(transform(entries.rest, r -> float(r / length)), array()) AS rests",
         )
     )
-    sizes = {
-        "n_records": ("sum", "1"),
-        "n_postings": ("sum", "size(terms)"),
-        "label_bytes": ("sum", row_bytes(labels)),
-        "most_copies": ("max", "copies"),
-    }
-    metrics = {
-        f"{side}_{name}": f"{aggregate}(if(side = '{side}', {value}, 0))"
-        for side in SIDES
-        for name, (aggregate, value) in sizes.items()
-    }
-    records, size = measure(_mark_copies(vectors, n_postings), **metrics)
-    return tuple(
-        VectorSet(records.where(f"side = '{side}'"), **{name: size[f"{side}_{name}"] for name in sizes})
+    return _mark_copies(vectors, n_postings)
+
+
+def _stored_by_side(records: DataFrame, dictionary: Dictionary) -> VectorSpace:
+    """Store records as a table, of which each later step reads only the side and the columns that it needs."""
+    metrics = {side: _size_metrics(records, f"side = '{side}'") for side in SIDES}
+    named = {f"{side}_{name}": sql for side in SIDES for name, sql in metrics[side].items()}
+    records, size = stage(records, "side", **named)
+    left, right = (
+        VectorSet(records.where(f"side = '{side}'"), **{name: size[f"{side}_{name}"] for name in metrics[side]})
         for side in SIDES
     )
+    return VectorSpace(left, right, dictionary)
+
+
+def _size_metrics(records: DataFrame, condition: str) -> dict[str, str]:
+    """SQL for the sizes of the ``VectorSet`` of the records that meet a condition."""
+    return {
+        "n_records": f"count_if({condition})",
+        "n_postings": f"sum(if({condition}, size(terms), 0))",
+        "label_bytes": f"sum(if({condition}, {row_bytes(records.drop(*_ARRAYS, *_DERIVED))}, 0))",
+        "most_copies": f"max(if({condition}, copies, 0))",
+    }
 
 
 def _mark_copies(vectors: DataFrame, largest_group: int) -> DataFrame:

@@ -22,6 +22,7 @@ RECORD_KEY = ("side", "id")
 HELD_TOKENS = "explode(array_append(array_distinct(tokens), NULL)) AS token"
 
 _ENTRY_BYTES = "sum(octet_length(token) + 48)"
+_N_RECORDS = "bigint(round(max(df * idf)))"
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,17 @@ class Dictionary:
         """Use a ``(token, df, idf)`` table that was fitted earlier."""
         table, size = measure(
             stored.selectExpr("token", "df", "idf", "monotonically_increasing_id() AS term"),
-            n_records="bigint(round(max(df * idf)))",
+            n_records=_N_RECORDS,
             n_bytes=_ENTRY_BYTES,
         )
         return cls(table, size["n_records"], size["n_bytes"])
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Dictionary:
+        """Use the stored ``table`` of another dictionary as it is, with its term numbers."""
+        n_records, n_bytes = table.selectExpr(_N_RECORDS, _ENTRY_BYTES).first()
+        return cls(table, n_records or 0, n_bytes or 0)
+
     def restrict(self, corpus: DataFrame) -> Dictionary:
         """Only the entries for the ``tokens`` of ``corpus``."""
         used = as_lookup(corpus.selectExpr("explode(tokens) AS token").distinct())

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators import estimates, evaluation
 from shelfmatch.operators.neighbours import nearest_records
-from shelfmatch.operators.similarity import likely_similar_vectors, record_pairs
+from shelfmatch.operators.similarity import similarity_join
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import materialize
 
 
 def approx_similarity_join(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
-    """Find nearly all pairs above a low threshold, with their true scores. Only borderline pairs can be missed."""
+    """Find the pairs above a low threshold, with their true scores.
+
+    A few may be missing by design, but none is. Every cheaper cut of the join loses all pairs of some
+    shape, and catalogs can consist of just those, whereas the lossless bounds leave little to save.
+    """
     left, right, _ = Catalogs(spark, data_dir).vectors()
-    return record_pairs(likely_similar_vectors(left, right, threshold), left, right)
+    return similarity_join(left, right, threshold)
 
 
 def approx_top_matches(spark: SparkSession, data_dir: str, k: int = 3, tolerance: float = 0.05) -> DataFrame:
@@ -33,9 +37,7 @@ def approx_threshold_sweep(spark: SparkSession, data_dir: str, error: float = 0.
     ``error`` bounds the relative standard error of the estimate at every threshold.
     """
     catalogs = Catalogs(spark, data_dir)
-    space, gold = catalogs.vectors(), materialize(catalogs.gold)
-    true = evaluation.score_gold(gold, space.left, space.right).selectExpr("similarity", "1L AS n_gold")
-    labelled = true.unionByName(estimates.estimate_non_gold(space, gold, error=error), allowMissingColumns=True)
+    labelled = estimates.estimate_labels(catalogs.vectors(), catalogs.gold, error=error)
     counts = evaluation.confusion_counts(evaluation.score_histogram(labelled))
     return evaluation.precision_recall(counts.withColumn("fp", F.expr("bigint(round(fp))"))).selectExpr(
         "step", "tp", "fn", "recall", "fp AS fp_estimate", "precision AS precision_estimate"

@@ -1,6 +1,7 @@
 """Streaming jobs over the feed of listing changes.
 
 The dictionary is fixed: updates never change it, and tokens that it lacks are dropped before scoring.
+The matching jobs store it with the left catalog in their folder, and load both when they are restarted.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.time import utc_day
 from shelfmatch.operators.changes import VERSION, latest_updates
+from shelfmatch.operators.index import CatalogIndex
 from shelfmatch.operators.neighbours import best_records
 from shelfmatch.operators.similarity import similar_vectors, similarity_join
 from shelfmatch.operators.text import latest_rows, to_records, tokenize
-from shelfmatch.operators.vectors import VectorSet, apply_dictionary, vectorize
+from shelfmatch.operators.vectors import VectorSet, vectorize
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import materialize
@@ -30,13 +32,11 @@ class _MatchingJob(StreamJob):
         super().__init__(catalogs, folder)
         self.stopwords = catalogs.stopwords
         self.threshold = threshold
-        corpus = materialize(catalogs.corpus())
-        # Products keep all their terms, because an update may hold any token that the dictionary knows.
-        self.products, _, self.dictionary = apply_dictionary(corpus.where("side = 'left'"), Dictionary.fit(corpus))
+        self.index = CatalogIndex(self.spark, f"{folder}/index", lambda: materialize(catalogs.corpus()), threshold)
 
     def _vectorize(self, updates: DataFrame, key: str) -> VectorSet:
         tokens = tokenize(to_records(updates.where(_HAS_CONTENT)), self.stopwords)
-        return vectorize(tokens.selectExpr(f"{key} AS id", "tokens"), self.dictionary, keep="df_left > 0")
+        return vectorize(tokens.selectExpr(f"{key} AS id", "tokens"), self.index.dictionary, keep="df_left > 0")
 
 
 class ListingMatches(_MatchingJob):
@@ -58,7 +58,7 @@ class ListingMatches(_MatchingJob):
 
     def _matches(self, updates: DataFrame) -> DataFrame:
         versions = self._vectorize(updates, "struct(update_id, id)")
-        return similarity_join(self.products, versions, self.threshold).selectExpr(
+        return similarity_join(self.index.near(versions), versions, self.threshold).selectExpr(
             "right_id.update_id", "left_id", "right_id.id AS right_id", "similarity"
         )
 
@@ -89,7 +89,8 @@ class CurrentLinks(_MatchingJob):
     def _relink(self, updates: DataFrame) -> DataFrame:
         latest = materialize(latest_updates(updates))
         listings = self._vectorize(latest, "id")
-        best = best_records(similar_vectors(listings, self.products, self.threshold), self.products, 1)
+        products = self.index.near(listings)
+        best = best_records(similar_vectors(listings, products, self.threshold), products, 1)
         links = listings.with_ids(best, "left").selectExpr("left_id AS id", "right_id AS left_id", "similarity")
         return latest.select("id", "effective_at", "update_id", "is_deleted").join(links, "id", "left")
 

@@ -11,6 +11,7 @@ from shelfmatch.operators import estimates
 from shelfmatch.plans import approximate, sql
 from shelfmatch.plans.catalogs import Catalogs
 from tests.compare import rows_of, run_sql, scores_of
+from tests.samples import write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -37,6 +38,16 @@ def test_similarity_join_misses_only_borderline_pairs(spark, data_dir):
     assert len(found) >= 0.9 * len(true)
 
 
+def test_similarity_join_keeps_pairs_that_barely_pass_on_many_weak_tokens(spark, tmp_path):
+    def products(side):
+        titles = [[f"shared{i}x{n}" for n in range(20)] + [f"{side}{i}x{n}" for n in range(40)] for i in range(50)]
+        return [(i, f"p{i}", " ".join(title), None, None, None) for i, title in enumerate(titles)]
+
+    data_dir = write_tables(tmp_path, left_products=products("left"), right_products=products("right"))
+    found = scores_of(approximate.approx_similarity_join(spark, data_dir))
+    assert found == pytest.approx({(f"p{i}", f"p{i}"): 1 / 9 for i in range(50)})
+
+
 def test_top_matches(spark, data_dir):
     query = "FROM scores QUALIFY row_number() OVER (PARTITION BY right_id ORDER BY similarity DESC) <= 3"
     true = exact(query, data_dir)
@@ -106,3 +117,6 @@ def test_threshold_sweep(spark, large):
     assert found.fp_estimate.is_monotonic_decreasing
     assert errors[:9].any() and not errors[9:].any()
     assert (errors.abs() <= 0.1 * true.fp).all()
+    by_default = approximate.approx_threshold_sweep(spark, data_dir).orderBy("step").toPandas()
+    assert by_default.tp.equals(true.tp)
+    assert ((by_default.fp_estimate - true.fp).abs() <= 0.02 * true.fp).all()

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from shelfmatch.operators import scaling
+from shelfmatch.operators import scaling, similarity
 from shelfmatch.operators.weighting import Dictionary, tfidf
+from shelfmatch.plans import scoring
 from tests.compare import rows_of
 
 
@@ -60,3 +63,26 @@ def test_hot_token_is_split_when_the_dictionary_is_too_large_to_broadcast(spark,
     weights = tfidf(corpus, Dictionary.fit(corpus).lookup("token", "idf"))
     assert len(weights.collect()) == 40_000
     assert "skew=true" in plan_of(weights)
+
+
+def test_a_join_reads_only_the_side_and_columns_that_it_needs(spark, folders):
+    scans = [line for line in plan_of(scoring.similarity_join(spark, folders["sample"])).splitlines() if "Scan" in line]
+    assert all(re.search(r"FileScan parquet.*PartitionFilters: \[[^]]*side#\d+ = (left|right)", scan) for scan in scans)
+    assert any("id#" in scan and "terms#" not in scan for scan in scans)
+
+
+def test_the_pairs_of_a_hot_id_are_spread_over_tasks(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 10, "MIN_TASK_ROWS": 1000, "TASK_ROWS": 1000}.items():
+        monkeypatch.setattr(scaling, name, value)
+    joined = []
+    monkeypatch.setattr(
+        similarity, "balanced_join", lambda *args: joined.append(scaling.balanced_join(*args)) or joined[0]
+    )
+    left, right = (
+        spark.range(n).selectExpr("id", "explode(sequence(1, 30)) AS token", "2D AS weight") for n in (1, 400)
+    )
+    pairs = spark.range(400).selectExpr("id DIV 400 AS left_id", "id AS right_id")
+    scored = similarity.vector_similarity(pairs, left, right)
+    assert rows_of(scored, "right_id", "dot") == [(n, 120) for n in range(400)]
+    task_rows = [n for _, n in rows_of(joined[0].groupBy(F.spark_partition_id().alias("task")).count())]
+    assert max(task_rows) < sum(task_rows) / 4

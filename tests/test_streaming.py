@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmatch import cli, streaming
+from shelfmatch.operators import index
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.tables import SCHEMAS
 from tests.compare import rows_of
-from tests.samples import arrow_table, at, update, write_tables
+from tests.samples import arrow_table, at, frame, update, write_tables
 
 DAY_1, DAY_2 = date(2025, 3, 1), date(2025, 3, 2)
 # The broken lines are made up for the tests.
@@ -100,6 +101,18 @@ def test_late_updates_neither_relink_nor_revive(run):
     assert rows_of(links) == [("x", 1, "lamp", pytest.approx(1)), ("z", 6, None, None)]
 
 
+def test_a_restarted_job_loads_its_index_instead_of_the_catalogs(spark, catalogs, tmp_path, monkeypatch):
+    streaming.CurrentLinks(catalogs, str(tmp_path))
+    monkeypatch.setattr(Catalogs, "corpus", None)
+    for n, max_keys in enumerate([index.MAX_PUSHED_KEYS, 0]):
+        monkeypatch.setattr(index, "MAX_PUSHED_KEYS", max_keys)
+        job = streaming.CurrentLinks(catalogs, str(tmp_path))
+        updates = frame(spark, [update(n, f"new{n}", "red lamp", 1, 1)], SCHEMAS["listing_updates"])
+        assert rows_of(job.index.near(job._vectorize(updates, "id")).records, "id") == [("lamp",)]
+        job.merge(updates, n)
+    assert rows_of(job.result(), "right_id", "left_id") == [("new0", "lamp"), ("new1", "lamp")]
+
+
 def test_late_updates_correct_their_own_day(run):
     drift = run(streaming.VocabularyDrift, UPDATES).result()
     assert rows_of(drift) == [(DAY_1, 3, 1, 5, 1, 0.2), (DAY_2, 1, 1, 2, 2, 1)]
