@@ -36,9 +36,7 @@ def token_variants(corpus: DataFrame, gold: DataFrame, min_together: int = 2, mi
         return rows.join(as_lookup(totals), token)
 
     return (
-        changes("lost", "left_token")
-        .hint("merge")
-        .join(changes("gained", "right_token").drop("count"), "edit")
+        balanced_join(changes("lost", "left_token"), changes("gained", "right_token").drop("count"), ["edit"])
         .where(f"2 * least(n_lost, n_gained) / (n_lost + n_gained) >= {min_strength}D")
         .groupBy("left_token", "right_token")
         .agg(F.expr("sum(count) AS n_together"), F.expr("max(n_lost) AS n_lost"), F.expr("max(n_gained) AS n_gained"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.scaling import as_lookup
-from shelfmatch.operators.similarity import similar_vectors
+from shelfmatch.operators.scaling import as_lookup, balanced_join
+from shelfmatch.operators.similarity import VECTOR_PAIR, similar_vectors
 from shelfmatch.operators.vectors import VectorSet
+from shelfmatch.sources.scratch import materialize
 
 
 def compare_prices(products: VectorSet, listings: VectorSet, min_similarity: float) -> DataFrame:
@@ -18,7 +19,8 @@ def compare_prices(products: VectorSet, listings: VectorSet, min_similarity: flo
     copies are never paired one by one.
     """
     asked = listings.records.where("price IS NOT NULL").groupBy(F.expr("vector AS right_vector"), "price").count()
-    offers = similar_vectors(products, listings, min_similarity).join(asked, "right_vector")
+    matches = materialize(similar_vectors(products, listings, min_similarity).select(*VECTOR_PAIR))
+    offers = balanced_join(matches, asked, ["right_vector"])
     own = products.records.selectExpr("vector", "coalesce(price, 0) AS rung", "id AS left_id", "price AS own_price")
     whole, up_to_here = "OVER (PARTITION BY vector)", "OVER (PARTITION BY vector ORDER BY rung)"
     ladders = (
