@@ -4,43 +4,49 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.text import without_words
-from shelfmatch.operators.scaling import tasks_for
-from shelfmatch.operators.weighting import Dictionary
+from shelfmatch.operators.scaling import as_lookup, tasks_for, top_per_group
 from shelfmatch.sources.scratch import materialize, measure
 
 
-def group_records(corpus: DataFrame, n_groups: int = 32, n_features: int = 1024, n_keywords: int = 5) -> DataFrame:
+def group_records(corpus: DataFrame, n_groups: int = 32, n_features: int = 2**14, n_keywords: int = 5) -> DataFrame:
     """``(side, id, group_id, keywords)`` for each record of a ``(side, id, tokens)`` corpus.
 
-    Categories show in common words, not in the rare ones that identify single products. The features
-    are therefore the ``n_features`` commonest tokens under a logarithmic IDF, which also bounds the size
-    of the model. A record that holds none of them gets no group. Keywords are a centre's heaviest tokens.
+    Every token is hashed to one of ``n_features``, so the model keeps its size however the vocabulary
+    grows. The IDF is logarithmic, because categories show in common words, while the rare ones that
+    identify single products average out in a centre. Only a record without tokens gets no group.
     """
     corpus, size = measure(corpus.selectExpr("side", "id", "array_distinct(tokens) AS tokens"), n="sum(size(tokens))")
-    features = Dictionary.fit(corpus).table.orderBy(F.desc("df"), "token").take(n_features)
-    vocabulary = [row.token for row in features]
-    has_features = F.size(without_words("tokens", vocabulary)) < F.size("tokens")
     no_group = ("int(NULL) AS group_id", "string(NULL) AS keywords")
-    ungrouped = corpus.where(~has_features).selectExpr("side", "id", *no_group)
-    if not features:
+    ungrouped = corpus.where("size(tokens) = 0").selectExpr("side", "id", *no_group)
+    if not size["n"]:
         return ungrouped
 
     # A fixed row order makes the seeded start, and so the groups, repeatable.
     ordered = (
-        corpus.where(has_features)
+        corpus.where("size(tokens) > 0")
         .repartition(tasks_for(corpus.sparkSession, size["n"] / 4), "side", "id")
         .sortWithinPartitions("side", "id")
     )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts")
-    weights = np.log1p([row.idf for row in features])
-    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-    vectors = materialize(weigher.transform(counter.transform(ordered)).select("side", "id", "features"))
-    model = KMeans(k=n_groups, distanceMeasure="cosine", maxIter=15, seed=0).fit(vectors)
-    keywords = [" ".join(vocabulary[i] for i in np.argsort(-centre)[:n_keywords]) for centre in model.clusterCenters()]
-    grouped = model.transform(vectors).select("side", "id", "prediction", F.get(F.lit(keywords), "prediction"))
-    return ungrouped.union(grouped)
+    hashed = materialize(HashingTF(numFeatures=n_features, inputCol="tokens", outputCol="counts").transform(ordered))
+    holders = np.maximum(IDF(inputCol="counts").fit(hashed).docFreq, 1)
+    weigher = ElementwiseProduct(scalingVec=np.log1p(size["n_rows"] / holders), inputCol="counts", outputCol="features")
+    vectors = weigher.transform(hashed)
+    model = KMeans(k=n_groups, distanceMeasure="cosine", maxIter=15, seed=0, predictionCol="group_id").fit(vectors)
+    grouped = materialize(model.transform(vectors).select("side", "id", "group_id", "tokens"))
+    named = grouped.join(as_lookup(_keywords(grouped, n_keywords)), "group_id")
+    return ungrouped.union(named.select(*ungrouped.columns))
+
+
+def _keywords(grouped: DataFrame, n_keywords: int) -> DataFrame:
+    """Each group's most telling tokens: held by many of its records, and by few others."""
+    counts = grouped.selectExpr("group_id", "explode(tokens) AS token").groupBy("group_id", "token").count()
+    scored = counts.selectExpr("*", "count / sum(count) OVER (PARTITION BY token) * count AS score")
+    return (
+        top_per_group(scored, "group_id", "score DESC, token", n_keywords)
+        .groupBy("group_id")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(rank, token))).token, ' ') AS keywords"))
+    )
