@@ -1,50 +1,130 @@
-"""One-to-one links with the greatest total similarity.
+"""One-to-one links with nearly the greatest total similarity.
 
 Copies are interchangeable, so this is a transportation problem between distinct vectors: how many
-``units`` (links) each vector pair gets. It falls apart into connected components. Those that fit a
-task are solved exactly by shortest augmenting paths. Larger ones are solved by an auction in which
-all bids of a step are placed at once (Bertsekas and Castanon, 1989).
+``units`` (links) each vector pair gets. It is solved by an auction with ever finer steps, each starting
+from the prices of the one before, which keeps bidding wars short. Every component gets the same
+auction and the same guarantee. One that fits a task finishes there. A larger one is dealt out by
+bidder, and its tasks reconcile their bids in rounds.
 """
 
 from __future__ import annotations
 
-import heapq
-import itertools
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from typing import Iterator, NamedTuple
+import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.auction import Market, opposite
 from shelfmatch.operators.graph import connected_components
-from shelfmatch.operators.scaling import number_within, repeat_rows, tasks_for, top_per_group
+from shelfmatch.operators.one_to_one import greedy_links
+from shelfmatch.operators.scaling import as_lookup, number_within, repeat_rows, tasks_for
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
-from shelfmatch.operators.vectors import VectorSpace
-from shelfmatch.sources.scratch import materialize, measure, stage
+from shelfmatch.operators.vectors import SIDES, VectorSpace
+from shelfmatch.sources.scratch import materialize, measure, release, stage
 
-# The largest component, in vector pairs, that one task solves.
-TASK_EDGES = 200_000
-
-_GIVE_UP, _RIGHT, _LEFT = range(3)
+# About the most vector pairs of one component that a task holds.
+TASK_EDGES = 2_000_000
+# Each step is this many times finer than the one before.
+STEP_RATIO = 6
 
 
 def heaviest_links(vector_pairs: DataFrame, space: VectorSpace, tolerance: float = 0.001) -> DataFrame:
-    """``(left_id, right_id, similarity)`` whose sum is within ``tolerance`` of the greatest possible."""
-    edges, size = measure(vector_pairs)
-    components = connected_components(edges.selectExpr("left_vector AS a", "right_vector AS b"))
-    edges = materialize(edges.join(components.toDF("left_vector", "component"), "left_vector"))
-    large, found = stage(edges.groupBy("component").count().where(f"count > {TASK_EDGES}"))
-    flows = (
-        edges.join(large, "component", "left_anti")
-        .repartition(tasks_for(edges.sparkSession, 10 * size["n_rows"]), "component")
-        .sortWithinPartitions("component", *VECTOR_PAIR)
-        .mapInArrow(_solve_components, "left_vector long, right_vector long, similarity double, units long")
+    """``(left_id, right_id, similarity)`` whose sum is within ``tolerance`` of the greatest possible.
+
+    No pair is left with both its records free.
+    """
+    vector_pairs = materialize(vector_pairs)
+    links = materialize(_hand_out_records(heaviest_flows(vector_pairs, tolerance), space))
+    return greedy_links(vector_pairs, space, given=links)
+
+
+def heaviest_flows(vector_pairs: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """``(left_vector, right_vector, similarity, units)`` for the stored vector pairs that get any links."""
+    components = connected_components(vector_pairs.selectExpr("left_vector AS a", "right_vector AS b"))
+    luck = "pmod(xxhash64(left_vector, right_vector), 1000003) / 1000003 AS luck"
+    pairs, size = measure(
+        vector_pairs.join(as_lookup(components.toDF("left_vector", "component")), "left_vector").selectExpr(
+            "*", luck, "0L AS units", "0D AS left_price", "0D AS right_price"
+        ),
+        lightest="min(billionths)",
+        heaviest="max(billionths)",
     )
+    # Half of the tolerance goes to the last step, and half to the copies that stay free.
+    steps = [size["lightest"] * tolerance / 2]
+    while steps[0] * STEP_RATIO < size["heaviest"]:
+        steps.insert(0, steps[0] * STEP_RATIO)
+
+    def whole_auction(market: Market) -> None:
+        for step in steps:
+            market.restart()
+            for side in SIDES:
+                market.bid(side, step)
+
+    large, found = stage(pairs.groupBy("component").count().where(f"count > {TASK_EDGES}"), n_pairs="sum(count)")
+    n_tasks = tasks_for(pairs.sparkSession, 4 * size["n_rows"])
+    flows = _in_markets(pairs.join(large, "component", "left_anti"), "component", n_tasks, whole_auction)
     if found["n_rows"]:
-        flows = flows.unionByName(_auction(edges.join(large, "component", "left_semi"), tolerance))
-    return _hand_out_records(flows, space)
+        shared = _without_surplus(pairs.join(large, "component", "left_semi"), found["n_pairs"])
+        flows = flows.unionByName(_auction_in_rounds(shared, steps, size["lightest"]).select(*flows.columns))
+    return flows.where("units > 0").select(*VECTOR_PAIR, "similarity", "units")
+
+
+def _in_markets(pairs: DataFrame, key: str, n_markets: int, trade: Callable[[Market], object]) -> DataFrame:
+    """Deal the pairs out by ``key``, and return them as they are after ``trade``."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        market = Market(rows.drop_columns("market").sort_by([(name, "ascending") for name in VECTOR_PAIR]))
+        trade(market)
+        return market.table()
+
+    dealt = pairs.selectExpr("*", f"int(pmod(xxhash64({key}), {n_markets})) AS market")
+    return dealt.repartitionById(n_markets, "market").groupBy("market").applyInArrow(run, pairs.schema.toNullable())
+
+
+def _without_surplus(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """Drop the pairs that no best solution needs, which leaves a hub with few.
+
+    A vector can do without all but as many of its best partners as its side of the component has
+    copies: if it took another, one of those would still be free.
+    """
+    for side in SIDES:
+        vectors = pairs.select("component", f"{side}_vector", f"{side}_copies").distinct()
+        supply = as_lookup(vectors.groupBy("component").agg(F.expr(f"sum({side}_copies) AS supply")))
+        ranked = number_within(pairs, f"{side}_vector", [F.desc("billionths"), *VECTOR_PAIR], "rank", n_pairs)
+        pairs = materialize(ranked.join(supply, "component").where("rank <= supply").select(*pairs.columns))
+    return pairs
+
+
+def _auction_in_rounds(pairs: DataFrame, steps: list[float], lightest: int) -> DataFrame:
+    """The auction over many tasks. A side stops bidding once the prices of its free copies hardly matter."""
+    for side in SIDES:
+        degrees = as_lookup(pairs.groupBy(f"{side}_vector").agg(F.expr(f"count(*) AS {side}_degree")))
+        pairs = pairs.join(degrees, f"{side}_vector")
+    free_prices = {side: f"sum(({side}_copies / {side}_degree - units) * {side}_price)" for side in SIDES}
+    stored, size = stage(pairs)
+    n_markets = math.ceil(size["n_rows"] / TASK_EDGES)
+    for step in steps:
+        pairs = stored.withColumns({"units": F.lit(0).cast("long"), "left_price": F.lit(math.inf)})
+        for side in SIDES:
+            while True:
+                pairs, size = stage(
+                    _round(pairs, side, step, n_markets),
+                    total="sum(double(units) * billionths)",
+                    free=free_prices[side],
+                )
+                release(stored)
+                stored = pairs
+                if size["free"] <= size["total"] * step / lightest / 2:
+                    break
+    return stored
+
+
+def _round(pairs: DataFrame, side: str, step: float, n_markets: int) -> DataFrame:
+    """The bidders of each task outbid each other, and then each vector keeps the best bids of all tasks."""
+    offered = _in_markets(pairs, f"{side}_vector", n_markets, lambda market: market.bid(side, step))
+    return _in_markets(offered, f"{opposite(side)}_vector", n_markets, lambda market: market.settle(side, step))
 
 
 def _hand_out_records(flows: DataFrame, space: VectorSpace) -> DataFrame:
@@ -57,174 +137,4 @@ def _hand_out_records(flows: DataFrame, space: VectorSpace) -> DataFrame:
         links = number_within(links, key, [*VECTOR_PAIR, "unit"], place, vectors.most_copies).join(
             number_within(records, key, [f"{side}_id"], place, vectors.most_copies), [key, place]
         )
-    return links.select(*PAIR, "similarity")
-
-
-def _solve_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flows() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, group in itertools.groupby(rows, lambda row: row["component"]):
-            component = list(group)
-            edges = [Edge(*(row[name] for name in Edge._fields)) for row in component]
-            for row, units in zip(component, best_flow(edges)):
-                if units:
-                    yield {name: row[name] for name in (*VECTOR_PAIR, "similarity")} | {"units": units}
-
-    found = flows()
-    while chunk := list(itertools.islice(found, 50_000)):
-        yield pa.RecordBatch.from_pylist(chunk)
-
-
-class Edge(NamedTuple):
-    left_vector: int
-    right_vector: int
-    left_copies: int
-    right_copies: int
-    billionths: int
-
-
-def best_flow(edges: list[Edge]) -> list[int]:
-    """The units of each edge in an optimal solution of one component."""
-    transport = _Transport(edges)
-    for source, copies in {edge.left_vector: edge.left_copies for edge in edges}.items():
-        transport.place(source, copies)
-    return [transport.holders[edge.right_vector][edge.left_vector] for edge in edges]
-
-
-class _Transport:
-    """A solution that is optimal for the left vectors placed so far.
-
-    The proof is kept alongside: ``profit[left] + price[right]`` is at least the weight of every edge,
-    and equals it on the edges in use.
-    """
-
-    def __init__(self, edges: list[Edge]):
-        self.offers = defaultdict(list)
-        for edge in edges:
-            self.offers[edge.left_vector].append((edge.right_vector, edge.billionths))
-        self.spare = {edge.right_vector: edge.right_copies for edge in edges}
-        self.holders = defaultdict(Counter)
-        self.profit, self.price = Counter(), Counter()
-
-    def place(self, source: int, copies: int) -> None:
-        self.profit[source] = max(0, *(weight - self.price[right] for right, weight in self.offers[source]))
-        while copies:
-            copies -= self._move(self._cheapest_path(source), copies)
-
-    def _cheapest_path(self, source: int) -> list[int]:
-        """Left and right vectors in turn, ending at a spare right copy or at a left copy that gives up."""
-        heap, reached = [(0, _LEFT, source, None)], {}
-        while True:
-            cost, kind, node, previous = heapq.heappop(heap)
-            if (kind, node) in reached:
-                continue
-            reached[kind, node] = cost, previous
-            if kind == _GIVE_UP or (kind == _RIGHT and self.spare[node]):
-                break
-            if kind == _RIGHT:
-                steps = [(cost, _LEFT, holder) for holder in self.holders[node]]
-            else:
-                base = cost + self.profit[node]
-                steps = [(base + self.price[right] - weight, _RIGHT, right) for right, weight in self.offers[node]]
-                steps.append((base, _GIVE_UP, node))
-            for step in steps:
-                heapq.heappush(heap, (*step, (kind, node)))
-
-        for (side, vector), (cost_there, _) in reached.items():
-            if side == _LEFT:
-                self.profit[vector] -= cost - cost_there
-            elif side == _RIGHT:
-                self.price[vector] += cost - cost_there
-        path = [] if kind == _GIVE_UP else [node]
-        while previous:
-            path.append(previous[1])
-            previous = reached[previous][1]
-        return path[::-1]
-
-    def _move(self, path: list[int], wanted: int) -> int:
-        """Shift as many units along the path as it allows, and return their number."""
-        lefts, rights = path[0::2], path[1::2]
-        released = list(zip(lefts[1:], rights))
-        units = min([wanted, *(self.holders[right][left] for left, right in released)])
-        if len(rights) == len(lefts):
-            units = min(units, self.spare[path[-1]])
-            self.spare[path[-1]] -= units
-        for left, right in zip(lefts, rights):
-            self.holders[right][left] += units
-        for left, right in released:
-            self.holders[right][left] -= units
-            if not self.holders[right][left]:
-                del self.holders[right][left]
-        return units
-
-
-def _auction(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Flows for components of any size.
-
-    The copies of each right vector are divided into *lots* with a holder and a price. A bid exceeds what
-    the lot is worth to the bidder by an increment, and the result falls short of the optimum by at most
-    the increments of the winning bids. Half the tolerance gives every bid a small one. The other half is
-    shared out as an ``extra`` among the bids still being made, which ends the last bidding wars quickly.
-    """
-    edges, size = stage(edges, lightest="min(billionths)", supply="max(left_copies)", stock="max(right_copies)")
-    increment = max(1, int(size["lightest"] * tolerance / 2))
-    unsold = ("bigint(NULL) AS holder", "right_copies AS units", "0L AS worth", "0L AS price", "0L AS extra")
-    lots = edges.selectExpr("right_vector", "right_copies", *unsold).distinct()
-    unspent = 0
-    while True:
-        bids, placed = stage(_bids(edges, lots, size["supply"]), units="sum(units)")
-        if not placed["units"]:
-            break
-        extra = max(0, int(unspent / 4 / placed["units"]))
-        bids = bids.withColumns({"price": F.col("price") + increment + extra, "extra": F.lit(extra)})
-        lots, held = stage(
-            _highest_bids(lots.unionByName(bids), size["stock"]),
-            worth="sum(double(units) * worth)",
-            spent="sum(double(units) * extra)",
-        )
-        unspent = held["worth"] * tolerance / 2 - held["spent"]
-    won = lots.groupBy(F.expr("holder AS left_vector"), "right_vector").agg(F.expr("sum(units) AS units"))
-    return won.join(edges, VECTOR_PAIR).select(*VECTOR_PAIR, "similarity", "units")
-
-
-def _highest_bids(lots: DataFrame, most_stock: int) -> DataFrame:
-    """Each right vector keeps the dearest units, as many as it has copies."""
-    dearest = "price DESC, holder"
-    sold = f"sum(units) OVER (PARTITION BY right_vector ORDER BY {dearest} ROWS UNBOUNDED PRECEDING) - units"
-    return (
-        top_per_group(lots, "right_vector", dearest, most_stock)
-        .withColumn("units", F.expr(f"least(units, right_copies - ({sold}))"))
-        .where("units > 0")
-        .drop("rank")
-    )
-
-
-def _bids(edges: DataFrame, lots: DataFrame, most_supply: int) -> DataFrame:
-    """Left copies without a lot bid for the best ones, up to where the next best is as good."""
-    held = lots.groupBy(F.expr("holder AS left_vector")).agg(F.expr("sum(units) AS held"))
-    cheapest = top_per_group(lots, "right_vector", "price, holder", most_supply + 1).drop("right_copies", "rank")
-    options = (
-        edges.join(held, "left_vector", "left")
-        .selectExpr("*", "left_copies - coalesce(held, 0) AS waiting")
-        .where("waiting > 0")
-        .join(cheapest, "right_vector")
-        .selectExpr("*", "billionths - price AS gain")
-        .where("gain > 0 AND NOT (holder <=> left_vector)")
-    )
-    # The hash spreads bidders over equally good lots.
-    best = "gain DESC, xxhash64(left_vector, right_vector), holder"
-    through = f"sum(units) OVER (PARTITION BY left_vector ORDER BY {best} ROWS UNBOUNDED PRECEDING)"
-    return (
-        top_per_group(options, "left_vector", best, most_supply + 1)
-        .selectExpr("*", f"{through} AS through")
-        .selectExpr("*", "max(if(through > waiting, gain, 0)) OVER (PARTITION BY left_vector) AS next_best")
-        .where("through - units < waiting")
-        .selectExpr(
-            "right_vector",
-            "right_copies",
-            "left_vector AS holder",
-            "least(units, waiting - through + units) AS units",
-            "billionths AS worth",
-            "billionths - next_best AS price",
-        )
-    )
+    return links.select(*VECTOR_PAIR, *PAIR, "similarity")

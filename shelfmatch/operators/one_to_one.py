@@ -26,11 +26,13 @@ from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.scaling import as_lookup, number_within, repeat_rows, tasks_for
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
 from shelfmatch.operators.vectors import VectorSpace
-from shelfmatch.sources.scratch import stage
+from shelfmatch.sources.scratch import materialize, release, stage
 
 # The most record pairs of one component that a task goes through in order.
 TASK_PAIRS = 1_000_000
 
+_ORDER = "struct(-billionths AS weakness, left_id, right_id)"
+
 
 class _Open(NamedTuple):
     """The undecided vector pairs, whose ``*_copies`` count free records, and those ``(vector, id)`` records."""
@@ -51,25 +53,30 @@ class _Open(NamedTuple):
         )
         return cls(edges, free, size["n_pairs"], size["n_offers"], size["most_copies"])
 
-    def without(self, links: DataFrame) -> _Open:
+    @classmethod
+    def left_by(cls, links: DataFrame, edges: DataFrame, free: DataFrame) -> _Open:
         taken = links.selectExpr("stack(2, left_vector, left_id, right_vector, right_id) AS (vector, id)")
-        in_play = as_lookup(self.edges.selectExpr("stack(2, left_vector, right_vector) AS (vector)").distinct())
-        free, _ = stage(self.free.join(taken, ["vector", "id"], "left_anti").join(in_play, "vector", "left_semi"))
-        edges = self.edges.drop("left_copies", "right_copies")
-        return _Open.of(_join_both_ends(edges, as_lookup(free.groupBy("vector").count()), "copies"), free)
-
-
-def greedy_links(vector_pairs: DataFrame, space: VectorSpace) -> DataFrame:
-    """``(left_id, right_id, similarity)`` for the candidates that the greedy rule accepts."""
-    state = _Open.of(vector_pairs, space.records.select("vector", "id"))
-    accepted = []
-    for step in itertools.cycle([_mutual_choices, _leading_pairs]):
-        links, _ = stage(step(state))
-        accepted.append(links)
-        state = state.without(links)
-        if state.n_pairs <= TASK_PAIRS:
-            break
-    accepted.append(_in_order(state.edges.selectExpr("*", "0 AS component"), state))
+        in_play = as_lookup(edges.selectExpr("stack(2, left_vector, right_vector) AS (vector)").distinct())
+        free, _ = stage(free.join(taken, ["vector", "id"], "left_anti").join(in_play, "vector", "left_semi"))
+        edges = edges.drop("left_copies", "right_copies")
+        return cls.of(_join_both_ends(edges, as_lookup(free.groupBy("vector").count()), "copies"), free)
+
+
+def greedy_links(vector_pairs: DataFrame, space: VectorSpace, given: DataFrame | None = None) -> DataFrame:
+    """``(left_id, right_id, similarity)`` for the candidates that the greedy rule accepts.
+
+    ``given`` links, which also name their vectors, are accepted before all others.
+    """
+    records = space.records.select("vector", "id")
+    state = _Open.of(vector_pairs, records) if given is None else _Open.left_by(given, vector_pairs, records)
+    accepted = [] if given is None else [given]
+    steps = itertools.cycle([_mutual_choices, _leading_pairs])
+    while state.n_pairs > TASK_PAIRS:
+        accepted.append(stage(next(steps)(state))[0])
+        earlier, state = state, _Open.left_by(accepted[-1], state.edges, state.free)
+        release(earlier.edges, *([] if earlier.free is records else [earlier.free]))
+    if state.n_pairs or not accepted:
+        accepted.append(_leading_pairs(state))
     return reduce(DataFrame.union, (links.select(*PAIR, "similarity") for links in accepted))
 
 
@@ -91,28 +98,28 @@ def _mutual_choices(state: _Open) -> DataFrame:
 
 def _leading_pairs(state: _Open) -> DataFrame:
     components = connected_components(state.edges.selectExpr("left_vector AS a", "right_vector AS b"))
-    # Scores are cut between coarse levels, which bounds the rows that a component puts into the window.
-    edges, _ = stage(
-        state.edges.join(as_lookup(components.toDF("left_vector", "component")), "left_vector").selectExpr(
-            "*", "billionths DIV 1000 AS level"
-        )
-    )
-    cuts = (
-        edges.groupBy("component", "level")
-        .agg(F.expr("sum(double(left_copies) * right_copies) AS n_pairs"))
-        .selectExpr("*", "sum(n_pairs) OVER (PARTITION BY component ORDER BY level DESC) AS n_leading")
-        .where(f"n_leading <= {TASK_PAIRS}")
-        .groupBy("component")
-        .agg(F.expr("min(level) AS lowest"))
+    edges = state.edges.join(as_lookup(components.toDF("left_vector", "component")), "left_vector")
+    if state.n_pairs <= TASK_PAIRS:
+        return _in_order(_join_both_ends(edges, state.free, "id"), state)
+
+    # Edges are ranked by their first record pair. All pairs before that of the first edge left out belong
+    # to the edges kept, so the cut can fall anywhere, also within a tie.
+    least_ids = as_lookup(state.free.groupBy("vector").agg(F.expr("min(id) AS id")))
+    edges = _join_both_ends(edges, least_ids, "id").selectExpr(*edges.columns, f"{_ORDER} AS first_pair")
+    leading = materialize(
+        number_within(edges, "component", ["first_pair"], "rank", state.n_offers)
+        .where(f"rank <= {TASK_PAIRS + 1}")
+        .selectExpr("*", "sum(double(left_copies) * right_copies) OVER (PARTITION BY component ORDER BY rank) AS n")
+        .selectExpr("*", f"min(if(n > {TASK_PAIRS}, first_pair, NULL)) OVER (PARTITION BY component) AS cut")
+        .where(f"n <= {TASK_PAIRS}")
     )
-    return _in_order(edges.join(as_lookup(cuts), "component").where("level >= lowest"), state)
+    return _in_order(_join_both_ends(leading, state.free, "id").where(f"cut IS NULL OR {_ORDER} < cut"), state)
 
 
-def _in_order(edges: DataFrame, state: _Open) -> DataFrame:
-    """Apply the sequential rule within each ``component`` of ``edges``."""
+def _in_order(pairs: DataFrame, state: _Open) -> DataFrame:
+    """Apply the sequential rule within each ``component`` of record pairs."""
     pairs = (
-        _join_both_ends(edges, state.free, "id")
-        .repartition(tasks_for(edges.sparkSession, state.n_pairs), "component")
+        pairs.repartition(tasks_for(pairs.sparkSession, state.n_pairs), "component")
         .sortWithinPartitions(F.desc("billionths"), *PAIR)
         .select(*VECTOR_PAIR, *PAIR, "similarity")
     )

@@ -2,16 +2,18 @@ from __future__ import annotations
 
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmatch.operators import assignment, one_to_one
+from shelfmatch.operators.auction import Market
 from shelfmatch.operators.similarity import similar_vectors
 from shelfmatch.operators.vectors import fit_vectors
 from tests import brute_force
-from tests.compare import scores_of
-from tests.samples import corpus_of, crowded_catalogs
+from tests.compare import rows_of, scores_of
+from tests.samples import corpus_of, crowded_catalogs, frame
 
 
 def test_greedy_links_equal_the_sequential_rule(spark, either_scale):
@@ -33,6 +35,19 @@ def test_dense_cluster_takes_fewer_passes_than_links(spark, monkeypatch):
     assert passes.call_count <= 3
 
 
+def test_a_tie_larger_than_a_task_still_advances_by_whole_tasks(spark, monkeypatch):
+    """All pairs of a ring score the same, and only its first choice is mutual."""
+    left = {f"p{i:02}": f"a{i} b{i}" for i in range(40)}
+    right = {f"p{i:02}": f"b{i} a{(i + 1) % 40}" for i in range(40)}
+    space = fit_vectors(corpus_of(spark, left, right))
+    passes = Mock(wraps=one_to_one._mutual_choices)
+    monkeypatch.setattr(one_to_one, "_mutual_choices", passes)
+    monkeypatch.setattr(one_to_one, "TASK_PAIRS", 30)
+    links = one_to_one.greedy_links(similar_vectors(space.left, space.right, 0.3), space)
+    assert scores_of(links) == pytest.approx(brute_force.greedy(brute_force.scores(left, right)))
+    assert passes.call_count <= 3
+
+
 def test_assignment_beats_greedy_and_reaches_the_optimum(spark, either_scale):
     left = {"a": "red red lamp", "b": "red", "c": "red", "d": "oak desk", "e": "oak", "f": "rug", "g": "rug"}
     right = {"u": "red red lamp", "v": "lamp", "w": "oak desk", "x": "desk", "y": "rug", "z": "red oak"}
@@ -48,14 +63,48 @@ def test_assignment_beats_greedy_and_reaches_the_optimum(spark, either_scale):
     assert sum(links.values()) > sum(brute_force.greedy(candidates).values())
 
 
+def vector_pairs(spark, scores: dict[tuple[int, int], float]):
+    """Stored pairs of single records, whose right vectors are numbered below 0."""
+    rows = [(a, -1 - b, 1, 1, score, round(score * 1e9)) for (a, b), score in scores.items()]
+    columns = "left_vector long, right_vector long, left_copies long, right_copies long"
+    return frame(spark, rows, f"{columns}, similarity double, billionths long")
+
+
+@pytest.mark.parametrize("task_edges, most_rounds", [(assignment.TASK_EDGES, 0), (450, 120)])
+def test_a_dense_cluster_with_shared_preferences_ends_in_bounded_rounds(spark, monkeypatch, task_edges, most_rounds):
+    rounds = Mock(wraps=assignment._round)
+    monkeypatch.setattr(assignment, "_round", rounds)
+    monkeypatch.setattr(assignment, "TASK_EDGES", task_edges)
+    scores = {(i, j): (0.6 + 0.4 * i / 30) * (0.6 + 0.4 * j / 30) for i in range(30) for j in range(30)}
+    flows = assignment.heaviest_flows(vector_pairs(spark, scores)).toPandas()
+    assert flows.left_vector.is_unique and flows.right_vector.is_unique and (flows.units == 1).all()
+    assert flows.similarity.sum() >= 0.999 * sum(scores[i, i] for i in range(30))
+    assert rounds.call_count <= most_rounds
+
+
+def test_a_hub_does_not_bring_its_partners_into_one_task(spark, monkeypatch):
+    rounds = Mock(wraps=assignment._auction_in_rounds)
+    monkeypatch.setattr(assignment, "_auction_in_rounds", rounds)
+    monkeypatch.setattr(assignment, "TASK_EDGES", 100)
+    flows = assignment.heaviest_flows(vector_pairs(spark, {(0, j): 0.5 + j / 1000 for j in range(400)}))
+    assert rows_of(flows, "right_vector") == [(-400,)]
+    assert rounds.call_args.args[0].count() == 1
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(
     weights=st.dictionaries(st.tuples(st.integers(0, 3), st.integers(4, 6)), st.integers(1, 9), min_size=1),
     copies=st.lists(st.integers(1, 3), min_size=7, max_size=7),
 )
-def test_component_solver_is_optimal(weights, copies):
-    edges = [assignment.Edge(a, b, copies[a], copies[b], weight) for (a, b), weight in weights.items()]
-    units = dict(zip(weights, assignment.best_flow(edges)))
+def test_auction_with_a_fine_last_step_is_optimal(weights, copies):
+    rows = [(a, b, copies[a], copies[b], weight, a * b % 7 / 7, 0, 0.0, 0.0) for (a, b), weight in weights.items()]
+    names = "left_vector right_vector left_copies right_copies billionths luck units left_price right_price"
+    market = Market(pa.table(list(map(list, zip(*rows))), names.split()))
+    for step in (3, 0.5, 0.05):
+        market.restart()
+        market.bid("left", step)
+        market.bid("right", step)
+    units = dict(zip(weights, market.table()["units"].to_pylist()))
     for vector, n in enumerate(copies):
         assert sum(flow for pair, flow in units.items() if vector in pair) <= n
     members = [[(vector, i) for i in range(n)] for vector, n in enumerate(copies)]
