@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 from typing import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import scaling
 from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for
-from shelfmatch.sources.scratch import materialize, measure, stage
+from shelfmatch.sources.scratch import materialize, measure, release, stage
 
 # The most edges that one task may hold in memory.
 TASK_EDGES = 500_000
@@ -33,13 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = f"min_by(neighbour, xxhash64(neighbour, {step})) AS parent"
         parents, _ = stage(neighbours.groupBy("node").agg(F.expr(least)))
         merges.append(parents)
-        edges, size = stage(
+        merged, size = stage(
             edges.join(parents.toDF("a", "new_a"), "a")
             .join(parents.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
+        if step:
+            release(edges)
+        edges = merged
         if size["n_rows"] <= TASK_EDGES:
             break
     components = edges.coalesce(1).mapInArrow(_roots, edges.schema)
@@ -51,22 +54,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over ``(a, b)`` edges. Returns each node as ``a`` with its root as ``b``."""
-    parent: dict[Hashable, Hashable] = {}
+    """Each node of ``(a, b)`` edges as ``a``, with the root of its component as ``b``.
 
-    def root(node: Hashable) -> Hashable:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)
+    Roots are hung below the least root that an edge joins them to, until no edge joins two.
+    """
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches)
+    nodes = pa.concat_arrays(edges.columns).dictionary_encode()
+    ends, roots = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
+    while ends.size:
+        np.minimum.at(roots, ends.max(0), ends.min(0))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(roots)], edges.schema)
 
 
 def implied_pairs(pairs: DataFrame) -> DataFrame:
@@ -114,49 +117,60 @@ def _search_in_tasks(edges: DataFrame, work: int) -> DataFrame:
         edges.selectExpr("group_id", "near", "far", f"{n_shares} AS n_shares")
         .selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
         .repartition(n_tasks, "group_id", "share")
-        .sortWithinPartitions("group_id", "share")
+        .selectExpr("group_id", "near", "far", "pmod(xxhash64(near), n_shares) = share AS is_start")
         .mapInArrow(_search_groups, "group_id string, start string, node string, n_hops int")
     )
 
 
 def _search_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"group_id": pa.string(), "start": pa.string(), "node": pa.string(), "n_hops": pa.int32()})
-    found = _distant_nodes(row for batch in batches for row in batch.to_pylist())
-    while chunk := list(itertools.islice(found, 50_000)):
-        yield pa.record_batch(list(map(list, zip(*chunk))), schema)
-
-
-def _distant_nodes(rows: Iterable[dict]) -> Iterator[tuple[str, str, str, int]]:
-    for (group_id, share, n_shares), edges in itertools.groupby(
-        rows, lambda row: (row["group_id"], row["share"], row["n_shares"])
-    ):
-        neighbours, starts = defaultdict(list), set()
-        for edge in edges:
-            neighbours[edge["near"]].append(edge["far"])
-            neighbours[edge["far"]].append(edge["near"])
-            starts.add(edge["near"])
-        for start in sorted(starts)[share::n_shares]:
-            seen, frontier, n_hops = {start}, {start}, 0
-            while frontier:
-                frontier = {node for previous in frontier for node in neighbours[previous] if node not in seen}
-                seen |= frontier
-                n_hops += 1
-                if n_hops > 1 and n_hops % 2:
-                    yield from ((group_id, start, node, n_hops) for node in frontier)
+    """Search from all starts of a task at once. A frontier is an array of ``start * n_nodes + node``."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches)
+    coded = pa.concat_arrays([edges["near"], edges["far"]]).dictionary_encode()
+    names, n_nodes, ends = coded.dictionary, len(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
+    near, far = ends.reshape(2, -1)
+    groups = edges["group_id"].take(np.unique(ends, return_index=True)[1] % len(edges))
+    origins, neighbours = np.divmod(np.unique(ends * n_nodes + np.append(far, near)), n_nodes)
+    offsets = np.searchsorted(origins, np.arange(n_nodes + 1))
+
+    previous = frontier = np.unique(near[edges["is_start"].to_numpy(zero_copy_only=False)]) * (n_nodes + 1)
+    for n_hops in itertools.count(1):
+        starts, nodes = np.divmod(frontier, n_nodes)
+        degrees = offsets[nodes + 1] - offsets[nodes]
+        steps = np.repeat(offsets[nodes + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
+        # In a two-sided graph a step can only lead onwards or back to the level before.
+        previous, frontier = frontier, np.setdiff1d(np.repeat(starts, degrees) * n_nodes + neighbours[steps], previous)
+        if not len(frontier):
+            return
+        if n_hops > 1 and n_hops % 2:
+            starts, nodes = np.divmod(frontier, n_nodes)
+            columns = [groups.take(starts), names.take(starts), names.take(nodes), np.full(len(nodes), n_hops, "i4")]
+            yield pa.record_batch(columns, ["group_id", "start", "node", "n_hops"])
 
 
 def _search_with_joins(edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all starts at once, one join per hop, for groups of any size."""
-    steps = edges.selectExpr("stack(2, near, far, far, near) AS (node, next)")
-    previous = edges.selectExpr("group_id", "near AS start", "near AS node")
-    frontier = edges.selectExpr("group_id", "near AS start", "far AS node")
-    found = []
-    for n_hops in itertools.count(2):
-        reached = balanced_join(frontier, steps, ["node"]).selectExpr("group_id", "start", "next AS node")
-        # In a two-sided graph a step can only lead onwards or back to the level before.
-        fresh, size = stage(reached.distinct().join(previous, reached.columns, "left_anti"))
-        previous, frontier = frontier, fresh
-        if n_hops % 2 or not size["n_rows"]:
-            found.append(frontier.selectExpr("*", f"{n_hops} AS n_hops"))
-        if not size["n_rows"]:
-            return reduce(DataFrame.union, found)
+    """Search from all starts at once, for groups of any size.
+
+    After an even number of hops the frontier consists of starts, whose surroundings are known just as
+    far. While it is thin, as in a chain, one join with those doubles the distance covered. A wide
+    frontier would reach the same nodes in many ways, so it advances by single edges.
+    """
+    single_edges = edges.selectExpr("stack(2, near, far, far, near) AS (node, next)", "1 AS length")
+    level, size = stage(edges.selectExpr("group_id", "near AS start", "far AS node", "1 AS n_hops"))
+    known, covered, n_edges, n_frontier = [level], 1, size["n_rows"], size["n_rows"]
+    while n_frontier:
+        frontier, reached = known[-1].where(f"n_hops = {covered}"), reduce(DataFrame.union, known)
+        stride = covered if covered % 2 == 0 and n_frontier <= 2 * n_edges else 1
+        steps = reached.select("start", "node", "n_hops").toDF(*single_edges.columns) if stride > 1 else single_edges
+        level, size = stage(
+            balanced_join(frontier, steps, ["node"])
+            .where("start != next")
+            .groupBy("group_id", "start", F.expr("next AS node"))
+            .agg(F.expr("min(n_hops + length) AS n_hops"))
+            .join(reached.where(f"n_hops >= {covered - stride}"), ["group_id", "start", "node"], "left_anti"),
+            n_frontier=f"count_if(n_hops = {covered + stride})",
+        )
+        known.append(level)
+        covered, n_frontier = covered + stride, size["n_frontier"]
+    return reduce(DataFrame.union, known).where("n_hops > 1 AND n_hops % 2 = 1")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 from shelfmatch.operators import graph, scaling
 from tests import brute_force
@@ -43,3 +44,13 @@ def test_tasks_share_the_search_of_a_long_chain(spark, monkeypatch):
     pairs = [(f"n{i}", f"n{i + step}") for i in range(30) for step in (0, 1)]
     result = graph.implied_pairs(frame(spark, pairs, "left_id string, right_id string"))
     assert rows_of(result) == sorted(implied(pairs))
+
+
+def test_a_chain_too_large_for_a_task_is_searched_by_doubling(spark, monkeypatch):
+    joins = Mock(wraps=graph.balanced_join)
+    monkeypatch.setattr(graph, "balanced_join", joins)
+    monkeypatch.setattr(graph, "TASK_EDGES", 50)
+    pairs = [(f"n{i}", f"n{i + step}") for i in range(60) for step in (0, 1)] + [("n20", "n31"), ("leaf", "n7")]
+    result = graph.implied_pairs(frame(spark, pairs, "left_id string, right_id string"))
+    assert rows_of(result) == sorted(implied(pairs))
+    assert joins.call_count <= 8
