@@ -17,7 +17,7 @@ from shelfmatch.operators.evaluation import confusion_at, confusion_counts, labe
 from shelfmatch.operators.explanations import missed_pairs
 from shelfmatch.operators.graph import implied_pairs
 from shelfmatch.operators.neighbours import nearest_records
-from shelfmatch.operators.overlap import partner_counts
+from shelfmatch.operators.overlap import count_sharing_pairs
 from shelfmatch.operators.reports import each, one_row
 from shelfmatch.operators.scaling import as_lookup, side_by_side
 from shelfmatch.operators.similarity import PAIR, known_pairs, score_pairs, similarity_join
@@ -142,9 +142,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalogs = Catalogs(spark, data_dir)
     left, right, _ = catalogs.vectors()
-    sharing = partner_counts(*(vectors.records.selectExpr("record AS id", "terms") for vectors in (left, right)))
     sharing_gold = evaluation.score_gold(catalogs.gold, left, right).where("NOT missed")
-    n_non_gold = sharing.select("n_partners").union(sharing_gold.selectExpr("-1L")).groupBy().sum().first()[0] or 0
+    n_non_gold = count_sharing_pairs(left, right) - sharing_gold.count()
     histogram = evaluation.score_histogram(label_matches(left, right, catalogs.gold, LOWEST_THRESHOLD))
     remainder = f"{n_non_gold}L - sum(n_non_gold) OVER ()"
     return histogram.withColumn("n_non_gold", F.expr(f"if(bin = 0, {remainder}, n_non_gold)"))
