@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import billionths, merged_weights, reaches
 from shelfmatch.operators import similarity
-from shelfmatch.operators.neighbours import best_records
 from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
 from shelfmatch.operators.vectors import VectorSet, VectorSpace, with_arrays
+from shelfmatch.sources.scratch import materialize
 
 
 def strongest_tokens(space: VectorSpace, min_similarity: float, top: int) -> DataFrame:
@@ -26,27 +26,40 @@ def strongest_tokens(space: VectorSpace, min_similarity: float, top: int) -> Dat
 
 
 def two_part_records(left: VectorSet, right: VectorSet, min_part: float) -> DataFrame:
-    """The left records that match their two best partners for different reasons.
+    """The left records that match their best partner and some other for different reasons.
 
     A partner's *part* is the score from the tokens that the other partner lacks, and both parts must reach
-    ``min_part``. Variants of one product share their telling tokens and so have small parts. Returns
+    ``min_part``. Copies and variants of one product share their telling tokens and so have small parts. Of
+    all partners that qualify, the second is the one with the greatest part, then the least id. Returns
     ``(left_id, first_id, second_id, first_part, second_part)``.
     """
-    best_two = best_records(similarity.similar_vectors(left, right, min_part), right, 2)
+    pairs = similarity.similar_vectors(left, right, min_part).select(*VECTOR_PAIR, "billionths")
+    shares = f"map_filter({merged_weights('a * b')}, (term, share) -> share IS NOT NULL) AS shares"
+    partners = materialize(
+        with_arrays(pairs, left, right, "vector", ["first_id"]).selectExpr(
+            "left_vector", "billionths", "right_first_id AS id", shares
+        )
+    )
+    firsts = top_per_group(partners, "left_vector", "billionths DESC, id", 1)
+
+    def part(own: str, other: str) -> str:
+        unshared = f"map_zip_with({own}, {other}, (term, a, b) -> if(b IS NULL, a, 0))"
+        return f"aggregate(map_values({unshared}), 0D, (total, share) -> total + share)"
+
     parts = (
-        _contributions(best_two.select(*VECTOR_PAIR, "rank", "right_id"), left, right)
-        .withColumn("n_partners", F.expr("count(*) OVER (PARTITION BY left_vector, term)"))
-        .where("n_partners = 1")
-        .groupBy("left_vector")
-        .agg(
-            F.expr("max(right_id) FILTER (WHERE rank = 1) AS first_id"),
-            F.expr("max(right_id) FILTER (WHERE rank = 2) AS second_id"),
-            F.expr("sum(contribution) FILTER (WHERE rank = 1) AS first_part"),
-            F.expr("sum(contribution) FILTER (WHERE rank = 2) AS second_part"),
+        partners.join(as_lookup(firsts.selectExpr("left_vector", "id AS first_id", "shares AS best")), "left_vector")
+        .selectExpr(
+            "left_vector",
+            "first_id",
+            "id AS second_id",
+            f"{part('best', 'shares')} AS first_part",
+            f"{part('shares', 'best')} AS second_part",
         )
         .where(reaches(min_part, "first_part") & reaches(min_part, "second_part"))
     )
-    return left.with_ids(parts, "left").select("left_id", *parts.columns[1:])
+    ranked = parts.withColumn("rounded", billionths("second_part"))
+    chosen = top_per_group(ranked, "left_vector", "rounded DESC, second_id", 1)
+    return left.with_ids(chosen, "left").select("left_id", *parts.columns[1:])
 
 
 def missed_pairs(space: VectorSpace, gold: DataFrame, min_similarity: float) -> DataFrame:
