@@ -16,7 +16,7 @@ from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.operators.similarity import similarity_join
 from shelfmatch.operators.text import StopWords, latest_rows, to_records, tokenize
 from shelfmatch.operators.vectors import VectorSpace, vectorize
-from shelfmatch.operators.weighting import HELD_TOKENS
+from shelfmatch.operators.weighting import HELD_TOKENS, Dictionary
 from shelfmatch.sources.scratch import measure
 from shelfmatch.sources.store import BatchTable
 
@@ -116,6 +116,12 @@ class StoredDictionary:
         return _net_counts(tokenize(signed, self.stopwords).selectExpr(HELD_TOKENS, "df"))
 
 
+def load_dictionary(spark: SparkSession, path: str) -> Dictionary:
+    """The dictionary at ``path``: a fitted ``(token, df, idf)`` table, or a ``StoredDictionary`` as it now stands."""
+    changing = StoredDictionary(spark, path, stopwords=())
+    return Dictionary.load(changing.read() if changing.counts.batches() else spark.read.parquet(path))
+
+
 def _net_counts(differences: DataFrame) -> DataFrame:
     return differences.groupBy("token").agg(F.expr("sum(df) AS df")).where("df != 0")
 
