@@ -27,8 +27,17 @@ REPORT_COMMANDS = {
     "idf-histogram": deliveries.report_idf_histogram,
     "mean-scores": deliveries.report_mean_scores,
     "score": deliveries.score_candidates,
+    "score-all": deliveries.score_all_pairs,
+    "score-pair": deliveries.score_id_pair,
+    "score-texts": deliveries.score_texts,
     "sweep": deliveries.report_threshold_sweep,
 }
+# The options that single commands add and pass on to their job.
+COMMAND_OPTIONS = {
+    "match": {"threshold": {"type": float, "default": 0.5, "help": "least similarity (default 0.5)"}},
+    "score-pair": {"left_id": {"required": True}, "right_id": {"required": True}},
+    "score-texts": {"left_text": {"required": True}, "right_text": {"required": True}},
+}
 STREAM_JOBS = {
     "catalog-ingest": streaming.CatalogIngest,
     "idf-dictionary": streaming.DictionaryBuilder,
@@ -48,9 +57,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_on_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     delivery = deliveries.Delivery(args.left, args.right, args.stop_words, args.gold, args.dialect, args.gold_header)
+    options = {name: getattr(args, name) for name in COMMAND_OPTIONS.get(args.command, ())}
     if args.command in REPORT_COMMANDS:
-        return _store(REPORT_COMMANDS[args.command](spark, delivery, args.output), args.output)
-    options = {"threshold": args.threshold} if args.command == "match" else {}
+        return _store(REPORT_COMMANDS[args.command](spark, delivery, args.output, **options), args.output)
     return LOADING_COMMANDS[args.command](spark, delivery, args.output, **options)
 
 
@@ -117,8 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--stop-words", help="text file with one word per line (default: English words)")
         sub.add_argument("--dialect", choices=("line", "csv"), default="line", help="grammar of catalog lines")
         add_gold(sub, required=name in ("mean-scores", "sweep"))
-        if name == "match":
-            sub.add_argument("--threshold", type=float, default=0.5, help="least similarity (default 0.5)")
+        for option, settings in COMMAND_OPTIONS.get(name, {}).items():
+            sub.add_argument(f"--{option.replace('_', '-')}", **settings)
     add_gold(command("ingest-gold", _summary(deliveries.ingest_gold), _ingest_gold, stores=True), required=True)
     add_jobs(command("run", "Run a job on a folder of tables.", _run_on_tables, stores=False), TABLE_JOBS)
     sub = command("stream", "Start or resume a streaming job.", _run_stream, stores=True)

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import least_billionths
 from shelfmatch.operators import evaluation, text
-from shelfmatch.operators.overlap import indexed_similarity
+from shelfmatch.operators.overlap import all_pairs_similarity, indexed_similarity
 from shelfmatch.operators.reports import one_row
-from shelfmatch.operators.similarity import PAIR, similarity_join
+from shelfmatch.operators.similarity import PAIR, similarity_join, text_pair_similarity
 from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, VectorSpace, apply_dictionary
 from shelfmatch.operators.weighting import Dictionary, idf_histogram, inverse_document_frequencies
 from shelfmatch.sources import lines
@@ -56,7 +56,7 @@ def ingest_gold(
 ) -> DataFrame:
     """Load known matches into the table ``gold``: distinct id pairs, each with its number of lines."""
     output_dir = output_folder(spark, output_dir, "ingest_gold")
-    parsed = lines.read_gold(spark, path, header).selectExpr("'gold' AS side", "*")
+    parsed = _read_gold(spark, path, header)
     _quarantine(_rejected(parsed), output_dir)
     pairs = lines.data_lines(parsed).groupBy(*PAIR).agg(F.expr("count(*) AS n_lines"))
     return write_table(pairs, f"{output_dir}/gold")
@@ -93,6 +93,36 @@ def score_candidates(spark: SparkSession, delivery: Delivery, output_dir: str |
     return indexed_similarity(left, right)
 
 
+def score_all_pairs(spark: SparkSession, delivery: Delivery, output_dir: str | None = None) -> DataFrame:
+    """Score every left record against every right one, zeros included. Meant for a small left catalog."""
+    parsed = _parse_catalogs(spark, delivery)
+    _quarantine(_rejected(parsed), output_folder(spark, output_dir, "score_all_pairs"))
+    left, right, _ = _vectors(parsed, delivery)
+    return all_pairs_similarity(left, right)
+
+
+def score_id_pair(
+    spark: SparkSession, delivery: Delivery, output_dir: str | None = None, *, left_id: str, right_id: str
+) -> DataFrame:
+    """Score one left record against one right record. An unknown id gives no row."""
+    parsed = _parse_catalogs(spark, delivery)
+    _quarantine(_rejected(parsed), output_folder(spark, output_dir, "score_id_pair"))
+    is_asked_for = F.col("id") == F.when(F.col("side") == "left", left_id).otherwise(right_id)
+    left, right, _ = _vectors(parsed, delivery, is_asked_for)
+    return all_pairs_similarity(left, right)
+
+
+def score_texts(
+    spark: SparkSession, delivery: Delivery, output_dir: str | None = None, *, left_text: str, right_text: str
+) -> DataFrame:
+    """Score two free texts with the catalogs' dictionary. Tokens that it lacks are dropped and counted."""
+    parsed = _parse_catalogs(spark, delivery)
+    _quarantine(_rejected(parsed), output_folder(spark, output_dir, "score_texts"))
+    idf = Dictionary.fit(_corpus(parsed, delivery)).lookup("token", "idf")
+    pair = one_row(spark).select(*map(F.lit, (0, left_text, right_text))).toDF("pair_id", "left_text", "right_text")
+    return text_pair_similarity(pair, idf, _stopwords(spark, delivery), on_unknown="drop").drop("pair_id")
+
+
 def report_threshold_sweep(
     spark: SparkSession, delivery: Delivery, output_dir: str | None = None, n_thresholds: int = 100
 ) -> DataFrame:
@@ -120,14 +150,14 @@ def match_catalogs(
     """
     output_dir = output_folder(spark, output_dir, "match_catalogs")
     _claim_folder(spark, output_dir, delivery, threshold)
-    parsed = _parse_catalogs(spark, delivery)
+    parsed = cache(lambda: _parse_catalogs(spark, delivery))
     quarantine, matches = f"{output_dir}/quarantine", f"{output_dir}/matches"
 
     def find_matches() -> DataFrame:
-        left, right, _ = _vectors(parsed, delivery)
+        left, right, _ = _vectors(parsed(), delivery)
         return similarity_join(left, right, threshold)
 
-    write_once(spark, quarantine, lambda: _rejected(parsed))
+    write_once(spark, quarantine, lambda: _rejected(parsed()))
     warn_about(spark.read.parquet(quarantine).count(), quarantine, _UNPARSED)
     write_once(spark, matches, find_matches)
     return spark.read.parquet(matches)
@@ -135,8 +165,8 @@ def match_catalogs(
 
 def _claim_folder(spark: SparkSession, output_dir: str, delivery: Delivery, threshold: float) -> None:
     """Note in a new output folder which run it belongs to, or check the note of a used one."""
-    sizes = [Folder(spark, path).n_bytes() for path in (delivery.left, delivery.right, delivery.stop_words) if path]
-    run = json.dumps({**asdict(delivery), "billionths": least_billionths(threshold), "input_bytes": sizes})
+    digests = [lines.digest(spark, path) for path in (delivery.left, delivery.right, delivery.stop_words) if path]
+    run = json.dumps({**asdict(delivery), "billionths": least_billionths(threshold), "input_digests": digests})
     note = f"{output_dir}/run"
     if Folder(spark, note).exists() and (earlier := spark.read.parquet(note).first().run) != run:
         raise ValueError(f"{output_dir} holds the output of another run: {earlier}")
@@ -144,14 +174,19 @@ def _claim_folder(spark: SparkSession, output_dir: str, delivery: Delivery, thre
 
 
 def _parse_catalogs(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """The lines of both catalogs, read and parsed once for the quarantine and for the data."""
     both = text.create_corpus(lines.read_lines(spark, delivery.left), lines.read_lines(spark, delivery.right))
-    return lines.parse_products(both, delivery.dialect)
+    return materialize(lines.parse_products(both, delivery.dialect))
 
 
 def _parse_gold(spark: SparkSession, delivery: Delivery) -> DataFrame:
     if not delivery.gold:
         raise ValueError("this job needs the files of known matches")
-    return lines.read_gold(spark, delivery.gold, delivery.gold_header).selectExpr("'gold' AS side", "*")
+    return _read_gold(spark, delivery.gold, delivery.gold_header)
+
+
+def _read_gold(spark: SparkSession, path: str, header: str) -> DataFrame:
+    return materialize(lines.read_gold(spark, path, header).selectExpr("'gold' AS side", "*"))
 
 
 def _gold_pairs(parsed: DataFrame) -> DataFrame:
@@ -167,19 +202,22 @@ def _quarantine(rejected: DataFrame, output_dir: str) -> DataFrame:
     return set_aside(rejected, f"{output_dir}/quarantine", _UNPARSED)
 
 
-def _corpus(parsed: DataFrame, delivery: Delivery) -> DataFrame:
+def _stopwords(spark: SparkSession, delivery: Delivery) -> text.StopWords:
     if delivery.stop_words:
-        stopwords = text.inline_if_short(lines.read_stopwords(parsed.sparkSession, delivery.stop_words))
-    else:
-        stopwords = text.default_stopwords()
+        return text.inline_if_short(lines.read_stopwords(spark, delivery.stop_words))
+    return text.default_stopwords()
+
+
+def _corpus(parsed: DataFrame, delivery: Delivery) -> DataFrame:
+    stopwords = _stopwords(parsed.sparkSession, delivery)
     return text.tokenize(lines.data_lines(parsed), stopwords).select("side", "id", "line", "tokens")
 
 
-def _vectors(parsed: DataFrame, delivery: Delivery) -> VectorSpace:
+def _vectors(parsed: DataFrame, delivery: Delivery, only: Column | str = "true") -> VectorSpace:
     """Every data line counts for the dictionary. Of the lines of one id, the greatest is scored.
 
     Files have no order, so this picks the same line however the delivery is split.
     """
     corpus = materialize(_corpus(parsed, delivery))
-    scored = text.latest_rows(corpus, ["side", "id"], order="line").drop("line")
+    scored = text.latest_rows(corpus.where(only), ["side", "id"], order="line").drop("line")
     return apply_dictionary(scored, Dictionary.fit(corpus), IN_BOTH_CATALOGS)

@@ -41,6 +41,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return parts.selectExpr("coalesce(file_name, '') AS file_name", "value AS line")
 
 
+def digest(spark: SparkSession, path: str) -> str:
+    """A checksum of the lines of text files, whatever their order and their split into files."""
+    total = "sum(CAST(xxhash64(value) AS decimal(38)))"
+    return spark.read.text(path).selectExpr(f"concat_ws(' ', count(*), {total})").first()[0]
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the text files that arrive in a folder as a stream of ``(file_name, line)``."""
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)

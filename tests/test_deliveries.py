@@ -102,6 +102,29 @@ def test_scores_with_the_default_stop_words(spark, delivery):
     assert scores_of(scores) == pytest.approx(SHOP_SCORES)
 
 
+def test_score_all_includes_zeros(command):
+    expected = {(a, b): SHOP_SCORES.get((a, b), 0) for a in SHOP_LEFT for b in SHOP_RIGHT}
+    assert scores_of(command("score-all")("result")) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("right_id, expected", [("b1", [0.341121146]), ("b3", [0]), ("unknown", [])])
+def test_score_pair(command, right_id, expected):
+    result = command("score-pair", "--left-id", "a2", "--right-id", right_id)("result")
+    assert rows_of(result) == [("a2", right_id, pytest.approx(score)) for score in expected]
+
+
+def test_score_texts(command):
+    result = command("score-texts", "--left-text", "The photo photo album", "--right-text", "new Album maker")("result")
+    assert rows_of(result) == [(1, pytest.approx(SHOP_SCORES["a2", "b2"]))]
+
+
+def test_lines_are_read_once(spark, delivery):
+    parsed = deliveries._parse_catalogs(spark, delivery)
+    Path(delivery.left, "1.csv").write_text("")
+    assert rows_of(deliveries._rejected(parsed)) == REJECTED[1:]
+    assert deliveries._corpus(parsed, delivery).count() == 7
+
+
 def test_evaluation_needs_gold(spark, delivery):
     with pytest.raises(ValueError, match="known matches"):
         deliveries.report_mean_scores(spark, replace(delivery, gold=None))
@@ -121,6 +144,13 @@ def test_match_completes_after_a_stop_and_refuses_another_run(spark, delivery, o
 
     with pytest.raises(ValueError, match="another run"):
         command("match", "--threshold", "0.4")
+    listings = Path(delivery.right, "1.csv")
+    original = listings.read_text()
+    listings.write_text(original.replace("photo editor", "garden spade"))
+    with pytest.raises(ValueError, match="another run"):
+        command("match", "--threshold", "0.3")
+    listings.write_text(original)
+    assert command("match", "--threshold", "0.3")("matches").count() == 2
     Path(delivery.right, "3.csv").write_text('"b4","Tax planner",,,5\n')
     with pytest.raises(ValueError, match="another run"):
         command("match", "--threshold", "0.3")
