@@ -35,9 +35,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the sample tables, tables full of awkward rows, and tables without rows."""
+    """Data folders by name: the sample tables, a copy with nulls and repeats, awkward rows, and no rows."""
     return {
         "sample": f"{data_root}/sf0.01",
+        "odd": f"{data_root}/odd",
         "awkward": samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables()),
         "empty": samples.write_tables(tmp_path_factory.mktemp("empty")),
     }

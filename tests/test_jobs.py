@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import pytest
@@ -17,21 +18,28 @@ def results(request, spark, folders):
     """The results for all selected tests of this module."""
     own_tests = [item for item in request.session.items if item.module is request.module]
     selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
-    cases = [(params["job"], params["data"]) for params in selected]
+    cases = [(params["job"], params["data"]) for params in selected if os.path.isdir(folders[params["data"]])]
     return run_together({(job, data): partial(TABLE_JOBS[job], spark, folders[data]) for job, data in cases})
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.fixture
+def result(results, job, data):
+    if (job, data) not in results:
+        pytest.skip(f"there are no {data} tables")
+    return results[job, data].result()
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_equals_its_definition(results, folders, job, data):
-    assert_same_rows(results[job, data].result(), run_sql(DEFINITIONS[job], folders[data]))
+def test_job_equals_its_definition(result, folders, job, data):
+    assert_same_rows(result, run_sql(DEFINITIONS[job], folders[data]))
 
 
-@pytest.mark.parametrize("data", ["awkward", "empty"])
+@pytest.mark.parametrize("data", ["odd", "awkward", "empty"])
 @pytest.mark.parametrize("job", [job for job in TABLE_JOBS if job not in DEFINITIONS])
-def test_job_without_definition_copes_with_any_tables(results, job, data):
-    has_rows = results[job, data].result().num_rows > 0
-    assert has_rows == (data == "awkward" or job == "approx_threshold_sweep")
+def test_job_without_definition_copes_with_any_tables(result, job, data):
+    has_rows = result.num_rows > 0
+    assert has_rows == (data != "empty" or job == "approx_threshold_sweep")
 
 
 def test_paths_for_huge_tables_give_the_same_results(spark, folders, low_limits):
