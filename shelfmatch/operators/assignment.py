@@ -4,7 +4,7 @@ Copies are interchangeable, so this is a transportation problem between distinct
 ``units`` (links) each vector pair gets. It is solved by an auction with ever finer steps, each starting
 from the prices of the one before, which keeps bidding wars short. Every component gets the same
 auction and the same guarantee. One that fits a task finishes there. A larger one is dealt out by
-bidder, and its tasks reconcile their bids in rounds.
+bidder, and its tasks reconcile their bids pass by pass.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def heaviest_flows(vector_pairs: DataFrame, tolerance: float = 0.001) -> DataFra
     flows = _in_markets(pairs.join(large, "component", "left_anti"), "component", n_tasks, whole_auction)
     if found["n_rows"]:
         shared = _without_surplus(pairs.join(large, "component", "left_semi"), found["n_pairs"])
-        flows = flows.unionByName(_auction_in_rounds(shared, steps, size["lightest"]).select(*flows.columns))
+        flows = flows.unionByName(_auction_in_passes(shared, steps, size["lightest"]).select(*flows.columns))
     return flows.where("units > 0").select(*VECTOR_PAIR, "similarity", "units")
 
 
@@ -97,7 +97,7 @@ def _without_surplus(pairs: DataFrame, n_pairs: int) -> DataFrame:
     return pairs
 
 
-def _auction_in_rounds(pairs: DataFrame, steps: list[float], lightest: int) -> DataFrame:
+def _auction_in_passes(pairs: DataFrame, steps: list[float], lightest: int) -> DataFrame:
     """The auction over many tasks. A side stops bidding once the prices of its free copies hardly matter."""
     for side in SIDES:
         degrees = as_lookup(pairs.groupBy(f"{side}_vector").agg(F.expr(f"count(*) AS {side}_degree")))
@@ -110,7 +110,7 @@ def _auction_in_rounds(pairs: DataFrame, steps: list[float], lightest: int) -> D
         for side in SIDES:
             while True:
                 pairs, size = stage(
-                    _round(pairs, side, step, n_markets),
+                    _one_pass(pairs, side, step, n_markets),
                     total="sum(double(units) * billionths)",
                     free=free_prices[side],
                 )
@@ -121,7 +121,7 @@ def _auction_in_rounds(pairs: DataFrame, steps: list[float], lightest: int) -> D
     return stored
 
 
-def _round(pairs: DataFrame, side: str, step: float, n_markets: int) -> DataFrame:
+def _one_pass(pairs: DataFrame, side: str, step: float, n_markets: int) -> DataFrame:
     """The bidders of each task outbid each other, and then each vector keeps the best bids of all tasks."""
     offered = _in_markets(pairs, f"{side}_vector", n_markets, lambda market: market.bid(side, step))
     return _in_markets(offered, f"{opposite(side)}_vector", n_markets, lambda market: market.settle(side, step))

@@ -70,25 +70,25 @@ def vector_pairs(spark, scores: dict[tuple[int, int], float]):
     return frame(spark, rows, f"{columns}, similarity double, billionths long")
 
 
-@pytest.mark.parametrize("task_edges, most_rounds", [(assignment.TASK_EDGES, 0), (450, 120)])
-def test_a_dense_cluster_with_shared_preferences_ends_in_bounded_rounds(spark, monkeypatch, task_edges, most_rounds):
-    rounds = Mock(wraps=assignment._round)
-    monkeypatch.setattr(assignment, "_round", rounds)
+@pytest.mark.parametrize("task_edges, most_passes", [(assignment.TASK_EDGES, 0), (450, 120)])
+def test_a_dense_cluster_with_shared_preferences_ends_in_bounded_passes(spark, monkeypatch, task_edges, most_passes):
+    passes = Mock(wraps=assignment._one_pass)
+    monkeypatch.setattr(assignment, "_one_pass", passes)
     monkeypatch.setattr(assignment, "TASK_EDGES", task_edges)
     scores = {(i, j): (0.6 + 0.4 * i / 30) * (0.6 + 0.4 * j / 30) for i in range(30) for j in range(30)}
     flows = assignment.heaviest_flows(vector_pairs(spark, scores)).toPandas()
     assert flows.left_vector.is_unique and flows.right_vector.is_unique and (flows.units == 1).all()
     assert flows.similarity.sum() >= 0.999 * sum(scores[i, i] for i in range(30))
-    assert rounds.call_count <= most_rounds
+    assert passes.call_count <= most_passes
 
 
 def test_a_hub_does_not_bring_its_partners_into_one_task(spark, monkeypatch):
-    rounds = Mock(wraps=assignment._auction_in_rounds)
-    monkeypatch.setattr(assignment, "_auction_in_rounds", rounds)
+    passes = Mock(wraps=assignment._auction_in_passes)
+    monkeypatch.setattr(assignment, "_auction_in_passes", passes)
     monkeypatch.setattr(assignment, "TASK_EDGES", 100)
     flows = assignment.heaviest_flows(vector_pairs(spark, {(0, j): 0.5 + j / 1000 for j in range(400)}))
     assert rows_of(flows, "right_vector") == [(-400,)]
-    assert rounds.call_args.args[0].count() == 1
+    assert passes.call_args.args[0].count() == 1
 
 
 @settings(deadline=None, max_examples=300, database=None)
