@@ -30,7 +30,9 @@ from shelfmatch.sources.scratch import materialize
 PAIR = ["left_id", "right_id"]
 VECTOR_PAIR = ["left_vector", "right_vector"]
 
-# Postings are joined in bands of remaining length, each this many times shorter than the one before.
+# Postings are joined in bands of remaining length: at least this many, and each at most this many times
+# shorter than the one before.
+MIN_BANDS = 4
 BAND_RATIO = 4
 # Bounds are widened by this factor, which covers the single precision of the stored rests.
 SLACK = 1.00001
@@ -242,14 +244,18 @@ def _candidates(left: VectorSet, right: VectorSet, lowest: int, floors: DataFram
         probes = left.distinct.join(floors, "vector")
     probes = probes.selectExpr("*", f"{cut_for('floor')} AS cut")
 
-    # A left posting visits only the bands in which a right posting can be long enough for it.
+    # A left posting visits only the bands in which a right posting can be long enough for it. Common terms
+    # come last in a vector, so narrow bands keep most of their postings apart.
+    least_score = (lowest - 0.5) / BILLION
+    span = SLACK / max(least_score / 2, least_score - OVERLAP)
+    ratio = min(span ** (1 / MIN_BANDS), BAND_RATIO)
     probing = _postings(probes, "left", cut="cut", carry=["floor", "cut"]).selectExpr(
-        "*", f"explode(sequence(0, int(log({BAND_RATIO}, left_reach / cut)))) AS band"
+        "*", f"explode(sequence(0, int(log({ratio}D, left_reach / cut)))) AS band"
     )
     indexed = _postings(right.distinct, "right", cut=cut_for(f"{lowest}L")).selectExpr(
-        "*", f"int(-log({BAND_RATIO}, right_reach)) AS band"
+        "*", f"int(-log({ratio}D, right_reach)) AS band"
     )
-    most_bands = 1 + int(math.log(2 * BILLION / (lowest - 0.5), BAND_RATIO))
+    most_bands = 1 + round(math.log(span, ratio))
     met = _join_postings(probing, most_bands * left.n_postings, indexed, right.n_postings)
     return (
         met.where("left_reach * right_reach >= cut")
