@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import binary_column, flat_bytes, offsets_of
 from shelfmatch.llm.words import ROW_BYTES
-from shelfmatch.operators.scaling import MAX_TASKS
+from shelfmatch.operators.scaling import MAX_TASKS, as_lookup, repeat_rows
+from shelfmatch.sources.scratch import measure
 
 # A task needs some thirty times the size of its block in memory. Larger blocks shuffle less.
 BLOCK_BYTES = 5 * 2**20
@@ -36,14 +37,24 @@ class TextBlocks:
     """Rows with a ``text`` column, in blocks. All passes within one query read the same shuffle.
 
     A row's block is a hash of the whole row, so a retried task sees the same block, and texts that
-    are copies of each other under different ids are spread like any others.
+    are copies of each other under different ids are spread like any others. So are the repeats of a
+    whole row, once there are many.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
-        n_bytes = rows.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES}L)").first()[0] or 0
-        self._n = max(math.ceil(n_bytes / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-        block = F.pmod(F.xxhash64(*rows.columns), F.lit(self._n)).cast("int")
-        self._blocks = numbered_groups(rows.withColumn("block", block), "block", self._n)
+        rows = rows.withColumn("place", F.xxhash64(*rows.columns))
+        n_bytes = F.expr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES}L) AS n_bytes")
+        is_crowded = f"n_repeats > 1 AND n_bytes > {block_bytes // 2}"
+        places, size = measure(
+            rows.groupBy("place").agg(n_bytes, F.expr("count(*) AS n_repeats")),
+            n_bytes="sum(n_bytes)",
+            most_repeats=f"max(if({is_crowded}, n_repeats, 0))",
+        )
+        if size["most_repeats"]:
+            rows = _spread_repeats(rows, as_lookup(places.where(is_crowded).select("place")), size["most_repeats"])
+        self._n = max(math.ceil(size["n_bytes"] / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+        blocks = rows.selectExpr("* EXCEPT (place)", f"int(pmod(place, {self._n})) AS block")
+        self._blocks = numbered_groups(blocks, "block", self._n)
 
     def map(self, function: Callable[..., pa.Table], schema: str, *counted: DataFrame) -> DataFrame:
         """Apply ``function(block, *totals)`` to each block, with its share of each result of ``count``.
@@ -88,6 +99,13 @@ class TextBlocks:
         )
 
 
+def _spread_repeats(rows: DataFrame, crowded: DataFrame, most_repeats: int) -> DataFrame:
+    """Give each repeat of a row that would crowd its block a ``place`` of its own."""
+    counted = rows.join(crowded, "place", "left_semi").groupBy(*rows.columns).count()
+    repeats = repeat_rows(counted, "count", "repeat", most_repeats).withColumn("place", F.xxhash64("place", "repeat"))
+    return rows.join(crowded, "place", "left_anti").unionByName(repeats.select(*rows.columns))
+
+
 def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int, key_bytes: int) -> pa.Table:
     buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int32)
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))

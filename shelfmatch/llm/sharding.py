@@ -20,7 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.scaling import as_lookup
+from shelfmatch.operators import scaling
+from shelfmatch.sources.scratch import materialize, measure
 
 # Slots are numbered in cells of about this many rows at most, and a table has at least this many cells.
 CELL_ROWS = 100_000
@@ -116,9 +117,15 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id", ties: S
         F.struct(F.xxhash64(key, *ties), key, *ties).alias("position"),
         F.shiftright(F.xxhash64(key, *ties), 64 - cell_bits).alias("cell"),
     )
+    cells, size = measure(placed.groupBy("shard", "cell").count(), largest="max(count)")
+    if size["largest"] > scaling.GROUP_ROWS:
+        # Only equal rows can crowd a cell. A stored row number lets the ranges part them.
+        placed = materialize(placed.withColumn("number", F.monotonically_increasing_id()))
+        numbered = scaling.number_within(placed, "shard", ["position", "number"], "slot", size["largest"])
+        return numbered.selectExpr("row.*", "shard", "slot - 1 AS slot")
     first_slot = "sum(count) OVER (PARTITION BY shard ORDER BY cell) - count AS first_slot"
-    firsts = placed.groupBy("shard", "cell").count().selectExpr("shard", "cell", first_slot)
-    return placed.join(as_lookup(firsts), ["shard", "cell"]).selectExpr(
+    firsts = cells.selectExpr("shard", "cell", first_slot)
+    return placed.join(scaling.as_lookup(firsts), ["shard", "cell"]).selectExpr(
         "row.*", "shard", "first_slot + row_number() OVER (PARTITION BY shard, cell ORDER BY position) - 1 AS slot"
     )
 

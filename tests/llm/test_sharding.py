@@ -80,6 +80,16 @@ def test_slots_are_gapless_for_odd_rows_and_any_partitioning(spark):
     assert "Python" not in placed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_several_tasks(spark, request):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
+    expected = assign_shards(rows, EIGHT)
+    request.getfixturevalue("low_limits")
+    found = assign_shards(rows, EIGHT)
+    assert found.dtypes == expected.dtypes
+    assert in_order(found.collect()) == in_order(expected.collect())
+    assert "row_number" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(500), UNEVEN, key="id"), str(tmp_path / "shards"))
     folders = sorted((tmp_path / "shards").glob("shard=*"))

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,7 +49,8 @@ def test_slices_keep_every_text_whole():
     assert pa.concat_arrays(parts).equals(texts)
 
 
-def test_blocks_receive_corpus_wide_counts_and_share_copies_evenly(spark):
+@pytest.mark.parametrize("n_ids", [900, 1])
+def test_blocks_receive_corpus_wide_counts_and_share_copies_evenly(spark, n_ids):
     texts = ["7 7 1000" if n % 3 == 0 else f"{n % 50} {n}" for n in range(900)]
     expected = Counter(int(word) for text in texts for word in text.split())
 
@@ -61,7 +63,7 @@ def test_blocks_receive_corpus_wide_counts_and_share_copies_evenly(spark):
         values, totals = (local_counts(block)[0] & 1023).astype(np.int64), totals.reshape(-1, 3)
         return pa.table([values, *totals.T, np.full(len(values), len(block))], ["value", "n", "big", "first", "size"])
 
-    blocks = TextBlocks(frame(spark, list(enumerate(texts))), block_bytes=5000)
+    blocks = TextBlocks(frame(spark, [(n % n_ids, text) for n, text in enumerate(texts)]), block_bytes=5000)
     counted = blocks.count(local_counts, key_bytes=2, mark_first=True)
     rows = blocks.map(report, "value long, n long, big long, first long, size long", counted).collect()
     assert all((row.n, row.big) == (expected[row.value], expected[row.value] * 10**9) for row in rows)
