@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import heapq
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -26,7 +26,12 @@ class Vocabulary:
         # State 0 is the dead end of the matching automaton, and state 1 its start.
         moves: dict[int, int] = {}
         piece_of_state = [self.no_piece] * 2
+        # Whether a piece or a character can go on from one byte to the next.
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[:, 0x80:0xC0] = True
         for piece, surface in surfaces.items():
+            for pair in pairwise(surface):
+                self.joins[pair] = True
             state = 1
             for byte in surface:
                 state = moves.setdefault(state << 8 | byte, len(piece_of_state))
@@ -57,7 +62,6 @@ class Lattice:
         self._ends = self._starts + np.diff(offsets)
         self._pieces = self._match(np.insert(data, offsets, _SEPARATOR))
         self._forward = np.zeros(self._pieces.shape[1])
-        self._edges: dict[int, list[tuple[float, int, int]]] = {}
         self._run_viterbi()
         self.best_scores = self._forward[self._ends]
         self.best_ids, self.best_offsets, self.margins = self._trace_back()
@@ -113,37 +117,37 @@ class Lattice:
             words, nodes = words[unfinished], nodes[unfinished]
         return chosen[chosen >= 0], offsets_of(n_pieces), margins
 
-    def paths(self, words: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through some words in a row, best first: their loss against the best, and each word's ids.
+    def paths(self, words: list[int], n_best: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The best paths through some words in a row: their loss against the first, and each word's ids.
 
         A hypothesis is a path from a node to the end. The Viterbi score of that node is exactly the best
-        that it can be completed to, so the search never takes a step in vain. Among equals the newest
-        hypothesis goes first, which finishes a path before starting another and makes the first path
-        that of ``best_ids``.
+        that it can be completed to, so the search never takes a step in vain, and needs to keep only as many
+        hypotheses as paths are still wanted. Among equals the newest goes first, which finishes a path
+        before starting another and makes the first path that of ``best_ids``.
         """
         starts, ends, age = self._starts[words].tolist(), self._ends[words].tolist(), count(0, -1)
         agenda = [(0.0, next(age), len(words) - 1, ends[-1], None)]
-        while agenda:
-            loss, _, word, node, rest = heapq.heappop(agenda)
+        while agenda and n_best:
+            loss, _, word, node, rest = agenda.pop(0)
             if node == starts[word] and word:
                 word, node = word - 1, ends[word - 1]
             if node != starts[word]:
                 for regret, origin, piece in self._edges_into(node):
-                    heapq.heappush(agenda, (loss + regret, next(age), word, origin, (word, piece, rest)))
+                    insort(agenda, (loss + regret, next(age), word, origin, (word, piece, rest)))
+                del agenda[n_best:]
                 continue
             ids: list[list[int]] = [[] for _ in words]
             while rest:
                 word, piece, rest = rest
                 ids[word].append(piece)
             yield loss, ids
+            n_best -= 1
 
     def _edges_into(self, node: int) -> list[tuple[float, int, int]]:
         """``(loss against the best arrival, origin, piece)`` of the pieces that end at a node, longest first."""
-        if node not in self._edges:
-            forward, scores = self._forward, self._vocabulary.scores
-            self._edges[node] = [
-                (float(forward[node] - (forward[node - length] + scores[piece])), node - length, piece)
-                for length, piece in enumerate(self._pieces[:, node].tolist(), 1)
-                if piece != self._vocabulary.no_piece
-            ][::-1]
-        return self._edges[node]
+        forward, scores, no_piece = self._forward.item, self._vocabulary.scores.item, self._vocabulary.no_piece
+        return [
+            (forward(node) - (forward(node - length) + scores(piece)), node - length, piece)
+            for length, piece in enumerate(self._pieces[:, node].tolist(), 1)
+            if piece != no_piece
+        ][::-1]

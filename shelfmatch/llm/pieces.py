@@ -8,10 +8,9 @@ the merges gives, and decodes to the same text, but need not be the same.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +45,6 @@ class PieceModel:
             raise ValueError("the model has no byte fallback")
         fixed = {number: bytes([byte]) for byte, number in enumerate(byte_ids)} | dict.fromkeys(special_ids, b"")
         surfaces = {n: piece.replace(_SPACE_MARK, " ").encode() for n, piece in enumerate(pieces) if n not in fixed}
-        if any(re.search(b"[^ ] ", surface) for surface in surfaces.values()):
-            raise ValueError("the model has pieces that span words")
         self.scores, self._vocabulary = scores, Vocabulary(surfaces, scores, byte_ids)
         self._surfaces = pa.array([surface for _, surface in sorted((surfaces | fixed).items())], pa.large_binary())
 
@@ -70,7 +67,7 @@ class PieceModel:
 
     def encode(self, texts: pa.Array, n_best: int) -> pa.Array:
         """The fields that ``encode_texts`` describes, for one slice of texts."""
-        words, offsets = _split_words(texts)
+        words, offsets = _split_words(texts, self._vocabulary)
         distinct = words.dictionary_encode()
         lattice, words = Lattice(self._vocabulary, *flat_bytes(distinct.dictionary)), distinct.indices.to_numpy()
         n_pieces = np.diff(lattice.best_offsets)[words]
@@ -151,14 +148,14 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("text", F.arrow_udf(decode, "string")("ids"))
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and their offsets. A text starts with a space."""
+def _split_words(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
+    """Put a space before each text and cut it wherever no piece can cross, which is at least between words."""
     data, offsets = flat_bytes(texts)
     is_filled = np.diff(offsets) > 0
     data = np.insert(data, offsets[:-1][is_filled], _SPACE)
     offsets = offsets + offsets_of(is_filled)
     starts_word = np.zeros(len(data) + 1, bool)
-    starts_word[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+    starts_word[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     starts_word[offsets] = True
     starts = np.flatnonzero(starts_word)
     return binary_column(data, starts), np.searchsorted(starts, offsets)
@@ -174,7 +171,7 @@ def _alternatives(lattice: Lattice, words: np.ndarray, places: np.ndarray, score
     if not len(doubtful):
         return []
     starts, ends = (places[doubtful] - places[0]).tolist(), (places[doubtful + 1] - places[0]).tolist()
-    (_, best), *others = islice(lattice.paths(words[doubtful].tolist()), n_best)
+    (_, best), *others = lattice.paths(words[doubtful].tolist(), n_best)
     return [
         (score - loss, [(start, end, new) for start, end, new, old in zip(starts, ends, ids, best) if new != old])
         for loss, ids in others

@@ -15,7 +15,7 @@ from tests.llm.corpus import frame, in_order, prose
 
 # A made-up model in which many segmentations tie.
 SMALL = {"<s>": 0, **{f"<0x{byte:02X}>": -9 for byte in range(256)}, "▁": -2, "▁▁": -3, "a": -1, "b": -2, "é": -3}
-SMALL |= {"▁a": -2, "aa": -2, "ab": -3, "ba": -1.5, "aba": -4, "▁éa": -5, "bé": -5}
+SMALL |= {"▁a": -2, "aa": -2, "ab": -3, "ba": -1.5, "aba": -4, "▁éa": -5, "bé": -5, "b▁a": -4}
 SMALL_MODEL = PieceModel(list(SMALL), list(SMALL.values()), special_ids=[0])
 
 
@@ -115,8 +115,6 @@ def test_decoding_odd_ids(spark):
     assert [row.text for row in decode_ids(rows, SMALL_MODEL).collect()] == ["a a", "\ufffd", "", None]
 
 
-def test_models_that_cannot_be_used_are_refused():
+def test_a_model_without_byte_fallback_is_refused():
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel(["a"], [0])
-    with pytest.raises(ValueError, match="span words"):
-        PieceModel([*SMALL, "a▁b"], [*SMALL.values(), -1])
