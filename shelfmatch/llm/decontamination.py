@@ -53,15 +53,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.2, r
     document is reported each time, and a repeated item once. If either table is empty, so is the
     result. Other columns are ignored.
     """
-    return _leaks(docs, items, max_edit_share, recall).selectExpr("doc_id", "inline(leaks)")
+    return _leaks(docs, items, max_edit_share, recall).drop("text_hash")
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, max_edit_share: float = 0.2, recall: float = 0.99
 ) -> DataFrame:
     """The rows, with all their columns, in whose text ``find_leaks`` finds nothing, whatever their id."""
-    leaked = _leaks(docs, items, max_edit_share, recall).where("size(leaks) > 0")
-    leaked = as_lookup(leaked.select("doc_id", "text_hash").distinct())
+    leaked = as_lookup(_leaks(docs, items, max_edit_share, recall).select("doc_id", "text_hash").distinct())
     is_listed = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
     return docs.select(F.struct("*").alias("row")).join(leaked, is_listed, "left_anti").select("row.*")
 
@@ -78,7 +77,7 @@ def _leaks(docs: DataFrame, items: DataFrame, max_edit_share: float, recall: flo
     for part in range(n_parts):
         own = items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow().sort_by("item_id")
         leaks = map_texts("text", ItemIndex(own, max_edit_share, recall).search, _LEAKS)
-        found.append(stage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), leaks.alias("leaks")))[0])
+        found.append(stage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(leaks)))[0])
     return reduce(DataFrame.union, found)
 
 

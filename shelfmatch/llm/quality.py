@@ -99,7 +99,8 @@ def fit_quality_model(
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """``(text, label)`` rows. They are chosen by their sizes alone, so that only the chosen texts move."""
-    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr("*", "xxhash64(doc_id, text) AS draw")
+    texts = docs.selectExpr("doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
+    texts = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
     marks = labels.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label").distinct()
     sizes = texts.selectExpr("doc_id", "draw", "octet_length(text) AS n_bytes").where(F.col("n_bytes") <= max_bytes)
     drawn = sizes.join(marks, "doc_id").distinct().orderBy("draw", "label").limit(max_rows)
