@@ -15,7 +15,7 @@ from shelfmatch.llm.decontamination import drop_contaminated
 from shelfmatch.llm.jaccard_join import drop_near_duplicates
 from shelfmatch.llm.quality import keep_good
 from shelfmatch.llm.secret_scan import redact_secrets, scan_secrets
-from shelfmatch.sources.scratch import stage
+from shelfmatch.sources.scratch import release, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each reads what the one before wrote to the shared folder."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs, _ = stage(apply(spark, docs, sf_dir))
+    for number, (_, apply) in enumerate(STAGES):
+        kept, _ = stage(apply(spark, docs, sf_dir))
+        if number:
+            release(docs)
+        docs = kept
     return docs
