@@ -10,6 +10,7 @@ vector, and all pairs that a text has had before share another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -64,13 +65,15 @@ def fit_quality_model(
     max_bytes: int = 24 * 2**20,
     bucket_bits: int = 20,
     n_dimensions: int = 8,
-    n_epochs: int = 4,
-    learning_rate: float = 0.05,
+    n_steps: int = 12_000,
+    max_epochs: int = 20,
+    learning_rate: float = 0.12,
 ) -> QualityModel:
     """Learn from the ``(doc_id, text)`` rows that ``(doc_id, label)`` marks as poor (0) or good (1).
 
     The model is fitted in this process, on a sample of at most ``max_rows`` whole texts with at most
     ``max_bytes`` together. The sample and its order are drawn by hash, so every run gives the same model.
+    A smaller sample gets more epochs, as many as make ``n_steps`` updates, up to ``max_epochs``.
 
     Null ids and labels other than 0 and 1 are left out, a null text counts as empty, and repeated rows
     count once. A text with both labels is learned with both. Without examples every score is 0.5. Other
@@ -79,6 +82,7 @@ def fit_quality_model(
     sample = _sample(docs, labels, max_rows, max_bytes)
     examples = list(_bags(sample["text"].combine_chunks(), bucket_bits))
     targets = np.eye(2, dtype=np.float32)[sample["label"].to_numpy()]
+    n_epochs = min(math.ceil(n_steps / max(len(sample), 1)), max_epochs)
     random = np.random.default_rng(0)
     vectors, biases = np.zeros((2**bucket_bits, n_dimensions), np.float32), np.zeros(2, np.float32)
     weights = random.normal(0, n_dimensions**-0.5, (n_dimensions, 2)).astype(np.float32)
