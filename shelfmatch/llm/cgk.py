@@ -8,14 +8,15 @@ distance, and a few sampled coordinates make a hash key. Symbols are 64-bit hash
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 
 from shelfmatch.llm.arrays import mix
 
-# A walk moves on at every second step on average, so later coordinates would be mostly padding.
-STEPS_PER_SYMBOL = 2
+# A walk moves on at every second step on average, so later coordinates would often be padding.
+STEPS_PER_SYMBOL = 1.75
 TABLES_PER_WALK = 4
 SAMPLES_PER_TABLE = 3
 
@@ -28,7 +29,7 @@ def embed(sequences: np.ndarray, walks: range) -> np.ndarray:
     n_rows, length = sequences.shape
     symbols = np.pad(sequences, [(0, 0), (0, 1)]).ravel()
     at = np.tile(np.arange(n_rows) * (length + 1), (len(walks), 1))
-    multipliers = _random(walks, 0, STEPS_PER_SYMBOL * length).T[:, :, None] | 1
+    multipliers = _random(walks, 0, math.ceil(STEPS_PER_SYMBOL * length)).T[:, :, None] | 1
     embedding = np.empty((len(multipliers), *at.shape), np.uint64)
     for written, multiplier in zip(embedding, multipliers):
         symbols.take(at, out=written, mode="clip")
@@ -37,11 +38,16 @@ def embed(sequences: np.ndarray, walks: range) -> np.ndarray:
 
 
 def hash_keys(sequences: np.ndarray, walks: range) -> np.ndarray:
-    """For each row of ``sequences``, one key per table of each walk."""
+    """For each row of ``sequences``, one key per table of each walk.
+
+    A table samples one coordinate from each equal stretch of the embedding. Coordinates that lie close
+    together often hold the same symbol, and a key made of those would fit unrelated sequences too.
+    """
     embedding = embed(sequences, walks)
     shape = (len(walks), TABLES_PER_WALK, SAMPLES_PER_TABLE)
     draws = _random(walks, 1, TABLES_PER_WALK * SAMPLES_PER_TABLE).reshape(shape)
-    sampled = embedding[draws % len(embedding), np.arange(len(walks))[:, None, None]]
+    shares = ((draws >> 32) / 2**32 + np.arange(SAMPLES_PER_TABLE)) / SAMPLES_PER_TABLE
+    sampled = embedding[(shares * len(embedding)).astype(np.int64), np.arange(len(walks))[:, None, None]]
     keys = ((sampled + 1) * (mix(draws) | 1)[..., None]).sum(2)
     return keys.reshape(-1, len(sequences)).T
 

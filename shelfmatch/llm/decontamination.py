@@ -26,9 +26,9 @@ from shelfmatch.llm.words import ROW_BYTES, map_texts, plain_words
 from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.sources.scratch import measure, stage
 
-# The item text that one index holds. It is some twenty times as large, and is sent to every executor.
+# The item text that one index holds. It is some six times as large, and is sent to every executor.
 # A larger benchmark is split, and the documents are read once for each part.
-INDEX_BYTES = 2 * 2**20
+INDEX_BYTES = 10 * 2**20
 # Longer items are indexed in pieces, because walks over long sequences drift apart. Some piece of a
 # copy always has no more than its share of the edits, and the whole item is verified.
 PIECE_WORDS = 64
@@ -107,22 +107,16 @@ class ItemIndex:
         self._tables: dict[int, _Tables] = {}
         # For each hashed pair of neighbouring words, one bit for each size of piece that has it.
         self._sizes_with_pair = np.zeros(2**_PAIR_BITS, np.uint64)
-        n_walks: dict[int, int] = {}
+        pair_cells, n_walks = _pair_cells(words.hashes), {}
         for size in sorted(pieces):
             # Among sizes that allow the same number of edits, the smallest is the hardest to find.
             n_edits = self._max_edits(size)
             if n_edits not in n_walks:
                 n_walks[n_edits] = cgk.walks_for_recall(size, n_edits, recall)
-            self._add(size, range(n_walks[n_edits]), *np.array(pieces[size]).T)
-
-    def _add(self, size: int, walks: range, items: np.ndarray, places: np.ndarray) -> None:
-        starts = self._offsets[items] + places
-        keys = np.vstack([keys for _, keys in _window_keys(self._hashes, starts, size, walks)])
-        order = np.argsort(keys, axis=None)
-        piece_of_key = (order // keys.shape[1]).astype(np.int32)
-        self._tables[size] = _Tables(walks, keys.ravel()[order], piece_of_key, items, places)
-        pairs = _pair_cells(self._hashes)[starts[:, None] + np.arange(size - 1)]
-        self._sizes_with_pair[pairs] |= np.uint64(1 << size - 1)
+            items, places = np.array(pieces[size]).T
+            starts, walks = words.offsets[items] + places, range(n_walks[n_edits])
+            self._tables[size] = _Tables(walks, *_sorted_keys(words.hashes, starts, size, walks), items, places)
+            self._sizes_with_pair[pair_cells[starts[:, None] + np.arange(size - 1)]] |= np.uint64(1 << size - 1)
 
     def _max_edits(self, n_words: int) -> int:
         return math.floor(round(self._share * n_words, 9))
@@ -187,6 +181,13 @@ def _window_keys(
         yield some, cgk.hash_keys(sliding_window_view(hashes, size)[some], walks)
 
 
+def _sorted_keys(hashes: np.ndarray, starts: np.ndarray, size: int, walks: range) -> tuple[np.ndarray, np.ndarray]:
+    """The hash keys of all windows in ascending order, and the number of each key's window."""
+    keys = np.vstack([keys for _, keys in _window_keys(hashes, starts, size, walks)])
+    order = np.argsort(keys, axis=None)
+    return keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
+
+
 def _passages(pattern: list[int], text: np.ndarray, starts: list[int], allowed: int) -> Iterator[tuple[int, int, int]]:
     """``(distance, first word, end)`` of the closest passage around each cluster of ascending starts."""
     margin = min(len(pattern), PIECE_WORDS) + allowed
