@@ -36,8 +36,8 @@ from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for, top_per_group
 from shelfmatch.sources.scratch import stage
 
-# A block holds about this many sets, or fewer if they have more than this many shingles together.
-BLOCK_SETS = 512
+# About the most sets that a block holds, and the most shingles.
+BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1_000_000
 
 _SETS = (
@@ -169,7 +169,10 @@ def _ordered_sets(block: pa.Table, totals: np.ndarray, shingle_words: int, ratio
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every block that holds one of its prefix shingles, with the sets of a tile together."""
+    """Each set once for every block that holds one of its prefix shingles, with the sets of a tile together.
+
+    Tiles differ in size, so they go to tasks in ranges with equally many rows instead of by hash.
+    """
     members = _blocks(sets)
     holders, _ = stage(members.selectExpr("explode(prefix) AS shingle", "block").distinct())
     neighbours = balanced_join(holders, holders.toDF("shingle", "other"), ["shingle"]).where("block != other")
@@ -186,7 +189,7 @@ def _tiles(sets: DataFrame) -> DataFrame:
         sets.select("set_id", "n_copies", "n_shingles", "shared")
         .join(as_lookup(places.drop("n_shared")), "set_id")
         .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "* EXCEPT (other)")
-        .repartition(tasks_for(sets.sparkSession, size["n_shingles"]), "low", "high")
+        .repartitionByRange(tasks_for(sets.sparkSession, size["n_shingles"]), "low", "high")
         .sortWithinPartitions("low", "high", "block")
     )
 
@@ -196,7 +199,8 @@ def _blocks(sets: DataFrame) -> DataFrame:
 
     Any division gives the same links, but one that keeps similar sets together needs the fewest tiles.
     A set follows the least set that it meets in its prefix, and then that one's least. Those that arrive
-    at one anchor are hashed into as many blocks as they need.
+    at one anchor are hashed into blocks. Their number and size both grow with the root of the group, so
+    that many tasks share it while each set is sent to few tiles, until the blocks are full.
     """
     postings = sets.selectExpr("set_id", "n_shared", "explode(prefix) AS shingle")
     meetings = postings.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count("*").alias("n_sets"))
@@ -206,7 +210,8 @@ def _blocks(sets: DataFrame) -> DataFrame:
         .agg(F.min("least").alias("leader"), F.collect_list("shingle").alias("prefix"))
     )
     anchored = followers.join(as_lookup(followers.selectExpr("leader AS anchor", "set_id AS leader")), "leader")
-    n_blocks = F.expr(f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(n_shared) / {BLOCK_SHINGLES})) AS n_blocks")
+    needs = f"sqrt(count(*)) / 3, count(*) / {BLOCK_SETS}, sum(n_shared) / {BLOCK_SHINGLES}"
+    n_blocks = F.expr(f"ceil(greatest({needs})) AS n_blocks")
     members = anchored.join(as_lookup(anchored.groupBy("anchor").agg(n_blocks)), "anchor").selectExpr(
         "set_id", "n_shared", "prefix", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
     )
