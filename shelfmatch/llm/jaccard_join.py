@@ -4,47 +4,35 @@
    sets share a shingle within their first few, the *prefix*. Most documents have only shingles of
    their own there and drop out.
 2. Sets that are equal, or differ only in a few shingles of their own, become one with a number of copies.
-3. The remaining sets are put into bounded *blocks*, similar ones together. Two blocks that share a
-   prefix shingle form a *tile*, so that every possible link lies in exactly one tile.
-4. A tile is joined through a prefix tree. It reports no pairs, only each set's number of links and one
-   edge that keeps it connected.
+3. The remaining sets are joined through prefix trees, in the bounded tasks of ``jaccard_tiles``.
+4. The links are followed to connected components.
 
 The result is exact up to collisions of 56-bit shingle hashes within a pair of documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmatch.llm.arrays import binary_column, list_column, mix, offsets_of, ranges, sort_each, sums
 from shelfmatch.llm.counting import BLOCK_BYTES, TextBlocks
-from shelfmatch.llm.prefix_tree import Sets, similar_sets
+from shelfmatch.llm.jaccard_tiles import link_sets
 from shelfmatch.llm.words import spaced_words
 from shelfmatch.operators.graph import connected_components
-from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for, top_per_group
+from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.sources.scratch import stage
 
-# About the most sets that a block holds, and the most shingles.
-BLOCK_SETS = 1024
-BLOCK_SHINGLES = 1_000_000
-
 _SETS = (
     "doc_id long, text_hash long, n_shingles long, set_id long, digest binary, "
     "n_shared long, prefix array<long>, shared binary"
 )
-_LINKS = pa.schema({"set_id": pa.int64(), "root_id": pa.int64(), "n_links": pa.int64()})
 
 
 def jaccard_components(
@@ -104,7 +92,7 @@ def _linked_rows(docs: DataFrame, shingle_words: int, threshold: float, block_by
         )
     )
     sets = candidates.where("n_shared > 0").join(as_lookup(classes.select("set_id", "n_copies")), "set_id")
-    links, _ = stage(_tiles(sets).mapInArrow(partial(_join_tiles, ratio=ratio), from_arrow_schema(_LINKS)))
+    links, _ = stage(link_sets(sets, ratio))
 
     own = ["doc_id", "text_hash", "n_shingles"]
     alone = rows.where("digest IS NULL").selectExpr(*own, "doc_id AS component_id", "0L AS n_links", "true AS is_first")
@@ -168,96 +156,6 @@ def _ordered_sets(block: pa.Table, totals: np.ndarray, shingle_words: int, ratio
     )
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every block that holds one of its prefix shingles, with the sets of a tile together.
-
-    Tiles differ in size, so they go to tasks in ranges with equally many rows instead of by hash.
-    """
-    members = _blocks(sets)
-    holders, _ = stage(members.selectExpr("explode(prefix) AS shingle", "block").distinct())
-    neighbours = balanced_join(holders, holders.toDF("shingle", "other"), ["shingle"]).where("block != other")
-    # What two blocks have in common is bounded by the size of a block.
-    borders = as_lookup(neighbours.groupBy("block", "other").agg(F.collect_list("shingle").alias("border")))
-    visits = members.join(borders, "block").where("arrays_overlap(prefix, border)")
-    places, size = stage(
-        members.selectExpr("set_id", "n_shared", "block", "block AS other").union(
-            visits.select("set_id", "n_shared", "block", "other")
-        ),
-        n_shingles="sum(n_shared)",
-    )
-    return (
-        sets.select("set_id", "n_copies", "n_shingles", "shared")
-        .join(as_lookup(places.drop("n_shared")), "set_id")
-        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "* EXCEPT (other)")
-        .repartitionByRange(tasks_for(sets.sparkSession, size["n_shingles"]), "low", "high")
-        .sortWithinPartitions("low", "high", "block")
-    )
-
-
-def _blocks(sets: DataFrame) -> DataFrame:
-    """``(set_id, n_shared, prefix, block)`` for the sets that share a prefix shingle with another.
-
-    Any division gives the same links, but one that keeps similar sets together needs the fewest tiles.
-    A set follows the least set that it meets in its prefix, and then that one's least. Those that arrive
-    at one anchor are hashed into blocks. Their number and size both grow with the root of the group, so
-    that many tasks share it while each set is sent to few tiles, until the blocks are full.
-    """
-    postings = sets.selectExpr("set_id", "n_shared", "explode(prefix) AS shingle")
-    meetings = postings.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count("*").alias("n_sets"))
-    followers, _ = stage(
-        postings.join(as_lookup(meetings.where("n_sets > 1").drop("n_sets")), "shingle")
-        .groupBy("set_id", "n_shared")
-        .agg(F.min("least").alias("leader"), F.collect_list("shingle").alias("prefix"))
-    )
-    anchored = followers.join(as_lookup(followers.selectExpr("leader AS anchor", "set_id AS leader")), "leader")
-    needs = f"sqrt(count(*)) / 3, count(*) / {BLOCK_SETS}, sum(n_shared) / {BLOCK_SHINGLES}"
-    n_blocks = F.expr(f"ceil(greatest({needs})) AS n_blocks")
-    members = anchored.join(as_lookup(anchored.groupBy("anchor").agg(n_blocks)), "anchor").selectExpr(
-        "set_id", "n_shared", "prefix", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
-    )
-    return stage(members)[0]
-
-
-def _join_tiles(batches: Iterable[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
-    for _, tile in groupby(rows, itemgetter("low", "high")):
-        sides = [list(side) for _, side in groupby(tile, itemgetter("block"))]
-        yield from _join_tile(sides[0], sides[-1], ratio)
-
-
-def _join_tile(stored: list[dict], probes: list[dict], ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    """For each linked set of two blocks, or of one with itself: the least set it reaches, and its links."""
-
-    def column(side: list[dict], name: str) -> np.ndarray:
-        return np.array([row[name] for row in side])
-
-    def sets(side: list[dict]) -> Sets:
-        return Sets([np.frombuffer(row["shared"], np.int64) for row in side], column(side, "n_shingles"))
-
-    def report(side: list[dict], roots: np.ndarray, n_links: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([values[n_links > 0] for values in (column(side, "set_id"), roots, n_links)], _LINKS)
-
-    links = similar_sets(sets(stored), sets(probes), ratio)
-    if stored is probes:
-        np.fill_diagonal(links, True)
-    stored_roots, probe_roots = _least_reachable(links, column(stored, "set_id"), column(probes, "set_id"))
-    if stored is probes:
-        np.fill_diagonal(links, False)
-    else:
-        yield report(probes, probe_roots, column(stored, "n_copies") @ links)
-    yield report(stored, stored_roots, links @ column(probes, "n_copies"))
-
-
-def _least_reachable(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pass the ids of a matrix's rows and columns along its links until each has the least it can get."""
-    while True:
-        columns = np.minimum(columns, np.where(links, rows[:, None], columns).min(0))
-        lowered = np.minimum(rows, np.where(links, columns, rows[:, None]).min(1))
-        if np.array_equal(lowered, rows):
-            return rows, columns
-        rows = lowered
-
-
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``(digest, first, n_links)``: the first row of each distinct set's component, and the links of one copy."""
     edges = links.where("set_id != root_id").selectExpr("set_id AS a", "root_id AS b")

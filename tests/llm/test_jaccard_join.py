@@ -5,13 +5,14 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmatch.llm import jaccard_join, jobs
+from shelfmatch.llm import jaccard_tiles, jobs, prefix_tree
 from shelfmatch.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from shelfmatch.llm.prefix_tree import Sets, similar_sets
 from tests.llm.corpus import edited, frame, in_order, prose, words
@@ -51,6 +52,15 @@ def test_tree_join_equals_comparing_all_pairs(stored, probes, threshold, spread)
     assert similar_sets(as_sets(stored), as_sets(probes), threshold).tolist() == expected
 
 
+def test_a_shared_path_is_walked_once_and_a_hopeless_subtree_not_at_all(monkeypatch):
+    edges = Mock(wraps=prefix_tree._bit_words)
+    monkeypatch.setattr(prefix_tree, "_bit_words", edges)
+    stored = Sets([np.array([*range(20), 100 + n]) for n in range(30)], np.full(30, 21))
+    probes = Sets([np.arange(10), np.arange(10, 20), np.arange(100, 130)], np.array([10, 10, 30]))
+    assert not similar_sets(stored, probes, Fraction(4, 5)).any()
+    assert [call.args[0].tolist() for call in edges.call_args_list] == [list(range(20))]
+
+
 def mixed_corpus() -> list[tuple]:
     """Near copies around the threshold, exact copies, a chain, a shared passage, and odd rows."""
     rng = random.Random(1)
@@ -70,7 +80,7 @@ def mixed_corpus() -> list[tuple]:
 
 @pytest.mark.parametrize("n, percent, block_sets", [(4, 85, 512), (5, 80, 6), (1, 50, 25)])
 def test_components_and_links_equal_brute_force(spark, monkeypatch, n, percent, block_sets):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", block_sets)
     rows = mixed_corpus()
     docs = frame(spark, rows).selectExpr("*", "1 AS block", "2 AS n_shingles", "3 AS text_hash")
     found = jaccard_components(docs, n, percent / 100, block_bytes=50_000)
@@ -95,8 +105,8 @@ def test_similarity_exactly_at_the_threshold_links(spark):
 @pytest.fixture
 def tiles(monkeypatch):
     """The tiles of each join that the test runs."""
-    made, make_tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets: made.append(make_tiles(sets)) or made[-1])
+    made, make_tiles = [], jaccard_tiles._tiles
+    monkeypatch.setattr(jaccard_tiles, "_tiles", lambda sets: made.append(make_tiles(sets)) or made[-1])
     return made
 
 
@@ -108,7 +118,7 @@ def test_copies_that_differ_in_a_word_of_their_own_are_never_compared(spark, til
 
 
 def test_a_large_group_of_near_copies_is_split_into_bounded_tiles(spark, tiles, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 40)
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 40)
     base = prose(random.Random(2), 80)
     found = jaccard_components(frame(spark, [(n, f"first{n % 20} {base} last{n // 20}") for n in range(400)]))
     assert {(row.component_id, row.n_links) for row in found.collect()} == {(0, 399)}
