@@ -47,13 +47,12 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.6),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
-# Runs that look random but are no secrets: numbers, names and paths without digits, lower-case words
-# and numbers between separators, UUIDs, placeholders and spelled-out alphabets.
+# Runs that look random but are no secrets: numbers, names without digits, paths and UUIDs (short parts
+# or plain words between separators), placeholders and spelled-out alphabets.
 ALLOW_LIST = (
     "^[0-9]+$",
     "^[^0-9]+$",
-    "^[/_-]?(?:(?:[a-z]++|[0-9]++)(?:[/_-]|$))++$",
-    "^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    "^[/_-]*+(?:(?:[A-Za-z0-9]{1,12}+|[A-Za-z]++)(?:[/_-]++|$))++$",
     "(?i:example|placeholder|0123456789|abcdefghij)",
 )
 

@@ -78,13 +78,20 @@ def test_sliding_entropy_equals_counting_each_window(spark, own):
 
 def test_a_window_finds_what_padding_hides_and_the_allow_list_spares_only_entropy(spark):
     uuid, name = "3f2b8c1e-9a47-4d60-B5E3-7C81D0F6A924", "QuickBrownFoxJumpsOverLazyDogs"
-    texts = ["x" * 200 + BASE64 + "x" * 200, name, uuid, f"{BASE64}EXAMPLE", f"token={BASE64}EXAMPLE"]
+    texts = [
+        "x" * 200 + BASE64 + "x" * 200,
+        name,
+        uuid,
+        "arm64/crypto/aes256-decrypt",
+        f"{BASE64}EXAMPLE",
+        f"token={BASE64}EXAMPLE",
+    ]
 
     def kinds(**options):
         rows = scan_secrets(frame(spark, list(enumerate(texts))), **options).collect()
         return [[span.kind for span in row.secrets] for row in rows]
 
-    assert kinds() == [["entropy_base64"], [], [], [], ["assign"]]
+    assert kinds() == [["entropy_base64"], [], [], [], [], ["assign"]]
     assert all("entropy_base64" in own for own in kinds(allow_list=()))
 
 
