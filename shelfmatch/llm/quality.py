@@ -80,20 +80,21 @@ def fit_quality_model(
     columns are ignored.
     """
     sample = _sample(docs, labels, max_rows, max_bytes)
-    examples = list(_bags(sample["text"].combine_chunks(), bucket_bits))
-    targets = np.eye(2, dtype=np.float32)[sample["label"].to_numpy()]
+    texts, targets = sample["text"].combine_chunks(), np.eye(2, dtype=np.float32)[sample["label"].to_numpy()]
     n_epochs = min(math.ceil(n_steps / max(len(sample), 1)), max_epochs)
     random = np.random.default_rng(0)
     vectors, biases = np.zeros((2**bucket_bits, n_dimensions), np.float32), np.zeros(2, np.float32)
     weights = random.normal(0, n_dimensions**-0.5, (n_dimensions, 2)).astype(np.float32)
 
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(n_epochs)])
-    for example, rate in zip(order, np.linspace(learning_rate, 0, len(order), endpoint=False, dtype=np.float32)):
-        buckets, shares = examples[example]
+    epochs = [random.permutation(len(texts)) for _ in range(n_epochs)]
+    # The n-grams of a text are many times its size, so each epoch finds them anew.
+    bags = (bag for order in epochs for bag in _bags(texts.take(order), bucket_bits))
+    rates = np.linspace(learning_rate, 0, n_epochs * len(texts), endpoint=False, dtype=np.float32)
+    for (buckets, shares), target, rate in zip(bags, targets[np.concatenate(epochs)], rates):
         own = vectors.take(buckets, axis=0)
         mean = shares @ own
         logits = mean @ weights + biases
-        step = rate * (targets[example] - np.exp(logits - np.logaddexp(*logits)))
+        step = rate * (target - np.exp(logits - np.logaddexp(*logits)))
         # Scaled so that the mean moves equally far in a short text and in a long one.
         vectors[buckets] = own + np.outer(shares / (shares @ shares), weights @ step)
         weights += np.outer(mean, step)
