@@ -28,15 +28,24 @@ REPORT_COMMANDS = {
     "mean-scores": deliveries.report_mean_scores,
     "score": deliveries.score_candidates,
     "score-all": deliveries.score_all_pairs,
-    "score-pair": deliveries.score_id_pair,
+    "score-pair": deliveries.score_id_pairs,
     "score-texts": deliveries.score_texts,
     "sweep": deliveries.report_threshold_sweep,
 }
 # The options that single commands add and pass on to their job.
 COMMAND_OPTIONS = {
     "match": {"threshold": {"type": float, "default": 0.5, "help": "least similarity (default 0.5)"}},
-    "score-pair": {"left_id": {"required": True}, "right_id": {"required": True}},
-    "score-texts": {"left_text": {"required": True}, "right_text": {"required": True}},
+    "score-pair": {
+        "left_id": {"help": "id of the left record"},
+        "right_id": {"help": "id of the right record"},
+        "pairs": {"help": "instead of two ids: text file or folder of id pairs, written like known matches"},
+    },
+    "score-texts": {
+        "left_text": {"help": "one text"},
+        "right_text": {"help": "the text to compare it with"},
+        "pairs": {"help": "instead of two texts: Parquet table of pair_id, left_text and right_text"},
+        "strict": {"action": "store_true", "help": "fail on a token that the catalogs lack"},
+    },
 }
 STREAM_JOBS = {
     "catalog-ingest": streaming.CatalogIngest,
@@ -52,6 +61,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and print the first rows of its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("shelfmatch").setLevel(logging.INFO)
     args.action(spark or get_session(args.master), args).show(args.show, truncate=60)
 
 

@@ -10,15 +10,16 @@ import json
 from dataclasses import asdict, dataclass
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import least_billionths
 from shelfmatch.operators import evaluation, text
 from shelfmatch.operators.overlap import all_pairs_similarity, indexed_similarity
 from shelfmatch.operators.reports import one_row
-from shelfmatch.operators.similarity import PAIR, similarity_join, text_pair_similarity
-from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, VectorSpace, apply_dictionary
+from shelfmatch.operators.scaling import as_lookup
+from shelfmatch.operators.similarity import PAIR, score_pairs, similarity_join, text_pair_similarity
+from shelfmatch.operators.vectors import IN_BOTH_CATALOGS, VectorSpace, apply_dictionary, fit_vectors
 from shelfmatch.operators.weighting import Dictionary, idf_histogram, inverse_document_frequencies
 from shelfmatch.sources import lines
 from shelfmatch.sources.scratch import materialize, output_folder, set_aside, warn_about
@@ -94,33 +95,68 @@ def score_candidates(spark: SparkSession, delivery: Delivery, output_dir: str |
 
 
 def score_all_pairs(spark: SparkSession, delivery: Delivery, output_dir: str | None = None) -> DataFrame:
-    """Score every left record against every right one, zeros included. Meant for a small left catalog."""
+    """Score every left line against every right one, zeros included. Meant for a small left catalog.
+
+    Lines that repeat an id are each scored on their own text, so an id pair can come several times.
+    """
     parsed = _parse_catalogs(spark, delivery)
     _quarantine(_rejected(parsed), output_folder(spark, output_dir, "score_all_pairs"))
-    left, right, _ = _vectors(parsed, delivery)
+    left, right, _ = fit_vectors(_corpus(parsed, delivery).drop("line"))
     return all_pairs_similarity(left, right)
 
 
-def score_id_pair(
-    spark: SparkSession, delivery: Delivery, output_dir: str | None = None, *, left_id: str, right_id: str
+def score_id_pairs(
+    spark: SparkSession,
+    delivery: Delivery,
+    output_dir: str | None = None,
+    *,
+    left_id: str | None = None,
+    right_id: str | None = None,
+    pairs: str | None = None,
 ) -> DataFrame:
-    """Score one left record against one right record. An unknown id gives no row."""
+    """Score one pair of ids, or each distinct pair in text files of pairs.
+
+    ``pairs`` is the path of files that are written like those of known matches. An unknown id gives no row.
+    """
+    _require_one_or_many(left_id, right_id, pairs)
     parsed = _parse_catalogs(spark, delivery)
-    _quarantine(_rejected(parsed), output_folder(spark, output_dir, "score_id_pair"))
-    is_asked_for = F.col("id") == F.when(F.col("side") == "left", left_id).otherwise(right_id)
-    left, right, _ = _vectors(parsed, delivery, is_asked_for)
-    return all_pairs_similarity(left, right)
+    if pairs is None:
+        requests, rejected = _constant_row(spark, left_id=left_id, right_id=right_id), _rejected(parsed)
+    else:
+        pair_lines = _read_gold(spark, pairs, delivery.gold_header).withColumn("side", F.lit("pairs"))
+        requests, rejected = materialize(_gold_pairs(pair_lines)), _rejected(parsed, pair_lines)
+    _quarantine(rejected, output_folder(spark, output_dir, "score_id_pairs"))
+    asked_for = requests.selectExpr("stack(2, 'left', left_id, 'right', right_id) AS (side, id)").distinct()
+    left, right, _ = _vectors(parsed, delivery, only=asked_for)
+    return score_pairs(requests, left, right).drop("n_shared")
 
 
 def score_texts(
-    spark: SparkSession, delivery: Delivery, output_dir: str | None = None, *, left_text: str, right_text: str
+    spark: SparkSession,
+    delivery: Delivery,
+    output_dir: str | None = None,
+    *,
+    left_text: str | None = None,
+    right_text: str | None = None,
+    pairs: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Score two free texts with the catalogs' dictionary. Tokens that it lacks are dropped and counted."""
+    """Score two free texts, or each row of a table of text pairs, with the catalogs' dictionary.
+
+    ``pairs`` is the path of a Parquet table of ``(pair_id, left_text, right_text)``. Tokens that the dictionary
+    lacks are dropped and counted in ``n_unknown``, or with ``strict`` fail the job.
+    """
+    _require_one_or_many(left_text, right_text, pairs)
     parsed = _parse_catalogs(spark, delivery)
     _quarantine(_rejected(parsed), output_folder(spark, output_dir, "score_texts"))
     idf = Dictionary.fit(_corpus(parsed, delivery)).lookup("token", "idf")
-    pair = one_row(spark).select(*map(F.lit, (0, left_text, right_text))).toDF("pair_id", "left_text", "right_text")
-    return text_pair_similarity(pair, idf, _stopwords(spark, delivery), on_unknown="drop").drop("pair_id")
+
+    def score(texts: DataFrame) -> DataFrame:
+        return text_pair_similarity(texts, idf, _stopwords(spark, delivery), "fail" if strict else "drop")
+
+    if pairs is None:
+        return score(_constant_row(spark, pair_id=0, left_text=left_text, right_text=right_text)).drop("pair_id")
+    return score(spark.read.parquet(pairs))
 
 
 def report_threshold_sweep(
@@ -163,6 +199,15 @@ def match_catalogs(
     return spark.read.parquet(matches)
 
 
+def _require_one_or_many(left: str | None, right: str | None, pairs: str | None) -> None:
+    if any((value is None) == (pairs is None) for value in (left, right)):
+        raise ValueError("give either a left and a right value, or a path of pairs")
+
+
+def _constant_row(spark: SparkSession, **values: object) -> DataFrame:
+    return materialize(one_row(spark).select(*(F.lit(value).alias(name) for name, value in values.items())))
+
+
 def _claim_folder(spark: SparkSession, output_dir: str, delivery: Delivery, threshold: float) -> None:
     """Note in a new output folder which run it belongs to, or check the note of a used one."""
     digests = [lines.digest(spark, path) for path in (delivery.left, delivery.right, delivery.stop_words) if path]
@@ -213,11 +258,13 @@ def _corpus(parsed: DataFrame, delivery: Delivery) -> DataFrame:
     return text.tokenize(lines.data_lines(parsed), stopwords).select("side", "id", "line", "tokens")
 
 
-def _vectors(parsed: DataFrame, delivery: Delivery, only: Column | str = "true") -> VectorSpace:
+def _vectors(parsed: DataFrame, delivery: Delivery, only: DataFrame | None = None) -> VectorSpace:
     """Every data line counts for the dictionary. Of the lines of one id, the greatest is scored.
 
-    Files have no order, so this picks the same line however the delivery is split.
+    Files have no order, so this picks the same line however the delivery is split. ``only`` may list the
+    distinct ``(side, id)`` that need a vector.
     """
     corpus = materialize(_corpus(parsed, delivery))
-    scored = text.latest_rows(corpus.where(only), ["side", "id"], order="line").drop("line")
+    needed = corpus if only is None else corpus.join(as_lookup(only), ["side", "id"], "left_semi")
+    scored = text.latest_rows(needed, ["side", "id"], order="line").drop("line")
     return apply_dictionary(scored, Dictionary.fit(corpus), IN_BOTH_CATALOGS)

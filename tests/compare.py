@@ -50,6 +50,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)
     ]
     if keys:
+        keys += [(field.name, "ascending") for field in expected.schema if pa.types.is_floating(field.type)]
         actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name, got, wanted in zip(expected.column_names, actual.columns, expected.columns):
         if pa.types.is_list(wanted.type):

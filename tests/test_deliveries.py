@@ -12,7 +12,7 @@ from shelfmatch import cli
 from shelfmatch.plans import deliveries
 from shelfmatch.plans.deliveries import Delivery
 from tests.compare import rows_of, scores_of
-from tests.samples import SHOP_GOLD, SHOP_LEFT, SHOP_RIGHT, SHOP_SCORES, SHOP_STOP_WORDS
+from tests.samples import SHOP_GOLD, SHOP_LEFT, SHOP_RIGHT, SHOP_SCORES, SHOP_STOP_WORDS, frame
 
 REJECTED = [("gold", "1.csv", "a1;b1"), ("left", "1.csv", '"a7","cut'), ("right", "2.csv", "")]
 
@@ -107,17 +107,50 @@ def test_score_all_includes_zeros(command):
     assert scores_of(command("score-all")("result")) == pytest.approx(expected)
 
 
+def test_score_all_scores_each_line_of_a_repeated_id(delivery, command):
+    Path(delivery.left, "2.csv").write_text('"a1","Chess trainer",,,5\n' * 2)
+    scores = command("score-all")("result")
+    assert scores.count() == 6 * 3
+    assert rows_of(scores.where("left_id = 'a1' AND right_id = 'b3'"), "similarity") == [
+        (pytest.approx(score),) for score in (0, 1, 1)
+    ]
+
+
 @pytest.mark.parametrize("right_id, expected", [("b1", [0.341121146]), ("b3", [0]), ("unknown", [])])
 def test_score_pair(command, right_id, expected):
     result = command("score-pair", "--left-id", "a2", "--right-id", right_id)("result")
     assert rows_of(result) == [("a2", right_id, pytest.approx(score)) for score in expected]
 
 
+def test_score_a_file_of_pairs(delivery, command):
+    table = command("score-pair", "--pairs", delivery.gold)
+    assert scores_of(table("result")) == pytest.approx({pair: SHOP_SCORES.get(pair, 0) for pair in SHOP_GOLD[:3]})
+    assert rows_of(table("quarantine").where("source = 'pairs'"), "line") == [("a1;b1",)]
+
+
+@pytest.mark.parametrize("options", [[], ["--left-id", "a1"], ["--right-id", "b1", "--pairs", "pairs.csv"]])
+def test_score_pair_takes_two_ids_or_a_path(command, options):
+    with pytest.raises(ValueError, match="either"):
+        command("score-pair", *options)
+
+
 def test_score_texts(command):
     result = command("score-texts", "--left-text", "The photo photo album", "--right-text", "new Album maker")("result")
     assert rows_of(result) == [(1, pytest.approx(SHOP_SCORES["a2", "b2"]))]
 
 
+def test_score_a_table_of_texts(spark, tmp_path, command):
+    rows = [(1, "The photo photo album", "Album maker"), (2, None, "chess")]
+    frame(spark, rows, "pair_id long, left_text string, right_text string").write.parquet(f"{tmp_path}/texts")
+    result = command("score-texts", "--pairs", f"{tmp_path}/texts", "--strict")("result")
+    assert rows_of(result) == [(1, 0, pytest.approx(SHOP_SCORES["a2", "b2"])), (2, 0, 0)]
+
+
+def test_strict_scoring_fails_on_an_unknown_token(command):
+    with pytest.raises(SparkRuntimeException, match="not in the dictionary: new"):
+        command("score-texts", "--left-text", "album", "--right-text", "the new album", "--strict")
+
+
 def test_lines_are_read_once(spark, delivery):
     parsed = deliveries._parse_catalogs(spark, delivery)
     Path(delivery.left, "1.csv").write_text("")
