@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import BILLION
+from shelfmatch.operators.bridges import find_bridges
 from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.reports import each
 from shelfmatch.operators.scaling import as_lookup
-from shelfmatch.operators.similarity import record_numbers, similar_vectors
+from shelfmatch.operators.similarity import PAIR, record_numbers, record_pairs, similar_vectors
 from shelfmatch.operators.vectors import VectorSpace
 from shelfmatch.sources.scratch import materialize
 
@@ -35,6 +36,32 @@ def cluster_records(space: VectorSpace, min_similarity: float) -> DataFrame:
     return records.join(as_lookup(names), "cluster").drop("cluster")
 
 
+def bridging_matches(space: VectorSpace, min_similarity: float) -> DataFrame:
+    """The matches whose records no other chain of matches connects, with ``n_with_left`` and ``n_with_right``.
+
+    These count the records that stay with either end when the match is removed. The graph has one node per
+    distinct vector, weighing its copies. The copies of a vector close a cycle between any two partners, so their
+    matches are bridges only if they have a single partner, and then each copy hangs on its own match.
+    """
+    left, right, _ = space
+    edges = similar_vectors(left, right, min_similarity).selectExpr(
+        "left_vector AS a", "right_vector AS b", "left_copies AS a_weight", "right_copies AS b_weight", "similarity"
+    )
+    bridges = (
+        find_bridges(materialize(edges))
+        .where("(a_weight = 1 AND b_weight IN (1, with_b)) OR (b_weight = 1 AND a_weight = with_a)")
+        .selectExpr(
+            "a AS left_vector",
+            "b AS right_vector",
+            "similarity",
+            "with_a - a_weight + b_weight AS n_with_left",
+            "with_b - b_weight + a_weight AS n_with_right",
+        )
+    )
+    sizes = ("n_with_left", "n_with_right")
+    return record_pairs(bridges, left, right, *sizes).select(*PAIR, "similarity", *sizes)
+
+
 def merge_clusters(members: DataFrame) -> DataFrame:
     """One product per cluster: members per side, their longest title and their commonest manufacturer.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions.text import usable_price
 from shelfmatch.operators import explanations
 from shelfmatch.operators.assignment import heaviest_links
-from shelfmatch.operators.entities import cluster_records, merge_clusters
+from shelfmatch.operators.entities import bridging_matches, cluster_records, merge_clusters
 from shelfmatch.operators.neighbours import link_records, mutual_best, nearest_records
 from shelfmatch.operators.offers import compare_prices
 from shelfmatch.operators.one_to_one import greedy_links
@@ -87,6 +87,11 @@ def entity_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return clustered.select("side", "id", "cluster_id", "cluster_size")
 
 
+def cluster_bridges(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Find the matches that alone hold an entity together, and how many records hang on each, for review."""
+    return bridging_matches(Catalogs(spark, data_dir).vectors(), threshold)
+
+
 def merged_entities(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, output_dir: str | None = None
 ) -> DataFrame:

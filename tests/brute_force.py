@@ -66,3 +66,9 @@ def distances(edges: list[tuple], start: object) -> dict[object, int]:
                 found[neighbour] = found[node] + 1
                 queue.append(neighbour)
     return found
+
+
+def bridges(edges: list[tuple]) -> list[tuple]:
+    """Each edge without which its ends are not connected, with the nodes that stay with either end."""
+    removed = ((edge, *(distances([other for other in edges if other != edge], end) for end in edge)) for edge in edges)
+    return [(edge, with_a, with_b) for edge, with_a, with_b in removed if edge[1] not in with_a]
