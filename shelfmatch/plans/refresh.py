@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.operators.changes import StoredCatalog, StoredDictionary, StoredMatches
+from shelfmatch.operators.entity_changes import StoredEntities, compare_mappings
 from shelfmatch.operators.similarity import PAIR
 from shelfmatch.operators.text import latest_rows, to_records
 from shelfmatch.operators.vectors import ANY_TERM
@@ -53,6 +54,18 @@ def match_table_refresh(
     return before.join(after, PAIR, "full").selectExpr("*", f"{status} AS status")
 
 
+def entity_table_refresh(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, output_dir: str | None = None
+) -> DataFrame:
+    """Update the stored mapping from records to entities, and report which entities split or merged."""
+    output_dir = output_folder(spark, output_dir, "entity_table_refresh")
+    catalogs = Catalogs(spark, data_dir)
+    space = catalogs.vectors(keep=ANY_TERM)
+    entities = StoredEntities(spark, f"{output_dir}/entities", space, catalogs.stopwords, threshold)
+    entities.follow(_updated_catalog(spark, data_dir, output_dir))
+    return compare_mappings(entities.read(up_to=0), entities.read())
+
+
 def _updated_catalog(spark: SparkSession, data_dir: str, output_dir: str, n_batches: int = 1) -> StoredCatalog:
     catalog = StoredCatalog(spark, f"{output_dir}/catalog")
     catalog.create(latest_rows(read_table(spark, data_dir, "right_products")))
