@@ -45,6 +45,33 @@ def token_variants(corpus: DataFrame, gold: DataFrame, min_together: int = 2, mi
     )
 
 
+def abbreviations(variants: DataFrame) -> DataFrame:
+    """``(token, spelled_out)`` for the variants whose ``right_token`` is their ``left_token`` with characters deleted.
+
+    A token that shortens several words stands for that of its strongest variant. Ties go to the least word.
+    """
+    n_found = "aggregate(split(left_token, ''), 0, (n, letter) -> n + int(substr(right_token, n + 1, 1) = letter))"
+    return (
+        variants.where(f"{n_found} = length(right_token)")
+        .groupBy(F.expr("right_token AS token"))
+        .agg(F.expr("min(struct(-strength, left_token)).left_token AS spelled_out"))
+    )
+
+
+def spell_out(corpus: DataFrame, known: DataFrame) -> DataFrame:
+    """Replace each ``(token, spelled_out)`` of ``known`` in the ``tokens`` of every record, once and in no set order.
+
+    The other columns of ``corpus`` must tell its records apart.
+    """
+    labels = [name for name in corpus.columns if name != "tokens"]
+    return (
+        corpus.selectExpr(*labels, "explode_outer(tokens) AS token")
+        .join(as_lookup(known), "token", "left")
+        .groupBy(*labels)
+        .agg(F.expr("collect_list(coalesce(spelled_out, token)) AS tokens"))
+    )
+
+
 def predict_labels(training: DataFrame, records: DataFrame) -> DataFrame:
     """``(id, predicted)`` for ``(id, tokens)`` records, learned from ``(label, tokens)`` rows.
 

@@ -147,6 +147,14 @@ def confusion_at(labelled: DataFrame, threshold: float, by: Sequence[str] = ())
     )
 
 
+def confusion_of(matches: DataFrame, gold: DataFrame) -> DataFrame:
+    """``tp``, ``fp`` and ``fn`` of distinct matches whose ``is_gold`` says if ``gold`` holds them."""
+    both = matches.select("is_gold").union(gold.selectExpr("boolean(NULL)"))
+    return both.selectExpr(
+        "count_if(is_gold) AS tp", "count_if(NOT is_gold) AS fp", "count_if(is_gold IS NULL) - count_if(is_gold) AS fn"
+    )
+
+
 def precision_recall(confusion: DataFrame) -> DataFrame:
     """Add ``precision``, ``recall`` and their harmonic mean ``f_measure``, each null where undefined."""
     return confusion.selectExpr(

@@ -6,15 +6,12 @@ import numpy as np
 import pytest
 
 from shelfmatch.learning.features import field_cosines
+from shelfmatch.learning.tokens import abbreviations
 from shelfmatch.plans import approximate, corpus, linking, models, refresh, scoring, sql
 from shelfmatch.plans.catalogs import Catalogs
 from tests import brute_force
 from tests.compare import rows_of, run_sql, scores_of
-from tests.samples import at, update, write_tables
-
-
-def products(**titles: str) -> list[tuple]:
-    return [(n, key, title, None, None, None) for n, (key, title) in enumerate(titles.items())]
+from tests.samples import at, frame, products, update, write_tables
 
 
 def exact(query: str, data_dir: str):
@@ -98,3 +95,22 @@ def test_product_groups_keep_known_matches_together(spark, folders):
     assert group.notna().sum() == len(exact("FROM corpus WHERE len(tokens) > 0", folders["sample"]))
     assert group.value_counts(normalize=True).max() < 0.2
     assert np.mean([group["left", a] == group["right", b] for a, b in gold.itertuples(index=False)]) > 0.5
+
+
+def test_abbreviations_are_learned_without_the_held_out_pairs_and_judged_on_them(spark, tmp_path):
+    left = products(
+        a="professional lamp", b="professional desk", c="professional rug", d="deluxe pen", e="mug", f="deluxe pad"
+    )
+    right = products(a="pro lamp", b="pro desk", c="pro rug", d="dlx pen", e="mug", f="dlx pad")
+    gold = [(key, key) for key in "aabcddef"] + [("a", "gone"), ("a", None)]
+    data_dir = write_tables(tmp_path / "tables", left_products=left, right_products=right, gold_pairs=gold)
+    matches = models.variant_similarity_join(spark, data_dir, threshold=0.9, output_dir=str(tmp_path))
+    assert rows_of(matches) == [(key, key, pytest.approx(1), key == "a", True) for key in "abce"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/abbreviations")) == [("pro", "professional")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/held_out_quality")) == [pytest.approx((1, 0, 2, 1, 1 / 3, 1 / 2))]
+
+
+def test_an_abbreviation_keeps_the_order_of_letters_and_stands_for_its_strongest_word(spark):
+    rows = [("standard", "std", 0.6), ("studio", "std", 0.9), ("stand", "std", 0.9), ("deluxe", "xl", 1.0)]
+    variants = frame(spark, [*rows, ("pro", "proo", 1.0)], "left_token string, right_token string, strength double")
+    assert rows_of(abbreviations(variants)) == [("std", "stand")]

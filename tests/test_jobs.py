@@ -52,6 +52,8 @@ def test_paths_for_huge_tables_give_the_same_results(spark, folders, low_limits)
         "quality_by_manufacturer",
         "cluster_quality",
         "match_table_refresh",
+        "entity_table_refresh",
+        "variant_similarity_join",
     ]
     finished = run_together({job: partial(TABLE_JOBS[job], spark, folders["awkward"]) for job in jobs})
     for job, result in finished.items():
