@@ -12,6 +12,7 @@ The result is exact up to collisions of 56-bit shingle hashes within a pair of d
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import binary_column, list_column, mix, offsets_of, ranges, sort_each, sums
 from shelfmatch.llm.counting import BLOCK_BYTES, TextBlocks
-from shelfmatch.llm.jaccard_tiles import link_sets
+from shelfmatch.llm.jaccard_tiles import components_of, connect_sets, link_sets
 from shelfmatch.llm.words import spaced_words
-from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.scaling import as_lookup, top_per_group
 from shelfmatch.sources.scratch import stage
 
+_Join = Callable[[DataFrame, Fraction], DataFrame]
 _SETS = (
     "doc_id long, text_hash long, n_shingles long, set_id long, digest binary, "
     "n_shared long, prefix array<long>, shared binary"
@@ -50,7 +51,7 @@ def jaccard_components(
     with a null id links like any other, but gives no component its id. An empty table gives an empty
     result, and other columns are ignored.
     """
-    rows = _linked_rows(docs, shingle_words, threshold, block_bytes)
+    rows = _linked_rows(docs, shingle_words, threshold, block_bytes, link_sets)
     return rows.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -61,8 +62,10 @@ def drop_near_duplicates(
 
     It is the row with the least id. Null ids come last, and rows with equal ids are ranked by their
     content, so every run keeps the same one. Rows without words are no duplicates and all stay.
+
+    No links are counted here, so the near copies of a large group are compared only until they are connected.
     """
-    linked = _linked_rows(docs, shingle_words, threshold, block_bytes).where("n_links > 0")
+    linked = _linked_rows(docs, shingle_words, threshold, block_bytes, connect_sets).where("n_links > 0")
     counted = linked.groupBy("doc_id", "text_hash", "is_first").count()
     affected, size = stage(counted.where("NOT is_first OR count > 1"), n_repeated="count_if(is_first)")
     rows = docs.select(F.struct("*").alias("row"))
@@ -74,7 +77,7 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _linked_rows(docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> DataFrame:
+def _linked_rows(docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int, join: _Join) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -92,7 +95,7 @@ def _linked_rows(docs: DataFrame, shingle_words: int, threshold: float, block_by
         )
     )
     sets = candidates.where("n_shared > 0").join(as_lookup(classes.select("set_id", "n_copies")), "set_id")
-    links, _ = stage(link_sets(sets, ratio))
+    links, _ = stage(join(sets, ratio))
 
     own = ["doc_id", "text_hash", "n_shingles"]
     alone = rows.where("digest IS NULL").selectExpr(*own, "doc_id AS component_id", "0L AS n_links", "true AS is_first")
@@ -158,9 +161,7 @@ def _ordered_sets(block: pa.Table, totals: np.ndarray, shingle_words: int, ratio
 
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``(digest, first, n_links)``: the first row of each distinct set's component, and the links of one copy."""
-    edges = links.where("set_id != root_id").selectExpr("set_id AS a", "root_id AS b")
-    components = connected_components(edges).toDF("set_id", "component")
-    linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(components, "set_id")
+    linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(components_of(links), "set_id")
     classes = classes.join(as_lookup(linked), "set_id", "left").selectExpr(
         "digest", "first", "coalesce(component, set_id) AS component", "coalesce(n_links, 0) + n_copies - 1 AS n_links"
     )

@@ -3,6 +3,9 @@
 The sets are put into *blocks*, similar ones together. Two blocks that share a prefix shingle form a
 *tile*, so that every possible link lies in exactly one tile. A tile is joined through a prefix tree. It
 reports no pairs, only each set's number of links and one edge that keeps it connected.
+
+Counting all links of a group takes a tile for every two of its blocks. Only connecting it does not,
+because sets that are already connected need not meet.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmatch.llm.prefix_tree import Sets, similar_sets
+from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for
 from shelfmatch.sources.scratch import stage
 
@@ -30,6 +34,7 @@ BLOCK_SHINGLES = 1_000_000
 # A group is cut into at most this many blocks just so that more tasks can share it.
 SHARED_BLOCKS = 17
 
+_BLOCK = "xxhash64(anchor, is_settled, part)"
 _LINKS = pa.schema({"set_id": pa.int64(), "root_id": pa.int64(), "n_links": pa.int64()})
 
 
@@ -39,42 +44,39 @@ def link_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     A set has a ``set_id``, ``n_copies`` and ``n_shingles``. ``shared`` packs those ``n_shared`` shingles that
     others hold too, ascending, and ``prefix`` lists the ones of which a similar set's prefix must have one.
     """
-    return _tiles(sets).mapInArrow(partial(_join_tiles, ratio=ratio), from_arrow_schema(_LINKS))
+    members, _ = _blocks(_anchored(sets))
+    return _all_links(sets, members, ratio)
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every block that holds one of its prefix shingles, with the sets of a tile together.
+def connect_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Rows like those of ``link_sets`` that give the same components. Their ``n_links`` is no exact count.
 
-    Tiles differ in size, so they go to tasks in ranges with equally many rows instead of by hash.
+    The blocks of a large group first meet only their neighbours in a binary tree, which is linear work.
+    Each large component that this connects gets blocks of its own, and these meet all others but not each other.
     """
-    members = _blocks(sets)
-    holders, _ = stage(members.selectExpr("explode(prefix) AS shingle", "block").distinct())
-    neighbours = balanced_join(holders, holders.toDF("shingle", "other"), ["shingle"]).where("block != other")
-    # What two blocks have in common is bounded by the size of a block.
-    borders = as_lookup(neighbours.groupBy("block", "other").agg(F.collect_list("shingle").alias("border")))
-    visits = members.join(borders, "block").where("arrays_overlap(prefix, border)")
-    places, size = stage(
-        members.selectExpr("set_id", "n_shared", "block", "block AS other").union(
-            visits.select("set_id", "n_shared", "block", "other")
-        ),
-        n_shingles="sum(n_shared)",
-    )
-    return (
-        sets.select("set_id", "n_copies", "n_shingles", "shared")
-        .join(as_lookup(places.drop("n_shared")), "set_id")
-        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "* EXCEPT (other)")
-        .repartitionByRange(tasks_for(sets.sparkSession, size["n_shingles"]), "low", "high")
-        .sortWithinPartitions("low", "high", "block")
-    )
+    members, most_blocks = _blocks(_anchored(sets))
+    if most_blocks <= SHARED_BLOCKS:
+        return _all_links(sets, members, ratio)
+    early, _ = stage(_links_at(sets, _along_tree(members.where(f"n_blocks > {SHARED_BLOCKS}")), ratio))
+    components = components_of(early)
+    large = components.groupBy("component").count().where(f"count > {BLOCK_SETS}")
+    settled = as_lookup(components.join(as_lookup(large), "component", "left_semi"))
+    group = "coalesce(component, anchor) AS anchor", "component IS NOT NULL AS is_settled"
+    members, _ = _blocks(members.join(settled, "set_id", "left").selectExpr("set_id", "n_shared", "prefix", *group))
+    places = _at_home(members.where("NOT is_settled")).union(_visits(members, _unconnected_neighbours(members)))
+    return early.union(_links_at(sets, places, ratio))
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """``(set_id, n_shared, prefix, block)`` for the sets that share a prefix shingle with another.
+def components_of(links: DataFrame) -> DataFrame:
+    """``(set_id, component)`` for the sets that have a link."""
+    edges = links.where("set_id != root_id").selectExpr("set_id AS a", "root_id AS b")
+    return connected_components(edges).toDF("set_id", "component")
 
-    Any division gives the same links, but one that keeps similar sets together needs the fewest tiles.
-    A set follows the least set that it meets in its prefix, and then that one's least. Those that arrive
-    at one anchor are hashed into blocks. Each is then sent to one tile per block, so a group gets
-    enough blocks to occupy many tasks, and more only when they are full.
+
+def _anchored(sets: DataFrame) -> DataFrame:
+    """The sets that share a ``prefix`` shingle with another, and an ``anchor`` that similar ones mostly agree on.
+
+    A set follows the least set that it meets in its prefix, and then that one's least.
     """
     postings = sets.selectExpr("set_id", "n_shared", "explode(prefix) AS shingle")
     meetings = postings.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count("*").alias("n_sets"))
@@ -83,13 +85,83 @@ def _blocks(sets: DataFrame) -> DataFrame:
         .groupBy("set_id", "n_shared")
         .agg(F.min("least").alias("leader"), F.collect_list("shingle").alias("prefix"))
     )
-    anchored = followers.join(as_lookup(followers.selectExpr("leader AS anchor", "set_id AS leader")), "leader")
+    anchors = as_lookup(followers.selectExpr("leader AS anchor", "set_id AS leader"))
+    return followers.join(anchors, "leader").selectExpr("* EXCEPT (leader)", "false AS is_settled")
+
+
+def _blocks(anchored: DataFrame) -> tuple[DataFrame, int]:
+    """Each set with its ``block``, which is one ``part`` of its anchor's ``n_blocks``, and the most blocks of any.
+
+    Any division gives the same links, but one that keeps similar sets together needs the fewest tiles.
+    A set is sent to one tile per block, so a group gets enough blocks to occupy many tasks, and more only
+    when they are full. Sets that are settled, or known to be connected with their anchor, stay apart.
+    """
     needs = f"least(sqrt(count(*)) / 3, {SHARED_BLOCKS}), count(*) / {BLOCK_SETS}, sum(n_shared) / {BLOCK_SHINGLES}"
-    n_blocks = F.expr(f"ceil(greatest({needs})) AS n_blocks")
-    members = anchored.join(as_lookup(anchored.groupBy("anchor").agg(n_blocks)), "anchor").selectExpr(
-        "set_id", "n_shared", "prefix", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
+    groups = anchored.groupBy("anchor", "is_settled").agg(F.expr(f"ceil(greatest({needs})) AS n_blocks"))
+    members, size = stage(
+        anchored.join(as_lookup(groups), ["anchor", "is_settled"])
+        .selectExpr("*", "pmod(xxhash64(set_id), n_blocks) AS part")
+        .selectExpr("*", f"{_BLOCK} AS block"),
+        most_blocks="max(n_blocks)",
+    )
+    return members, size["most_blocks"]
+
+
+def _all_links(sets: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
+    holders, _ = stage(members.selectExpr("explode(prefix) AS shingle", "block").distinct())
+    neighbours = balanced_join(holders, holders.toDF("shingle", "other"), ["shingle"]).where("block != other")
+    return _links_at(sets, _at_home(members).union(_visits(members, neighbours)), ratio)
+
+
+def _unconnected_neighbours(members: DataFrame) -> DataFrame:
+    """Each prefix ``shingle`` that a ``block`` shares with an ``other``, unless both are settled in one component.
+
+    Such blocks are one family. Families are paired first, so that the pairs within one are never formed.
+    """
+    held = members.selectExpr("explode(prefix) AS shingle", "if(is_settled, anchor, block) AS family", "block")
+    holders, _ = stage(held.distinct())
+    others = holders.toDF("shingle", "other_family", "other")
+    families, _ = stage(others.drop("other").distinct())
+    strangers, _ = stage(balanced_join(holders, families, ["shingle"]).where("family != other_family"))
+    return balanced_join(strangers, others, ["shingle", "other_family"])
+
+
+def _at_home(members: DataFrame) -> DataFrame:
+    return members.selectExpr("set_id", "n_shared", "block", "block AS other")
+
+
+def _visits(members: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each set once for every ``other`` block among its neighbours that holds one of its prefix shingles."""
+    # What two blocks have in common is bounded by the size of a block.
+    borders = as_lookup(neighbours.groupBy("block", "other").agg(F.collect_list("shingle").alias("border")))
+    visits = members.join(borders, "block").where("arrays_overlap(prefix, border)")
+    return visits.select("set_id", "n_shared", "block", "other")
+
+
+def _along_tree(members: DataFrame) -> DataFrame:
+    """Each set once for its own block, and for that block's parent and children among its anchor's blocks."""
+    near = "explode(array_distinct(array(part, part DIV 2, 2 * part, 2 * part + 1))) AS part"
+    parts = members.selectExpr("* EXCEPT (part)", near).where("part < n_blocks")
+    return parts.selectExpr("set_id", "n_shared", "block", f"{_BLOCK} AS other")
+
+
+def _links_at(sets: DataFrame, places: DataFrame, ratio: Fraction) -> DataFrame:
+    return _tiles(sets, places).mapInArrow(partial(_join_tiles, ratio=ratio), from_arrow_schema(_LINKS))
+
+
+def _tiles(sets: DataFrame, places: DataFrame) -> DataFrame:
+    """Each set once for each of its ``(block, other)`` places, with the sets of a tile together.
+
+    Tiles differ in size, so they go to tasks in ranges with equally many rows instead of by hash.
+    """
+    places, size = stage(places, n_shingles="sum(n_shared)")
+    return (
+        sets.select("set_id", "n_copies", "n_shingles", "shared")
+        .join(as_lookup(places.drop("n_shared")), "set_id")
+        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "* EXCEPT (other)")
+        .repartitionByRange(tasks_for(sets.sparkSession, size["n_shingles"]), "low", "high")
+        .sortWithinPartitions("low", "high", "block")
     )
-    return stage(members)[0]
 
 
 def _join_tiles(batches: Iterable[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,7 @@ def test_similarity_exactly_at_the_threshold_links(spark):
 def tiles(monkeypatch):
     """The tiles of each join that the test runs."""
     made, make_tiles = [], jaccard_tiles._tiles
-    monkeypatch.setattr(jaccard_tiles, "_tiles", lambda sets: made.append(make_tiles(sets)) or made[-1])
+    monkeypatch.setattr(jaccard_tiles, "_tiles", lambda *given: made.append(make_tiles(*given)) or made[-1])
     return made
 
 
@@ -139,3 +139,24 @@ def test_one_row_of_each_group_stays(spark):
     found = drop_near_duplicates(frame(spark, dropped + kept, "doc_id long, text string, row string"))
     assert found.columns == ["doc_id", "text", "row"]
     assert in_order(found.collect()) == in_order(kept)
+
+
+def test_dropping_a_large_group_takes_tiles_in_proportion_to_it(spark, tiles, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 20)
+    base = prose(random.Random(2), 80)
+    found = drop_near_duplicates(frame(spark, [(n, f"first{n % 30} {base} last{n // 30}") for n in range(900)]))
+    assert [row.doc_id for row in found.collect()] == [0]
+    assert sum(own.count() for own in tiles) <= 4 * 900
+
+
+@pytest.mark.parametrize("n, percent, block_sets", [(5, 80, 6), (4, 85, 2)])
+def test_dropping_loses_no_link_between_groups_that_were_connected_early(
+    spark, tiles, monkeypatch, n, percent, block_sets
+):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(jaccard_tiles, "SHARED_BLOCKS", 2)
+    rows = list(enumerate(text for _, text in mixed_corpus()))
+    found = drop_near_duplicates(frame(spark, rows), n, percent / 100)
+    firsts = {component for _, _, component, _ in brute_force(rows, n, percent)}
+    assert sorted(row.doc_id for row in found.collect()) == sorted(firsts)
+    assert [own.isEmpty() for own in tiles] == [False, False]
