@@ -44,7 +44,7 @@ def link_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     A set has a ``set_id``, ``n_copies`` and ``n_shingles``. ``shared`` packs those ``n_shared`` shingles that
     others hold too, ascending, and ``prefix`` lists the ones of which a similar set's prefix must have one.
     """
-    members, _ = _blocks(_anchored(sets))
+    members, _ = _blocks(_anchored(sets, ratio))
     return _all_links(sets, members, ratio)
 
 
@@ -54,7 +54,7 @@ def connect_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     The blocks of a large group first meet only their neighbours in a binary tree, which is linear work.
     Each large component that this connects gets blocks of its own, and these meet all others but not each other.
     """
-    members, most_blocks = _blocks(_anchored(sets))
+    members, most_blocks = _blocks(_anchored(sets, ratio))
     if most_blocks <= SHARED_BLOCKS:
         return _all_links(sets, members, ratio)
     early, _ = stage(_links_at(sets, _along_tree(members.where(f"n_blocks > {SHARED_BLOCKS}")), ratio))
@@ -73,20 +73,28 @@ def components_of(links: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("set_id", "component")
 
 
-def _anchored(sets: DataFrame) -> DataFrame:
-    """The sets that share a ``prefix`` shingle with another, and an ``anchor`` that similar ones mostly agree on.
+def _anchored(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The sets that may link through a ``prefix`` shingle, and an ``anchor`` that similar ones mostly agree on.
 
-    A set follows the least set that it meets in its prefix, and then that one's least.
+    Two sets have no more in common than either has left from their first common shingle on. So a shingle
+    leaves a prefix if that rest is too short even for the smallest set that holds it. Through the other
+    shingles, a set follows the least set that it meets, and then that one's least.
     """
-    postings = sets.selectExpr("set_id", "n_shared", "explode(prefix) AS shingle")
-    meetings = postings.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count("*").alias("n_sets"))
+    postings = sets.selectExpr("set_id", "n_shingles", "n_shared", "posexplode(prefix) AS (place, shingle)")
+    meetings = postings.groupBy("shingle").agg(
+        F.min("set_id").alias("least"), F.min("n_shingles").alias("least_size"), F.count("*").alias("n_sets")
+    )
+    rest, both_sizes = F.col("n_shared") - F.col("place"), F.col("n_shingles") + F.col("least_size")
     followers, _ = stage(
         postings.join(as_lookup(meetings.where("n_sets > 1").drop("n_sets")), "shingle")
+        .where(rest * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator)
         .groupBy("set_id", "n_shared")
         .agg(F.min("least").alias("leader"), F.collect_list("shingle").alias("prefix"))
     )
     anchors = as_lookup(followers.selectExpr("leader AS anchor", "set_id AS leader"))
-    return followers.join(anchors, "leader").selectExpr("* EXCEPT (leader)", "false AS is_settled")
+    return followers.join(anchors, "leader", "left").selectExpr(
+        "set_id", "n_shared", "prefix", "coalesce(anchor, leader) AS anchor", "false AS is_settled"
+    )
 
 
 def _blocks(anchored: DataFrame) -> tuple[DataFrame, int]:

@@ -117,6 +117,13 @@ def test_copies_that_differ_in_a_word_of_their_own_are_never_compared(spark, til
     assert tiles[0].isEmpty()
 
 
+def test_texts_that_share_a_passage_but_have_too_much_of_their_own_are_never_compared(spark, tiles):
+    passage = prose(random.Random(2), 89)
+    rows = [(n, " ".join([passage, *(f"own{n}x{at}" for at in range(15))])) for n in range(200)]
+    assert jaccard_components(frame(spark, rows)).where("n_links > 0").isEmpty()
+    assert tiles[0].isEmpty()
+
+
 def test_a_large_group_of_near_copies_is_split_into_bounded_tiles(spark, tiles, monkeypatch):
     monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 40)
     base = prose(random.Random(2), 80)
