@@ -110,6 +110,15 @@ def test_abbreviations_are_learned_without_the_held_out_pairs_and_judged_on_them
     assert rows_of(spark.read.parquet(f"{tmp_path}/held_out_quality")) == [pytest.approx((1, 0, 2, 1, 1 / 3, 1 / 2))]
 
 
+def test_a_corrected_typo_no_longer_hides_a_match(spark, tmp_path):
+    # The misspelt word is made up for this test.
+    left, right = products(a="camera zoom", b="camera strap"), products(x="camrea zoom", y="camera strap")
+    data_dir = write_tables(tmp_path, left_products=left, right_products=right, gold_pairs=[("a", "x")])
+    assert rows_of(scoring.similarity_join(spark, data_dir)) == [("b", "y", pytest.approx(1))]
+    found = models.corrected_similarity_join(spark, data_dir)
+    assert rows_of(found) == [("a", "x", pytest.approx(1), True), ("b", "y", pytest.approx(1), False)]
+
+
 def test_an_abbreviation_keeps_the_order_of_letters_and_stands_for_its_strongest_word(spark):
     rows = [("standard", "std", 0.6), ("studio", "std", 0.9), ("stand", "std", 0.9), ("deluxe", "xl", 1.0)]
     variants = frame(spark, [*rows, ("pro", "proo", 1.0)], "left_token string, right_token string, strength double")
