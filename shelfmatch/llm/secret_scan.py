@@ -2,7 +2,8 @@
 
 Patterns find secrets of a known form. Others give themselves away by looking random: a window slides
 over each long run of one character class, and the run is reported if the Shannon entropy in some
-window reaches the threshold of that class and no allow-list pattern explains it.
+window reaches the threshold of that class and no allow-list pattern explains it. A run that is shorter
+than the window is scored whole, against a threshold scaled to its length.
 """
 
 from __future__ import annotations
@@ -28,12 +29,17 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A kind of secret: a run of ``alphabet`` with ``min_bits`` of entropy per character in some ``window``."""
+    """A kind of secret: a run of ``alphabet`` with ``min_bits`` of entropy per character in some ``window``.
+
+    A shorter run of ``n >= min_length`` characters is one window. It can have at most ``log2(n)`` bits, so it needs
+    ``min_bits * log2(n) / log2(window)``. The shorter a run, the less its entropy tells a key from a name.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    min_length: int = 16
 
 
 PATTERNS = (
@@ -112,7 +118,7 @@ def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
 
 
 def peak_entropy(run: Column, own: CharacterClass) -> Column:
-    """The highest entropy, in bits per character, of any window in a run of at least ``own.window`` characters.
+    """The highest entropy, in bits per character, of any window in a run, or of the whole run if it is shorter.
 
     With ``S`` the sum of ``count * log2(count)`` over the characters of a window, its entropy is
     ``log2(window) - S / window``. Each step changes two counts, and ``S`` by two entries of a table.
@@ -145,7 +151,12 @@ def peak_entropy(run: Column, own: CharacterClass) -> Column:
         return F.aggregate(steps, recorded(first, F.lit(None)), slide).least
 
     symbols = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(own.alphabet)))
-    return F.round(math.log2(own.window) - _let(symbols, least_total) * (_UNIT / own.window), 6)
+    width = _width(run, own)
+    return F.round(F.log2(width) - _let(symbols, least_total) * (_UNIT / width), 6)
+
+
+def _width(run: Column, own: CharacterClass) -> Column:
+    return F.least(F.length(run), F.lit(own.window))
 
 
 def _pattern_spans(text: Column, pattern: Pattern, order: int) -> Column:
@@ -159,9 +170,11 @@ def _pattern_spans(text: Column, pattern: Pattern, order: int) -> Column:
 def _entropy_spans(text: Column, own: CharacterClass, allow_list: Sequence[str], order: int) -> Column:
     def secret_length(run: Column) -> Column:
         is_allowed = run.rlike("|".join(f"(?:{allowed})" for allowed in allow_list)) if allow_list else F.lit(False)
-        return F.when(~is_allowed & (peak_entropy(run, own) >= own.min_bits), F.length(run))
+        min_bits = own.min_bits * (F.log2(_width(run, own)) / F.log2(F.lit(own.window)))
+        return F.when(~is_allowed & (peak_entropy(run, own) >= min_bits), F.length(run))
 
-    return _spans(text, f"[{re.escape(own.alphabet)}]{{{own.window},}}", own.kind, order, secret_length)
+    shortest = min(own.min_length, own.window)
+    return _spans(text, f"[{re.escape(own.alphabet)}]{{{shortest},}}", own.kind, order, secret_length)
 
 
 def _spans(text: Column, regex: str, kind: str, order: int, secret_length: Callable[[Column], Column]) -> Column:

@@ -36,7 +36,8 @@ def brute_force(text: str) -> list[tuple[str, int, int]]:
     ]
     for own in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(own.alphabet)}]+", text):
-            if len(run[0]) >= own.window and round(entropy(run[0], own.window), 6) >= own.min_bits:
+            window = min(len(run[0]), own.window)
+            if window >= 16 and round(entropy(run[0], window), 6) >= own.min_bits * math.log(window, own.window):
                 if not any(re.search(allowed, run[0]) for allowed in ALLOW_LIST):
                     spans.append((own.kind, *run.span()))
     return sorted(spans, key=lambda span: span[1])
@@ -95,6 +96,25 @@ def test_a_window_finds_what_padding_hides_and_the_allow_list_spares_only_entrop
     assert all("entropy_base64" in own for own in kinds(allow_list=()))
 
 
+def test_keys_shorter_than_a_window_are_redacted(spark):
+    # Made up for the test: 128 bits in base64, a base32 seed and 64 bits in hex.
+    keys = ["q7Zp2LmX9vRt4KcW8yHs3A==", "K5QW2ZR7XM3TJB6N", "9f3a1c7be04d58a2"]
+    harmless = ["internationalization", "4929173650281746", "a1a1a1a1a1a1a1a1a1", "lib/arm64/crypto-v2"]
+    docs = frame(spark, [(n, f"é {text} ok") for n, text in enumerate(keys + harmless)])
+    found = [row.text for row in redact_secrets(scan_secrets(docs), "#").collect()]
+    assert found == [f"é {text} ok" for text in ["#==", "#", "#", *harmless]]
+
+
+@pytest.mark.parametrize("own", CHARACTER_CLASSES, ids=lambda own: own.kind)
+def test_random_keys_of_each_short_length_reach_their_threshold(spark, own):
+    rng = random.Random(4)
+    # Random keys, made up for the test.
+    keys = [(n, "".join(rng.choices(own.alphabet, k=n))) for n in range(16, 24) for _ in range(100)]
+    rows = scan_secrets(frame(spark, keys), patterns=(), classes=[own], allow_list=()).collect()
+    found = Counter(len(row.text) for row in rows if row.secrets)
+    assert min(found[n] for n in range(16, 24)) >= 90
+
+
 def test_redaction_removes_exactly_the_spans(spark):
     texts = [None, "", HEX, f"😀 {HEX} " * 3000, *jumbles(300)]
 
