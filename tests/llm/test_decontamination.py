@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from shelfmatch.llm import cgk, decontamination
 from shelfmatch.llm.decontamination import ItemIndex, drop_contaminated, find_leaks
@@ -99,5 +100,35 @@ def test_leaks_among_odd_rows(spark, monkeypatch, index_bytes):
     assert in_order(drop_contaminated(docs, items).collect()) == in_order((*row, 1, 2, 3) for row in clean)
 
 
+@pytest.mark.parametrize("index_bytes", [2**20, 2000])
+def test_items_are_embedded_in_tasks_and_documents_read_at_most_twice(spark, monkeypatch, request, index_bytes):
+    rng = random.Random(6)
+    # Made-up items and edited copies. Ten items share most of their words, and so their keys.
+    common = words(rng, 20)
+    items = [words(rng, size) for size in (1, 7, 30, 64, 150) * 4] + [common + words(rng, 2) for _ in range(10)]
+    texts = [" ".join([*words(rng, 9), *edited(rng, item, len(item) // 6)]) for item in items * 2]
+    leaks = index_of(items).search(pa.array(texts)).to_pylist()
+    expected = [(n, *leak.values()) for n, own in enumerate(leaks) for leak in own]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def only_in_a_task(*arguments, window_keys=decontamination._window_keys):
+        assert TaskContext.get()
+        return window_keys(*arguments)
+
+    if index_bytes < 2**20:
+        request.getfixturevalue("low_limits")
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    monkeypatch.setattr(decontamination, "_window_keys", only_in_a_task)
+    docs = frame(spark, list(enumerate(texts)))
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), frame(spark, [*enumerate(map(" ".join, items))], ITEMS))
+    assert in_order(found.collect()) == in_order(expected)
+    assert 0 < n_read.value <= 2 * len(texts) < len(expected)
+
+
 def test_without_items_nothing_leaks(spark):
     assert drop_contaminated(frame(spark, [(1, "some text")]), frame(spark, [], ITEMS)).count() == 1
