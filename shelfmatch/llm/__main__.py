@@ -23,6 +23,10 @@ JOBS = (
     jobs.quality_scores,
     jobs.secret_findings,
     jobs.license_notices,
+    jobs.exact_duplicate_groups,
+    jobs.conversation_prefixes,
+    jobs.conversation_repairs,
+    jobs.repaired_conversations,
 )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from pathlib import Path
 
@@ -16,7 +17,9 @@ SCHEMAS = {
     "benchmark": {"item_id": "int64", "text": "string"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"},
+    "conversations": {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"},
 }
+TURNS = "conv_id long, turn long, role string, text string"
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -58,3 +61,18 @@ def _table(rows, schema: pa.Schema) -> pa.Table:
 def in_order(rows) -> list[tuple]:
     """Rows as tuples in an order that does not mind nulls."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def conversations_of(rows, ids=()) -> dict[int, list[tuple]]:
+    """Each conversation's ``(turn, role, text)`` in order, with a null role or text as empty."""
+    conversations = {conv_id: [] for conv_id in ids if conv_id is not None}
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            conversations.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    for turns in conversations.values():
+        turns.sort(key=lambda own: (own[0] is not None, own[0] or 0, *own[1:]))
+    return conversations
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
