@@ -9,19 +9,25 @@ distance, and a few sampled coordinates make a hash key. Symbols are 64-bit hash
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfmatch.llm.arrays import mix
 
 # A walk moves on at every second step on average, so later coordinates would often be padding.
 STEPS_PER_SYMBOL = 1.75
 TABLES_PER_WALK = 4
-SAMPLES_PER_TABLE = 3
+SAMPLES_PER_TABLE = 4
+# A table samples within a stretch of the embedding that spans this share of the sequence.
+STRETCH = 0.3
 
-_N_TRIALS = 1000
-_WALKS_PER_TRY = 4
+# Calibration aims at this share of the misses allowed, so that the recall holds beyond its own trials.
+_MARGIN = 0.2
+_WALKS_PER_TRY = 2
 
 
 def embed(sequences: np.ndarray, walks: range) -> np.ndarray:
@@ -40,13 +46,14 @@ def embed(sequences: np.ndarray, walks: range) -> np.ndarray:
 def hash_keys(sequences: np.ndarray, walks: range) -> np.ndarray:
     """For each row of ``sequences``, one key per table of each walk.
 
-    A table samples one coordinate from each equal stretch of the embedding. Coordinates that lie close
-    together often hold the same symbol, and a key made of those would fit unrelated sequences too.
+    Walks rarely fall back into step after a whole block was cut out or put in. So a table samples only a
+    random stretch of the embedding, which can lie on one side of such an edit. Its samples are spread evenly,
+    because close coordinates often hold the same symbol, and their key would fit unrelated sequences too.
     """
     embedding = embed(sequences, walks)
     shape = (len(walks), TABLES_PER_WALK, SAMPLES_PER_TABLE)
     draws = _random(walks, 1, TABLES_PER_WALK * SAMPLES_PER_TABLE).reshape(shape)
-    shares = ((draws >> 32) / 2**32 + np.arange(SAMPLES_PER_TABLE)) / SAMPLES_PER_TABLE
+    shares = (draws[..., :1] >> 32) / 2**32 * (1 - STRETCH) + np.linspace(0, STRETCH, SAMPLES_PER_TABLE)
     sampled = embedding[(shares * len(embedding)).astype(np.int64), np.arange(len(walks))[:, None, None]]
     keys = ((sampled + 1) * (mix(draws) | 1)[..., None]).sum(2)
     return keys.reshape(-1, len(sequences)).T
@@ -57,28 +64,42 @@ def _random(walks: range, purpose: int, n: int) -> np.ndarray:
     return mix(mix(np.array(walks, np.uint64) * 2 + purpose)[:, None] + np.arange(n, dtype=np.uint64))
 
 
+@cache
 def walks_for_recall(length: int, n_edits: int, recall: float) -> int:
     """How many walks let a share ``recall`` of the copies with ``n_edits`` edits meet their original.
 
-    The proven distortion bound is too loose to size tables with. So random sequences are edited at
-    random, and walks are added until enough of them have collided with their copy in some table.
+    The proven distortion bound is too loose to size tables with. So random sequences are edited in each shape
+    of ``_edit_shapes``, and walks are added until even the worst shape collides often enough. Only the
+    windows that any text has are tried: the one that starts with the copy and the one that ends with it.
     """
     if not n_edits:
         return 1
-    random = np.random.default_rng([length, n_edits])
-    originals = random.integers(1, 2**64, (_N_TRIALS, length + n_edits), np.uint64)
-    copies, columns = originals, np.arange(length + n_edits)
-    for _ in range(n_edits):
-        # From the edited place on, symbols come from one place earlier, the same, or one later.
-        place, shift = random.integers(length, size=(_N_TRIALS, 1)), random.integers(-1, 2, (_N_TRIALS, 1))
-        copies = np.take_along_axis(copies, np.clip(columns + shift * (columns >= place), 0, columns[-1]), 1)
-        copies = np.where((columns == place) & (shift < 1), mix(copies), copies)
-    originals, copies, n_walks = originals[:, :length], copies[:, :length], 0
-    while len(copies) > (1 - recall) * _N_TRIALS:
-        walks = range(n_walks, n_walks + _WALKS_PER_TRY)
-        missed = (hash_keys(originals, walks) != hash_keys(copies, walks)).all(1)
-        originals, copies, n_walks = originals[missed], copies[missed], walks.stop
-    return n_walks
+    random, n_trials, most_walks = np.random.default_rng([length, n_edits]), math.ceil(1 / _MARGIN / (1 - recall)), 0
+    for shape in _edit_shapes(length, n_edits):
+        symbols = random.integers(1, 2**64, (n_trials, length + 3 * n_edits), np.uint64)
+        filler = np.arange(length + n_edits, symbols.shape[1])
+        windows = sliding_window_view(np.insert(filler, n_edits, shape), length)
+        compared = symbols[:, [np.arange(length), windows[n_edits], windows[-1 - n_edits]]]
+        n_walks = 0
+        while len(compared) > 1:
+            walks = range(n_walks, n_walks + _WALKS_PER_TRY)
+            keys = hash_keys(compared.reshape(-1, length), walks).reshape(len(compared), 3, -1)
+            compared, n_walks = compared[(keys[:, :1] != keys[:, 1:]).all((1, 2))], walks.stop
+        most_walks = max(most_walks, n_walks)
+    return most_walks
+
+
+def _edit_shapes(length: int, n_edits: int) -> Iterator[list[int]]:
+    """Copies of ``range(length)`` whose edits are all of one kind, and lie in one, two or three blocks or all apart."""
+    layouts = [[place] * n_edits for place in (0, 0.2, 0.35, 0.5, 0.7)]
+    layouts += [[(edit % n + 1) / (n + 1) for edit in range(n_edits)] for n in (2, 3, n_edits)]
+    distinct = sorted({tuple(sorted(layout)) for layout in layouts})
+    for layout, (n_removed, n_added) in product(distinct, [(1, 0), (0, 1), (1, 1)]):
+        copy = list(range(length))
+        for edit in reversed(range(n_edits)):
+            at = round(layout[edit] * (length - n_removed * n_edits)) + n_removed * edit
+            copy[at : at + n_removed] = [length + edit] * n_added
+        yield copy
 
 
 def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:

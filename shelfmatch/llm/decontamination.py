@@ -1,48 +1,48 @@
 """Find benchmark items in documents, also where words were changed, added or left out.
 
-Items and item-sized windows of the documents are embedded and hashed as in ``cgk``. A window that
+Items and windows of their size are embedded and hashed as in ``cgk`` and ``leak_index``. A window that
 shares a key with an item makes it a candidate, and the exact edit distance decides.
 
 Tasks compute the items' keys and store them as a table. If it is small, it is sent to the documents,
 which are searched where they lie. Otherwise the windows' keys are joined to it, and the documents are
-read twice, however many items there are.
+read twice, however many items there are. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from shelfmatch.llm import cgk
-from shelfmatch.llm.arrays import list_column, lookup, mix, ngram_hashes, ranges
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+
+from shelfmatch.llm.arrays import list_column, mix, offsets_of
+from shelfmatch.llm.leak_index import (
+    LEAKS,
+    PIECES,
+    STRETCH_WORDS,
+    ItemIndex,
+    Patterns,
+    Screen,
+    SizeClass,
+    by_row,
+    embed_pieces,
+    piece_sizes,
+    screen_cells,
+    size_classes,
+)
 from shelfmatch.llm.words import ROW_BYTES, Words, map_texts, plain_words, slices
-from shelfmatch.operators.scaling import as_lookup, balanced_join, fits_broadcast
+from shelfmatch.operators.scaling import as_lookup, balanced_join, fits_broadcast, tasks_for
 from shelfmatch.sources.scratch import release, stage
 
-# The item text that one index holds. It is some six times as large, and is sent to every executor.
-# A larger benchmark stays a table and is joined.
+# The item text that one index holds. It is sent to every executor, and a larger benchmark is joined instead.
 INDEX_BYTES = 10 * 2**20
-# Longer items are indexed in pieces, because walks over long sequences drift apart. Some piece of a
-# copy always has no more than its share of the edits, and the whole item is verified.
-PIECE_WORDS = 64
 
-_WINDOWS_AT_ONCE = 256
 _ITEMS_AT_ONCE = 4096
-_PAIR_BITS = 20
 _KEY_BYTES = 12
 _MAX_KEY_CELLS = 2**22
-_PIECES = "item long, place long, size long, keys array<long>, pair_cells array<long>"
-_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "n_edits": pa.int32()}))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.2, recall: float = 0.99) -> DataFrame:
@@ -54,11 +54,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.2, r
     closest such passage is reported, in code points with ``end`` excluded.
 
     Every reported leak is verified, and an unedited one is always found. The hash tables are repeated
-    until a share ``recall`` of copies with the most edits allowed is found; fewer edits fare better.
+    until a share ``recall`` of copies with the most edits allowed is found, whether those are scattered
+    or in blocks, and wherever in a text the copy stands. Fewer edits fare better.
 
     Null texts and texts without words match nothing. Null ids are returned as they are. A repeated
     document is reported each time, and a repeated item once. If either table is empty, so is the
-    result. Other columns are ignored.
+    result. A text of any length is searched whole, in about fifteen times its size of memory. Other
+    columns are ignored.
     """
     return _leaks(docs, items, max_edit_share, recall).drop("text_hash")
 
@@ -82,88 +84,115 @@ def _leaks(docs: DataFrame, items: DataFrame, max_edit_share: float, recall: flo
         .withColumn("item", F.monotonically_increasing_id()),
         n_bytes=f"sum(octet_length(text) + {ROW_BYTES})",
     )
-    sizes = items.select(F.explode(map_texts("text", _piece_sizes, pa.list_(pa.int64())))).distinct()
-    walks = _walks_by_size([row[0] for row in sizes.collect()], max_edit_share, recall)
+
+    def sizes_of(texts: pa.Array) -> pa.Array:
+        return pa.array(piece_sizes(np.diff(plain_words(texts).offsets), max_edit_share)[1])
+
+    sizes = items.select(map_texts("text", sizes_of, pa.int64()).alias("size")).distinct()
+    classes = size_classes([row.size for row in sizes.collect() if row.size], max_edit_share, recall)
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, words in _numbered_words(batches, "item"):
-            yield from _embed_pieces(numbers, words, walks)
+            yield from embed_pieces(numbers, words, classes, max_edit_share)
 
-    pieces, load = stage(items.mapInArrow(embed, _PIECES), n_keys="sum(size(keys) + size(pair_cells))")
+    spread = items.repartition(tasks_for(items.sparkSession, size["n_bytes"]), "item")
+    pieces, load = stage(
+        spread.mapInArrow(embed, from_arrow_schema(PIECES)), n_keys="sum(size(keys))", n_runs="sum(size(runs))"
+    )
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    if size["n_bytes"] <= INDEX_BYTES and fits_broadcast(_KEY_BYTES * load["n_keys"]):
+    if size["n_bytes"] <= INDEX_BYTES and fits_broadcast(_KEY_BYTES * load["n_keys"] + screen_cells(load["n_runs"])):
         index = ItemIndex(items.toArrow().sort_by("item"), max_edit_share, recall, pieces.toArrow())
-        found, _ = stage(docs.select("doc_id", "text_hash", F.inline(map_texts("text", index.search, _LEAKS))))
+        found, _ = stage(docs.select("doc_id", "text_hash", F.inline(map_texts("text", index.search, LEAKS))))
     else:
-        found = _joined_leaks(docs, items, pieces, load["n_keys"], walks, max_edit_share)
+        windows, _ = stage(_keyed_windows(docs, pieces, classes, load["n_keys"], load["n_runs"]).distinct())
+        found, _ = stage(_verified(docs, items, _joined_candidates(windows, pieces, classes), max_edit_share))
+        release(windows)
     release(items, pieces)
     return found
 
 
-def _joined_leaks(
-    docs: DataFrame, items: DataFrame, pieces: DataFrame, n_keys: int, walks: dict[int, range], share: float
+def _keyed_windows(
+    docs: DataFrame, pieces: DataFrame, classes: dict[int, SizeClass], n_keys: int, n_runs: int
 ) -> DataFrame:
-    """Join the keys of the windows to those of the pieces, and verify each text against the items that it meets."""
-
-    def verify(texts: pa.Array, met: pa.Array) -> pa.Array:
-        flat = met.flatten()
-        owners = met.value_parent_indices().to_pylist()
-        starts = dict(zip(zip(owners, range(len(flat))), flat.field("starts").to_pylist()))
-        patterns = _Patterns.of(flat.field("item_id"), plain_words(flat.field("text")))
-        return patterns.verify(plain_words(texts), starts, share)
-
-    windows, _ = stage(_keyed_windows(docs, pieces, n_keys, walks, share).distinct())
-    keys = pieces.selectExpr("item", "place", "size", "explode(keys) AS key")
-    candidates, _ = stage(
-        balanced_join(windows, keys, ["size", "key"])
-        .groupBy("text_hash", "item")
-        .agg(F.expr("collect_set(start - place) AS starts"))
-    )
-    # A text that meets very many items gets a row for each range of them.
-    met = as_lookup(
-        candidates.join(as_lookup(items), "item")
-        .groupBy("text_hash", F.expr(f"item div {_ITEMS_AT_ONCE}"))
-        .agg(F.expr("collect_list(struct(item_id, text, starts)) AS met"))
-        .select("text_hash", "met")
-    )
-    leaks = F.arrow_udf(verify, from_arrow_type(_LEAKS))(F.make_valid_utf8("text"), "met")
-    found, _ = stage(docs.join(met, "text_hash").select("doc_id", "text_hash", F.inline(leaks)))
-    release(windows, candidates)
-    return found
-
-
-def _keyed_windows(docs: DataFrame, pieces: DataFrame, n_keys: int, walks: dict[int, range], share: float) -> DataFrame:
-    """``(text_hash, start, size, key)`` for the keys of windows that a piece may share.
+    """``(text_hash, start, size, runs, keys)`` for the windows that pass the screen and may share a key with a piece.
 
-    A Bloom filter of bounded size keeps other keys out of the shuffle. It never rejects the key of a piece.
+    A Bloom filter keeps other keys out of the shuffle. It and the screen grow with the pieces, to 32 MB each.
     """
-    n_cells = min(n_keys // 4 + 1, _MAX_KEY_CELLS)
+    n_key_cells, n_run_cells = min(n_keys // 4 + 1, _MAX_KEY_CELLS), screen_cells(n_runs)
 
     def key_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, bits = _key_bits(batch["keys"].flatten().to_numpy().view(np.uint64), n_cells)
+            cells, bits = _key_bits(batch["keys"].flatten().to_numpy().view(np.uint64), n_key_cells)
             yield pa.record_batch({"cell": cells, "bits": bits.view(np.int64)})
 
-    held = _merge_bits(pieces.select("keys").mapInArrow(key_bits, "cell long, bits long"), n_cells)
-    pair_bits = pieces.selectExpr("explode(pair_cells) AS cell", "shiftleft(1L, int(size) - 1) AS bits")
-    screen = _Screen(walks, _merge_bits(pair_bits, 2**_PAIR_BITS), share)
+    held = _merge_bits(pieces.select("keys").mapInArrow(key_bits, "cell long, bits long"), n_key_cells)
+    run_bits = pieces.select(F.explode("runs").alias("run"), _by_size(classes, "bit").alias("bit")).selectExpr(
+        f"run % {n_run_cells} DIV 8 AS cell", "shiftleft(1L, run % 8 * 8 + bit) AS bits"
+    )
+    screen = Screen(classes, _merge_bits(run_bits, n_run_cells // 8).view(np.uint8))
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text_hashes, words in _numbered_words(batches, "text_hash"):
-            for size, texts, starts, keys in screen.windows(words):
-                cells, bits = _key_bits(keys, n_cells)
-                window, table = np.nonzero(held[cells] & bits == bits)
-                yield pa.record_batch(
-                    {
-                        "text_hash": text_hashes[texts[window]],
-                        "start": starts[window],
-                        "size": np.full(len(window), size),
-                        "key": keys[window, table].view(np.int64),
-                    }
-                )
+            for kind, texts, starts, runs, keys in screen.windows(words):
+                cells, bits = _key_bits(keys, n_key_cells)
+                is_held = held[cells] & bits == bits
+                columns = {
+                    "text_hash": text_hashes[texts],
+                    "start": starts,
+                    "size": np.full(len(starts), kind.size),
+                    "runs": by_row(runs),
+                    "keys": list_column(keys[is_held].view(np.int64), offsets_of(is_held.sum(1))),
+                }
+                yield pa.record_batch(columns).filter(is_held.any(1))
 
     texts = docs.selectExpr("text_hash", "make_valid_utf8(text) AS text")
-    return texts.mapInArrow(embed, "text_hash long, start long, size long, key long")
+    return texts.mapInArrow(embed, "text_hash long, start long, size long, runs array<int>, keys array<long>")
+
+
+def _joined_candidates(windows: DataFrame, pieces: DataFrame, classes: dict[int, SizeClass]) -> DataFrame:
+    """``(text_hash, item, stretch)`` for the windows that share a key and enough runs of words with a piece."""
+    window, piece = ["text_hash", "start", "size"], ["item", "place"]
+    key = F.explode("keys").alias("key")
+    collisions = balanced_join(windows.select(*window, key), pieces.select(*piece, "size", key), ["size", "key"])
+    return (
+        collisions.select(*window, *piece)
+        .distinct()
+        .join(windows.drop("keys").hint("merge"), window)
+        .join(as_lookup(pieces.selectExpr(*piece, "runs AS own_runs")), piece)
+        .where(F.expr("size(filter(runs, run -> array_contains(own_runs, run)))") >= _by_size(classes, "n_needed"))
+        .selectExpr("text_hash", "item", f"floor((start - place) / {STRETCH_WORDS}) AS stretch")
+        .distinct()
+    )
+
+
+def _verified(docs: DataFrame, items: DataFrame, candidates: DataFrame, share: float) -> DataFrame:
+    """Verify each text against the items that it meets."""
+
+    def verify(texts: pa.Array, met: pa.Array) -> pa.Array:
+        flat = met.flatten()
+        stretches = flat.field("stretches")
+        numbers = stretches.value_parent_indices()
+        rows = np.column_stack([met.value_parent_indices().take(numbers), numbers, stretches.flatten()])
+        patterns = Patterns.of(flat.field("item_id"), plain_words(flat.field("text")))
+        return patterns.verify(plain_words(texts), rows, share)
+
+    # A text has far fewer stretches than bytes, and one that meets very many items gets a row for each range of them.
+    met = as_lookup(
+        candidates.groupBy("text_hash", "item")
+        .agg(F.collect_list("stretch").alias("stretches"))
+        .join(as_lookup(items), "item")
+        .groupBy("text_hash", F.expr(f"item div {_ITEMS_AT_ONCE}"))
+        .agg(F.expr("collect_list(struct(item_id, text, stretches)) AS met"))
+        .select("text_hash", "met")
+    )
+    leaks = F.arrow_udf(verify, from_arrow_type(LEAKS))(F.make_valid_utf8("text"), "met")
+    return docs.join(met, "text_hash").select("doc_id", "text_hash", F.inline(leaks))
+
+
+def _by_size(classes: dict[int, SizeClass], field: str) -> Column:
+    """A field of the class that the column ``size`` names."""
+    values = [getattr(classes.get(size), field, 0) for size in range(max(classes, default=0) + 1)]
+    return F.lit(values)[F.col("size").cast("int")]
 
 
 def _key_bits(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,188 +217,3 @@ def _numbered_words(batches: Iterator[pa.RecordBatch], number: str) -> Iterator[
         for texts in slices(batch["text"]):
             yield batch[number].slice(at, len(texts)).to_numpy(), plain_words(texts)
             at += len(texts)
-
-
-def _max_edits(share: float, n_words: int) -> int:
-    return math.floor(round(share * n_words, 9))
-
-
-def _cuts(n_words: int) -> list[int]:
-    return np.linspace(0, n_words, math.ceil(n_words / PIECE_WORDS) + 1).round().astype(int).tolist()
-
-
-def _piece_sizes(texts: pa.Array) -> pa.Array:
-    lengths = np.diff(plain_words(texts).offsets).tolist()
-    return pa.array([np.diff(_cuts(n_words)) for n_words in lengths], pa.list_(pa.int64()))
-
-
-def _walks_by_size(sizes: Iterable[int], share: float, recall: float) -> dict[int, range]:
-    walks, n_walks = {}, {}
-    for size in sorted(set(sizes)):
-        # Among sizes that allow the same number of edits, the smallest is the hardest to find.
-        n_edits = _max_edits(share, size)
-        if n_edits not in n_walks:
-            n_walks[n_edits] = cgk.walks_for_recall(size, n_edits, recall)
-        walks[size] = range(n_walks[n_edits])
-    return walks
-
-
-def _embed_pieces(numbers: np.ndarray, words: Words, walks: dict[int, range]) -> Iterator[pa.RecordBatch]:
-    """The pieces of numbered items with their hash keys and word pairs, in one batch for each size."""
-
-    def by_row(values: np.ndarray) -> pa.Array:
-        return list_column(values.ravel().view(np.int64), np.arange(len(values) + 1) * values.shape[1])
-
-    pieces, pair_cells = defaultdict(list), _pair_cells(words.hashes)
-    for item, n_words in enumerate(np.diff(words.offsets).tolist()):
-        for start, end in pairwise(_cuts(n_words)):
-            pieces[end - start].append((item, start))
-    for size, own in pieces.items():
-        items, places = np.array(own).T
-        starts = words.offsets[items] + places
-        yield pa.record_batch(
-            {
-                "item": numbers[items],
-                "place": places,
-                "size": np.full(len(own), size),
-                "keys": by_row(np.vstack([keys for _, keys in _window_keys(words.hashes, starts, size, walks[size])])),
-                "pair_cells": by_row(pair_cells[starts[:, None] + np.arange(size - 1)]),
-            }
-        )
-
-
-class _Tables(NamedTuple):
-    """The hash tables of all pieces of one size, as one ascending array of keys."""
-
-    keys: np.ndarray
-    piece_of_key: np.ndarray
-    items: np.ndarray
-    places: np.ndarray
-
-
-class _Patterns(NamedTuple):
-    """The ids and the words of some items."""
-
-    ids: list[int | None]
-    hashes: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, ids: pa.Array, words: Words) -> _Patterns:
-        return cls(ids.to_pylist(), words.hashes, words.offsets)
-
-    def verify(self, words: Words, candidates: dict[tuple[int, int], Iterable[int]], share: float) -> pa.Array:
-        """The leaks of each text, given for each text and item the words near which the item may start."""
-        leaks: list[list[dict]] = [[] for _ in words.offsets[1:]]
-        for (text, item), starts in sorted(candidates.items()):
-            pattern = self.hashes[self.offsets[item] : self.offsets[item + 1]].tolist()
-            allowed = _max_edits(share, len(pattern))
-            own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            n_edits, first, end = min(_passages(pattern, own, sorted(starts), allowed))
-            if n_edits <= allowed:
-                start, end = words.span(text, first, end)
-                leaks[text].append({"item_id": self.ids[item], "start": start, "end": end, "n_edits": n_edits})
-        return pa.array(leaks, _LEAKS)
-
-
-class _Screen:
-    """Picks the windows that may be copies of a piece, and hashes them.
-
-    ``sizes_with_pair`` has, for each hashed pair of neighbouring words, one bit for each size of piece that has it.
-    """
-
-    def __init__(self, walks: dict[int, range], sizes_with_pair: np.ndarray, share: float):
-        self._walks, self._sizes_with_pair, self._share = walks, sizes_with_pair, share
-
-    def windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Some windows at a time: their common size, and the text, first word and hash keys of each."""
-        hashes, offsets = words.padded(PIECE_WORDS)
-        sizes_at = self._sizes_with_pair[_pair_cells(hashes)]
-        known = np.flatnonzero((sizes_at != 0) & (hashes[:-1] != 0))
-        sizes_at = sizes_at[known]
-        for size, walks in self._walks.items():
-            starts = self._possible_windows(known[sizes_at & np.uint64(1 << size - 1) != 0], size, len(hashes))
-            for some, keys in _window_keys(hashes, starts[hashes[starts] != 0], size, walks):
-                texts = np.searchsorted(offsets, some, side="right") - 1
-                yield size, texts, some - offsets[texts], keys
-
-    def _possible_windows(self, known_pairs: np.ndarray, size: int, n_words: int) -> np.ndarray:
-        """The starts of the windows that are worth embedding, given where the pieces' word pairs occur.
-
-        An edit spoils at most two pairs of neighbouring words. A window with fewer of the known pairs
-        than that leaves cannot be the start of a copy, so skipping it loses none.
-        """
-        needed = size - 1 - 2 * _max_edits(self._share, size)
-        if needed <= 0:
-            return np.arange(n_words)
-        earliest = known_pairs[needed - 1 :] - (size - 2)
-        latest = known_pairs[: len(earliest)]
-        earliest = np.maximum(earliest, np.append(0, latest + 1)[:-1])
-        return ranges(earliest, np.maximum(latest - earliest + 1, 0))
-
-
-class ItemIndex(_Screen):
-    """Hash tables over a table of ``(item_id, text)``, by the number of words.
-
-    The items are embedded here unless their ``pieces`` are given. Those refer to an ascending column ``item``.
-    """
-
-    def __init__(self, items: pa.Table, max_edit_share: float, recall: float, pieces: pa.Table | None = None):
-        super().__init__({}, np.zeros(2**_PAIR_BITS, np.uint64), max_edit_share)
-        words = plain_words(items["text"])
-        self._patterns = _Patterns.of(items["item_id"], words)
-        if pieces is None:
-            numbers, sizes = np.arange(len(items)), _piece_sizes(items["text"]).flatten().to_pylist()
-            by_size = _embed_pieces(numbers, words, _walks_by_size(sizes, max_edit_share, recall))
-        else:
-            numbers, sizes = items["item"].to_numpy(), pieces["size"].to_numpy()
-            by_size = (pa.concat_batches(pieces.filter(sizes == size).to_batches()) for size in np.unique(sizes))
-
-        self._tables: dict[int, _Tables] = {}
-        for own in by_size:
-            size, keys = own["size"][0].as_py(), own["keys"].flatten().to_numpy().view(np.uint64)
-            order, n_tables = np.argsort(keys), len(keys) // len(own)
-            owners, places = np.searchsorted(numbers, own["item"].to_numpy()), own["place"].to_numpy()
-            self._tables[size] = _Tables(keys[order], (order // n_tables).astype(np.int32), owners, places)
-            self._walks[size] = range(n_tables // cgk.TABLES_PER_WALK)
-            self._sizes_with_pair[own["pair_cells"].flatten().to_numpy()] |= np.uint64(1 << size - 1)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The verified leaks of each text."""
-        words = plain_words(texts)
-        return self._patterns.verify(words, self._candidates(words), self._share)
-
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For each text and item that collide, the words of the text near which the item may start."""
-        candidates = defaultdict(set)
-        for size, texts, starts, keys in self.windows(words):
-            tables = self._tables[size]
-            probe, entry = lookup(tables.keys, keys.ravel())
-            collisions = np.unique(probe // keys.shape[1] * len(tables.items) + tables.piece_of_key[entry])
-            window, piece = np.divmod(collisions, len(tables.items))
-            firsts = starts[window] - tables.places[piece]
-            for text, item, first in zip(texts[window].tolist(), tables.items[piece].tolist(), firsts.tolist()):
-                candidates[text, item].add(first)
-        return candidates
-
-
-def _pair_cells(hashes: np.ndarray) -> np.ndarray:
-    return (ngram_hashes(hashes, 2) >> 64 - _PAIR_BITS).view(np.int64)
-
-
-def _window_keys(
-    hashes: np.ndarray, starts: np.ndarray, size: int, walks: range
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some of the starts at a time, with the hash keys of the windows there."""
-    for at in range(0, len(starts), _WINDOWS_AT_ONCE):
-        some = starts[at : at + _WINDOWS_AT_ONCE]
-        yield some, cgk.hash_keys(sliding_window_view(hashes, size)[some], walks)
-
-
-def _passages(pattern: list[int], text: np.ndarray, starts: list[int], allowed: int) -> Iterator[tuple[int, int, int]]:
-    """``(distance, first word, end)`` of the closest passage around each cluster of ascending starts."""
-    margin = min(len(pattern), PIECE_WORDS) + allowed
-    for cluster in np.split(starts, np.flatnonzero(np.diff(starts) > len(pattern)) + 1):
-        first = max(int(cluster[0]) - margin, 0)
-        distance, start, end = cgk.closest_passage(pattern, text[first : cluster[-1] + len(pattern) + margin].tolist())
-        yield distance, first + start, first + end

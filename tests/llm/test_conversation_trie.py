@@ -109,7 +109,8 @@ def test_a_small_trie_by_hand(spark):
         (3, 2, 1, 1, 0, 1, 1, 0),
         (4, 1, 1, 1, 0, 1, 1, 0),
     ]
-    assert in_order(trie.paths.where("member_id = 3").collect()) == [(3, 1, 0, False), (3, 1, 1, False), (3, 3, 2, True)]
+    path = trie.paths.where("member_id = 3")
+    assert in_order(path.collect()) == [(3, 1, 0, False), (3, 1, 1, False), (3, 3, 2, True)]
 
 
 def test_texts_of_several_megabytes_are_compared_whole(spark):

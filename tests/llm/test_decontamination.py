@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from shelfmatch.llm import cgk, decontamination
-from shelfmatch.llm.decontamination import ItemIndex, drop_contaminated, find_leaks
+from shelfmatch.llm.decontamination import drop_contaminated, find_leaks
+from shelfmatch.llm.leak_index import ItemIndex, piece_sizes
 from tests.llm.corpus import edited, frame, in_order, prose, words
 
 ITEMS = "item_id long, text string"
@@ -64,13 +65,86 @@ def test_copies_with_the_most_edits_allowed_reach_the_recall(sizes):
             assert leak["n_edits"] == min(edit_distances(item, text, True)) <= len(item) // 5
 
 
+def fresh(n: int) -> list[str]:
+    return [f"new{at}" for at in range(n)]
+
+
+def in_every_ten(item: list[str], n_removed: int, n_added: int) -> list[str]:
+    """A copy with a block of edits in each full ten words, so that no piece is spared."""
+    tens = [item[at : at + 10] for at in range(0, len(item), 10)]
+    return [word for ten in tens for word in (ten[:4] + fresh(n_added) + ten[4 + n_removed :] if ten[9:] else ten)]
+
+
+# Ways to spend k edits on the words w of an item.
+SHAPES = {
+    "block cut": lambda w, k: w[: len(w) // 4] + w[len(w) // 4 + k :],
+    "block cut in the middle": lambda w, k: w[: 2 * k] + w[3 * k :],
+    "block inserted": lambda w, k: w[: len(w) // 3] + fresh(k) + w[len(w) // 3 :],
+    "block replaced": lambda w, k: w[: 2 * k] + fresh(k) + w[3 * k :],
+    "opening cut": lambda w, k: w[k:],
+    "ending cut": lambda w, k: w[:-k],
+    "every fifth deleted": lambda w, k: [word for at, word in enumerate(w) if at % 5 != 3],
+    "every fifth replaced": lambda w, k: [word if at % 5 != 3 else "new" for at, word in enumerate(w)],
+    "every fifth followed": lambda w, k: [own for at, word in enumerate(w) for own in [word, *fresh(at % 5 == 2)]],
+    "first half thinned": lambda w, k: w[: 2 * k : 2] + w[2 * k :],
+    "second half padded": lambda w, k: w[:-k] + [own for word in w[-k:] for own in ("new", word)],
+    "short cuts throughout": lambda w, k: in_every_ten(w, 2, 0),
+    "short insertions throughout": lambda w, k: in_every_ten(w, 0, 2),
+}
+
+
+def least_distances(items: list[list[str]], texts: list[list[str]]) -> list[int]:
+    """The plain table of ``edit_distances``, for many equally long items and their texts at once."""
+    width = max(map(len, texts))
+    patterns = np.array([list(map(hash, item)) for item in items])
+    padded = np.array([list(map(hash, text + [""] * (width - len(text)))) for text in texts])
+    row, steps = np.zeros((len(texts), width + 1), int), np.arange(width + 1)
+    for n, symbols in enumerate(patterns.T, 1):
+        best = np.minimum(row[:, :-1] + (padded != symbols[:, None]), row[:, 1:] + 1)
+        row = np.minimum.accumulate(np.insert(best, 0, n, axis=1) - steps, axis=1) + steps
+    return row.min(1).tolist()
+
+
+@pytest.mark.parametrize("index_bytes", [2**20, 0], ids=["broadcast", "joined"])
+def test_every_shape_of_edits_reaches_the_recall_anywhere_in_a_text(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    rng, items, texts, expected = random.Random(7), [], [], {}
+    for size in (15, 30, 60, 200):
+        own = [words(rng, size) for _ in range(120)]
+        for name, shape in SHAPES.items():
+            # A quarter each of the copies are a whole text, open one, close one, and stand in its middle.
+            copies = [
+                words(rng, n & 2 and 20) + shape(item, size // 5) + words(rng, n & 1 and 20)
+                for n, item in enumerate(own)
+            ]
+            distances = least_distances(own, copies)
+            assert max(distances) <= size // 5
+            expected[size, name] = {(len(texts) + n, len(items) + n, distance) for n, distance in enumerate(distances)}
+            texts += copies
+        items += own
+    docs, benchmark = ([*enumerate(map(" ".join, rows))] for rows in (texts, items))
+    leaks = find_leaks(frame(spark, docs).repartition(8), frame(spark, benchmark, ITEMS))
+    found = set(map(tuple, leaks.select("doc_id", "item_id", "n_edits").collect()))
+    recalls = {case: len(wanted & found) / len(wanted) for case, wanted in expected.items()}
+    assert {case: recall for case, recall in recalls.items() if recall < 0.99} == {}
+    assert found <= set().union(*expected.values())
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 0.2, 0.3])
+def test_pieces_come_in_few_sizes_and_fit_their_item(share):
+    n_words = np.arange(1, 3000)
+    n_pieces, sizes = piece_sizes(n_words, share)
+    assert (0 < sizes).all() and (n_pieces * sizes <= n_words).all()
+    assert len(set(sizes)) <= 11
+
+
 def test_skipped_windows_hold_no_leak(monkeypatch):
     rng = random.Random(4)
     items = [words(rng, size) for size in (1, 2, 5, 10, 10, 25, 25)]
     texts = pa.array(" ".join(edited(rng, item * 2, n % len(item) // 2)) for item in items for n in range(25))
     index = index_of(items)
     screened = index.search(texts)
-    monkeypatch.setattr(index, "_possible_windows", lambda pairs, size, n_words: np.arange(n_words))
+    monkeypatch.setattr(index, "_possible_windows", lambda runs, kind, n_words: np.arange(n_words))
     assert screened.to_pylist() == index.search(texts).to_pylist()
 
 
@@ -78,7 +152,7 @@ def test_skipped_windows_hold_no_leak(monkeypatch):
 def test_leaks_among_odd_rows(spark, monkeypatch, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
     rng = random.Random(5)
-    first, second, filler = words(rng, 20), words(rng, 30), prose(rng, 200_000)
+    first, second, filler = words(rng, 20), words(rng, 30), prose(rng, 600_000)
     plain, other, shouted = " ".join(first), " ".join(second), ",\n".join(first).upper()
     changed, too_far = (" ".join("zz" if 5 <= at < 5 + n else w for at, w in enumerate(first)) for n in (4, 5))
     items = frame(spark, [(1, plain), (1, plain), (None, other), (3, None), (4, ""), (5, "?!")], ITEMS)
@@ -116,14 +190,14 @@ def test_items_are_embedded_in_tasks_and_documents_read_at_most_twice(spark, mon
             n_read.add(len(batch))
             yield batch
 
-    def only_in_a_task(*arguments, window_keys=decontamination._window_keys):
+    def only_in_a_task(*arguments, hash_keys=cgk.hash_keys):
         assert TaskContext.get()
-        return window_keys(*arguments)
+        return hash_keys(*arguments)
 
     if index_bytes < 2**20:
         request.getfixturevalue("low_limits")
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
-    monkeypatch.setattr(decontamination, "_window_keys", only_in_a_task)
+    monkeypatch.setattr(cgk, "hash_keys", only_in_a_task)
     docs = frame(spark, list(enumerate(texts)))
     found = find_leaks(docs.mapInArrow(counted, docs.schema), frame(spark, [*enumerate(map(" ".join, items))], ITEMS))
     assert in_order(found.collect()) == in_order(expected)
