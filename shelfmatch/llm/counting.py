@@ -2,9 +2,13 @@
 
 The n-grams of a corpus are too many to broadcast, and a shuffle with one row for each would be many
 times the size of the texts. So the texts are hashed into blocks of bounded size. A block counts its
-own n-grams and sends them, packed, to buckets that each own a range of hashes. A bucket adds them up
-and answers with the totals alone, in the order in which it was asked. However common an n-gram is, it
-travels once per block.
+own n-grams and sends them, packed, towards buckets that each own a range of hashes. A bucket adds them
+up and answers with the totals alone, in the order in which it was asked.
+
+If every block wrote to every bucket, the messages would grow with the square of the corpus. So nobody
+writes to more than ``FAN_OUT`` others. Beyond that many blocks, messages pass through levels of relays,
+each of which merges the counts of some senders for one range of hashes and later hands the totals back.
+Every relay and bucket gets about as many keys as a block has, however common an n-gram is.
 """
 
 from __future__ import annotations
@@ -12,25 +16,32 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import reduce
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfmatch.llm.arrays import binary_column, flat_bytes, offsets_of
 from shelfmatch.llm.words import ROW_BYTES
 from shelfmatch.operators.scaling import MAX_TASKS, as_lookup, repeat_rows
 from shelfmatch.sources.scratch import measure
 
-# A task needs some thirty times the size of its block in memory. Larger blocks shuffle less.
+# A task needs some thirty times the size of a block in memory, and works through several blocks in turn.
 BLOCK_BYTES = 5 * 2**20
+BLOCKS_PER_TASK = 8
+# The most messages that a block or a relay sends.
+FAN_OUT = 128
+
+_MESSAGES = "sender int, receiver int, payload binary"
 
 
-def numbered_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by an int column below ``n_groups``, dealing the groups to tasks in turn so that no two collide."""
-    return rows.repartitionById(min(n_groups, MAX_TASKS), F.col(number)).groupBy(number)
+def numbered_groups(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
+    """Group by an int column, dealing the groups to tasks in turn so that all get equally many."""
+    return rows.repartitionById(min(n_tasks, MAX_TASKS), F.col(number)).groupBy(number)
 
 
 class TextBlocks:
@@ -52,9 +63,11 @@ class TextBlocks:
         )
         if size["most_repeats"]:
             rows = _spread_repeats(rows, as_lookup(places.where(is_crowded).select("place")), size["most_repeats"])
-        self._n = max(math.ceil(size["n_bytes"] / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._n = max(math.ceil(size["n_bytes"] / block_bytes), cores)
+        self._n_tasks = cores * math.ceil(self._n / cores / BLOCKS_PER_TASK)
         blocks = rows.selectExpr("* EXCEPT (place)", f"int(pmod(place, {self._n})) AS block")
-        self._blocks = numbered_groups(blocks, "block", self._n)
+        self._blocks = numbered_groups(blocks, "block", self._n_tasks)
 
     def map(self, function: Callable[..., pa.Table], schema: str, *counted: DataFrame) -> DataFrame:
         """Apply ``function(block, *totals)`` to each block, with its share of each result of ``count``.
@@ -66,12 +79,11 @@ class TextBlocks:
         sources = range(len(counted))
 
         def with_totals(block, answers):
-            answers = answers.sort_by("bucket")
-            packed = (answers.filter(pc.field("source") == source)["totals"] for source in sources)
-            return function(block, *(_from_varints(flat_bytes(totals)[0]) for totals in packed))
+            own = (answers.filter(pc.field("source") == source) for source in sources)
+            return function(block, *(_unpack(messages)[0].T.ravel() for messages in own))
 
         answers = reduce(DataFrame.union, (rows.withColumn("source", F.lit(n)) for n, rows in enumerate(counted)))
-        return self._blocks.cogroup(numbered_groups(answers, "block", self._n)).applyInArrow(with_totals, schema)
+        return self._blocks.cogroup(self._deliver(answers)).applyInArrow(with_totals, schema)
 
     def count(
         self,
@@ -84,19 +96,26 @@ class TextBlocks:
 
         ``local_counts`` is called as in ``map``. It returns the block's distinct 64-bit hashes in
         ascending order and a matrix with a row of counts for each. Within a bucket, which gets about as
-        many keys as a block has, keys are told apart by their lowest ``key_bytes`` bytes. ``mark_first``
+        many keys as a block has, keys are told apart by their next ``key_bytes`` bytes. ``mark_first``
         adds a column that is 1 in exactly one of the blocks that hold a key.
         """
-        n_buckets = self._n
+        first, *later = _levels(self._n, key_bytes)
 
         def ask(block, *totals):
             keys, counts = local_counts(block, *totals)
-            return _questions(block["block"][0].as_py(), keys, counts, n_buckets, key_bytes)
+            return first.ask(block["block"][0].as_py(), keys >> first.unused_bits, counts.T)
 
-        questions = self.map(ask, "block int, bucket int, keys binary, counts binary", *counted)
-        return numbered_groups(questions, "bucket", n_buckets).applyInArrow(
-            lambda asked: _answers(asked, key_bytes, mark_first), "block int, bucket int, totals binary"
-        )
+        def answers_to(asked: GroupedData, levels: list[_Level]) -> DataFrame:
+            if not levels:
+                return asked.applyInArrow(lambda questions: _answer(questions, None, mark_first), _MESSAGES)
+            passed_on = asked.applyInArrow(lambda questions: levels[0].pass_on(questions), _MESSAGES)
+            answered = asked.cogroup(self._deliver(answers_to(self._deliver(passed_on), levels[1:])))
+            return answered.applyInArrow(lambda questions, answers: _answer(questions, answers, mark_first), _MESSAGES)
+
+        return answers_to(self._deliver(self.map(ask, _MESSAGES, *counted)), later)
+
+    def _deliver(self, messages: DataFrame) -> GroupedData:
+        return numbered_groups(messages, "receiver", self._n_tasks)
 
 
 def _spread_repeats(rows: DataFrame, crowded: DataFrame, most_repeats: int) -> DataFrame:
@@ -106,56 +125,95 @@ def _spread_repeats(rows: DataFrame, crowded: DataFrame, most_repeats: int) -> D
     return rows.join(crowded, "place", "left_anti").unionByName(repeats.select(*rows.columns))
 
 
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int, key_bytes: int) -> pa.Table:
-    buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int32)
-    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    offsets = np.append(starts, len(keys))
-    short_keys = keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
-    return pa.table(
-        {
-            "block": np.full(len(starts), block, np.int32),
-            "bucket": buckets[starts],
-            "keys": binary_column(short_keys, offsets * key_bytes),
-            "counts": _varint_column(counts, offsets),
-        }
-    )
-
-
-def _answers(questions: pa.Table, key_bytes: int, mark_first: bool) -> pa.Table:
-    questions = questions.sort_by("block")
-    short_keys, offsets = flat_bytes(questions["keys"])
-    keys = np.pad(short_keys.reshape(-1, key_bytes), [(0, 0), (0, 8 - key_bytes)]).view(np.uint64).ravel()
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    counts = _from_varints(flat_bytes(questions["counts"])[0]).reshape(len(keys), -1)
-    totals = [np.bincount(numbers, column).astype(np.int64)[numbers] for column in counts.T]
+class _Level(NamedTuple):
+    """One hop. It replaces a digit of the sender's number, written in base ``fan``, by that of a key's bucket."""
+
+    fan: int
+    digit: int
+    n_buckets: int
+    unused_bits: int
+
+    def ask(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Messages with ascending ``keys`` and the columns of their ``counts``."""
+        buckets, place = ((keys << self.unused_bits >> 32) * self.n_buckets >> 32).view(np.int64), self.fan**self.digit
+        digits = np.arange(self.fan + 1)
+        offsets = np.searchsorted(buckets, sender - sender % (place * self.fan) + digits * place)
+        receivers = sender + (digits[:-1] - sender // place % self.fan) * place
+        return _pack(sender, receivers, offsets, {"key": keys.view(np.int64), **_numbered(counts)})
+
+    def pass_on(self, questions: pa.Table) -> pa.Table:
+        merged = _Merged(questions)
+        return self.ask(questions["receiver"][0].as_py(), merged.keys, merged.sums())
+
+
+def _levels(n_blocks: int, key_bytes: int) -> list[_Level]:
+    """The fewest levels that reach a bucket per block, all with the same fan-out."""
+    n_levels = next(n for n in count(1) if FAN_OUT**n >= n_blocks)
+    fan = next(n for n in count(1) if n**n_levels >= n_blocks)
+    unused_bits = max(64 - 8 * key_bytes - n_blocks.bit_length(), 0)
+    return [_Level(fan, digit, fan**n_levels, unused_bits) for digit in reversed(range(n_levels))]
+
+
+class _Merged:
+    """The distinct ``keys`` of the questions that one relay or bucket got."""
+
+    def __init__(self, questions: pa.Table):
+        columns, self.senders, self.offsets = _unpack(questions)
+        keys, self._counts = columns[0].view(np.uint64), columns[1:]
+        self.order = np.argsort(keys, kind="stable")
+        keys = keys[self.order]
+        self.is_first = np.append(True, keys[1:] != keys[:-1])
+        self.keys = keys[self.is_first]
+
+    def sums(self) -> np.ndarray:
+        running = np.cumsum(self._counts.take(self.order, axis=1), axis=1)
+        return np.diff(running.compress(np.roll(self.is_first, -1), axis=1), prepend=0)
+
+
+def _answer(questions: pa.Table, answers: pa.Table | None, mark_first: bool) -> pa.Table:
+    """Tell each sender the totals of its keys. A bucket sums them itself, and a relay has got ``answers``."""
+    merged = _Merged(questions)
+    if answers is None:
+        totals = np.pad(merged.sums(), [(0, int(mark_first)), (0, 0)], constant_values=1)
+    else:
+        totals = _unpack(answers)[0]
+    numbers = np.empty(len(merged.order), np.int64)
+    numbers[merged.order] = np.cumsum(merged.is_first) - 1
+    totals = totals.take(numbers, axis=1)
     if mark_first:
-        positions, firsts = np.arange(len(keys)), np.full(len(distinct), len(keys))
-        np.minimum.at(firsts, numbers, positions)
-        totals.append(firsts[numbers] == positions)
-    packed = _varint_column(np.column_stack(totals), offsets // key_bytes)
-    return questions.select(["block", "bucket"]).append_column("totals", packed)
-
-
-def _varint_column(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The rows of ``counts`` between each two offsets as one value, at seven bits a byte."""
-    values = counts.ravel()
-    lengths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        lengths += values >= 1 << bits
-    positions = offsets_of(lengths)
-    data, at = np.empty(positions[-1], np.uint8), positions[:-1]
-    while len(values):
-        goes_on = values > 0x7F
-        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        values, at = values[goes_on] >> 7, at[goes_on] + 1
-    return binary_column(data, positions[offsets * counts.shape[1]])
-
-
-def _from_varints(data: np.ndarray) -> np.ndarray:
-    lasts = np.flatnonzero(data < 0x80)
-    lengths = np.diff(lasts, prepend=-1)
-    values = data[lasts].astype(np.int64)
-    for back in range(1, lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > back)
-        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 0x7F
-    return values
+        totals[-1, merged.order[~merged.is_first]] = 0
+    return _pack(questions["receiver"][0].as_py(), merged.senders, merged.offsets, _numbered(totals))
+
+
+def _numbered(columns: np.ndarray) -> dict[str, np.ndarray]:
+    return {str(n): np.ascontiguousarray(column, np.int64) for n, column in enumerate(columns)}
+
+
+def _pack(sender: int, receivers: np.ndarray, offsets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """A message for each receiver that has rows. As Parquet, ascending keys cost only the bits of their differences."""
+    table, counts = pa.table(columns), [name for name in columns if name != "key"]
+
+    def payload(start: int, end: int) -> bytes:
+        written = pa.BufferOutputStream()
+        pq.write_table(
+            table[start:end],
+            written,
+            column_encoding={"key": "DELTA_BINARY_PACKED"},
+            use_dictionary=counts,
+            compression=dict.fromkeys(counts, "zstd"),
+            write_statistics=False,
+            store_schema=False,
+        )
+        return written.getvalue().to_pybytes()
+
+    receivers = receivers[np.diff(offsets) > 0].astype(np.int32)
+    payloads = pa.array([payload(start, end) for start, end in pairwise(offsets) if start < end], pa.binary())
+    return pa.table({"sender": np.full_like(receivers, sender), "receiver": receivers, "payload": payloads})
+
+
+def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns of some messages in the order of their senders, those senders, and where the rows of each start."""
+    messages = messages.sort_by("sender")
+    tables = [pq.ParquetFile(payload.as_buffer()).read(use_threads=False) for payload in messages["payload"]]
+    columns = [column.to_numpy() for column in pa.concat_tables(tables).columns] if tables else []
+    return np.array(columns, np.int64), messages["sender"].to_numpy(), np.cumsum([0, *map(len, tables)])

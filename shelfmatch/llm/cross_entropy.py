@@ -22,9 +22,9 @@ from shelfmatch.llm.words import spaced_words
 
 # Tokens that are no words. The end token is the padding that follows each text.
 _END, _START, _UNKNOWN = 0, 1, 2
-# Keys that are counted beside the n-grams: all tokens, unknown tokens, and the words of the vocabulary.
-_SUMMARY_KEYS = np.arange(3, dtype=np.uint64)
 _KEY_BYTES = 6
+# Keys that are counted beside the n-grams: all tokens, unknown tokens, and the words of the vocabulary.
+_SUMMARY_KEYS = np.arange(3, dtype=np.uint64) << 64 - 8 * _KEY_BYTES
 _SCHEMA = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -50,7 +50,8 @@ def cross_entropy_difference(
 
     A null or empty text is scored on its end token alone. Repeated rows are counted and returned as
     often as they occur, and a null id is returned as it is. Without any target row all words are
-    unknown. An empty table gives an empty result, and other columns are ignored.
+    unknown. A text of any length is scored whole, in about thirty times its size of memory. An empty
+    table gives an empty result, and other columns are ignored.
     """
     if order < 1 or min_count < 1 or prior_weight <= 0:
         raise ValueError("order, min_count and prior_weight must be positive")

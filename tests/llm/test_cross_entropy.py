@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmatch.llm import counting
 from shelfmatch.llm.cross_entropy import cross_entropy_difference
 from tests.llm.corpus import frame
 
@@ -51,8 +52,9 @@ def assert_matches_brute_force(spark, rows, order):
     assert found == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_those_of_models_counted_without_the_row(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 128), (2, 128), (3, 128), (2, 4)])
+def test_losses_equal_those_of_models_counted_without_the_row(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
     rng = random.Random(order)
     rows = [(n, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(n)), n % 3 == 0) for n in range(50)]
     rows += [(None, "W1\tÉ é\nw2", True), (60, None, True), (61, " \n", None), rows[9], (9, "w1", False)]
@@ -60,6 +62,11 @@ def test_losses_equal_those_of_models_counted_without_the_row(spark, order):
     assert_matches_brute_force(spark, rows, order)
 
 
+def test_a_text_of_several_megabytes_is_scored_whole(spark):
+    long = " ".join(f"a-rather-long-word-{n % 7}" for n in range(150_000))
+    assert_matches_brute_force(spark, [(1, f"{long} the end", False), (2, f"{long[:400]} the end the end", True)], 2)
+
+
 def test_without_a_target_all_words_are_unknown(spark):
     assert_matches_brute_force(spark, [(1, "a b a", False), (2, "b", None)], 2)
 

@@ -1,18 +1,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmatch.llm.counting import TextBlocks
 from shelfmatch.llm.words import plain_words, slices, spaced_words
-from tests.llm.corpus import frame
 
 
 def assert_same_words(found, expected: list[list[str]]):
@@ -47,26 +42,3 @@ def test_slices_keep_every_text_whole():
     parts = list(slices(texts, 1000))
     assert len(parts) > 2
     assert pa.concat_arrays(parts).equals(texts)
-
-
-@pytest.mark.parametrize("n_ids", [900, 1])
-def test_blocks_receive_corpus_wide_counts_and_share_copies_evenly(spark, n_ids):
-    texts = ["7 7 1000" if n % 3 == 0 else f"{n % 50} {n}" for n in range(900)]
-    expected = Counter(int(word) for text in texts for word in text.split())
-
-    def local_counts(block):
-        values = np.array([int(word) for text in block["text"].to_pylist() for word in text.split()], np.uint64)
-        keys, counts = np.unique(values << 54 | values, return_counts=True)
-        return keys, np.column_stack([counts, counts * 10**9])
-
-    def report(block, totals):
-        values, totals = (local_counts(block)[0] & 1023).astype(np.int64), totals.reshape(-1, 3)
-        return pa.table([values, *totals.T, np.full(len(values), len(block))], ["value", "n", "big", "first", "size"])
-
-    blocks = TextBlocks(frame(spark, [(n % n_ids, text) for n, text in enumerate(texts)]), block_bytes=5000)
-    counted = blocks.count(local_counts, key_bytes=2, mark_first=True)
-    rows = blocks.map(report, "value long, n long, big long, first long, size long", counted).collect()
-    assert all((row.n, row.big) == (expected[row.value], expected[row.value] * 10**9) for row in rows)
-    assert all(a < b for a, b in pairwise(sorted(row.value for row in rows if row.first)))
-    assert sum(row.first for row in rows) == len(expected)
-    assert max(row.size for row in rows) < len(texts) / 6
