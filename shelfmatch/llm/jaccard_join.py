@@ -37,7 +37,11 @@ _SETS = (
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each ``(doc_id, text)`` row.
 
@@ -45,14 +49,17 @@ def jaccard_components(
     distinct runs of ``shingle_words`` words, or all its words as one shingle if it has fewer. Two rows
     link if the Jaccard similarity of their sets is at least ``threshold``, compared as integers.
     ``n_links`` counts the other rows that a row links with, and ``component_id`` is the least id that it
-    reaches through links, its own included.
+    reaches through links, its own included. Counting the links among ``m`` different near copies takes
+    ``m * m / 2`` comparisons. Without ``count_links`` that column is left out, and they are compared only
+    until they are connected.
 
     A text that is null or has no word links with nothing. Repeated rows are copies of each other. A row
-    with a null id links like any other, but gives no component its id. An empty table gives an empty
-    result, and other columns are ignored.
+    with a null id links like any other, but gives no component its id. A text of any length is compared
+    whole, in about thirty times its size of memory. An empty table gives an empty result, and other
+    columns are ignored.
     """
-    rows = _linked_rows(docs, shingle_words, threshold, block_bytes, link_sets)
-    return rows.select("doc_id", "n_shingles", "component_id", "n_links")
+    rows = _linked_rows(docs, shingle_words, threshold, block_bytes, link_sets if count_links else connect_sets)
+    return rows.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(

@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from fractions import Fraction
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import pairwise
 from typing import Iterator
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfmatch.llm.arrays import flat_bytes
 from shelfmatch.llm.prefix_tree import Sets, similar_sets
 from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for
@@ -31,10 +31,11 @@ from shelfmatch.sources.scratch import stage
 # About the most sets that a block holds, and the most shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1_000_000
-# A group is cut into at most this many blocks just so that more tasks can share it.
+# To count its links, a group is cut into at most this many blocks just so that more tasks can share it.
 SHARED_BLOCKS = 17
+# While a group is being connected, each round tries this many times as many blocks as the one before.
+WIDENING = 4
 
-_BLOCK = "xxhash64(anchor, is_settled, part)"
 _LINKS = pa.schema({"set_id": pa.int64(), "root_id": pa.int64(), "n_links": pa.int64()})
 
 
@@ -44,27 +45,29 @@ def link_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     A set has a ``set_id``, ``n_copies`` and ``n_shingles``. ``shared`` packs those ``n_shared`` shingles that
     others hold too, ascending, and ``prefix`` lists the ones of which a similar set's prefix must have one.
     """
-    members, _ = _blocks(_anchored(sets, ratio))
+    members = _blocks(_anchored(sets, ratio), SHARED_BLOCKS)
     return _all_links(sets, members, ratio)
 
 
 def connect_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Rows like those of ``link_sets`` that give the same components. Their ``n_links`` is no exact count.
 
-    The blocks of a large group first meet only their neighbours in a binary tree, which is linear work.
-    Each large component that this connects gets blocks of its own, and these meet all others but not each other.
+    A set is *settled* once its component fills a block. In each round, the unsettled blocks of a large group try a
+    few more of its blocks, which soon settles nearly all near copies for linear work. Whatever is left then meets
+    everything that it might link with, except that the blocks of one component never meet each other.
     """
-    members, most_blocks = _blocks(_anchored(sets, ratio))
-    if most_blocks <= SHARED_BLOCKS:
+    members, found, width = _blocks(_anchored(sets, ratio)), [], 1
+    while (trials := _trials(members, width)) is not None:
+        found.append(stage(_links_at(sets, trials, ratio))[0])
+        components, _ = stage(components_of(reduce(DataFrame.union, found)))
+        large = components.groupBy("component").count().where(f"count > {BLOCK_SETS}")
+        settled = as_lookup(components.join(as_lookup(large), "component", "left_semi"))
+        members = _blocks(members.drop("component", "block").join(settled, "set_id", "left"))
+        width *= WIDENING
+    if not found:
         return _all_links(sets, members, ratio)
-    early, _ = stage(_links_at(sets, _along_tree(members.where(f"n_blocks > {SHARED_BLOCKS}")), ratio))
-    components = components_of(early)
-    large = components.groupBy("component").count().where(f"count > {BLOCK_SETS}")
-    settled = as_lookup(components.join(as_lookup(large), "component", "left_semi"))
-    group = "coalesce(component, anchor) AS anchor", "component IS NOT NULL AS is_settled"
-    members, _ = _blocks(members.join(settled, "set_id", "left").selectExpr("set_id", "n_shared", "prefix", *group))
-    places = _at_home(members.where("NOT is_settled")).union(_visits(members, _unconnected_neighbours(members)))
-    return early.union(_links_at(sets, places, ratio))
+    places = _at_home(members.where("component IS NULL")).union(_visits(members, _unconnected_neighbours(members)))
+    return reduce(DataFrame.union, found, _links_at(sets, places, ratio))
 
 
 def components_of(links: DataFrame) -> DataFrame:
@@ -93,26 +96,51 @@ def _anchored(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
     anchors = as_lookup(followers.selectExpr("leader AS anchor", "set_id AS leader"))
     return followers.join(anchors, "leader", "left").selectExpr(
-        "set_id", "n_shared", "prefix", "coalesce(anchor, leader) AS anchor", "false AS is_settled"
+        "set_id", "n_shared", "prefix", "coalesce(anchor, leader) AS anchor", "bigint(NULL) AS component"
     )
 
 
-def _blocks(anchored: DataFrame) -> tuple[DataFrame, int]:
-    """Each set with its ``block``, which is one ``part`` of its anchor's ``n_blocks``, and the most blocks of any.
+def _blocks(anchored: DataFrame, shared_blocks: int = 1) -> DataFrame:
+    """Add each set's ``block``, which it shares only with sets of its anchor and, if it is settled, its ``component``.
 
     Any division gives the same links, but one that keeps similar sets together needs the fewest tiles.
-    A set is sent to one tile per block, so a group gets enough blocks to occupy many tasks, and more only
-    when they are full. Sets that are settled, or known to be connected with their anchor, stay apart.
+    A set is sent to one tile per block, so a group gets more than ``shared_blocks`` only when they are full.
     """
-    needs = f"least(sqrt(count(*)) / 3, {SHARED_BLOCKS}), count(*) / {BLOCK_SETS}, sum(n_shared) / {BLOCK_SHINGLES}"
-    groups = anchored.groupBy("anchor", "is_settled").agg(F.expr(f"ceil(greatest({needs})) AS n_blocks"))
-    members, size = stage(
-        anchored.join(as_lookup(groups), ["anchor", "is_settled"])
-        .selectExpr("*", "pmod(xxhash64(set_id), n_blocks) AS part")
-        .selectExpr("*", f"{_BLOCK} AS block"),
-        most_blocks="max(n_blocks)",
+    needs = f"least(sqrt(count(*)) / 3, {shared_blocks}), count(*) / {BLOCK_SETS}, sum(n_shared) / {BLOCK_SHINGLES}"
+    grouped = anchored.selectExpr("*", "xxhash64(anchor, component) AS kin")
+    groups = grouped.groupBy("kin").agg(F.expr(f"ceil(greatest({needs})) AS n_blocks"))
+    block = "xxhash64(kin, pmod(xxhash64(set_id), n_blocks)) AS block"
+    return stage(grouped.join(as_lookup(groups), "kin").selectExpr(*anchored.columns, block))[0]
+
+
+def _trials(members: DataFrame, width: int) -> DataFrame | None:
+    """Places at which each unsettled block meets itself and the next ``width`` blocks in a ring of its anchor's.
+
+    A group takes no part once meeting all its blocks would cost little more than that. None if no group does.
+    """
+    group = "OVER (PARTITION BY anchor)"
+    ring, size = stage(
+        members.select("anchor", "component", "block")
+        .distinct()
+        .selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY anchor ORDER BY xxhash64(block, {width})) - 1 AS seat",
+            f"count(*) {group} AS n_blocks",
+            f"count_if(component IS NULL) {group} AS n_unsettled",
+        )
+        .where(f"n_blocks > {WIDENING * width} AND n_unsettled > 1")
+    )
+    if not size["n_rows"]:
+        return None
+    tiles = (
+        ring.where("component IS NULL")
+        .selectExpr("anchor", "block", f"explode(sequence(seat, seat + {width})) AS tried", "n_blocks")
+        .selectExpr("anchor", "block", "tried % n_blocks AS seat")
+        .join(ring.selectExpr("anchor", "seat", "block AS other").hint("merge"), ["anchor", "seat"])
+        .selectExpr("stack(2, block, other, other, block) AS (block, other)")
+        .distinct()
     )
-    return members, size["most_blocks"]
+    return members.join(as_lookup(tiles), "block").select("set_id", "n_shared", "block", "other")
 
 
 def _all_links(sets: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
@@ -126,7 +154,7 @@ def _unconnected_neighbours(members: DataFrame) -> DataFrame:
 
     Such blocks are one family. Families are paired first, so that the pairs within one are never formed.
     """
-    held = members.selectExpr("explode(prefix) AS shingle", "if(is_settled, anchor, block) AS family", "block")
+    held = members.selectExpr("explode(prefix) AS shingle", "coalesce(component, block) AS family", "block")
     holders, _ = stage(held.distinct())
     others = holders.toDF("shingle", "other_family", "other")
     families, _ = stage(others.drop("other").distinct())
@@ -146,13 +174,6 @@ def _visits(members: DataFrame, neighbours: DataFrame) -> DataFrame:
     return visits.select("set_id", "n_shared", "block", "other")
 
 
-def _along_tree(members: DataFrame) -> DataFrame:
-    """Each set once for its own block, and for that block's parent and children among its anchor's blocks."""
-    near = "explode(array_distinct(array(part, part DIV 2, 2 * part, 2 * part + 1))) AS part"
-    parts = members.selectExpr("* EXCEPT (part)", near).where("part < n_blocks")
-    return parts.selectExpr("set_id", "n_shared", "block", f"{_BLOCK} AS other")
-
-
 def _links_at(sets: DataFrame, places: DataFrame, ratio: Fraction) -> DataFrame:
     return _tiles(sets, places).mapInArrow(partial(_join_tiles, ratio=ratio), from_arrow_schema(_LINKS))
 
@@ -173,22 +194,39 @@ def _tiles(sets: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _join_tiles(batches: Iterable[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
-    for _, tile in groupby(rows, itemgetter("low", "high")):
-        sides = [list(side) for _, side in groupby(tile, itemgetter("block"))]
-        yield from _join_tile(sides[0], sides[-1], ratio)
-
-
-def _join_tile(stored: list[dict], probes: list[dict], ratio: Fraction) -> Iterator[pa.RecordBatch]:
+    for tile in _whole_tiles(batches):
+        blocks = tile["block"].to_numpy()
+        n_stored = np.count_nonzero(blocks == blocks[0])
+        sides = (tile, tile) if n_stored == len(tile) else (tile[:n_stored], tile[n_stored:])
+        yield from _join_tile(*sides, ratio)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each tile, from batches that are sorted by tile."""
+    parts, current = [], None
+    for batch in filter(len, batches):
+        tiles = np.column_stack([batch["low"], batch["high"]])
+        for start, end in pairwise([0, *np.flatnonzero((tiles[1:] != tiles[:-1]).any(1)) + 1, len(batch)]):
+            if parts and tiles[start].tolist() != current:
+                yield pa.concat_batches(parts)
+                parts = []
+            parts.append(batch[start:end])
+            current = tiles[start].tolist()
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def _join_tile(stored: pa.RecordBatch, probes: pa.RecordBatch, ratio: Fraction) -> Iterator[pa.RecordBatch]:
     """For each linked set of two blocks, or of one with itself: the least set it reaches, and its links."""
 
-    def column(side: list[dict], name: str) -> np.ndarray:
-        return np.array([row[name] for row in side])
+    def column(side: pa.RecordBatch, name: str) -> np.ndarray:
+        return side[name].to_numpy()
 
-    def sets(side: list[dict]) -> Sets:
-        return Sets([np.frombuffer(row["shared"], np.int64) for row in side], column(side, "n_shingles"))
+    def sets(side: pa.RecordBatch) -> Sets:
+        data, offsets = flat_bytes(side["shared"])
+        return Sets(np.split(data.view(np.int64), offsets[1:-1] // 8), column(side, "n_shingles"))
 
-    def report(side: list[dict], roots: np.ndarray, n_links: np.ndarray) -> pa.RecordBatch:
+    def report(side: pa.RecordBatch, roots: np.ndarray, n_links: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([values[n_links > 0] for values in (column(side, "set_id"), roots, n_links)], _LINKS)
 
     links = similar_sets(sets(stored), sets(probes), ratio)

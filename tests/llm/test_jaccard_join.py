@@ -135,7 +135,15 @@ def test_a_large_group_of_near_copies_is_split_into_bounded_tiles(spark, tiles,
 def test_sample_documents(spark, data_root):
     rows = jobs.read_table(spark, f"{data_root}/sf0.001", "documents").select("doc_id", "text").collect()
     found = jobs.near_duplicate_groups(spark, f"{data_root}/sf0.001")
-    assert in_order(found.collect()) == in_order(brute_force(rows, 4, 85))
+    assert in_order(found.collect()) == in_order(row[:3] for row in brute_force(rows, 4, 85))
+    assert in_order(jaccard_components(frame(spark, rows), 4, 0.85).collect()) == in_order(brute_force(rows, 4, 85))
+
+
+def test_texts_of_several_megabytes_are_compared_whole(spark):
+    rng = random.Random(4)
+    long = words(rng, 450_000)
+    rows = list(enumerate(map(" ".join, [long, long[:-30_000], long[:-90_000] + words(rng, 90_000)])))
+    assert in_order(jaccard_components(frame(spark, rows)).collect()) == in_order(brute_force(rows, 5, 80))
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -161,9 +169,21 @@ def test_dropping_loses_no_link_between_groups_that_were_connected_early(
     spark, tiles, monkeypatch, n, percent, block_sets
 ):
     monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", block_sets)
-    monkeypatch.setattr(jaccard_tiles, "SHARED_BLOCKS", 2)
+    monkeypatch.setattr(jaccard_tiles, "WIDENING", 2)
     rows = list(enumerate(text for _, text in mixed_corpus()))
     found = drop_near_duplicates(frame(spark, rows), n, percent / 100)
     firsts = {component for _, _, component, _ in brute_force(rows, n, percent)}
     assert sorted(row.doc_id for row in found.collect()) == sorted(firsts)
-    assert [own.isEmpty() for own in tiles] == [False, False]
+    assert len(tiles) > 1 and not any(own.isEmpty() for own in tiles)
+
+
+def test_copies_that_connect_only_in_later_rounds_get_their_components(spark, tiles, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_SETS", 10)
+    rng = random.Random(5)
+    base = words(rng, 150)
+    # Few different edits, so that the copies share them and no bound tells them apart beforehand.
+    places = [rng.sample(range(0, 150, 6), rng.randint(2, 4)) for _ in range(700)]
+    rows = [(n, " ".join("new" if at in own else word for at, word in enumerate(base))) for n, own in enumerate(places)]
+    found = jaccard_components(frame(spark, rows), count_links=False)
+    assert in_order(found.collect()) == in_order(row[:3] for row in brute_force(rows, 5, 80))
+    assert len(tiles) > 2
