@@ -1,34 +1,45 @@
 """One-to-one links with nearly the greatest total similarity.
 
 Copies are interchangeable, so this is a transportation problem between distinct vectors: how many
-``units`` (links) each vector pair gets. It is solved by an auction with ever finer steps, each starting
-from the prices of the one before, which keeps bidding wars short. Every component gets the same
-auction and the same guarantee. One that fits a task finishes there. A larger one is dealt out by
-bidder, and its tasks reconcile their bids pass by pass.
+``units`` (links) each vector pair gets. Every component, whatever its size, goes through these steps:
+
+1. An auction with ever finer steps trades a *shortlist* of a few pairs per vector, and puts a price on each vector.
+2. All other pairs are held against the prices. Those that are worth more bound what the total could still gain.
+3. If that is within the tolerance, the component is settled and leaves. Otherwise a draw of them joins the shortlist.
+
+As in Clarkson's method for linear programs, each draw cuts the underpriced pairs by a large factor. The pairs
+themselves are only read. What moves is the shortlist, which grows with the vectors and not with their pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from functools import reduce
+from itertools import count, product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.auction import Market, opposite
+from shelfmatch.operators.auction import Market
 from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.one_to_one import greedy_links
-from shelfmatch.operators.scaling import as_lookup, number_within, repeat_rows, tasks_for
+from shelfmatch.operators.scaling import as_lookup, broadcast_if_small, number_within, repeat_rows, tasks_for, weigh
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
 from shelfmatch.operators.vectors import SIDES, VectorSpace
 from shelfmatch.sources.scratch import materialize, measure, release, stage
 
-# About the most vector pairs of one component that a task holds.
+# A draw adds about this many pairs of a vector to the shortlist, and two more for each of its copies.
+DRAWN_PAIRS = 30
+# About the most shortlisted pairs of one component that a task holds.
 TASK_EDGES = 2_000_000
 # Each step is this many times finer than the one before.
 STEP_RATIO = 6
 
+# A step of the auction, and the side that bids.
+Phase = tuple[float, str]
+
 
 def heaviest_links(vector_pairs: DataFrame, space: VectorSpace, tolerance: float = 0.001) -> DataFrame:
     """``(left_id, right_id, similarity)`` whose sum is within ``tolerance`` of the greatest possible.
@@ -43,88 +54,161 @@ def heaviest_links(vector_pairs: DataFrame, space: VectorSpace, tolerance: float
 def heaviest_flows(vector_pairs: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``(left_vector, right_vector, similarity, units)`` for the stored vector pairs that get any links."""
     components = connected_components(vector_pairs.selectExpr("left_vector AS a", "right_vector AS b"))
-    luck = "pmod(xxhash64(left_vector, right_vector), 1000003) / 1000003 AS luck"
-    pairs, size = measure(
-        vector_pairs.join(as_lookup(components.toDF("left_vector", "component")), "left_vector").selectExpr(
-            "*", luck, "0L AS units", "0D AS left_price", "0D AS right_price"
-        ),
+    pairs, size = stage(
+        vector_pairs.join(as_lookup(components.toDF("left_vector", "component")), "left_vector"),
         lightest="min(billionths)",
         heaviest="max(billionths)",
     )
-    # Half of the tolerance goes to the last step, and half to the copies that stay free.
-    steps = [size["lightest"] * tolerance / 2]
+    # The last step, the copies that stay free and the pairs outside the shortlist share the tolerance.
+    slack = tolerance / 3
+    steps = [size["lightest"] * slack]
     while steps[0] * STEP_RATIO < size["heaviest"]:
         steps.insert(0, steps[0] * STEP_RATIO)
 
-    def whole_auction(market: Market) -> None:
-        for step in steps:
-            market.restart()
-            for side in SIDES:
-                market.bid(side, step)
+    open_pairs, shortlist, wanted = pairs, pairs.limit(0), pairs.withColumn("excess", F.col("billionths"))
+    needs, settled = _needs(wanted), []
+    for draw in count():
+        shortlist = shortlist.select(*pairs.columns).union(_drawn(wanted, needs, draw).select(*pairs.columns))
+        traded = _auction(shortlist, list(product(steps, SIDES)), slack)
+        wanted = materialize(_underpriced(open_pairs, traded, steps[-1]))
+        needs = _needs(wanted)
+        unsettled, n_bytes = weigh(_unsettled(needs, traded, slack))
+        unsettled = broadcast_if_small(unsettled, n_bytes)
+        settled.append(traded.where("units > 0").join(unsettled, "component", "left_anti"))
+        if not n_bytes:
+            return reduce(DataFrame.union, settled).select(*VECTOR_PAIR, "similarity", "units")
+        open_pairs, shortlist, wanted = (own.join(unsettled, "component", "semi") for own in (pairs, traded, wanted))
+
+
+def _ends(pairs: DataFrame, own: str, *shared: str) -> DataFrame:
+    """Two rows for each pair: ``side``, ``vector``, that side's column ``own``, and the pair's ``shared`` columns."""
+    values = ", ".join(f"'{side}', {side}_vector, {side}_{own}" for side in SIDES)
+    return pairs.selectExpr(f"stack(2, {values}) AS (side, vector, {own})", *shared)
+
+
+def _with_both(pairs: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
+    """Add a column of ``vectors`` for either side. It is 0 for a vector that they lack."""
+    for side in SIDES:
+        own = vectors.selectExpr(f"vector AS {side}_vector", f"{name} AS {side}_{name}")
+        pairs = pairs.join(own, f"{side}_vector", "left").fillna(0, f"{side}_{name}")
+    return pairs
 
-    large, found = stage(pairs.groupBy("component").count().where(f"count > {TASK_EDGES}"), n_pairs="sum(count)")
-    n_tasks = tasks_for(pairs.sparkSession, 4 * size["n_rows"])
-    flows = _in_markets(pairs.join(large, "component", "left_anti"), "component", n_tasks, whole_auction)
-    if found["n_rows"]:
-        shared = _without_surplus(pairs.join(large, "component", "left_semi"), found["n_pairs"])
-        flows = flows.unionByName(_auction_in_passes(shared, steps, size["lightest"]).select(*flows.columns))
-    return flows.where("units > 0").select(*VECTOR_PAIR, "similarity", "units")
 
+def _underpriced(pairs: DataFrame, traded: DataFrame, step: float) -> DataFrame:
+    """The pairs outside the shortlist whose worth exceeds their prices and a step, with that ``excess``."""
+    prices = as_lookup(_ends(traded, "price").groupBy("vector").agg(F.expr("max(price) AS price")))
+    return (
+        _with_both(pairs, prices, "price")
+        .selectExpr(*pairs.columns, f"billionths - left_price - right_price - {step}D AS excess")
+        .where("excess > 0")
+        .join(traded, VECTOR_PAIR, "left_anti")
+    )
 
-def _in_markets(pairs: DataFrame, key: str, n_markets: int, trade: Callable[[Market], object]) -> DataFrame:
-    """Deal the pairs out by ``key``, and return them as they are after ``trade``."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        market = Market(rows.drop_columns("market").sort_by([(name, "ascending") for name in VECTOR_PAIR]))
-        trade(market)
-        return market.table()
+def _needs(wanted: DataFrame) -> DataFrame:
+    """For each vector of underpriced pairs: the most that it could ``gain``, and each pair's ``chance`` in a draw."""
+    by_vector = _ends(wanted, "copies", "component", "excess").groupBy("component", "side", "vector", "copies")
+    chance = f"({DRAWN_PAIRS} + 2 * copies) / count(*) AS chance"
+    return as_lookup(by_vector.agg(F.expr("copies * max(excess) AS gain"), F.expr(chance)))
 
-    dealt = pairs.selectExpr("*", f"int(pmod(xxhash64({key}), {n_markets})) AS market")
-    return dealt.repartitionById(n_markets, "market").groupBy("market").applyInArrow(run, pairs.schema.toNullable())
 
+def _drawn(wanted: DataFrame, needs: DataFrame, draw: int) -> DataFrame:
+    """The lesser chance of a pair's two vectors counts, so a hub gets no more pairs than any other vector."""
+    uniform = f"shiftrightunsigned(xxhash64(left_vector, right_vector, {draw}), 11) / {2**53}D"
+    return _with_both(wanted, needs, "chance").where(f"{uniform} < least(left_chance, right_chance)")
 
-def _without_surplus(pairs: DataFrame, n_pairs: int) -> DataFrame:
-    """Drop the pairs that no best solution needs, which leaves a hub with few.
 
-    A vector can do without all but as many of its best partners as its side of the component has
-    copies: if it took another, one of those would still be free.
+def _unsettled(needs: DataFrame, traded: DataFrame, slack: float) -> DataFrame:
+    """The components that could gain too much. Raising one side's prices by its gains would cover all pairs."""
+    left, right = (f"sum(if(side = '{side}', gain, 0))" for side in SIDES)
+    gains = needs.groupBy("component").agg(F.expr(f"least({left}, {right}) AS surplus"))
+    balances = gains.union(traded.selectExpr("component", f"-{slack}D * units * billionths"))
+    return balances.groupBy("component").agg(F.expr("sum(surplus) AS surplus")).where("surplus > 0").drop("surplus")
+
+
+def _auction(shortlist: DataFrame, phases: list[Phase], slack: float) -> DataFrame:
+    """Add ``units`` and both prices. Each component goes through the phases at its own pace, and then leaves.
+
+    A phase ends once the prices of the bidders' free copies are within half of ``slack`` of the total.
+    """
+    shortlist, size = measure(shortlist)
+    shares = as_lookup(shortlist.groupBy("component").agg(F.expr(f"ceil(count(*) / {TASK_EDGES}) AS n_shares")))
+    luck = "pmod(xxhash64(left_vector, right_vector), 1000003) / 1000003 AS luck"
+    pairs = shortlist.join(shares, "component").selectExpr(
+        "*", luck, "0L AS units", "double('inf') AS left_price", "0D AS right_price", "0 AS phase"
+    )
+    n_markets = tasks_for(pairs.sparkSession, 4 * size["n_rows"])
+    finished, spent = [], []
+    while True:
+        traded, _ = stage(_one_pass(pairs, phases, n_markets))
+        release(*spent)
+        is_done = f"has_ended AND reached = {len(phases) - 1}"
+        progress, size = measure(_progress(traded, slack / 2), n_done=f"count_if({is_done})")
+        if size["n_done"] == size["n_rows"]:
+            return reduce(DataFrame.unionByName, finished, traded)
+        judged = traded.join(broadcast_if_small(progress, 48 * size["n_rows"]), "component")
+        if size["n_done"]:
+            finished.append(materialize(judged.where(is_done).select(*traded.columns)))
+        restarts = "has_ended AND phase % 2 = 1"
+        changes = {
+            "units": F.expr(f"if({restarts}, 0, units)"),
+            "left_price": F.expr(f"if({restarts}, double('inf'), left_price)"),
+            "phase": F.expr("phase + int(has_ended)"),
+        }
+        pairs, spent = judged.where(f"NOT ({is_done})").withColumns(changes).select(*traded.columns), [traded]
+
+
+def _one_pass(pairs: DataFrame, phases: list[Phase], n_markets: int) -> DataFrame:
+    """The bidders of each market outbid each other, and then each vector keeps the best bids of all markets.
+
+    Bidders without rivals in other markets have no bids to wait for, so they carry on with the next phases.
     """
-    for side in SIDES:
-        vectors = pairs.select("component", f"{side}_vector", f"{side}_copies").distinct()
-        supply = as_lookup(vectors.groupBy("component").agg(F.expr(f"sum({side}_copies) AS supply")))
-        ranked = number_within(pairs, f"{side}_vector", [F.desc("billionths"), *VECTOR_PAIR], "rank", n_pairs)
-        pairs = materialize(ranked.join(supply, "component").where("rank <= supply").select(*pairs.columns))
-    return pairs
 
+    def bid(market: Market, first: int, has_rivals: bool) -> int:
+        last = first if has_rivals else len(phases) - 1
+        for number, (step, side) in enumerate(phases[first : last + 1]):
+            if number and side == "left":
+                market.restart()
+            market.bid(side, step)
+        return last
 
-def _auction_in_passes(pairs: DataFrame, steps: list[float], lightest: int) -> DataFrame:
-    """The auction over many tasks. A side stops bidding once the prices of its free copies hardly matter."""
-    for side in SIDES:
-        degrees = as_lookup(pairs.groupBy(f"{side}_vector").agg(F.expr(f"count(*) AS {side}_degree")))
-        pairs = pairs.join(degrees, f"{side}_vector")
-    free_prices = {side: f"sum(({side}_copies / {side}_degree - units) * {side}_price)" for side in SIDES}
-    stored, size = stage(pairs)
-    n_markets = math.ceil(size["n_rows"] / TASK_EDGES)
-    for step in steps:
-        pairs = stored.withColumns({"units": F.lit(0).cast("long"), "left_price": F.lit(math.inf)})
-        for side in SIDES:
-            while True:
-                pairs, size = stage(
-                    _one_pass(pairs, side, step, n_markets),
-                    total="sum(double(units) * billionths)",
-                    free=free_prices[side],
-                )
-                release(stored)
-                stored = pairs
-                if size["free"] <= size["total"] * step / lightest / 2:
-                    break
-    return stored
-
-
-def _one_pass(pairs: DataFrame, side: str, step: float, n_markets: int) -> DataFrame:
-    """The bidders of each task outbid each other, and then each vector keeps the best bids of all tasks."""
-    offered = _in_markets(pairs, f"{side}_vector", n_markets, lambda market: market.bid(side, step))
-    return _in_markets(offered, f"{opposite(side)}_vector", n_markets, lambda market: market.settle(side, step))
+    def settle(market: Market, phase: int, has_rivals: bool) -> int:
+        if has_rivals:
+            step, side = phases[phase]
+            market.settle(side, step)
+        return phase
+
+    offered = _in_markets(pairs, _of_bidder("vector"), n_markets, bid)
+    return _in_markets(offered, "if(phase % 2 = 0, right_vector, left_vector)", n_markets, settle)
+
+
+def _in_markets(pairs: DataFrame, vector: str, n_markets: int, trade: Callable[[Market, int, bool], int]) -> DataFrame:
+    """Deal each component out by ``vector``, and return its pairs after ``trade``, in the phase that it reached."""
+
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        _, phase, has_rivals = (part.as_py() for part in key)
+        market = Market(rows.drop_columns(grouping).sort_by([(name, "ascending") for name in VECTOR_PAIR]))
+        reached = np.full(len(rows), trade(market, phase, has_rivals), np.int32)
+        return market.table().append_column("phase", [reached])
+
+    grouping = ["market", "phase", "has_rivals"]
+    market = f"int(pmod(hash(component) + pmod(xxhash64({vector}), n_shares), {n_markets})) AS market"
+    dealt = pairs.selectExpr("*", market, "n_shares > 1 AS has_rivals").repartitionById(n_markets, "market")
+    return dealt.groupBy(*grouping).applyInArrow(run, pairs.schema.toNullable())
+
+
+def _progress(traded: DataFrame, slack: float) -> DataFrame:
+    """For each component, the phase that it has ``reached``, and whether that ``has_ended``."""
+    bidders = traded.groupBy("component", "phase", F.expr(_of_bidder("vector"))).agg(
+        F.expr(f"(max({_of_bidder('copies')}) - sum(units)) * max({_of_bidder('price')}) AS unspent"),
+        F.expr("sum(double(units) * billionths) AS total"),
+    )
+    has_ended = F.expr(f"sum(unspent) <= {slack}D * sum(total) AS has_ended")
+    return bidders.groupBy("component", F.expr("phase AS reached")).agg(has_ended)
+
+
+def _of_bidder(column: str) -> str:
+    return f"if(phase % 2 = 0, left_{column}, right_{column})"
 
 
 def _hand_out_records(flows: DataFrame, space: VectorSpace) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -15,6 +16,10 @@ from tests import brute_force
 from tests.compare import rows_of, scores_of
 from tests.samples import corpus_of, crowded_catalogs, frame
 
+VECTOR_PAIRS = (
+    "left_vector long, right_vector long, left_copies long, right_copies long, similarity double, billionths long"
+)
+
 
 def test_greedy_links_equal_the_sequential_rule(spark, either_scale):
     texts = crowded_catalogs(seed=9, n_left=25, n_right=30)
@@ -66,29 +71,65 @@ def test_assignment_beats_greedy_and_reaches_the_optimum(spark, either_scale):
 def vector_pairs(spark, scores: dict[tuple[int, int], float]):
     """Stored pairs of single records, whose right vectors are numbered below 0."""
     rows = [(a, -1 - b, 1, 1, score, round(score * 1e9)) for (a, b), score in scores.items()]
-    columns = "left_vector long, right_vector long, left_copies long, right_copies long"
-    return frame(spark, rows, f"{columns}, similarity double, billionths long")
+    return frame(spark, rows, VECTOR_PAIRS)
+
+
+def watch(monkeypatch, name: str) -> Mock:
+    calls = Mock(wraps=getattr(assignment, name))
+    monkeypatch.setattr(assignment, name, calls)
+    return calls
+
 
+def shared_preferences(n: int, first: int = 0) -> dict[tuple[int, int], float]:
+    """A full square in which everybody likes the same partners best. Its diagonal is the best assignment."""
+    return {(first + i, first + j): (0.6 + 0.4 * i / n) * (0.6 + 0.4 * j / n) for i in range(n) for j in range(n)}
 
-@pytest.mark.parametrize("task_edges, most_passes", [(assignment.TASK_EDGES, 0), (450, 120)])
+
+def assert_nearly_diagonal(flows, scores):
+    assert flows.left_vector.is_unique and flows.right_vector.is_unique and (flows.units == 1).all()
+    assert flows.similarity.sum() >= 0.999 * sum(score for (i, j), score in scores.items() if i == j)
+
+
+@pytest.mark.parametrize("task_edges, most_passes", [(assignment.TASK_EDGES, 1), (450, 120)])
 def test_a_dense_cluster_with_shared_preferences_ends_in_bounded_passes(spark, monkeypatch, task_edges, most_passes):
-    passes = Mock(wraps=assignment._one_pass)
-    monkeypatch.setattr(assignment, "_one_pass", passes)
+    passes = watch(monkeypatch, "_one_pass")
     monkeypatch.setattr(assignment, "TASK_EDGES", task_edges)
-    scores = {(i, j): (0.6 + 0.4 * i / 30) * (0.6 + 0.4 * j / 30) for i in range(30) for j in range(30)}
-    flows = assignment.heaviest_flows(vector_pairs(spark, scores)).toPandas()
-    assert flows.left_vector.is_unique and flows.right_vector.is_unique and (flows.units == 1).all()
-    assert flows.similarity.sum() >= 0.999 * sum(scores[i, i] for i in range(30))
+    scores = shared_preferences(30) | shared_preferences(3, first=100)
+    assert_nearly_diagonal(assignment.heaviest_flows(vector_pairs(spark, scores)).toPandas(), scores)
     assert passes.call_count <= most_passes
 
 
-def test_a_hub_does_not_bring_its_partners_into_one_task(spark, monkeypatch):
-    passes = Mock(wraps=assignment._auction_in_passes)
-    monkeypatch.setattr(assignment, "_auction_in_passes", passes)
-    monkeypatch.setattr(assignment, "TASK_EDGES", 100)
-    flows = assignment.heaviest_flows(vector_pairs(spark, {(0, j): 0.5 + j / 1000 for j in range(400)}))
-    assert rows_of(flows, "right_vector") == [(-400,)]
-    assert passes.call_args.args[0].count() == 1
+def test_few_pairs_of_a_dense_cluster_are_traded_and_settled_components_leave(spark, monkeypatch):
+    auctions = watch(monkeypatch, "_auction")
+    scores = shared_preferences(400) | shared_preferences(5, first=1_000)
+    assert_nearly_diagonal(assignment.heaviest_flows(vector_pairs(spark, scores)).toPandas(), scores)
+    first, *_, last = (call.args[0] for call in auctions.call_args_list)
+    assert auctions.call_count <= 8
+    assert [own.select("component").distinct().count() for own in (first, last)] == [2, 1]
+    assert last.count() < len(scores) / 5
+
+
+@pytest.mark.parametrize("side", ["left", "right"])
+def test_a_hub_does_not_bring_its_partners_into_one_task(spark, monkeypatch, side):
+    auctions = watch(monkeypatch, "_auction")
+    scores = {(0, n) if side == "left" else (n, 0): 0.5 + n / 20_000 + 0.1 * (n == 3_999) for n in range(4_000)}
+    flows = assignment.heaviest_flows(vector_pairs(spark, scores))
+    assert rows_of(flows, "left_vector", "right_vector") == [(0, -4_000) if side == "left" else (3_999, -1)]
+    assert auctions.call_args.args[0].count() < 150
+
+
+def test_draws_reach_the_optimum_among_copies(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "DRAWN_PAIRS", -1)
+    rng, rows, best = random.Random(5), [], 0
+    for first in range(0, 400, 10):
+        copies = {vector: rng.choice([1, 1, 2]) for vector in range(first, first + 9)}
+        weights = {(a, b): rng.randint(30, 99) for a in list(copies)[:4] for b in list(copies)[4:]}
+        rows += [(a, b, copies[a], copies[b], weight / 100, weight * 10**7) for (a, b), weight in weights.items()]
+        best += brute_force.heaviest_total(
+            {((a, i), (b, j)): weights[a, b] for a, b in weights for i in range(copies[a]) for j in range(copies[b])}
+        )
+    flows = assignment.heaviest_flows(frame(spark, rows, VECTOR_PAIRS)).toPandas()
+    assert 0.999 * best <= round(100 * (flows.similarity * flows.units).sum()) <= best
 
 
 @settings(deadline=None, max_examples=300, database=None)
