@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import least_billionths, reaches
-from shelfmatch.operators.evaluation import label_matches, label_vector_pairs, score_gold
+from shelfmatch.operators.evaluation import label_vector_pairs, score_gold
 from shelfmatch.operators.overlap import partner_counts
 from shelfmatch.operators.scaling import as_lookup, repeat_rows, tasks_for
 from shelfmatch.operators.similarity import VECTOR_PAIR, record_numbers, vectors_above_floors, with_similarity
@@ -109,14 +109,15 @@ def estimate_labels(
     A vector's chance grows with the most pairs it could have there, which is its *mass*, the sum of all
     its scores, over ``lowest``. Its pairs count ``1 / chance`` times. The chances keep the standard error
     below ``error`` times the true count, given how many pairs are counted exactly. That number is first
-    assumed, and the search is repeated if there are fewer. Small catalogs are counted exactly.
+    assumed, and the search is repeated if there are fewer. The fewer there are, the more chances reach 1.
     """
     left, right, _ = space
     n_assumed = ASSUMED_PAIRS_PER_RECORD * right.n_records
-    # A matched vector has a mass of about 1, so below that hardly any would be spared.
-    while (certain_mass := lowest * (2 * error) ** 2 * n_assumed) > 1:
-        floor = f"if(draw < chance, {least_billionths(lowest)}L, {least_billionths(exact_from)}L) AS floor"
-        chances = as_lookup(_masses(space).selectExpr("vector", f"least(mass / {certain_mass}D, 1) AS chance", floor))
+    masses = _masses(space)
+    floor = f"if(draw < chance, {least_billionths(lowest)}L, {least_billionths(exact_from)}L) AS floor"
+    while True:
+        chance = f"least(try_divide(mass, {lowest * (2 * error) ** 2 * n_assumed}D), 1) AS chance"
+        chances = as_lookup(masses.selectExpr("vector", chance, floor))
         pairs = vectors_above_floors(left, right, chances.drop("chance"), least_billionths(lowest))
         counted, size = measure(
             label_vector_pairs(pairs, left, right, gold)
@@ -129,7 +130,6 @@ def estimate_labels(
             true = score_gold(gold, left, right).selectExpr("similarity", "1L AS n_gold")
             return true.unionByName(counted.drop("is_exact"), allowMissingColumns=True)
         n_assumed = size["n_exact"]
-    return label_matches(left, right, gold, lowest)
 
 
 def _masses(space: VectorSpace) -> DataFrame:

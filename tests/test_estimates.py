@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shelfmatch.operators import estimates
-from shelfmatch.plans import approximate, sql
+from shelfmatch.plans import approximate, quality, sql
 from shelfmatch.plans.catalogs import Catalogs
 from tests.compare import rows_of, run_sql, scores_of
 from tests.samples import write_tables
@@ -120,3 +120,18 @@ def test_threshold_sweep(spark, large):
     by_default = approximate.approx_threshold_sweep(spark, data_dir).orderBy("step").toPandas()
     assert by_default.tp.equals(true.tp)
     assert ((by_default.fp_estimate - true.fp).abs() <= 0.02 * true.fp).all()
+
+
+def test_threshold_sweep_draws_at_its_default_error(spark, tmp_path):
+    """Half the made-up products have listings far above 0.1, and half have some just above 0.01, which are drawn."""
+    rng, products, listings = np.random.default_rng(7), [], []
+    for n in range(3_000):
+        products += [f"strong{n}", f"weak{n} " + f"own{n} " * 7]
+        listings += [f"strong{n}"] * 15 + [f"weak{n} " + f"other{n} " * 2] * int(rng.integers(1, 6))
+    left, right = ([(n, str(n), text, None, None, None) for n, text in enumerate(own)] for own in (products, listings))
+    data_dir = write_tables(tmp_path, left_products=left, right_products=right)
+    true = quality.threshold_sweep(spark, data_dir).orderBy("step").toPandas()
+    errors = approximate.approx_threshold_sweep(spark, data_dir).orderBy("step").toPandas().fp_estimate - true.fp
+    assert errors[:9].any() and not errors[9:].any()
+    assert true.fp[9] < 0.9 * true.fp[0]
+    assert (errors.abs() <= 0.02 * true.fp).all()
