@@ -4,33 +4,45 @@ A code is cut into ``m`` segments, each with a hash table. Two codes at Hamming
 by at most ``d // m`` bits in some segment. So a search widens the radius of one table after the other,
 and after step ``d`` it has met every code within distance ``d``. It ends as soon as that covers the
 ``k``-th best distance that it has verified.
+
+Each table is spread over tasks by the first bits of its segment, its *prefix*. The radius grows for all tasks
+together. In each round a query visits only the prefixes within the radius, and brings along the ``k``-th
+distance that all tasks have verified so far.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from shelfmatch.llm.arrays import flat_bytes, list_column, offsets_of, ranges
+from shelfmatch.operators.scaling import MAX_TASKS, broadcast_if_small, top_per_group
+from shelfmatch.sources.scratch import materialize, measure, release, stage
 
-from shelfmatch.llm.arrays import flat_bytes, offsets_of, ranges
-from shelfmatch.llm.counting import numbered_groups
-from shelfmatch.operators.scaling import top_per_group
-from shelfmatch.sources.scratch import measure
+log = logging.getLogger(__name__)
 
 # About how many codes one task indexes, and how many queries it answers.
 BLOCK_CODES = 500_000
-BLOCK_QUERIES = 50_000
-# Queries search together in groups so small that even a bucket with all codes yields no more pairs.
-STEP_PAIRS = 2_000_000
+BLOCK_QUERIES = 200_000
+# Queries are answered in groups that probe about this many buckets, or verify about this many codes.
+STEP_PAIRS = 500_000
 
+_QUERY, _TILE = ["query_id", "query_code"], ["part", "tile"]
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "query_code": pa.binary(), "neighbour_id": pa.int64(), "distance": pa.int32()}
 )
+_REPORT = _FOUND.append(pa.field("n_verified", pa.int64()))
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -41,6 +53,37 @@ def sign_code(vector: Column | str) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(digits, "")))
 
 
+class Segments(NamedTuple):
+    """How codes of one length are cut. A *part* is a table's number followed by the bits of a prefix."""
+
+    n_bits: int
+    n_tables: int
+    prefix_bits: int
+
+    @classmethod
+    def for_codes(cls, n_codes: int, n_bits: int) -> Segments:
+        """Tables with about one bucket per code, in parts of at most ``BLOCK_CODES`` on average."""
+        n_tables = math.ceil(n_bits / n_codes.bit_length())
+        return cls(n_bits, n_tables, min(((n_codes - 1) // BLOCK_CODES).bit_length(), n_bits // n_tables))
+
+    def bits(self, table: int) -> tuple[range, range]:
+        """The positions of a segment's prefix, and of its rest."""
+        own = range(table * self.n_bits // self.n_tables, (table + 1) * self.n_bits // self.n_tables)
+        return own[: self.prefix_bits], own[self.prefix_bits :]
+
+    def parts_near(self, radius: int) -> Column:
+        """The parts of all tables whose prefix differs from that of ``code`` in at most ``radius`` bits."""
+
+        def parts(codes: pa.Array) -> pa.Array:
+            matrix = _matrix(codes, self.n_bits)
+            own = [table << self.prefix_bits | _values(matrix, self.bits(table)[0]) for table in range(self.n_tables)]
+            flips = np.concatenate([_flips(self.prefix_bits, n) for n in range(radius + 1)])
+            near = np.column_stack(own)[:, :, None] ^ flips
+            return list_column(near.ravel(), np.arange(len(codes) + 1) * self.n_tables * len(flips))
+
+        return F.explode_outer(F.arrow_udf(parts, "array<long>")("code")).alias("part")
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, neighbour_id, distance)``: the ``k`` codes nearest to each query.
 
@@ -49,106 +92,142 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     same length, so a query may get fewer than ``k`` rows. Rows with a null id or a null or empty code
     take no part, repeated rows count once, and an id with several codes counts once for each. If either
     table is empty, so is the result.
-
-    Blocks of codes meet blocks of queries in tasks of bounded size, and the best of each block are merged.
     """
     if k < 1:
         raise ValueError("k must be positive")
     # Of the rows with one code, only the k with the least ids can be anybody's neighbours.
-    codes, indexed = measure(top_per_group(_usable(codes), "code", "id", k).drop("rank"))
-    queries, asked = measure(_usable(queries))
-    cores = codes.sparkSession.sparkContext.defaultParallelism
-    n_code_blocks = max(math.ceil(indexed["n_rows"] / BLOCK_CODES), math.isqrt(cores))
-    n_query_blocks = max(math.ceil(asked["n_rows"] / BLOCK_QUERIES), math.ceil(cores / n_code_blocks))
-
-    def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        spread = rows.selectExpr(
-            "*", f"pmod(xxhash64(id, code), {n_own}) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}"
-        )
-        tiled = spread.selectExpr("id", "code", f"int(code_block * {n_query_blocks} + query_block) AS tile")
-        return numbered_groups(tiled, "tile", n_own * n_other)
-
-    found = (
-        tiles(codes, "code_block", n_code_blocks, "query_block", n_query_blocks)
-        .cogroup(tiles(queries, "query_block", n_query_blocks, "code_block", n_code_blocks))
-        .applyInArrow(
-            lambda block, asking: _search_tile(block, asking, k),
-            "query_id long, query_code binary, neighbour_id long, distance int",
-        )
-    )
-    best = top_per_group(found, "query_id, query_code", "distance, neighbour_id", k)
-    return best.select("query_id", "rank", "neighbour_id", "distance")
+    codes = materialize(top_per_group(_usable(codes), "code", "id", k).drop("rank"))
+    found = [codes.sparkSession.createDataFrame([], "query_id long, rank int, neighbour_id long, distance int")]
+    for n_bits, n_codes in codes.groupBy(F.bit_length("code")).count().collect():
+        indexed, asking = (rows.where(F.bit_length("code") == n_bits) for rows in (codes, _usable(queries)))
+        nearest = _search(indexed, asking, Segments.for_codes(n_codes, n_bits), min(k, n_codes))
+        found.append(nearest.select(*found[0].columns))
+    return reduce(DataFrame.union, found)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("bigint(id) AS id", "code").where("id IS NOT NULL AND length(code) > 0").distinct()
 
 
-def _search_tile(codes: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    found = [_FOUND.empty_table()]
-    for width in pc.unique(pc.binary_length(codes["code"])).to_pylist():
-        has_width = pc.binary_length(pc.field("code")) == width
-        indexed, asking = codes.filter(has_width).sort_by("id"), queries.filter(has_width)
-        index = MultiIndex(flat_bytes(indexed["code"])[0].reshape(-1, width))
-        group_size = max(STEP_PAIRS // (len(indexed) * math.ceil(width / 8)), 1)
-        for start in range(0, len(asking), group_size):
-            group = asking.slice(start, group_size)
-            query, row, distance = index.search(flat_bytes(group["code"])[0].reshape(-1, width), k)
-            columns = [group["id"].take(query), group["code"].take(query), indexed["id"].take(row), distance]
-            found.append(pa.table(columns, _FOUND))
-    return pa.concat_tables(found).combine_chunks()
-
-
-class MultiIndex:
-    """One table per segment over the rows of a byte matrix. A table has about one bucket per code."""
-
-    def __init__(self, codes: np.ndarray):
-        self._n_codes, self._n_bits = len(codes), 8 * codes.shape[1]
-        n_segments = math.ceil(self._n_bits / self._n_codes.bit_length())
-        self._segments = np.array_split(np.arange(self._n_bits), n_segments)
-        self._words = _machine_words(codes)
-        self._tables = [
-            (np.argsort(values), offsets_of(np.bincount(values, minlength=2 ** len(bits))))
-            for bits, values in zip(self._segments, self._segment_values(codes))
-        ]
-        n_set_bits = np.bitwise_count(np.arange(2 ** len(self._segments[0])))
-        self._flips = [np.flatnonzero(n_set_bits == radius) for radius in range(len(self._segments[0]) + 1)]
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(query, row, distance)`` of the ``k`` nearest rows of each query. Ties go to the first row."""
-        k, words, segments = min(k, self._n_codes), _machine_words(queries), self._segment_values(queries)
-        # A hit is one integer that sorts by query, then distance, then row.
-        shape = (len(queries), self._n_bits + 2, self._n_codes)
-        searching = np.arange(len(queries))
-        best = np.ravel_multi_index((searching[:, None], self._n_bits + 1, np.arange(k)), shape)
-        for covered in count():
-            radius, table = divmod(covered, len(self._tables))
-            n_met, rows = self._rows_at(table, segments[table][searching], radius)
-            asking = np.repeat(searching, n_met)
-            distances = np.bitwise_count(words[asking] ^ self._words[rows]).sum(1, dtype=np.int64)
-            hits = np.ravel_multi_index((asking, distances, rows), shape)
-            merged = np.union1d(best[searching], hits[hits < best[asking, -1]])
-            firsts = np.searchsorted(merged, np.ravel_multi_index((searching, 0, 0), shape))
-            best[searching] = merged[firsts[:, None] + np.arange(k)]
-            searching = searching[np.unravel_index(best[searching, -1], shape)[1] > covered]
-            if not len(searching):
-                break
-        query, distance, row = np.unravel_index(best.ravel(), shape)
-        return query, row, distance.astype(np.int32)
-
-    def _rows_at(self, table: int, values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """How many rows differ from each value by exactly ``radius`` bits in this segment, and those rows."""
-        rows, offsets = self._tables[table]
-        flips = self._flips[radius]
-        buckets = values[:, None] ^ flips[flips < len(offsets) - 1]
-        sizes = offsets[buckets + 1] - offsets[buckets]
-        return sizes.sum(1), rows[ranges(offsets[buckets].ravel(), sizes.ravel())]
-
-    def _segment_values(self, codes: np.ndarray) -> list[np.ndarray]:
-        def bit(position: int) -> np.ndarray:
-            return (codes[:, position // 8] >> position % 8 & 1).astype(np.int32)
-
-        return [sum(bit(position) << n for n, position in enumerate(bits.tolist())) for bits in self._segments]
+def _search(codes: DataFrame, queries: DataFrame, segments: Segments, k: int) -> DataFrame:
+    """The ranked neighbours among at least ``k`` codes of one length."""
+    entries, _ = stage(codes.select("id", "code", F.lit(None).cast("int").alias("bound"), segments.parts_near(0)))
+    # Until a query has met k codes, stand-ins beyond any distance fill its ranks.
+    best, _ = stage(
+        queries.selectExpr("id AS query_id", "code AS query_code", f"explode(sequence(1, {k})) AS rank")
+        .selectExpr(*_QUERY, "bigint(rank) AS neighbour_id", f"{segments.n_bits + 1} AS distance", "rank")
+    )
+    for radius in count():
+        first_step = radius * segments.n_tables
+        visits = (
+            best.where(f"rank = {k} AND distance >= {first_step}")
+            .selectExpr("query_id AS id", "query_code AS code", "distance AS bound")
+            .select("*", segments.parts_near(radius))
+            .where(f"{first_step} + shiftright(part, {segments.prefix_bits}) <= bound")
+        )
+        met = _probe_parts(entries.union(materialize(visits)), segments, radius, k)
+        merged, size = stage(
+            top_per_group(best.drop("rank").union(met).distinct(), ", ".join(_QUERY), "distance, neighbour_id", k),
+            farthest="max(distance)",
+        )
+        release(best)
+        best = merged
+        if size["farthest"] < first_step + segments.n_tables:
+            release(entries)
+            return best
+
+
+def _probe_parts(rows: DataFrame, segments: Segments, radius: int, k: int) -> DataFrame:
+    """What the queries, which are the rows with a ``bound``, meet at one radius. A crowded part becomes a grid."""
+    grids, size = measure(
+        rows.groupBy("part")
+        .agg(
+            F.expr(f"ceil(count_if(bound IS NULL) / {BLOCK_CODES}) AS height"),
+            F.expr(f"ceil(count(bound) / {BLOCK_QUERIES}) AS width"),
+        )
+        .where("height > 0 AND width > 0"),
+        n_tiles="sum(height * width)",
+    )
+    row, column = "pmod(xxhash64(id, code), height)", "pmod(xxhash64(id, code), width)"
+    found, work = measure(
+        rows.join(broadcast_if_small(grids, 48 * size["n_rows"]), "part")
+        .selectExpr("*", "explode(sequence(0, if(bound IS NULL, width, height) - 1)) AS other")
+        .selectExpr(*rows.columns, f"if(bound IS NULL, {row} * width + other, other * width + {column}) AS tile")
+        .repartition(min(max(size["n_tiles"], rows.sparkSession.sparkContext.defaultParallelism), MAX_TASKS), *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _probe_tile(tile, segments, radius, k), from_arrow_schema(_REPORT)),
+        n_verified="sum(n_verified)",
+    )
+    log.info("verified %d codes at radius %d", work["n_verified"], radius)
+    return found.where("n_verified IS NULL").drop("n_verified")
+
+
+def _probe_tile(tile: pa.Table, segments: Segments, radius: int, k: int) -> pa.Table:
+    """Each query's best hits within its bound, and one further row with the number of codes verified."""
+    codes, queries = tile.filter(pc.field("bound").is_null()).sort_by("id"), tile.filter(pc.field("bound").is_valid())
+    number, prefix = divmod(tile["part"][0].as_py(), 2**segments.prefix_bits)
+    leading, rest = segments.bits(number)
+    table = SegmentTable(_matrix(codes["code"], segments.n_bits), rest)
+    asking, bounds = _matrix(queries["code"], segments.n_bits), queries["bound"].to_numpy()
+    n_spent = np.bitwise_count(_values(asking, leading) ^ prefix)
+    found = []
+    for spent in np.unique(n_spent).tolist():
+        own = np.flatnonzero(n_spent == spent)
+        for query, row, distance in table.probe(asking[own], radius - spent, bounds[own], k):
+            columns = [queries["id"].take(own[query]), queries["code"].take(own[query]), codes["id"].take(row)]
+            found.append(pa.table([*columns, distance], _FOUND))
+    found += [pa.table({"n_verified": [table.n_verified]})]
+    return pa.concat_tables([_REPORT.empty_table(), *found], promote_options="default").combine_chunks()
+
+
+class SegmentTable:
+    """The rows of a byte matrix, in buckets by the values of some of their bits."""
+
+    def __init__(self, codes: np.ndarray, bits: range):
+        values = _values(codes, bits)
+        self._bits, self._rows = bits, np.argsort(values)
+        self._offsets = offsets_of(np.bincount(values, minlength=2 ** len(bits)))
+        self._words = _machine_words(codes)[self._rows]
+        self.n_verified = 0
+
+    def probe(self, queries: np.ndarray, radius: int, bounds: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """``(query, row, distance)`` for the rows whose bucket differs from a query's in exactly ``radius`` bits.
+
+        Of those within its bound, a query gets the ``k`` nearest. Ties go to the first row.
+        """
+        flips, values, words = _flips(len(self._bits), radius), _values(queries, self._bits), _machine_words(queries)
+        for probing in _groups(np.full(len(queries), len(flips))):
+            buckets = values[probing, None] ^ flips
+            firsts = self._offsets[buckets]
+            sizes = self._offsets[buckets + 1] - firsts
+            n_met = sizes.sum(1)
+            for some in _groups(n_met * words.shape[1]):
+                query, slots = np.repeat(probing[some], n_met[some]), ranges(firsts[some].ravel(), sizes[some].ravel())
+                distance = np.bitwise_count(words[query] ^ self._words[slots]).sum(1, dtype=np.int32)
+                self.n_verified += len(slots)
+                hits = np.flatnonzero(distance <= bounds[query])
+                hits = hits[np.lexsort((self._rows[slots[hits]], distance[hits], query[hits]))]
+                hits = hits[np.arange(len(hits)) - np.searchsorted(query[hits], query[hits]) < k]
+                yield query[hits], self._rows[slots[hits]], distance[hits]
+
+
+def _groups(work: np.ndarray) -> list[np.ndarray]:
+    return np.split(np.arange(len(work)), np.flatnonzero(np.diff(np.cumsum(work) // STEP_PAIRS)) + 1)
+
+
+def _flips(n_bits: int, n_set: int) -> np.ndarray:
+    return np.flatnonzero(np.bitwise_count(np.arange(2**n_bits)) == n_set)
+
+
+def _values(codes: np.ndarray, bits: range) -> np.ndarray:
+    values = np.zeros(len(codes), np.int64)
+    for position in bits:
+        values = values << 1 | codes[:, position // 8] >> position % 8 & 1
+    return values
+
+
+def _matrix(codes: pa.Array | pa.ChunkedArray, n_bits: int) -> np.ndarray:
+    return flat_bytes(codes)[0].reshape(-1, n_bits // 8)
 
 
 def _machine_words(codes: np.ndarray) -> np.ndarray:
