@@ -28,6 +28,13 @@ JOBS = (
     jobs.conversation_repairs,
     jobs.repaired_conversations,
 )
+# The further files that some jobs can be given.
+OPTIONS = {
+    "model_path": "SentencePiece model",
+    "rules_path": "Parquet table of (verdict, host, path) rules",
+    "suffix_list_path": "text file in the format of the Public Suffix List",
+    "templates_path": "folder of whole license texts, each named by its identifier",
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -38,9 +45,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command.add_argument("--data", required=True, help="folder of Parquet tables")
         command.add_argument("--output", required=True, help="new folder for the result")
         command.add_argument("--master", help="Spark master, if not run through spark-submit")
+        for name in sorted(OPTIONS.keys() & inspect.signature(job).parameters):
+            command.add_argument(f"--{name.replace('_', '-')}", help=OPTIONS[name])
         command.set_defaults(job=job)
     args = parser.parse_args(argv)
-    write_table(args.job(spark or get_session(args.master), args.data), args.output).show(truncate=60)
+    options = {name: value for name, value in vars(args).items() if name in OPTIONS}
+    write_table(args.job(spark or get_session(args.master), args.data, **options), args.output).show(truncate=60)
 
 
 if __name__ == "__main__":

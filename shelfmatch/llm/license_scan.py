@@ -3,12 +3,14 @@
 A template of up to ``2**level`` shingles is looked for in windows of twice that size that overlap by
 half, so every passage as long as the template lies wholly in one. A window that contains enough of the
 template has a known least Jaccard similarity with it, and each level has as many bands as that
-similarity needs to collide with the wanted probability. Texts are scanned where they lie.
+similarity needs to collide with the wanted probability. ``license_match`` then checks the colliding
+windows. Texts are scanned where they lie.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -17,16 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfmatch.llm.arrays import GOLDEN, lookup, mix, owners, ranges
+from shelfmatch.llm.arrays import GOLDEN, lookup, mix, ranges
+from shelfmatch.llm.license_match import Match, Pattern, find_marks, strongest
 from shelfmatch.llm.license_templates import TEMPLATES, Template
-from shelfmatch.llm.words import map_texts, plain_words
+from shelfmatch.llm.words import Words, map_texts, plain_words
 
 # A band is two 32-bit minima, read as one 64-bit key.
 ROWS_PER_BAND = 2
 
 _BANDS_AT_ONCE = 16
-_SLICE_BYTES = 2**17
+_SHINGLES_AT_ONCE = 2**14
 _CELL_BITS = 20
+_VERSION = re.compile(r"(?i)\b(version|v\.?) \d+(\.\d+)*")
 _NOTICES = pa.list_(
     pa.struct({"license": pa.string(), "start": pa.int32(), "end": pa.int32(), "containment": pa.float64()})
 )
@@ -42,16 +46,17 @@ def scan_licenses(
     """Every row with the ``notices`` in its whole ``text``, an array of ``(license, start, end, containment)``.
 
     Texts are compared as runs of ``shingle_words`` words, without regard to case, punctuation and spacing.
-    ``containment`` is the share of a template's distinct shingles that one window holds. A window that
-    reaches ``min_containment`` is found with at least ``collision_probability``. Where notices overlap, the
-    one with the highest containment stays, then the longest, then the first template. They are ordered
-    by ``start``, in code points with ``end`` excluded.
-
-    A null or empty text has no notices. Other columns and repeated rows are kept, and a column named
-    ``notices`` is replaced.
+    ``containment`` is the share of a template's distinct shingles that a passage of its length holds. It must
+    reach ``min_containment``, and so must the share of those that tell the template from each relative or from
+    another version. A template of fewer than ten shingles must be whole. Such a passage is found with at
+    least ``collision_probability``. Of overlapping notices the one with the most evidence stays, then that of
+    the first template. They are ordered by ``start``, in code points with ``end`` excluded.
+
+    A null or empty text has no notices. A text of any length is scanned whole, in about fifteen times its size
+    of memory. Other columns and repeated rows are kept, and a column named ``notices`` is replaced.
     """
     index = TemplateIndex(templates, min_containment, collision_probability, shingle_words)
-    return docs.withColumn("notices", map_texts("text", index.search, _NOTICES, _SLICE_BYTES))
+    return docs.withColumn("notices", map_texts("text", index.search, _NOTICES))
 
 
 def bands_needed(similarity: float, probability: float) -> int:
@@ -59,14 +64,6 @@ def bands_needed(similarity: float, probability: float) -> int:
     return math.ceil(math.log1p(-probability) / math.log1p(-(similarity**ROWS_PER_BAND)))
 
 
-class _Match(NamedTuple):
-    containment: float
-    n_shingles: int
-    template: int
-    first: int
-    last: int
-
-
 class _Windows(NamedTuple):
     """The windows of one level. Each is a block and the next one; every second is a block of the next level."""
 
@@ -83,23 +80,29 @@ class TemplateIndex:
     ):
         if not 0 < min_containment <= 1 or not 0 < collision_probability < 1:
             raise ValueError("min_containment must be in (0, 1] and collision_probability in (0, 1)")
-        words = plain_words(pa.array([template.text for template in templates], pa.string()))
+        texts, self._licenses = [own.text for own in templates], [own.license for own in templates]
+        # Each template also has a relative of unknown version, which is never reported.
+        texts += [_VERSION.sub(r"\1 unknown", text, count=1) for text in texts]
+        words, self._shingle_words = plain_words(pa.array(texts, pa.string())), shingle_words
         if not templates or not 1 <= shingle_words <= np.diff(words.offsets).min():
             raise ValueError("there must be templates, and each needs at least shingle_words words")
         shingles, offsets = words.shingles(shingle_words)
-        self._licenses, self._shingle_words = [template.license for template in templates], shingle_words
-        self._sets = [np.unique(own) for own in np.split(shingles, offsets[1:-1])]
-        self._needed = [math.ceil(round(min_containment * len(own), 9)) for own in self._sets]
-        levels = [(length - 1).bit_length() for length in np.diff(offsets).tolist()]
+        sets, lengths = [np.unique(own) for own in np.split(shingles, offsets[1:-1])], np.diff(offsets).tolist()
+        marks = find_marks(sets, self._licenses + [None] * len(templates))
+        self._patterns = [Pattern(*own, min_containment) for own in zip(range(len(templates)), sets, lengths, marks)]
+        levels = [(pattern.length - 1).bit_length() for pattern in self._patterns]
 
         self.n_bands: dict[int, int] = {}
-        for level, own, needed in zip(levels, self._sets, self._needed):
-            n_bands = bands_needed(needed / (2 ** (level + 1) + len(own) - needed), collision_probability)
+        for level, pattern in zip(levels, self._patterns):
+            size = len(pattern.shingles)
+            least_similarity = pattern.needed(size) / (2 ** (level + 1) + size - pattern.needed(size))
+            n_bands = bands_needed(least_similarity, collision_probability)
             self.n_bands[level] = max(self.n_bands.get(level, 0), n_bands + -n_bands % _BANDS_AT_ONCE)
         n_hashes = ROWS_PER_BAND * max(self.n_bands.values())
         self._multipliers = mix(np.arange(n_hashes, dtype=np.uint64)).astype(np.uint32) | 1
 
-        signatures = np.array([_permuted(own, self._multipliers).min(0) for own in self._sets]).view(np.uint64)
+        minima = [_permuted(pattern.shingles, self._multipliers).min(0) for pattern in self._patterns]
+        signatures = np.array(minima).view(np.uint64)
         self._tables, self._is_used = {}, np.zeros(2**_CELL_BITS, bool)
         for level, n_bands in self.n_bands.items():
             members = np.flatnonzero(np.equal(levels, level))
@@ -111,22 +114,44 @@ class TemplateIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified notices of each text."""
         words = plain_words(texts)
-        shingles, offsets = words.shingles(self._shingle_words)
-        matches = defaultdict(set)
-        for level, template, starts in self._candidates(shingles, offsets):
-            for text, match in self._verify(shingles, offsets, template, starts, 2 ** (level + 1)):
-                matches[text].add(match)
         notices: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, found in matches.items():
-            for match in _without_overlaps(found):
+        for text, found in self.matches(words).items():
+            for match in strongest(found):
                 span = words.span(text, match.first, match.last + self._shingle_words)
-                notices[text].append((self._licenses[match.template], *span, match.containment))
+                notices[text].append((self._licenses[match.template], *span, match.n_found / match.n_shingles))
         return pa.array(notices, _NOTICES)
 
+    def matches(self, words: Words) -> dict[int, list[Match]]:
+        """By number of text, all that is verified in the colliding windows, before any match suppresses another."""
+        shingles, offsets = words.shingles(self._shingle_words)
+        text_ends, found = np.repeat(offsets[1:], np.diff(offsets)), defaultdict(list)
+        for level, template, starts in self._candidates(shingles, offsets):
+            ends = np.minimum(text_ends[starts], np.append(starts[1:], len(shingles)))
+            places = ranges(starts, np.minimum(ends - starts, 2 ** (level + 1)))
+            for match in self._patterns[template].matches(places, shingles[places], text_ends[places]):
+                text = int(np.searchsorted(offsets, match.first, side="right")) - 1
+                found[text].append(match._replace(first=match.first - offsets[text], last=match.last - offsets[text]))
+        return found
+
     def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each template that some windows collide with, after its level and before the starts of those windows."""
+        longest, hits = 2 ** max(self.n_bands), defaultdict(list)
+        step = max(_SHINGLES_AT_ONCE, 4 * longest)
+        # Signatures are many times the size of a text, so they are made for overlapping parts of it in turn.
+        for first in range(0, len(shingles), step):
+            part = shingles[first : first + step + longest]
+            for level, keys, starts in self._band_keys(part, np.unique(np.clip(offsets - first, 0, len(part)))):
+                hits[level].append((keys, first + starts))
+        for level, found in hits.items():
+            (keys, starts), (table_keys, table_templates) = map(np.concatenate, zip(*found)), self._tables[level]
+            probes, entries = lookup(table_keys, keys)
+            templates = table_templates[entries]
+            for template in np.unique(templates).tolist():
+                yield level, template, np.unique(starts[probes[templates == template]])
+
+    def _band_keys(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A level, the band keys of its windows that some template may have, and the starts of those windows."""
         layout = list(_window_layout(offsets, max(self.n_bands) + 1))
-        hits = defaultdict(list)
         for band in range(0, max(self.n_bands.values()), _BANDS_AT_ONCE):
             blocks = _permuted(shingles, self._multipliers[ROWS_PER_BAND * band :][: ROWS_PER_BAND * _BANDS_AT_ONCE])
             for level, windows in enumerate(layout):
@@ -134,29 +159,8 @@ class TemplateIndex:
                 if band < self.n_bands.get(level, 0):
                     keys = minima.view(np.uint64).ravel()
                     used = np.flatnonzero(self._is_used.take(_cells(keys)))
-                    hits[level].append((keys[used], windows.starts[used // _BANDS_AT_ONCE]))
+                    yield level, keys[used], windows.starts[used // _BANDS_AT_ONCE]
                 blocks = minima.take(windows.promoted, axis=0)
-        for level, (table_keys, table_templates) in self._tables.items():
-            keys, starts = map(np.concatenate, zip(*hits[level]))
-            probes, entries = lookup(table_keys, keys)
-            for template in np.unique(table_templates[entries]).tolist():
-                yield level, template, np.unique(starts[probes[table_templates[entries] == template]])
-
-    def _verify(
-        self, shingles: np.ndarray, offsets: np.ndarray, template: int, starts: np.ndarray, size: int
-    ) -> Iterator[tuple[int, _Match]]:
-        """The windows that hold enough of a template's shingles, with the number of their text."""
-        wanted = self._sets[template]
-        texts = np.searchsorted(offsets, starts, side="right") - 1
-        lengths = np.minimum(offsets[texts + 1] - starts, size)
-        positions = ranges(starts, lengths)
-        found, which = lookup(wanted, shingles[positions])
-        windows = owners(lengths)[found]
-        counts = np.bincount(np.unique(windows * len(wanted) + which) // len(wanted), minlength=len(starts))
-        for window in np.flatnonzero(counts >= self._needed[template]):
-            own, count = windows == window, int(counts[window])
-            first, last = _tightest((positions[found[own]] - offsets[texts[window]]).tolist(), which[own].tolist())
-            yield int(texts[window]), _Match(count / len(wanted), count, template, first, last)
 
 
 def _permuted(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -179,23 +183,3 @@ def _window_layout(offsets: np.ndarray, n_levels: int) -> Iterator[_Windows]:
         starts = np.repeat(offsets[:-1], counts) + (numbers << level)
         yield _Windows(starts, next_blocks, np.flatnonzero(numbers % 2 == 0))
         counts = (counts + 1) // 2
-
-
-def _tightest(positions: list[int], values: list[int]) -> tuple[int, int]:
-    """The first and last of the shortest stretch of ascending positions that holds every value."""
-    latest, n_values, stretches = {}, len(set(values)), []
-    for position, value in zip(positions, values):
-        latest[value] = position
-        if len(latest) == n_values:
-            stretches.append((min(latest.values()), position))
-    return min(stretches, key=lambda stretch: stretch[1] - stretch[0])
-
-
-def _without_overlaps(matches: set[_Match]) -> list[_Match]:
-    kept, taken = [], set()
-    for match in sorted(matches, key=lambda m: (-m.containment, -m.n_shingles, m.template, m.last - m.first, m.first)):
-        covered = range(match.first, match.last + 1)
-        if taken.isdisjoint(covered):
-            kept.append(match)
-            taken.update(covered)
-    return sorted(kept, key=lambda match: match.first)

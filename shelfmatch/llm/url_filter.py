@@ -8,97 +8,83 @@ estimated from the labels themselves.
 
 from __future__ import annotations
 
-import string
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.llm.public_suffixes import COMMON_SUFFIXES, SuffixList, with_domains
+from shelfmatch.llm.url_rules import Rules, fitting_rules, url_host, url_path
 from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.sources.scratch import materialize
 
-# Common public suffixes of two labels. Any single last label is a public suffix too.
-PUBLIC_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
-    "com.cn", "com.mx", "com.tr", "com.tw", "edu.au", "gov.uk", "net.au", "org.au", "org.uk",
-)
 # A prior weighs as much as this many labelled pages: at least, at most, and where the labels cannot tell.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 10.0
 
 # From the leaves of the hierarchy to its single root.
 _LEVELS = ["host", "domain", "suffix", "root"]
+# Comments, the elements that hold no content of the page's own, other tags, and character references.
+_MARKUP = (
+    r"(?is)<!--.*?(-->|\z)|<(head|script|style|nav|header|footer|aside)\b.*?(</\2\s*>|\z)|<[^<>]*+>|&#?\w{1,8};"
+)
 
 
-class Rule(NamedTuple):
-    """``allow`` or ``block`` the URLs of a host and its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str
-
-
-def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    host = F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit(""))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-
+def page_outcomes(
+    pages: DataFrame, min_words: int = 50, min_letter_share: float = 0.75, min_variety: float = 3.0
+) -> DataFrame:
+    """``(url, is_good)`` for each ``(url, html)`` row, judged by the page's whole text without markup and menus.
 
-def url_path(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``; else empty."""
-    return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
+    A page is good if it has ``min_words`` words, letters make up ``min_letter_share`` of them, and it does not
+    repeat itself: it has ``min_variety`` times the square root of their number of different ones. A page whose
+    ``html`` is null was not fetched and has a null outcome, whereas an empty one is not good.
+    """
+    text = F.regexp_replace("html", _MARKUP, " ")
+    # Later expressions are not merged into a generator, so the words are found once and not once per use.
+    words = F.explode_outer(F.array(F.regexp_extract_all(text, F.lit(r"\S+"), 0))).alias("words")
+    characters = F.array_join("words", "")
+    is_good = (
+        (F.array_size("words") >= min_words)
+        & (F.regexp_count(characters, F.lit(r"[^\p{L}\p{M}]")) <= (1 - min_letter_share) * F.length(characters))
+        & (F.array_size(F.array_distinct("words")) >= min_variety * F.sqrt(F.array_size("words")))
+    )
+    return pages.select("url", words).select("url", is_good.alias("is_good"))
 
 
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Rules = (),
     min_good_share: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Collection[str] = PUBLIC_SUFFIXES,
+    suffixes: SuffixList = COMMON_SUFFIXES,
 ) -> DataFrame:
     """Every page with ``host``, ``path``, ``rule``, ``verdict``, ``reputation`` and ``lower_bound``.
 
     ``pages`` has a ``url``, and ``outcomes`` has one ``(url, is_good)`` row per labelled page. The longest
-    rule that fits decides, or the first of equally long ones. Without one, ``rule`` is null, and a page is
+    rule that fits decides, as in ``fitting_rules``. Without one, ``rule`` is null, and a page is
     allowed if its host's share of good pages is at least ``min_good_share`` with probability
     ``confidence``. A host without labels is judged by its domain and suffix.
 
     A URL that is null or has no host has no reputation and is blocked. So is every page that no rule
-    allows if there are no labels at all. Other columns and repeated rows are kept, and columns with the
-    new names are replaced.
+    allows if there are no labels at all. A URL may have any length. Other columns and repeated rows are
+    kept, and columns with the new names are replaced.
     """
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError("a rule's verdict must be allow or block")
     unlabelled = pages.select("url", F.lit(None).cast("boolean"))
     hosts = host_reputation(outcomes.select("url", "is_good").union(unlabelled), confidence, suffixes)
     added = ["host", "path", "rule", "verdict", "reputation", "lower_bound"]
     rows = pages.drop(*added).select(
         F.struct("*").alias("page"), url_host("url").alias("host"), url_path("url").alias("path")
     )
-    rule = _fitting_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("lower_bound") >= min_good_share, "allow").otherwise("block")
     return (
-        rows.join(as_lookup(hosts.select("host", "reputation", "lower_bound")), "host", "left")
-        .withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)})
+        rows.join(as_lookup(fitting_rules(rows, rules)), ["host", "path"], "left")
+        .join(as_lookup(hosts.select("host", "reputation", "lower_bound")), "host", "left")
+        .withColumn("verdict", F.coalesce("verdict", by_reputation))
         .select("page.*", *added)
     )
 
 
-def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    def if_it_fits(rule: Rule) -> Column:
-        fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
-        return F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
-
-    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("struct<name string, verdict string>"))
-
-
-def host_reputation(
-    outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = PUBLIC_SUFFIXES
-) -> DataFrame:
+def host_reputation(outcomes: DataFrame, confidence: float = 0.95, suffixes: SuffixList = COMMON_SUFFIXES) -> DataFrame:
     """``(host, domain, suffix, n_labelled, n_good, reputation, lower_bound)`` for each host of ``outcomes``.
 
     ``outcomes`` has ``(url, is_good)``, with null for a page without a label. Every row is one observation.
@@ -110,7 +96,7 @@ def host_reputation(
     counts = outcomes.groupBy(url_host("url").alias("host")).agg(
         F.count("is_good").alias("n"), F.count_if("is_good").alias("good")
     )
-    groups = materialize(_with_parents(counts.where("host != ''"), suffixes))
+    groups = materialize(with_domains(counts.where("host != ''"), suffixes).withColumn("root", F.lit(0)))
     below = []
     for level in range(1, len(_LEVELS)):
         strength = _prior_strength(groups, _LEVELS[level])
@@ -153,26 +139,6 @@ def _posterior(groups: DataFrame) -> DataFrame:
     return others.withColumns({"alpha": F.expr(f"good + alpha * {kept}"), "beta": F.expr(f"n - good + beta * {kept}")})
 
 
-def _with_parents(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
-    """Add each host's registered domain and longest public suffix. An IP address is its own domain."""
-    name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
-    labels = F.split(name, r"\.")
-
-    def last(n: Column | int) -> Column:
-        return F.array_join(F.slice(labels, -F.least(F.lit(n), F.size(labels)), n), ".")
-
-    lengths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
-    n_suffix = F.coalesce(*(F.when(last(n).isin(*suffixes) & (F.size(labels) >= n), n) for n in lengths), F.lit(1))
-    is_address = name.rlike(r"^(\[.*\]|[0-9.]+)$")
-    return hosts.withColumns(
-        {
-            "domain": F.when(is_address, name).otherwise(last(n_suffix + 1)),
-            "suffix": F.when(is_address, "").otherwise(last(n_suffix)),
-            "root": F.lit(0),
-        }
-    )
-
-
 def _prior_strength(groups: DataFrame, parent: str) -> float:
     """The ``alpha + beta`` of the prior that siblings share, by the method of moments.
 

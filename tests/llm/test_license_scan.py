@@ -1,13 +1,48 @@
 from __future__ import annotations
 
 import random
+import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
+from shelfmatch.llm import license_templates
 from shelfmatch.llm.license_scan import ROWS_PER_BAND, TemplateIndex, bands_needed, scan_licenses
-from shelfmatch.llm.license_templates import TEMPLATES, Template
-from tests.llm.corpus import frame, in_order, prose, words
+from shelfmatch.llm.license_templates import TEMPLATES, Template, read_templates
+from shelfmatch.llm.words import plain_words
+from tests.llm.corpus import edited, frame, in_order, prose, words
+
+# The license texts that Debian systems carry, and their identifiers.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+@pytest.fixture(scope="module")
+def real_texts() -> dict[str, str]:
+    if not all((SYSTEM_FOLDER / name).exists() for name in SYSTEM_LICENSES):
+        pytest.skip(f"{SYSTEM_FOLDER} lacks some licenses")
+    return {spdx: (SYSTEM_FOLDER / name).read_text() for name, spdx in SYSTEM_LICENSES.items()}
+
+
+def names(texts, templates=TEMPLATES) -> list[list[str]]:
+    found = TemplateIndex(templates, 0.8, 0.999, 2).search(pa.array(texts)).to_pylist()
+    return [list(dict.fromkeys(notice["license"] for notice in notices)) for notices in found]
 
 
 @pytest.mark.parametrize("similarity", [0.1, 0.25, 0.5])
@@ -45,7 +80,7 @@ def test_containment_at_the_threshold_is_found_and_just_below_is_not(n_shingles)
 
 
 def test_odd_rows(spark):
-    filler = prose(random.Random(2), 100_000)
+    filler = prose(random.Random(2), 700_000)
     two = "© é. All rights reserved.\nParts are released under the MIT license!"
     expected = [
         (1, two, [("LicenseRef-All-Rights-Reserved", "All rights reserved"), ("MIT", "under the MIT license")]),
@@ -71,3 +106,71 @@ def test_odd_rows(spark):
 def test_templates_shorter_than_a_shingle_are_refused():
     with pytest.raises(ValueError, match="shingle_words"):
         TemplateIndex([Template("X", "copyleft")], 0.8, 0.999, 2)
+
+
+def test_real_texts_get_their_own_name_and_no_other(real_texts):
+    assert names(real_texts.values()) == [[spdx] for spdx in real_texts]
+    assert names([" ".join(real_texts.values())]) == [list(real_texts)]
+
+
+def test_a_version_without_a_template_gets_no_name(real_texts):
+    grants = [own for own in TEMPLATES if own.license != "LicenseRef-All-Rights-Reserved"]
+    for spdx in ("GPL-1.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "GFDL-1.3", "MPL-1.1", "MPL-2.0"):
+        assert names([real_texts[spdx]], [own for own in grants if own.license != spdx]) == [[]], spdx
+    assert names(["This Source Code Form is subject to the terms of the Mozilla Public License, v. 3.0."]) == [[]]
+
+
+def test_the_clauses_decide_between_bsd_licenses(real_texts):
+    three = real_texts["BSD-3-Clause"]
+    two = re.sub(r"(?s)3\. Neither.*permission\.", "", three)
+    bulleted = re.sub(r"\d\.", "*", three).replace("the University", "Made-up Works Inc.")
+    assert names([two, bulleted, f"{two} {three}"]) == [
+        ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-2-Clause", "BSD-3-Clause"]
+    ]
+
+
+def test_tags_count_and_mentions_do_not():
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: Made-Up-1.0": [],
+        "It is compatible with the GNU General Public License, Version 2.0.": [],
+    }
+    assert names(expected) == list(expected.values())
+
+
+def test_whole_texts_serve_as_templates(spark, real_texts, tmp_path, monkeypatch):
+    for spdx, text in real_texts.items():
+        (tmp_path / f"{spdx}.txt").write_text(text)
+    templates, rng = read_templates(spark, str(tmp_path)), random.Random(3)
+    copies = [edited(rng, text.split(), len(text) // 1_000) for text in real_texts.values()]
+    docs = frame(spark, [(n, " ".join([*words(rng, 500), *own, *words(rng, 500)])) for n, own in enumerate(copies)])
+    found = scan_licenses(docs, [*TEMPLATES, *templates]).orderBy("doc_id").collect()
+    assert [[notice.license for notice in row.notices] for row in found] == [[spdx] for spdx in real_texts]
+    others = [own for own in templates if own.license not in ("LGPL-2.0", "GFDL-1.3")]
+    assert names([real_texts["LGPL-2.0"], real_texts["GFDL-1.3"]], others) == [[], []]
+    monkeypatch.setattr(license_templates, "MAX_TEMPLATE_BYTES", 1_000)
+    with pytest.raises(ValueError, match="bytes of templates"):
+        read_templates(spark, str(tmp_path))
+
+
+def test_bands_retrieve_what_exhaustive_containment_finds():
+    rng = random.Random(4)
+    originals = [words(rng, n) for n in (12, 17, 18, 33, 34, 70, 140)]
+    texts = [
+        [*words(rng, rng.randrange(60)), *edited(rng, own, len(own) // rng.randint(7, 12)), *words(rng, 40)]
+        for own in originals * 60
+    ]
+    expected = {}
+    for template, original in enumerate(originals):
+        wanted = set(zip(original, original[1:]))
+        for number, text in enumerate(texts):
+            pairs = list(zip(text, text[1:]))
+            most = max(len(wanted.intersection(pairs[at : at + len(original) - 1])) for at in range(len(pairs)))
+            if 5 * most >= 4 * len(wanted):
+                expected[number, template] = most
+    index = TemplateIndex([Template(str(n), " ".join(own)) for n, own in enumerate(originals)], 0.8, 0.999, 2)
+    found = index.matches(plain_words(pa.array(map(" ".join, texts))))
+    assert {(number, own.template): own.n_found for number, some in found.items() for own in some} == expected
+    assert 0.3 * len(texts) < len(expected) < 0.9 * len(texts)

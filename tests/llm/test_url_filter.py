@@ -1,15 +1,21 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
-from shelfmatch.llm import url_filter
+from shelfmatch.llm import jobs, url_filter
 from shelfmatch.llm.jobs import URL_RULES
-from shelfmatch.llm.url_filter import beta_quantile, host_reputation, judge_urls
-from tests.llm.corpus import frame, in_order
+from shelfmatch.llm.public_suffixes import read_suffix_list, with_domains
+from shelfmatch.llm.url_filter import beta_quantile, host_reputation, judge_urls, page_outcomes
+from shelfmatch.llm.url_rules import Rule, fitting_rules
+from tests.llm.corpus import frame, in_order, prose, write_tables
 
 # All hosts in these tests are made up.
 OUTCOMES = "url string, is_good boolean"
+PLACES = "host string, path string"
 
 
 def labelled(host: str, n_good: int, n_bad: int) -> list[tuple]:
@@ -87,6 +93,10 @@ def test_domains_and_suffixes_without_any_label(spark):
     expected = [
         ("a.b.example.co.uk", "example.co.uk", "co.uk"),
         ("co.uk", "co.uk", "co.uk"),
+        ("www.example.co.id", "example.co.id", "co.id"),
+        ("www.example.gov.au", "example.gov.au", "gov.au"),
+        ("example.com.sg", "example.com.sg", "com.sg"),
+        ("docs.example.github.io", "example.github.io", "github.io"),
         ("user:pw@www.example.com:8080", "example.com", "com"),
         ("localhost", "localhost", "localhost"),
         ("192.0.2.7:80", "192.0.2.7", ""),
@@ -95,3 +105,134 @@ def test_domains_and_suffixes_without_any_label(spark):
     hosts = host_reputation(frame(spark, [(f"http://{row[0]}/", None) for row in expected], OUTCOMES)).collect()
     assert in_order(row[:3] for row in hosts) == in_order(expected)
     assert all(row.reputation == 0.5 > row.lower_bound for row in hosts)
+
+
+def test_a_suffix_list_with_wildcards_and_exceptions(spark, tmp_path, either_scale):
+    (tmp_path / "list.dat").write_text("// made up\n\ntest\nCo.Test trailing words\n*.city.test\n!hall.city.test\n")
+    expected = [
+        ("a.b.test", "b.test", "test"),
+        ("a.b.co.test", "b.co.test", "co.test"),
+        ("a.b.ward.city.test", "b.ward.city.test", "ward.city.test"),
+        ("ward.city.test", "ward.city.test", "ward.city.test"),
+        ("a.hall.city.test", "hall.city.test", "city.test"),
+        ("a.b.unlisted", "b.unlisted", "unlisted"),
+        ("a." * 50_000 + "co.test", "a.co.test", "co.test"),
+    ]
+    hosts = frame(spark, [row[:1] for row in expected], "host string")
+    assert in_order(with_domains(hosts, read_suffix_list(spark, str(tmp_path))).collect()) == in_order(expected)
+
+
+def test_a_hundred_thousand_rules_equal_trying_every_beginning(spark, either_scale):
+    rng = random.Random(3)
+
+    def place(n_labels: int, n_letters: int) -> tuple[str, str]:
+        site = "hot" if rng.random() < 1 / 3 else f"s{rng.randrange(5_000)}"
+        return ".".join([*rng.choices("ab", k=n_labels), site, "test"]), "/" + "".join(rng.choices("xyz/", k=n_letters))
+
+    rules = [(rng.choice(["allow", "block"]), *place(rng.randrange(3), rng.randrange(1, 9))) for _ in range(100_000)]
+    places, known, expected = {place(rng.randrange(4), rng.randrange(12)) for _ in range(4_000)}, set(rules), []
+    for host, path in places:
+        fitting = [
+            (len(ending) + n, verdict, ending + path[:n])
+            for ending in (host.split(".", n)[-1] for n in range(5))
+            for n in range(len(path) + 1)
+            for verdict in ("allow", "block")
+            if (verdict, ending, path[:n]) in known
+        ]
+        expected += [(host, path, rule, verdict) for _, verdict, rule in sorted(fitting)[-1:]]
+    found = fitting_rules(frame(spark, list(places), PLACES), frame(spark, rules, f"verdict string, {PLACES}"))
+    assert in_order(found.collect()) == in_order(expected)
+    assert 1_000 < len(expected) < len(places)
+
+
+def test_incomplete_rules(spark):
+    places = frame(spark, [("a.test", ""), ("", "/")], PLACES)
+    rules = [Rule("block", "A.Test", None), Rule("allow", None, "/"), Rule("allow", "", "")]
+    assert fitting_rules(places, rules).collect() == [("a.test", "", "a.test", "block")]
+    with pytest.raises(ValueError, match="allow or block"):
+        fitting_rules(places, [Rule(None, "test", "/")])
+
+
+def plain_strength(families: list[list[tuple[float, float]]]) -> float:
+    """Kleinman's moment estimate from families of ``(good, n)``, sibling by sibling."""
+    excess = scale = 0.0
+    for family in families:
+        siblings = [(good / n, n, n / (n + 10)) for good, n in family if n]
+        total = sum(weight for _, _, weight in siblings)
+        mean = sum(share * weight / total for share, _, weight in siblings)
+        for share, n, weight in siblings:
+            variance = mean * (1 - mean) * weight * (1 - weight / total)
+            excess += weight * (share - mean) ** 2 - variance / n
+            scale += variance * (1 - 1 / n)
+    return min(max(scale / excess - 1, 1), 1000) if excess > 0 else 1000
+
+
+def plain_posteriors(counts: dict[tuple, tuple[float, float]]) -> dict[tuple, tuple[float, float]]:
+    """``(alpha, beta)`` for the nodes of one level, given their ``(good, n)``. A node is its path from the root."""
+    if () in counts:
+        good, n = counts[()]
+        return {(): (good + 1, n - good + 1)}
+    families = defaultdict(list)
+    for node, own in counts.items():
+        families[node[:-1]].append(own)
+    strength = plain_strength(list(families.values()))
+
+    def evidence(good: float, n: float) -> np.ndarray:
+        return np.array([good, n]) / (1 + (n - 1) / (strength + 1))
+
+    parents = plain_posteriors({node: sum(evidence(*own) for own in family) for node, family in families.items()})
+    posteriors = {}
+    for node, (good, n) in counts.items():
+        (alpha, beta), (own_good, own_n) = parents[node[:-1]], evidence(good, n)
+        mean, certainty = (alpha - own_good) / (alpha + beta - own_n), alpha + beta - own_n
+        # The variance of a child's share, as a multiple of mean * (1 - mean), by the law of total variance.
+        spread = 1 / (certainty + 1) + certainty / (certainty + 1) / (strength + 1)
+        posteriors[node] = good + mean * (1 / spread - 1), n - good + (1 - mean) * (1 / spread - 1)
+    return posteriors
+
+
+def test_the_chain_of_posteriors_equals_plain_python(spark):
+    rng, counts = np.random.default_rng(4), {}
+    for suffix, base in (("test", 0.8), ("co.uk", 0.5), ("invalid", 0.25)):
+        for domain, share in enumerate(rng.beta(8 * base, 8 * (1 - base), 9)):
+            for host, own in enumerate(rng.beta(6 * share, 6 * (1 - share), rng.integers(1, 7))):
+                n = int(rng.choice([0, 1, 4, 30, 200]))
+                counts[suffix, f"d{domain}", f"h{host}"] = int(rng.binomial(n, own)), n
+    names = {".".join(node[::-1]): node for node in counts}
+    outcomes = [(f"https://{name}/", None) for name in names]
+    for name, node in names.items():
+        good, n = counts[node]
+        outcomes += labelled(name, good, n - good)
+    expected, found = plain_posteriors(counts), host_reputation(frame(spark, outcomes, OUTCOMES)).collect()
+    assert len(found) == len(counts)
+    for row in found:
+        alpha, beta = expected[names[row.host]]
+        assert row.reputation == pytest.approx(alpha / (alpha + beta))
+        assert row.lower_bound == pytest.approx(np.quantile(rng.beta(alpha, beta, 100_000), 0.05), abs=0.01)
+
+
+def test_outcomes_come_from_the_content_alone(spark):
+    text = prose(random.Random(5), 200)
+    expected = [
+        (f"<html><head><title>x</title></head><p>{text}</p>", True),
+        (f"<script>{'1;' * 2_000_000}</script>{text} <unclosed", True),
+        (f"<nav>{text}</nav><!-- {text} --><p>Short.</p><script>{text}", False),
+        (" ".join(text.split()[:8] * 25), False),
+        (text.replace(" ", " ### "), False),
+        ("", False),
+        (None, None),
+    ]
+    pages = frame(spark, [(str(n), html) for n, (html, _) in enumerate(expected)], "url string, html string")
+    assert sorted(page_outcomes(pages).collect()) == [(str(n), good) for n, (_, good) in enumerate(expected)]
+
+
+@pytest.mark.parametrize("n_pages", [20, 200])
+def test_verdicts_follow_the_host_and_not_the_number_of_pages(spark, tmp_path, n_pages):
+    rng, shares = random.Random(6), {f"h{n}.example.com": 0.1 if n % 4 == 0 else 0.9 for n in range(12)}
+    pages = [
+        (n, f"https://{host}/{n}", prose(rng, 120 if n < share * n_pages else 5))
+        for host, share in shares.items()
+        for n in range(n_pages)
+    ]
+    found = jobs.url_verdicts(spark, write_tables(tmp_path, pages=pages)).select("host", "verdict").distinct()
+    assert dict(found.collect()) == {host: "allow" if share > 0.5 else "block" for host, share in shares.items()}
