@@ -1,8 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns that they were given. Any column may be
-null, rows may repeat, and no documents in give no documents out.
+``benchmark`` tables. A stage needs only ``doc_id`` and ``text``, and all but the last return the columns
+that they were given, whatever their names. Any column may be null, rows may repeat, and no documents in
+give no documents out. Every stage works on whole texts, so the longest text bounds a task's memory.
 """
 
 from __future__ import annotations
@@ -19,30 +20,50 @@ from shelfmatch.sources.scratch import release, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is scored as an empty one."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as an empty one, and repeated rows stay or go together. A long text takes about thirty
+    times its size of memory.
+    """
     return keep_good(docs, jobs.quality_model(spark, docs, sf_dir), jobs.MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies. Texts without words stay."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null ids come last, and equal ids are ranked by the rows' content, so that one row of a group stays. Texts
+    without words all stay. A long text takes about thirty times its size of memory.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Texts without words stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Texts without words stay, and repeated rows stay or go together. A long text takes about fifteen times its
+    size of memory.
+    """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and correct ``n_chars`` where the text changed. Every document stays."""
+    """Replace secrets by a marker, and correct ``n_chars``, if there is one, where the text changed.
+
+    Every row stays, and so does a null text. A long text that holds a secret is rewritten from an array of its
+    characters, which takes about sixty times its size of memory.
+    """
     redacted = redact_secrets(scan_secrets(docs.select(F.struct("*").alias("row"), "text")))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars")))
     return redacted.select(row.alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, checked by decoding them again. A null text gives nulls."""
+    """Turn each text into SentencePiece ids, checked by decoding them again.
+
+    Each row gives one row, without its other columns, and a null text gives nulls. A long text is encoded whole.
+    """
     return jobs.encode_documents(docs)
 
 
