@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shelfmatch.llm import jobs
+from shelfmatch.llm.words import TEXT_SETTINGS
 from shelfmatch.session import get_session
 from shelfmatch.sources.store import write_table
 
@@ -50,7 +51,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command.set_defaults(job=job)
     args = parser.parse_args(argv)
     options = {name: value for name, value in vars(args).items() if name in OPTIONS}
-    write_table(args.job(spark or get_session(args.master), args.data, **options), args.output).show(truncate=60)
+    result = args.job(spark or get_session(args.master, TEXT_SETTINGS), args.data, **options)
+    write_table(result, args.output).show(truncate=60)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +51,11 @@ class PieceModel:
     def load(cls, path: str) -> PieceModel:
         """Read a ``.model`` file that leaves texts as they are, apart from one space before them.
 
-        Scores that are all whole numbers are merge ranks, and are replaced by ``zipf_scores``.
+        Scores that are all whole numbers are merge ranks, and are replaced by ``zipf_scores``. Only this method
+        needs the optional package ``sentencepiece``.
         """
+        import sentencepiece
+
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         probe = " A  ﬁ\t"
         if model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):

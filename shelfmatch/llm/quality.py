@@ -49,7 +49,11 @@ class QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row with the ``score`` of its ``text``, from 0 to 1. It replaces a column of that name."""
+    """Every row with the ``score`` of its ``text``, from 0 to 1. It replaces a column of that name.
+
+    A null text is scored as an empty one. A text of any length is scored whole, in about thirty times its size
+    of memory. Other columns and repeated rows are kept, and an empty table gives an empty result.
+    """
     return docs.withColumn("score", model.score("text"))
 
 

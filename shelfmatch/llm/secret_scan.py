@@ -79,8 +79,8 @@ def scan_secrets(
     given. Those of one kind are leftmost and do not overlap, while different kinds may cover the same
     characters. ``allow_list`` suppresses only findings by entropy, never those of a pattern.
 
-    A null or empty text has no secrets. Other columns and repeated rows are kept, and a column named
-    ``secrets`` is replaced.
+    A null or empty text has no secrets, and a text of any length is scanned whole. Other columns and repeated
+    rows are kept, and a column named ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     found = [_pattern_spans(text, pattern, order) for order, pattern in enumerate(patterns)]
@@ -117,16 +117,18 @@ def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text")))
 
 
-def peak_entropy(run: Column, own: CharacterClass) -> Column:
+def peak_entropy(run: Column, own: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any window in a run, or of the whole run if it is shorter.
 
     With ``S`` the sum of ``count * log2(count)`` over the characters of a window, its entropy is
     ``log2(window) - S / window``. Each step changes two counts, and ``S`` by two entries of a table.
+    The window stops sliding once it has had more than ``enough``.
     """
     if not 0 < own.window < 128:
         raise ValueError("a window must have from 1 to 127 characters")
     terms = [round(n * math.log2(n) / _UNIT) if n else 0 for n in range(own.window + 1)]
     terms = F.from_json(F.lit(str(terms)), "array<long>")
+    sufficient_total = (math.log2(own.window) - enough - 1e-6) * own.window / _UNIT
 
     def changed(window: Column, symbol: Column, by: int) -> Column:
         # The counts are the characters of a string, in which one can be replaced without rebuilding the rest.
@@ -140,7 +142,7 @@ def peak_entropy(run: Column, own: CharacterClass) -> Column:
 
         def slide(now: Column, step: Column) -> Column:
             moved = _let(changed(now.window, step.leaving, -1), lambda rest: changed(rest, step.entering, 1))
-            return recorded(moved, now.least)
+            return F.when(now.least <= sufficient_total, now).otherwise(recorded(moved, now.least))
 
         empty = F.struct(F.lit("\0" * len(own.alphabet)).alias("counts"), F.lit(0).cast("long").alias("total"))
         first = F.aggregate(F.slice(symbols, 1, own.window), empty, lambda window, symbol: changed(window, symbol, 1))
@@ -171,7 +173,7 @@ def _entropy_spans(text: Column, own: CharacterClass, allow_list: Sequence[str],
     def secret_length(run: Column) -> Column:
         is_allowed = run.rlike("|".join(f"(?:{allowed})" for allowed in allow_list)) if allow_list else F.lit(False)
         min_bits = own.min_bits * (F.log2(_width(run, own)) / F.log2(F.lit(own.window)))
-        return F.when(~is_allowed & (peak_entropy(run, own) >= min_bits), F.length(run))
+        return F.when(~is_allowed & (peak_entropy(run, own, enough=own.min_bits) >= min_bits), F.length(run))
 
     shortest = min(own.min_length, own.window)
     return _spans(text, f"[{re.escape(own.alphabet)}]{{{shortest},}}", own.kind, order, secret_length)

@@ -9,7 +9,7 @@ from typing import Iterator, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -19,8 +19,9 @@ from shelfmatch.llm.arrays import GOLDEN, flat_bytes, mix, ngram_hashes, offsets
 SLICE_BYTES = 2**20
 # What a row counts for in such a size, besides its text.
 ROW_BYTES = 64
+# For sessions that work on texts. A batch is held several times over on its way to Python, outside the heap.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _IS_ALPHANUMERIC = np.array([chr(code).isalnum() for code in range(0x10000)])
 # Kana and CJK ideographs, which are written without spaces.
@@ -117,14 +118,7 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """A column computed from slices of a text column. Bytes that are not UTF-8 arrive as U+FFFD.
-
-    A batch of texts is held several times over on its way to Python, outside the heap. So unless the
-    session sets the size of Arrow batches itself, this limits them to a few slices.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    """A column computed from slices of a text column. Bytes that are not UTF-8 arrive as U+FFFD."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -69,3 +69,29 @@ def test_redaction_corrects_the_length(spark, folder):
         spark, frame(spark, [document(1, f"é {SECRET}{SECRET[:-1]}2")], DOCUMENTS), folder
     )
     assert redacted.collect() == [document(1, 'é token = "[SECRET]"token = "[SECRET]')]
+
+
+def test_redaction_needs_no_length_column(spark, folder):
+    assert corpus_pipeline.redact(spark, frame(spark, [(1, SECRET)]), folder).collect() == [(1, 'token = "[SECRET]"')]
+
+
+def test_each_stage_sees_the_end_of_a_text_of_several_megabytes(spark, folder):
+    long = prose(random.Random(4), 500_000)
+
+    def through(apply, *texts):
+        return dict(row[:2] for row in apply(spark, frame(spark, list(enumerate(texts, 1_000))), folder).collect())
+
+    labelled = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = labelled.union(frame(spark, [(1_000, long), (1_001, long[:9_000] + long.replace(" ", "### "))]))
+    kept = corpus_pipeline.filter_quality(spark, docs, folder).where("doc_id >= 1000")
+    assert kept.select("doc_id").collect() == [(1_000,)]
+    assert through(corpus_pipeline.deduplicate, long, f"{long} more", long[:1_500_000]).keys() == {1_000, 1_002}
+    assert through(corpus_pipeline.decontaminate, long, f"{long} {ITEM}").keys() == {1_000}
+    assert through(corpus_pipeline.redact, f"{long} {SECRET}")[1_000].removeprefix(long) == ' token = "[SECRET]"'
+    assert len(through(corpus_pipeline.encode, long)[1_000]) > 500_000
+
+
+def test_a_missing_tokenizer_folder_is_named(spark, folder, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
+        corpus_pipeline.encode(spark, frame(spark, []), folder)

@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from shelfmatch.llm import quality
@@ -41,12 +40,38 @@ def test_unseen_texts_are_classified(spark, model):
     assert np.mean([(doc_id in kept) == label for doc_id, _, label in rows]) > 0.98
 
 
+def plain_buckets(text: str) -> list[int]:
+    """The 20-bit bucket of every word, word pair and character n-gram, one by one."""
+    golden = 0x9E3779B97F4A7C15
+
+    def split_mix(value: int) -> int:
+        value = (value + golden) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def of_word(word: bytes) -> int:
+        rests = [word[at:] for at in range(0, len(word), 8)]
+        return sum(split_mix(int.from_bytes(rest[:8], "little") + len(rest) * golden) for rest in rests) % 2**64
+
+    def of_characters(characters: str) -> int:
+        value = 1
+        for character in characters:
+            value = ((value ^ value >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+        return value >> 12
+
+    hashes = [of_word(word) for word in text.encode().split()]
+    buckets, seen = [own >> 44 for own in hashes], set()
+    for a, b in zip(hashes, hashes[1:]):
+        buckets.append(0 if a == b else 1 if (a, b) in seen else split_mix(a * golden + b) >> 44)
+        seen.add((a, b))
+    return buckets + [of_characters(text[at : at + n]) for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+
+
 def test_the_score_is_the_softmax_of_the_mean_vector(spark, model):
-    texts = [text for _, text, _ in examples(3, 10)] + ["é", "😀 ab", " ", ""]
-    logits = [
-        shares @ model.vectors[buckets] @ model.weights + model.biases
-        for buckets, shares in quality._bags(pa.array(texts), 20)
-    ]
+    texts = [text for _, text, _ in examples(3, 10)] + ["é", "😀 ab", "incomprehensibilities", " ", ""]
+    means = [model.vectors[own].sum(0, dtype=float) / max(len(own), 1) for own in map(plain_buckets, texts)]
+    logits = [mean @ model.weights + model.biases for mean in means]
     found = score_quality(frame(spark, list(enumerate(texts))).coalesce(1), model).collect()
     assert [row.score for row in found] == pytest.approx(
         [np.exp(own[1]) / np.exp(own).sum() for own in logits], abs=1e-5

@@ -125,3 +125,11 @@ def test_redaction_removes_exactly_the_spans(spark):
     docs = frame(spark, list(enumerate(texts))).selectExpr("*", "'mine' AS secrets", "'mine' AS x")
     found = redact_secrets(scan_secrets(docs), "#").select("doc_id", "text", "x").collect()
     assert in_order(found) == in_order((n, text and redacted(text), "mine") for n, text in enumerate(texts))
+
+
+def test_the_window_stops_only_once_it_has_had_enough(spark):
+    # A made-up key of rising entropy: 8, then 24 different characters.
+    runs = frame(spark, [("a1" * 500 + "a1b2c3d4" * 4 + "Zq7Xw9Kp2Lm4Nv6Bc8Ty3Ur5",)], "run string")
+    own = CHARACTER_CLASSES[-1]
+    stopped, whole = runs.select(peak_entropy(runs.run, own, enough=2.5), peak_entropy(runs.run, own)).first()
+    assert 2.5 < stopped < 3 < 4.5 < whole

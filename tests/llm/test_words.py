@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmatch.llm.words import plain_words, slices, spaced_words
+from shelfmatch.llm.jobs import prepare_session
+from shelfmatch.llm.words import TEXT_SETTINGS, map_texts, plain_words, slices, spaced_words
 
 
 def assert_same_words(found, expected: list[list[str]]):
@@ -42,3 +43,15 @@ def test_slices_keep_every_text_whole():
     parts = list(slices(texts, 1000))
     assert len(parts) > 2
     assert pa.concat_arrays(parts).equals(texts)
+
+
+def test_only_jobs_set_the_batch_size_and_only_where_it_is_unset(spark):
+    ((name, value),) = TEXT_SETTINGS.items()
+    spark.conf.unset(name)
+    map_texts("text", lambda texts: texts, pa.string())
+    assert spark.conf.get(name, None) is None
+    chosen = spark.newSession()
+    chosen.conf.set(name, "1000000")
+    for session in (spark, chosen):
+        prepare_session(session)
+    assert (spark.conf.get(name), chosen.conf.get(name)) == (value, "1000000")
