@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import cache
 from itertools import product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfmatch.llm.arrays import mix
+from shelfmatch.llm.memo import remembered
 
 # A walk moves on at every second step on average, so later coordinates would often be padding.
 STEPS_PER_SYMBOL = 1.75
@@ -64,7 +64,7 @@ def _random(walks: range, purpose: int, n: int) -> np.ndarray:
     return mix(mix(np.array(walks, np.uint64) * 2 + purpose)[:, None] + np.arange(n, dtype=np.uint64))
 
 
-@cache
+@remembered
 def walks_for_recall(length: int, n_edits: int, recall: float) -> int:
     """How many walks let a share ``recall`` of the copies with ``n_edits`` edits meet their original.
 

@@ -111,7 +111,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFra
 
     An empty text has no ids and the score 0, and a null text gives nulls. The names of control pieces
     are ordinary text, and a literal U+2581 is spelled in bytes so that it does not come back as a
-    space. Other columns and repeated rows are kept, and columns with the new names are replaced.
+    space. A text of any length is encoded whole, in about thirty times its size of memory. Other columns and
+    repeated rows are kept, and columns with the new names are replaced.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")

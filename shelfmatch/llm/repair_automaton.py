@@ -8,11 +8,12 @@ of that graph is solved once for all signatures that pass through it.
 
 from __future__ import annotations
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
+from shelfmatch.llm.memo import remembered
+
 SYMBOLS = "suaoSUAOx"
 # What keeping a turn, giving it another role, deleting it and inserting an empty one cost, by their initials.
 EDIT_COSTS = {"K": 0, "R": 2, "D": 3, "I": 2}
@@ -43,7 +44,7 @@ class _Node(NamedTuple):
     following: int
 
 
-@cache
+@remembered
 def _step(symbol: str, after: Profile) -> tuple[tuple[Move, ...], Profile, int]:
     """The best move from each state before ``symbol``, the profile there, and how much the least cost has risen."""
 
@@ -65,7 +66,7 @@ def _step(symbol: str, after: Profile) -> tuple[tuple[Move, ...], Profile, int]:
     return moves, tuple(move.cost - least for move in moves), least
 
 
-@cache
+@remembered
 def profiles() -> tuple[Profile, ...]:
     """All profiles that occur, of which there are few. The first is that at the end of a conversation."""
     found = [tuple(EDIT_COSTS["I"] * len(closing) for closing in CLOSINGS)]
@@ -116,7 +117,7 @@ def transfer(signature: str) -> tuple[np.ndarray, np.ndarray]:
     return heads, exits
 
 
-@cache
+@remembered
 def _tables() -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
     """By symbol and following profile: the number of the profile before, and the state that each best move reaches."""
     steps = {symbol: [_step(symbol, profile) for profile in profiles()] for symbol in SYMBOLS}
