@@ -50,10 +50,7 @@ def similarity_join(left: VectorSet, right: VectorSet, min_similarity: float) ->
 
 def self_similarity_join(vectors: VectorSet, min_similarity: float) -> DataFrame:
     """``(id_a, id_b, similarity)`` for the unordered pairs of different records of one catalog."""
-    candidates = candidate_vectors(vectors, vectors, min_similarity).where(
-        "left_vector < right_vector OR (left_vector = right_vector AND has_copies)"
-    )
-    pairs = _verified(candidates, vectors, vectors)
+    pairs = similar_within(vectors, min_similarity)
     return (
         vectors.with_ids(vectors.with_ids(pairs, "left"), "right")
         .where("left_vector != right_vector OR left_id < right_id")
@@ -61,6 +58,14 @@ def self_similarity_join(vectors: VectorSet, min_similarity: float) -> DataFrame
     )
 
 
+def similar_within(vectors: VectorSet, min_similarity: float) -> DataFrame:
+    """The unordered vector pairs of one set that reach ``min_similarity``. A vector meets itself if it has copies."""
+    candidates = candidate_vectors(vectors, vectors, min_similarity).where(
+        "left_vector < right_vector OR (left_vector = right_vector AND has_copies)"
+    )
+    return _verified(candidates, vectors, vectors)
+
+
 def similar_vectors(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
     """The vector pairs that reach ``min_similarity``."""
     return _verified(candidate_vectors(left, right, min_similarity), left, right)

@@ -116,6 +116,13 @@ class VectorSpace(NamedTuple):
         """The records of both catalogs. Their ``record`` and ``vector`` numbers do not clash."""
         return self.left.records.union(self.right.records)
 
+    @property
+    def both(self) -> VectorSet:
+        """Both catalogs as one set."""
+        left, right, _ = self
+        sums = (getattr(left, name) + getattr(right, name) for name in ("n_records", "n_postings", "label_bytes"))
+        return VectorSet(self.records, *sums, max(left.most_copies, right.most_copies))
+
     @property
     def spark(self) -> SparkSession:
         return self.left.records.sparkSession

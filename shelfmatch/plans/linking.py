@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmatch.functions.text import usable_price
+from shelfmatch.functions.text import maker_name, usable_price
 from shelfmatch.operators import explanations
+from shelfmatch.operators.aliases import resolve_names
 from shelfmatch.operators.assignment import heaviest_links
+from shelfmatch.operators.cohesion import cohesive_groups
 from shelfmatch.operators.entities import bridging_matches, cluster_records, merge_clusters
 from shelfmatch.operators.neighbours import link_records, mutual_best, nearest_records
 from shelfmatch.operators.offers import compare_prices
 from shelfmatch.operators.one_to_one import greedy_links
 from shelfmatch.operators.similarity import similar_vectors
 from shelfmatch.operators.text import tokenize
-from shelfmatch.operators.vectors import apply_dictionary
+from shelfmatch.operators.vectors import IN_SEVERAL_RECORDS, apply_dictionary
 from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
 from shelfmatch.sources.scratch import materialize, output_folder
@@ -101,3 +104,26 @@ def merged_entities(
     members = materialize(cluster_records(space, threshold).select("side", "id", "cluster_id", "title", "manufacturer"))
     write_table(members.drop("title", "manufacturer"), f"{output_dir}/mapping")
     return write_table(merge_clusters(members), f"{output_dir}/master")
+
+
+def cohesive_entities(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, output_dir: str | None = None
+) -> DataFrame:
+    """Deduplicate and link both catalogs into entities whose members resemble each other overall.
+
+    Unlike in ``entity_clusters``, a bundle does not chain different products together. Each record's entity is
+    stored as the table ``mapping``.
+    """
+    records = Catalogs(spark, data_dir).vectors(keep=IN_SEVERAL_RECORDS).both
+    output_dir = output_folder(spark, output_dir, "cohesive_entities")
+    return write_table(cohesive_groups(records, threshold), f"{output_dir}/mapping")
+
+
+def manufacturer_aliases(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, output_dir: str | None = None
+) -> DataFrame:
+    """Resolve the spellings of each manufacturer to one, by votes of similar records, as the table ``names``."""
+    name = F.nullif(maker_name(), F.lit("")).alias("name")
+    records = Catalogs(spark, data_dir).vectors(name, keep=IN_SEVERAL_RECORDS).both
+    output_dir = output_folder(spark, output_dir, "manufacturer_aliases")
+    return write_table(resolve_names(records, threshold), f"{output_dir}/names")
