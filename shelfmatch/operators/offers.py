@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.scaling import as_lookup, balanced_join
+from shelfmatch.functions.text import usable_price
+from shelfmatch.operators.intervals import ALWAYS, NEVER, aggregate_over_time, until_next
+from shelfmatch.operators.scaling import as_lookup, balanced_join, top_per_group
 from shelfmatch.operators.similarity import VECTOR_PAIR, similar_vectors
+from shelfmatch.operators.text import to_records
 from shelfmatch.operators.vectors import VectorSet
-from shelfmatch.sources.scratch import materialize
+from shelfmatch.sources.scratch import materialize, stage
 
 
 def compare_prices(products: VectorSet, listings: VectorSet, min_similarity: float) -> DataFrame:
@@ -39,3 +42,40 @@ def compare_prices(products: VectorSet, listings: VectorSet, min_similarity: flo
         .where("n_offers > 0")
     )
     return own.join(as_lookup(ladders), ["vector", "rung"]).drop("vector", "rung")
+
+
+def priced_versions(listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """``(id, text, price, start, stop)``: each content with a usable price that a listing has had, and when.
+
+    Times are microseconds. ``listings`` hold from the beginning, and an update from when it was made, or else
+    received. Of simultaneous updates the one with the greatest ``update_id`` counts. Those without id are ignored.
+    """
+    start = f"coalesce(unix_micros(changed_at), unix_micros(received_at), {ALWAYS}) AS start"
+    contents = to_records(listings.unionByName(updates, allowMissingColumns=True)).where("id IS NOT NULL")
+    dated = contents.select("id", "text", usable_price().alias("price"), "is_deleted", "update_id", F.expr(start))
+    versions, _ = stage(top_per_group(dated, "id, start", "update_id DESC NULLS LAST", 1))
+    return (
+        versions.where("price IS NOT NULL AND is_deleted IS NOT TRUE")
+        .join(as_lookup(until_next(versions.select("id", "start"), "id")), ["id", "start"])
+        .select("id", "text", "price", "start", "stop")
+    )
+
+
+def price_history(products: VectorSet, versions: VectorSet, min_similarity: float) -> DataFrame:
+    """``(left_id, period, valid_from, valid_to, n_offers, min_price)`` from the vectors of ``priced_versions``.
+
+    A period lasts while a product has offers and their number and lowest price stay the same. ``valid_to`` is
+    excluded, and an open end is null. Copies of a product share one history.
+    """
+    asked = versions.records.groupBy(F.expr("vector AS right_vector"), F.expr("price AS min_price"), "start", "stop")
+    matches = materialize(similar_vectors(products, versions, min_similarity).select(*VECTOR_PAIR))
+    offers = materialize(balanced_join(matches, asked.agg(F.expr("count(*) AS n_offers")), ["right_vector"]))
+    periods = aggregate_over_time(offers, "left_vector", {"n_offers": "sum", "min_price": "min"})
+    return products.with_ids(periods, "left").selectExpr(
+        "left_id",
+        "period",
+        f"timestamp_micros(nullif(start, {ALWAYS})) AS valid_from",
+        f"timestamp_micros(nullif(stop, {NEVER})) AS valid_to",
+        "n_offers",
+        "min_price",
+    )

@@ -1,6 +1,6 @@
 """Jobs that bring stored tables up to date with the feed of listing changes.
 
-Running a job again on the same ``output_dir`` merges whatever is new in the feed, and nothing twice.
+Running a refresh again on the same ``output_dir`` merges whatever is new in the feed, and nothing twice.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.operators.changes import StoredCatalog, StoredDictionary, StoredMatches
 from shelfmatch.operators.entity_changes import StoredEntities, compare_mappings
+from shelfmatch.operators.offers import price_history, priced_versions
 from shelfmatch.operators.similarity import PAIR
-from shelfmatch.operators.text import latest_rows, to_records
-from shelfmatch.operators.vectors import ANY_TERM
+from shelfmatch.operators.text import latest_rows, to_records, tokenize
+from shelfmatch.operators.vectors import ANY_TERM, apply_dictionary
+from shelfmatch.operators.weighting import Dictionary
 from shelfmatch.plans.catalogs import Catalogs
-from shelfmatch.sources.scratch import output_folder
+from shelfmatch.sources.scratch import materialize, output_folder
+from shelfmatch.sources.store import write_table
 from shelfmatch.sources.tables import read_table
 
 
@@ -66,6 +69,23 @@ def entity_table_refresh(
     return compare_mappings(entities.read(up_to=0), entities.read())
 
 
+def lowest_price_history(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the whole feed into the table ``history``: each product's number of offers and lowest price, by period.
+
+    The dictionary is that of the loaded catalogs. The order in which updates arrive, and repeats, do not matter.
+    """
+    output_dir = output_folder(spark, output_dir, "lowest_price_history")
+    catalogs = Catalogs(spark, data_dir)
+    corpus = materialize(catalogs.corpus())
+    offered = priced_versions(catalogs.records.where("side = 'right'"), catalogs.table("listing_updates"))
+    tokenized = tokenize(offered, catalogs.stopwords).selectExpr("'right' AS side", "* EXCEPT (text)")
+    compared = tokenized.unionByName(corpus.where("side = 'left'"), allowMissingColumns=True)
+    products, versions, _ = apply_dictionary(compared, Dictionary.fit(corpus), keep="df_left > 0")
+    return write_table(price_history(products, versions, threshold), f"{output_dir}/history")
+
+
 def _updated_catalog(spark: SparkSession, data_dir: str, output_dir: str, n_batches: int = 1) -> StoredCatalog:
     catalog = StoredCatalog(spark, f"{output_dir}/catalog")
     catalog.create(latest_rows(read_table(spark, data_dir, "right_products")))

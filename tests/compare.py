@@ -35,6 +35,7 @@ def run_together(jobs: dict[Hashable, Callable[[], DataFrame]]) -> dict[Hashable
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table()
