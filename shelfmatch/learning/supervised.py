@@ -16,32 +16,42 @@ from shelfmatch.operators.scaling import as_lookup
 from shelfmatch.operators.vectors import SIDES
 from shelfmatch.sources.scratch import materialize, measure
 
+_INPUT_SQL = [
+    "similarity - 0.5D",
+    *(f"coalesce({name} - 0.5D, 0)" for name in COMPARISONS),
+    *(f"agreement / {side}_best - 1" for side in SIDES),
+]
+INPUTS = [f"x{n}" for n in range(len(_INPUT_SQL))]
 
-def match_probabilities(compared: DataFrame, penalty: float = 0.003) -> DataFrame:
-    """Add the ``probability`` of a true match to candidates that went through ``compare_fields``.
 
-    The rows whose ``label`` (0 or 1) is not null train a logistic model with pairwise interactions.
-    Besides the comparisons it sees how a pair stands against the other candidates of its two records,
+def with_inputs(compared: DataFrame) -> DataFrame:
+    """Add the ``INPUTS`` of a match model to stored candidates that went through ``compare_fields``.
+
+    Besides the comparisons they say how a pair stands against the other candidates of its two records,
     which is what tells a product from its look-alike variants.
     """
     agreement = "(similarity + coalesce(title_overlap, 0.5D) + coalesce(description_containment, 0.5D)) / 3"
-    rows, seen = measure(compared.selectExpr("*", f"{agreement} AS agreement"), share="avg(label)")
-    if seen["share"] in (0, 1):
-        return rows.select(*compared.columns, F.lit(float(seen["share"])).alias("probability"))
+    rows = compared.selectExpr("*", f"{agreement} AS agreement")
     for side in SIDES:
         best = rows.groupBy(f"{side}_id").agg(F.expr(f"max(agreement) AS {side}_best"))
         rows = rows.join(as_lookup(best), f"{side}_id")
-    inputs = [
-        "similarity - 0.5D",
-        *(f"coalesce({name} - 0.5D, 0)" for name in COMPARISONS),
-        *(f"agreement / {side}_best - 1" for side in SIDES),
-    ]
     # On a grid of inputs the pairs between copies collapse into a few weighted examples.
-    names = [f"x{i}" for i in range(len(inputs))]
-    rows = rows.selectExpr(*compared.columns, *(f"rint(50 * ({sql})) / 50 AS {x}" for sql, x in zip(inputs, names)))
-    products = [f"{a} * {b}" for a, b in combinations_with_replacement(names, 2)]
-    expanded = f"array({', '.join(names + products)}) AS inputs"
-    examples = rows.where("label IS NOT NULL").groupBy("label", *names).count()
+    return rows.selectExpr(*compared.columns, *(f"rint(50 * ({sql})) / 50 {x}" for sql, x in zip(_INPUT_SQL, INPUTS)))
+
+
+def match_probabilities(compared: DataFrame, penalty: float = 0.003) -> DataFrame:
+    """Add the ``probability`` of a true match to candidates that went through ``compare_fields``.
+
+    The rows whose ``label`` (0 or 1) is not null train a logistic model on the ``INPUTS`` and their
+    pairwise products.
+    """
+    rows, seen = measure(compared, share="avg(label)")
+    if seen["share"] in (0, 1):
+        return rows.withColumn("probability", F.lit(float(seen["share"])))
+    rows = with_inputs(rows)
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(INPUTS, 2)]
+    expanded = f"array({', '.join(INPUTS + products)}) AS inputs"
+    examples = rows.where("label IS NOT NULL").groupBy("label", *INPUTS).count()
     coefficients = _fit_logistic(materialize(examples).selectExpr("*", expanded), regParam=penalty, maxIter=20)
     probability = f"1 / (1 + exp(-({_margin(coefficients)}))) AS probability"
     return rows.selectExpr("*", expanded).selectExpr(*compared.columns, probability)
