@@ -5,10 +5,11 @@ times the size of the texts. So the texts are hashed into blocks of bounded size
 own n-grams and sends them, packed, towards buckets that each own a range of hashes. A bucket adds them
 up and answers with the totals alone, in the order in which it was asked.
 
-If every block wrote to every bucket, the messages would grow with the square of the corpus. So nobody
-writes to more than ``FAN_OUT`` others. Beyond that many blocks, messages pass through levels of relays,
-each of which merges the counts of some senders for one range of hashes and later hands the totals back.
-Every relay and bucket gets about as many keys as a block has, however common an n-gram is.
+If every block wrote to every bucket, the messages would grow with the square of the corpus. So they pass
+through relays, each of which merges the counts of some senders for one range of hashes and later hands the
+totals back. Nobody writes to more than ``FAN_OUT`` others, which takes one level of relays for up to
+``FAN_OUT ** 2`` blocks, and another for each further factor of ``FAN_OUT``. Every relay and bucket gets about
+as many keys as a block has, however common an n-gram is.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BLOCK_BYTES = 5 * 2**20
 BLOCKS_PER_TASK = 8
 # The most messages that a block or a relay sends.
 FAN_OUT = 128
+# A relay merges about this many senders or more, so that it passes a common key on once for all of them.
+MIN_FAN = 16
 
 _MESSAGES = "sender int, receiver int, payload binary"
 
@@ -126,16 +129,16 @@ def _spread_repeats(rows: DataFrame, crowded: DataFrame, most_repeats: int) -> D
 
 
 class _Level(NamedTuple):
-    """One hop. It replaces a digit of the sender's number, written in base ``fan``, by that of a key's bucket."""
+    """One hop. It replaces the digit worth ``place`` in the sender's number by that of a key's bucket."""
 
     fan: int
-    digit: int
+    place: int
     n_buckets: int
     unused_bits: int
 
     def ask(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """Messages with ascending ``keys`` and the columns of their ``counts``."""
-        buckets, place = ((keys << self.unused_bits >> 32) * self.n_buckets >> 32).view(np.int64), self.fan**self.digit
+        buckets, place = ((keys << self.unused_bits >> 32) * self.n_buckets >> 32).view(np.int64), self.place
         digits = np.arange(self.fan + 1)
         offsets = np.searchsorted(buckets, sender - sender % (place * self.fan) + digits * place)
         receivers = sender + (digits[:-1] - sender // place % self.fan) * place
@@ -147,11 +150,13 @@ class _Level(NamedTuple):
 
 
 def _levels(n_blocks: int, key_bytes: int) -> list[_Level]:
-    """The fewest levels that reach a bucket per block, all with the same fan-out."""
-    n_levels = next(n for n in count(1) if FAN_OUT**n >= n_blocks)
-    fan = next(n for n in count(1) if n**n_levels >= n_blocks)
+    """The hops that reach about a bucket per block. One with a single receiver would move nothing and is left out."""
+    n_levels = next(n for n in count(2) if FAN_OUT**n >= n_blocks)
+    fan = next(n for n in count(min(MIN_FAN, FAN_OUT)) if n**n_levels >= n_blocks)
+    later = [*[fan] * (n_levels - 2), math.ceil(n_blocks / fan ** (n_levels - 1))]
+    fans = [math.ceil(n_blocks / math.prod(later)), *(own for own in later if own > 1)]
     unused_bits = max(64 - 8 * key_bytes - n_blocks.bit_length(), 0)
-    return [_Level(fan, digit, fan**n_levels, unused_bits) for digit in reversed(range(n_levels))]
+    return [_Level(own, math.prod(fans[n + 1 :]), math.prod(fans), unused_bits) for n, own in enumerate(fans)]
 
 
 class _Merged:
@@ -190,7 +195,10 @@ def _numbered(columns: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _pack(sender: int, receivers: np.ndarray, offsets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
-    """A message for each receiver that has rows. As Parquet, ascending keys cost only the bits of their differences."""
+    """A message for each receiver that has rows.
+
+    As Parquet, ascending keys cost only the bits of their differences, and counts only the bytes that they fill.
+    """
     table, counts = pa.table(columns), [name for name in columns if name != "key"]
 
     def payload(start: int, end: int) -> bytes:
@@ -198,8 +206,8 @@ def _pack(sender: int, receivers: np.ndarray, offsets: np.ndarray, columns: dict
         pq.write_table(
             table[start:end],
             written,
-            column_encoding={"key": "DELTA_BINARY_PACKED"},
-            use_dictionary=counts,
+            column_encoding={"key": "DELTA_BINARY_PACKED"} | dict.fromkeys(counts, "BYTE_STREAM_SPLIT"),
+            use_dictionary=False,
             compression=dict.fromkeys(counts, "zstd"),
             write_statistics=False,
             store_schema=False,
