@@ -56,7 +56,7 @@ def connect_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     few more of its blocks, which soon settles nearly all near copies for linear work. Whatever is left then meets
     everything that it might link with, except that the blocks of one component never meet each other.
     """
-    members, found, width = _blocks(_anchored(sets, ratio)), [], 1
+    members, found, width = _blocks(_anchored(sets, ratio), WIDENING), [], 1
     while (trials := _trials(members, width)) is not None:
         found.append(stage(_links_at(sets, trials, ratio))[0])
         components, _ = stage(components_of(reduce(DataFrame.union, found)))
