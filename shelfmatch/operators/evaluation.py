@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.scores import reaches, score_bin
 from shelfmatch.operators.reports import each, in_order, one_row, with_every
 from shelfmatch.operators.scaling import as_lookup, balanced_join, top_per_group
-from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR, score_pairs, shared_weights, similar_vectors
+from shelfmatch.operators.similarity import (
+    PAIR,
+    VECTOR_PAIR,
+    ThresholdJoin,
+    score_pairs,
+    shared_weights,
+    similar_vectors,
+)
 from shelfmatch.operators.text import token_counts
 from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.operators.weighting import Dictionary, inverted_index
@@ -56,10 +63,15 @@ def label_scores(scores: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def label_matches(
-    left: VectorSet, right: VectorSet, gold: DataFrame, min_similarity: float, **by: Sequence[str]
+    left: VectorSet,
+    right: VectorSet,
+    gold: DataFrame,
+    min_similarity: float,
+    join: ThresholdJoin = similar_vectors,
+    **by: Sequence[str],
 ) -> DataFrame:
     """Labelled scores that are complete from ``min_similarity`` upwards. See ``label_vector_pairs``."""
-    return label_vector_pairs(similar_vectors(left, right, min_similarity), left, right, gold, **by)
+    return label_vector_pairs(join(left, right, min_similarity), left, right, gold, **by)
 
 
 def label_vector_pairs(

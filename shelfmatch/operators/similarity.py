@@ -15,7 +15,7 @@ Operators that return *vector pairs* give ``left_vector``, ``right_vector``, the
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ from shelfmatch.sources.scratch import materialize
 PAIR = ["left_id", "right_id"]
 VECTOR_PAIR = ["left_vector", "right_vector"]
 
+# Gives the vector pairs of two sets that reach a similarity.
+ThresholdJoin = Callable[[VectorSet, VectorSet, float], DataFrame]
+
 # Postings are joined in bands of remaining length: at least this many, and each at most this many times
 # shorter than the one before.
 MIN_BANDS = 4

@@ -20,7 +20,15 @@ from shelfmatch.operators.neighbours import nearest_records
 from shelfmatch.operators.overlap import count_sharing_pairs
 from shelfmatch.operators.reports import each, one_row
 from shelfmatch.operators.scaling import as_lookup, side_by_side
-from shelfmatch.operators.similarity import PAIR, known_pairs, score_pairs, similarity_join
+from shelfmatch.operators.similarity import (
+    PAIR,
+    ThresholdJoin,
+    known_pairs,
+    score_pairs,
+    similar_vectors,
+    similarity_join,
+)
+from shelfmatch.operators.signatures import similar_flat_vectors
 from shelfmatch.operators.text import TEXT_FIELDS, to_records, tokenize
 from shelfmatch.operators.vectors import ANY_TERM, IN_BOTH_CATALOGS, SIDES, VectorSpace, apply_dictionary, fit_vectors
 from shelfmatch.operators.weighting import Dictionary
@@ -180,7 +188,7 @@ def weighting_choice_quality(spark: SparkSession, data_dir: str, threshold: floa
     def fit(name: str) -> VectorSpace:
         return apply_dictionary(corpus, dictionary.with_idf(WEIGHTINGS[name]), IN_BOTH_CATALOGS)
 
-    return _compare_variants("weighting", WEIGHTINGS, fit, catalogs.gold, threshold)
+    return _compare_variants("weighting", WEIGHTINGS, fit, catalogs.gold, threshold, similar_flat_vectors)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, depths: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
@@ -207,13 +215,18 @@ def cluster_quality(spark: SparkSession, data_dir: str, percents: Sequence[int]
 
 
 def _compare_variants(
-    label: str, names: Collection[str], fit: Callable[[str], VectorSpace], gold: DataFrame, threshold: float
+    label: str,
+    names: Collection[str],
+    fit: Callable[[str], VectorSpace],
+    gold: DataFrame,
+    threshold: float,
+    join: ThresholdJoin = similar_vectors,
 ) -> DataFrame:
     """One row of confusion counts per named variant of the vectors."""
 
     def evaluate(name: str) -> DataFrame:
         left, right, _ = fit(name)
-        counts = confusion_at(label_matches(left, right, gold, threshold), threshold)
+        counts = confusion_at(label_matches(left, right, gold, threshold, join=join), threshold)
         return materialize(counts.select(F.lit(name).alias(label), "*"))
 
     counts = side_by_side(gold.sparkSession, *(partial(evaluate, name) for name in names))
