@@ -7,6 +7,7 @@ meet on that couple of terms instead, which unrelated vectors seldom share (Wang
 Ishikawa, "Local Similarity Search for Unstructured Text", 2016).
 
 Couples cost rows of their own, so a term gets them only if they are fewer than the meetings that it would cause.
+Signatures meet in bands of their bounds, which keeps apart those that stand late in both vectors.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from shelfmatch.operators.similarity import SLACK, VECTOR_PAIR, score_vectors
 from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.sources.scratch import stage
 
+# The bounds between the threshold and 1 are divided into this many bands.
+N_BANDS = 6
+
 _SIGNATURE = ["term", "second"]
 
 
@@ -31,17 +35,25 @@ def similar_flat_vectors(left: VectorSet, right: VectorSet, min_similarity: floa
 
 
 def meetings(left: VectorSet, right: VectorSet, cut: float) -> DataFrame:
-    """A row for each signature that two vectors share, with the ``bound`` that either puts on their cosine."""
+    """A row for each signature that two vectors share, with the ``bound`` that either puts on their cosine.
+
+    A left signature visits only the bands in which the product of the bounds can reach ``cut``.
+    """
     left_rows, right_rows = (
         own.distinct.selectExpr(f"'{side}' AS side", "vector", "terms", "weights", "rests")
         for side, own in zip(SIDES, (left, right))
     )
     signatures, _ = stage(_signatures(left_rows.union(right_rows), cut), "side")
+    # The product of two bounds reaches the cut if their losses add up to at most the number of bands.
+    loss = f"least({N_BANDS} * log({cut}D, least(bound, 1)), {N_BANDS})"
+    bands = f"explode(sequence(0, least(int({N_BANDS} - {loss}), {N_BANDS - 1})))", f"least(int({loss}), {N_BANDS - 1})"
     sides = (
-        signatures.where(f"side = '{side}'").selectExpr(*_SIGNATURE, f"vector {side}_vector", f"bound {side}_bound")
-        for side in SIDES
+        signatures.where(f"side = '{side}'").selectExpr(
+            *_SIGNATURE, f"vector AS {side}_vector", f"bound AS {side}_bound", f"{band} AS band"
+        )
+        for side, band in zip(SIDES, bands)
     )
-    return balanced_join(*sides, _SIGNATURE)
+    return balanced_join(*sides, [*_SIGNATURE, "band"])
 
 
 def _signatures(vectors: DataFrame, cut: float) -> DataFrame:
