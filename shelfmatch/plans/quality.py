@@ -17,9 +17,10 @@ from shelfmatch.operators.evaluation import confusion_at, confusion_counts, labe
 from shelfmatch.operators.explanations import missed_pairs
 from shelfmatch.operators.graph import implied_pairs
 from shelfmatch.operators.neighbours import nearest_records
-from shelfmatch.operators.overlap import count_sharing_pairs
 from shelfmatch.operators.reports import each, one_row
 from shelfmatch.operators.scaling import as_lookup, side_by_side
+from shelfmatch.operators.sharing import count_sharing_pairs
+from shelfmatch.operators.signatures import similar_flat_vectors
 from shelfmatch.operators.similarity import (
     PAIR,
     ThresholdJoin,
@@ -28,7 +29,6 @@ from shelfmatch.operators.similarity import (
     similar_vectors,
     similarity_join,
 )
-from shelfmatch.operators.signatures import similar_flat_vectors
 from shelfmatch.operators.text import TEXT_FIELDS, to_records, tokenize
 from shelfmatch.operators.vectors import ANY_TERM, IN_BOTH_CATALOGS, SIDES, VectorSpace, apply_dictionary, fit_vectors
 from shelfmatch.operators.weighting import Dictionary
