@@ -25,7 +25,9 @@ JOBS = (
     jobs.secret_findings,
     jobs.license_notices,
     jobs.exact_duplicate_groups,
+    jobs.unique_documents,
     jobs.conversation_prefixes,
+    jobs.conversation_tree,
     jobs.conversation_repairs,
     jobs.repaired_conversations,
 )

@@ -21,6 +21,7 @@ from shelfmatch.sources.scratch import release, stage
 WINDOW_TURNS = 10_000
 
 _HALVES = ["high", "low"]
+_NODE = ["conv_id", "depth"]
 
 
 class Trie(NamedTuple):
@@ -82,6 +83,28 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, n_toke
     return Trie(rolled_up, members.selectExpr("member_id", "branch AS conv_id", "depth", is_end))
 
 
+def node_turns(trie: Trie, turns: DataFrame) -> DataFrame:
+    """The conversations with every shared opening once: ``(conv_id, depth, parent_conv_id, n_convs, role, text)``.
+
+    ``turns`` are the rows that the trie was built from. Each node but the root gets its last turn, which can be
+    trained on once with the weight ``n_convs``. Odd rows are treated as in ``prefix_trie``.
+    """
+    numbered = number_turns(clean_turns(turns), "role", "text").withColumnRenamed("position", "depth")
+    nodes = trie.nodes.select(*_NODE, "parent_conv_id", "n_convs")
+    return nodes.join(numbered.hint("merge"), _NODE)
+
+
+def restore_turns(stored: DataFrame, paths: DataFrame) -> DataFrame:
+    """``(conv_id, turn, role, text)``, numbered from 0, from the result of ``node_turns`` and the trie's ``paths``.
+
+    Only shared turns are looked up. The others already name their one conversation, and stay where they are.
+    """
+    shared = as_lookup(stored.where("n_convs > 1").select(*_NODE, "role", "text"))
+    content = ["depth - 1 AS turn", "role", "text"]
+    alone = stored.where("n_convs = 1").selectExpr("conv_id", *content)
+    return alone.union(paths.where("depth > 0").join(shared, _NODE).selectExpr("member_id", *content))
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column) -> DataFrame:
     """``(member_id, depth, branch, n_tokens)`` for each prefix of each conversation, the empty one included.
 

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import centroids, conversation_trie, jobs
-from shelfmatch.llm.conversation_trie import prefix_trie
+from shelfmatch.llm.conversation_trie import node_turns, prefix_trie, restore_turns
 from tests.llm.corpus import TURNS, conversations_of, frame, in_order, prose, sha256
 
 
@@ -113,6 +113,17 @@ def test_a_small_trie_by_hand(spark):
     assert in_order(path.collect()) == [(3, 1, 0, False), (3, 1, 1, False), (3, 3, 2, True)]
 
 
+def test_the_turns_of_the_nodes_restore_every_conversation(spark, either_scale, tmp_path):
+    rows = mixed_turns()
+    turns = frame(spark, rows, TURNS).selectExpr("*", "1 AS depth", "2 AS n_convs")
+    trie = prefix_trie(turns, n_tokens=F.lit(1))
+    node_turns(trie, turns).write.parquet(str(tmp_path / "tree"))
+    stored = spark.read.parquet(str(tmp_path / "tree"))
+    expected = [(key, n, *turn[1:]) for key, own in conversations_of(rows).items() for n, turn in enumerate(own)]
+    assert in_order(restore_turns(stored, trie.paths).collect()) == in_order(expected)
+    assert len(expected) - stored.count() == trie.nodes.where("depth = 0").first().saved_tokens > 400
+
+
 def test_texts_of_several_megabytes_are_compared_whole(spark):
     long = prose(random.Random(2), 600_000)
     rows = [(1, 0, "user", long), (2, 0, "user", long), (3, 0, "user", long + ".")]
