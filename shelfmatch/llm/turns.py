@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmatch.llm.arrays import flat_bytes
+from shelfmatch.operators import scaling
 from shelfmatch.operators.scaling import as_lookup, number_within
-from shelfmatch.sources.scratch import measure
+from shelfmatch.sources.scratch import materialize
 
-# A character that is not ASCII white space.
-VISIBLE = r"[^\x20\x09-\x0D]"
+# A character that is not ASCII white space, which is all the white space that Java's patterns know.
+VISIBLE = r"\S"
 
 
 def clean_turns(turns: DataFrame) -> DataFrame:
@@ -42,23 +43,33 @@ def conversation_ids(turns: DataFrame, conversations: DataFrame | None) -> DataF
 def number_turns(turns: DataFrame, *columns: Column | str, from_end: bool = False) -> DataFrame:
     """``conv_id``, ``columns`` and each cleaned turn's ``position`` in its conversation, from 1.
 
-    Turns are ordered by ``turn`` with null first, then by role and text. Only the conversations in which a
-    ``turn`` repeats need their texts for that, so the texts of all others are not shuffled. A conversation
-    too long for one task is numbered by many.
+    Turns are ordered by ``turn`` with null first, then by role and text. Only rows that share their ``turn`` with
+    a different one need their texts for that, so no other text is sorted. A conversation too long for one task
+    is numbered by many, also if it repeats a single row.
     """
     slots = turns.groupBy("conv_id", "turn").count()
-    sizes, size = measure(
-        slots.groupBy("conv_id").agg(F.expr("sum(count) AS n_turns"), F.expr("max(count) > 1 AS has_ties")),
-        longest="max(n_turns)",
-    )
-    order = F.expr("struct(turn, if(has_ties, role, NULL) AS role, if(has_ties, text, NULL) AS text) AS order")
-    tied = as_lookup(sizes.where("has_ties").drop("n_turns"))
-    light = turns.join(tied, "conv_id", "left").select("conv_id", *columns, order)
+    sizes = slots.groupBy("conv_id").agg(F.sum("count").alias("n_turns"), F.max("count").alias("n_repeats"))
+    longest, most_repeats = (n or 0 for n in sizes.selectExpr("max(n_turns)", "max(n_repeats)").first())
+    keys = ["turn"]
+    if most_repeats > 1:
+        turns, keys = _mark_ties(turns), [*keys, "if(is_tied, role, NULL)", "if(is_tied, text, NULL)"]
+    light = turns.select("conv_id", *columns, F.expr(f"struct({', '.join(keys)}) AS order"))
+    if most_repeats > scaling.GROUP_ROWS:
+        # Ranges cannot divide equal keys. The serial numbers are stored, so that a retried task sees the same.
+        light = materialize(light.withColumn("order", F.struct("order", F.monotonically_increasing_id())))
     direction = F.desc if from_end else F.asc
-    numbered = number_within(light, "conv_id", [direction("order")], "position", size["longest"])
+    numbered = number_within(light, "conv_id", [direction("order")], "position", longest)
     return numbered.drop("order").withColumn("position", F.col("position").cast("long"))
 
 
+def _mark_ties(turns: DataFrame) -> DataFrame:
+    """Add ``is_tied``, which is true where a conversation has different rows with this ``turn``."""
+    # Unlike null itself, a struct that holds it equals another such struct.
+    keyed, content = turns.withColumn("slot", F.struct("conv_id", "turn")), F.xxhash64("role", "text")
+    slots = keyed.groupBy("slot").agg((F.min(content) != F.max(content)).alias("is_tied"))
+    return keyed.join(as_lookup(slots.where("is_tied")), "slot", "left")
+
+
 def joined_sha256(rows: DataFrame, keys: Sequence[str], order: str, value: Column, separator: str) -> DataFrame:
     """For each group of long ``keys``, the ``sha256`` in hex of its values, joined by ``separator`` in ``order``.
 
