@@ -35,6 +35,8 @@ TILE_TERMS = 250_000
 # Smaller cells are compared together, about this many sets at a time.
 PACK_SETS = 2_048
 
+# So many bitmaps stay in the processor's cache while they are united with others.
+_CACHED_ROWS = 128
 # A cell is named by the number of the cell that it was split from, and by the term that its sets hold.
 _ORIGIN = ["parent", "term"]
 
@@ -180,24 +182,25 @@ def _count_in_tiles(rows: pa.Table) -> pa.Table:
     holders = np.zeros((np.count_nonzero(is_shared), len(right_weights) // 64), np.uint64)
     words, bits = np.divmod(places[right], 64)
     np.bitwise_or.at(holders, (codes[right], words), np.uint64(1) << bits.astype(np.uint64))
-    partners = _unions(holders, codes[left], np.bincount(places[left], minlength=np.count_nonzero(is_left)))
 
     # A right set stands for several records, which are counted one binary digit of their number at a time.
-    n_pairs = 0
-    for digit in range(int(right_weights.max()).bit_length()):
-        has_digit = np.packbits(right_weights >> digit & 1, bitorder="little").view(np.uint64)
-        n_pairs += int(np.bitwise_count(partners & has_digit).sum(1, np.int64) @ weights[is_left]) << digit
+    values = 1 << np.arange(int(right_weights.max()).bit_length())
+    digits = np.packbits(right_weights & values[:, None] > 0, axis=1, bitorder="little").view(np.uint64)
+    left_weights, n_pairs = weights[is_left], 0
+    for own, partners in _unions(holders, codes[left], np.bincount(places[left])):
+        n_pairs += int(values @ np.bitwise_count(partners & digits[:, None]).sum(2, np.int64) @ left_weights[own])
     return pa.table({"n_pairs": pa.array([n_pairs], pa.int64())})
 
 
-def _unions(bitmaps: np.ndarray, chosen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The union of the bitmaps in each run of ``chosen``, given the lengths of the runs."""
-    unions, starts = np.zeros((len(lengths), bitmaps.shape[1]), np.uint64), np.cumsum(lengths) - lengths
-    runs = np.arange(len(lengths))
-    for step in range(lengths.max(initial=0)):
-        runs = runs[lengths[runs] > step]
-        unions[runs] |= bitmaps[chosen[starts[runs] + step]]
-    return unions
+def _unions(bitmaps: np.ndarray, chosen: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of some runs of ``chosen`` and the union of each one's bitmaps, until all runs are done."""
+    starts, by_length = np.cumsum(lengths) - lengths, np.argsort(lengths)
+    for first in range(0, len(lengths), _CACHED_ROWS):
+        runs = by_length[first : first + _CACHED_ROWS]
+        unions = np.zeros((len(runs), bitmaps.shape[1]), np.uint64)
+        for step, n_ended in enumerate(np.searchsorted(lengths[runs], np.arange(lengths[runs[-1]]), "right")):
+            unions[n_ended:] |= bitmaps[chosen[starts[runs[n_ended:]] + step]]
+        yield runs, unions
 
 
 def _numbered(values: np.ndarray | pa.Array) -> np.ndarray:
