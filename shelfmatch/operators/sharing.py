@@ -28,7 +28,7 @@ from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.sources.scratch import measure, release, stage
 
 # A set is worth splitting if it would otherwise be compared with this many sets for each of its terms.
-PARTNERS_PER_TERM = 1_000
+PARTNERS_PER_TERM = 10_000
 # About the most sets, and the most terms of these, that a tile holds of each side.
 TILE_SETS = 8_192
 TILE_TERMS = 250_000
@@ -99,14 +99,17 @@ def _by_side(rows: DataFrame, keys: list[str], **values: str) -> DataFrame:
 def _mark_splits(sets: DataFrame) -> tuple[DataFrame, int]:
     """``(cell, side, terms, n, is_split)``, and the record pairs of split sets summed over their shared terms.
 
-    The short sets of a cell are split if that at least halves the bits that comparing them takes.
+    The short sets of a cell are split if its mean set is short, and if that at least halves the bits that
+    comparing them takes.
     """
+    is_large = f"greatest(left_terms, right_terms) * {PARTNERS_PER_TERM}D <= double(left_sets) * right_sets AS is_large"
     cells, size = measure(
-        _by_side(sets, _ORIGIN).selectExpr("*", "monotonically_increasing_id() AS cell"),
-        n_large=f"count_if(least(left_sets, right_sets) >= {PARTNERS_PER_TERM})",
+        _by_side(sets, _ORIGIN, terms="size(terms)").selectExpr("*", is_large, "monotonically_increasing_id() AS cell"),
+        n_large="count_if(is_large)",
     )
-    is_short = f"size(terms) * {PARTNERS_PER_TERM}L <= if(side = 'left', right_sets, left_sets) AS is_short"
-    placed = sets.join(broadcast_if_small(cells, 80 * size["n_rows"]), _ORIGIN).selectExpr(
+    n_partners = "if(side = 'left', right_sets, left_sets)"
+    is_short = f"is_large AND size(terms) * {PARTNERS_PER_TERM}L <= {n_partners} AS is_short"
+    placed = sets.join(broadcast_if_small(cells, 128 * size["n_rows"]), _ORIGIN).selectExpr(
         "cell", "side", "terms", "n", is_short
     )
     if not size["n_large"]:
