@@ -9,15 +9,19 @@ Copies are interchangeable, so this is a transportation problem between distinct
 
 As in Clarkson's method for linear programs, each draw cuts the underpriced pairs by a large factor. The pairs
 themselves are only read. What moves is the shortlist, which grows with the vectors and not with their pairs.
+
+The auction is held in *markets*, each in one task, which get whole regions of the shortlist. In its opening every
+market trades as if it were alone, and a vector that several have sold keeps its best bids. That ends the auction
+unless too much was outbid, which takes many pairs between regions. Then the markets go through the steps together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 from itertools import count, product
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from shelfmatch.operators.auction import Market
 from shelfmatch.operators.graph import connected_components
 from shelfmatch.operators.one_to_one import greedy_links
+from shelfmatch.operators.regions import bounded_regions
 from shelfmatch.operators.scaling import as_lookup, broadcast_if_small, number_within, repeat_rows, tasks_for, weigh
 from shelfmatch.operators.similarity import PAIR, VECTOR_PAIR
 from shelfmatch.operators.vectors import SIDES, VectorSpace
@@ -32,13 +37,15 @@ from shelfmatch.sources.scratch import materialize, measure, release, stage
 
 # A draw adds about this many pairs of a vector to the shortlist, and two more for each of its copies.
 DRAWN_PAIRS = 30
-# About the most shortlisted pairs of one component that a task holds.
+# About the most shortlisted pairs of one region, and of one market.
 TASK_EDGES = 2_000_000
 # Each step is this many times finer than the one before.
 STEP_RATIO = 6
 
 # A step of the auction, and the side that bids.
 Phase = tuple[float, str]
+# The number of the phase that runs through all others. It is even, like all in which the left side bids.
+_OPENING = -2
 
 
 def heaviest_links(vector_pairs: DataFrame, space: VectorSpace, tolerance: float = 0.001) -> DataFrame:
@@ -126,75 +133,75 @@ def _unsettled(needs: DataFrame, traded: DataFrame, slack: float) -> DataFrame:
     return balances.groupBy("component").agg(F.expr("sum(surplus) AS surplus")).where("surplus > 0").drop("surplus")
 
 
+def _with_regions(shortlist: DataFrame) -> DataFrame:
+    """Add the region of both vectors within their component. A component that fits a market is one region."""
+    large, n_bytes = weigh(shortlist.groupBy("component").count().where(f"count > {TASK_EDGES}"))
+    if not n_bytes:
+        return shortlist.selectExpr("*", *(f"0L AS {side}_region" for side in SIDES))
+    edges = shortlist.join(broadcast_if_small(large, n_bytes), "component", "semi").select(*VECTOR_PAIR)
+    regions = bounded_regions(edges.toDF("a", "b"), TASK_EDGES)
+    return _with_both(shortlist, as_lookup(regions.toDF("vector", "region")), "region")
+
+
 def _auction(shortlist: DataFrame, phases: list[Phase], slack: float) -> DataFrame:
     """Add ``units`` and both prices. Each component goes through the phases at its own pace, and then leaves.
 
-    A phase ends once the prices of the bidders' free copies are within half of ``slack`` of the total.
+    A phase has ended once the prices of the bidders' free copies are within half of ``slack`` of the total.
     """
     shortlist, size = measure(shortlist)
-    shares = as_lookup(shortlist.groupBy("component").agg(F.expr(f"ceil(count(*) / {TASK_EDGES}) AS n_shares")))
     luck = "pmod(xxhash64(left_vector, right_vector), 1000003) / 1000003 AS luck"
-    pairs = shortlist.join(shares, "component").selectExpr(
-        "*", luck, "0L AS units", "double('inf') AS left_price", "0D AS right_price", "0 AS phase"
+    pairs = _with_regions(shortlist).selectExpr(
+        "*", luck, "0L AS units", "double('inf') AS left_price", "0D AS right_price", f"{_OPENING} AS phase"
     )
-    n_markets = tasks_for(pairs.sparkSession, 4 * size["n_rows"])
-    finished, spent = [], []
+    n_pairs, finished, spent = size["n_rows"], [], []
     while True:
-        traded, _ = stage(_one_pass(pairs, phases, n_markets))
+        traded, _ = stage(_one_pass(pairs, phases, n_pairs))
         release(*spent)
-        is_done = f"has_ended AND reached = {len(phases) - 1}"
+        is_done = f"has_ended AND reached IN ({_OPENING}, {len(phases) - 1})"
         progress, size = measure(_progress(traded, slack / 2), n_done=f"count_if({is_done})")
         if size["n_done"] == size["n_rows"]:
             return reduce(DataFrame.unionByName, finished, traded)
         judged = traded.join(broadcast_if_small(progress, 48 * size["n_rows"]), "component")
         if size["n_done"]:
             finished.append(materialize(judged.where(is_done).select(*traded.columns)))
-        restarts = "has_ended AND phase % 2 = 1"
+        restarts = f"phase = {_OPENING} OR has_ended AND phase % 2 = 1"
         changes = {
             "units": F.expr(f"if({restarts}, 0, units)"),
             "left_price": F.expr(f"if({restarts}, double('inf'), left_price)"),
-            "phase": F.expr("phase + int(has_ended)"),
+            "phase": F.expr("greatest(phase + int(has_ended), 0)"),
         }
         pairs, spent = judged.where(f"NOT ({is_done})").withColumns(changes).select(*traded.columns), [traded]
 
 
-def _one_pass(pairs: DataFrame, phases: list[Phase], n_markets: int) -> DataFrame:
-    """The bidders of each market outbid each other, and then each vector keeps the best bids of all markets.
-
-    Bidders without rivals in other markets have no bids to wait for, so they carry on with the next phases.
-    """
+def _one_pass(pairs: DataFrame, phases: list[Phase], n_pairs: int) -> DataFrame:
+    """The bidders of each market outbid each other, and then each vector keeps the best bids of all markets."""
 
-    def bid(market: Market, first: int, has_rivals: bool) -> int:
-        last = first if has_rivals else len(phases) - 1
-        for number, (step, side) in enumerate(phases[first : last + 1]):
+    def bid(market: Market, phase: int) -> None:
+        for number, (step, side) in enumerate(phases if phase == _OPENING else [phases[phase]]):
             if number and side == "left":
                 market.restart()
             market.bid(side, step)
-        return last
 
-    def settle(market: Market, phase: int, has_rivals: bool) -> int:
-        if has_rivals:
-            step, side = phases[phase]
-            market.settle(side, step)
-        return phase
+    def settle(market: Market, phase: int) -> None:
+        step, side = (phases[-1][0], "left") if phase == _OPENING else phases[phase]
+        market.settle(side, step)
 
-    offered = _in_markets(pairs, _of_bidder("vector"), n_markets, bid)
-    return _in_markets(offered, "if(phase % 2 = 0, right_vector, left_vector)", n_markets, settle)
+    offered = _in_markets(pairs, _of_bidder("region"), n_pairs, bid)
+    return _in_markets(offered, "if(phase % 2 = 0, right_region, left_region)", n_pairs, settle)
 
 
-def _in_markets(pairs: DataFrame, vector: str, n_markets: int, trade: Callable[[Market, int, bool], int]) -> DataFrame:
-    """Deal each component out by ``vector``, and return its pairs after ``trade``, in the phase that it reached."""
+def _in_markets(pairs: DataFrame, region: str, n_pairs: int, trade: Callable[[Market, int], None]) -> DataFrame:
+    """Deal the pairs out by component and ``region``, and return them after ``trade`` in their phase."""
 
-    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        _, phase, has_rivals = (part.as_py() for part in key)
-        market = Market(rows.drop_columns(grouping).sort_by([(name, "ascending") for name in VECTOR_PAIR]))
-        reached = np.full(len(rows), trade(market, phase, has_rivals), np.int32)
-        return market.table().append_column("phase", [reached])
+    def run(rows: pa.Table) -> pa.Table:
+        market = Market(rows.drop_columns("market").sort_by([(name, "ascending") for name in VECTOR_PAIR]))
+        trade(market, rows["phase"][0].as_py())
+        return market.table()
 
-    grouping = ["market", "phase", "has_rivals"]
-    market = f"int(pmod(hash(component) + pmod(xxhash64({vector}), n_shares), {n_markets})) AS market"
-    dealt = pairs.selectExpr("*", market, "n_shares > 1 AS has_rivals").repartitionById(n_markets, "market")
-    return dealt.groupBy(*grouping).applyInArrow(run, pairs.schema.toNullable())
+    n_tasks = tasks_for(pairs.sparkSession, 4 * n_pairs)
+    market = f"int(pmod(xxhash64(component, {region}), {max(n_tasks, math.ceil(n_pairs / TASK_EDGES))})) AS market"
+    dealt = pairs.selectExpr("*", market).repartitionById(n_tasks, "market")
+    return dealt.groupBy("market", "phase").applyInArrow(run, pairs.schema.toNullable())
 
 
 def _progress(traded: DataFrame, slack: float) -> DataFrame:
