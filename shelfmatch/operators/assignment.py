@@ -17,7 +17,6 @@ unless too much was outbid, which takes many pairs between regions. Then the mar
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import reduce
 from itertools import count, product
@@ -37,7 +36,7 @@ from shelfmatch.sources.scratch import materialize, measure, release, stage
 
 # A draw adds about this many pairs of a vector to the shortlist, and two more for each of its copies.
 DRAWN_PAIRS = 30
-# About the most shortlisted pairs of one region, and of one market.
+# About the most shortlisted pairs of one region.
 TASK_EDGES = 2_000_000
 # Each step is this many times finer than the one before.
 STEP_RATIO = 6
@@ -153,9 +152,9 @@ def _auction(shortlist: DataFrame, phases: list[Phase], slack: float) -> DataFra
     pairs = _with_regions(shortlist).selectExpr(
         "*", luck, "0L AS units", "double('inf') AS left_price", "0D AS right_price", f"{_OPENING} AS phase"
     )
-    n_pairs, finished, spent = size["n_rows"], [], []
+    n_markets, finished, spent = tasks_for(pairs.sparkSession, 4 * size["n_rows"]), [], []
     while True:
-        traded, _ = stage(_one_pass(pairs, phases, n_pairs))
+        traded, _ = stage(_one_pass(pairs, phases, n_markets))
         release(*spent)
         is_done = f"has_ended AND reached IN ({_OPENING}, {len(phases) - 1})"
         progress, size = measure(_progress(traded, slack / 2), n_done=f"count_if({is_done})")
@@ -173,7 +172,7 @@ def _auction(shortlist: DataFrame, phases: list[Phase], slack: float) -> DataFra
         pairs, spent = judged.where(f"NOT ({is_done})").withColumns(changes).select(*traded.columns), [traded]
 
 
-def _one_pass(pairs: DataFrame, phases: list[Phase], n_pairs: int) -> DataFrame:
+def _one_pass(pairs: DataFrame, phases: list[Phase], n_markets: int) -> DataFrame:
     """The bidders of each market outbid each other, and then each vector keeps the best bids of all markets."""
 
     def bid(market: Market, phase: int) -> None:
@@ -186,11 +185,11 @@ def _one_pass(pairs: DataFrame, phases: list[Phase], n_pairs: int) -> DataFrame:
         step, side = (phases[-1][0], "left") if phase == _OPENING else phases[phase]
         market.settle(side, step)
 
-    offered = _in_markets(pairs, _of_bidder("region"), n_pairs, bid)
-    return _in_markets(offered, "if(phase % 2 = 0, right_region, left_region)", n_pairs, settle)
+    offered = _in_markets(pairs, _of_bidder("region"), n_markets, bid)
+    return _in_markets(offered, "if(phase % 2 = 0, right_region, left_region)", n_markets, settle)
 
 
-def _in_markets(pairs: DataFrame, region: str, n_pairs: int, trade: Callable[[Market, int], None]) -> DataFrame:
+def _in_markets(pairs: DataFrame, region: str, n_markets: int, trade: Callable[[Market, int], None]) -> DataFrame:
     """Deal the pairs out by component and ``region``, and return them after ``trade`` in their phase."""
 
     def run(rows: pa.Table) -> pa.Table:
@@ -198,9 +197,8 @@ def _in_markets(pairs: DataFrame, region: str, n_pairs: int, trade: Callable[[Ma
         trade(market, rows["phase"][0].as_py())
         return market.table()
 
-    n_tasks = tasks_for(pairs.sparkSession, 4 * n_pairs)
-    market = f"int(pmod(xxhash64(component, {region}), {max(n_tasks, math.ceil(n_pairs / TASK_EDGES))})) AS market"
-    dealt = pairs.selectExpr("*", market).repartitionById(n_tasks, "market")
+    market = f"int(pmod(xxhash64(component, {region}), {n_markets})) AS market"
+    dealt = pairs.selectExpr("*", market).repartitionById(n_markets, "market")
     return dealt.groupBy("market", "phase").applyInArrow(run, pairs.schema.toNullable())
 
 

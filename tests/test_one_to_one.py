@@ -102,6 +102,7 @@ def test_a_dense_cluster_with_shared_preferences_ends_in_bounded_passes(spark, m
 def test_a_chain_of_clusters_that_fills_several_markets_ends_with_the_opening(spark, monkeypatch):
     passes = watch(monkeypatch, "_one_pass")
     monkeypatch.setattr(assignment, "TASK_EDGES", 400)
+    monkeypatch.setattr(assignment, "tasks_for", lambda spark, n_rows: 4)
     scores = {pair: score for first in range(0, 240, 6) for pair, score in shared_preferences(6, first).items()}
     # The least liked listing of each cluster is a bundle, which also resembles the best product of the one before.
     scores |= {(first - 1, first): 0.3 for first in range(6, 240, 6)}
@@ -115,6 +116,7 @@ def test_a_vector_that_two_markets_sell_is_linked_once(spark, monkeypatch):
     """Every product of a path is a region of its own, and two of them like each of the good listings best."""
     passes = watch(monkeypatch, "_one_pass")
     monkeypatch.setattr(assignment, "TASK_EDGES", 1)
+    monkeypatch.setattr(assignment, "tasks_for", lambda spark, n_rows: 12)
     scores = {(n, n + step): 0.9 - n / 100 if (n + step) % 2 else 0.6 + n / 100 for n in range(6) for step in (0, 1)}
     flows = assignment.heaviest_flows(vector_pairs(spark, scores), tolerance=0.06).toPandas()
     assert flows.left_vector.is_unique and flows.right_vector.is_unique and passes.call_count > 1
