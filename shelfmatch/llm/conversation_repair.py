@@ -7,11 +7,13 @@
 
 A very long conversation is cut into segments from its end. Each is first summed up for every way in which it
 could be entered and followed. Chaining those summaries tells each segment its own, and it is then solved alone.
+Its texts move twice, so that they need not meet in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from shelfmatch.llm.repair_automaton import AFTER_USER, CLOSINGS, EDIT_COSTS, START, SuffixGraph, transfer
+from shelfmatch.llm.repair_automaton import AFTER_SYSTEM, CLOSINGS, EDIT_COSTS, START, SuffixGraph, transfer
 from shelfmatch.llm.turns import VISIBLE, clean_turns, conversation_ids, number_turns
 from shelfmatch.operators.scaling import as_lookup, tasks_for
 from shelfmatch.sources.scratch import stage
 
 # The most turns of one conversation that are gathered in one row.
 SEGMENT_TURNS = 8_192
+# The most text of one conversation that a window holds in memory.
+WINDOW_BYTES = 32 * 2**20
 # A task starts a new graph at this size. Its signatures come ordered by their endings, so it loses one path only.
 GRAPH_NODES = 500_000
 
@@ -41,6 +45,7 @@ _PLANS = pa.schema(
         "cost": pa.int64(),
         "edits": pa.list_(pa.string()),
         "states": pa.list_(pa.int8()),
+        "offsets": pa.list_(pa.int32()),
     }
 )
 _TRANSFER = pa.struct({"heads": pa.list_(pa.int16()), "exits": pa.list_(pa.list_(pa.int8()))})
@@ -76,7 +81,7 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     """
     turns = clean_turns(turns)
     diagnosed = _diagnose(turns)
-    segments, size = stage(_segments(diagnosed), n_later="count_if(segment > 0)")
+    segments, size = stage(_segments(diagnosed), n_later="count_if(segment > 0)", n_bulky="count_if(is_bulky)")
     ids = conversation_ids(segments, conversations)
     if size["n_later"]:
         surrounded = segments.join(as_lookup(_surroundings(segments)), ["conv_id", "segment"], "left")
@@ -85,15 +90,21 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
         segments = segments.selectExpr("*", "0L AS tail", f"{START}L AS entry")
     closing = F.when(F.col("segment") == 0, F.lit(list(CLOSINGS))[F.element_at("states", -1)]).otherwise("")
     planned = segments.join(as_lookup(_solve(segments)), _PROBLEM).withColumn("closing", closing)
-    return Repairs(_report(planned, ids), _repaired_turns(planned, diagnosed, turns))
+    if not size["n_bulky"]:
+        return Repairs(_report(planned, ids), _repair_whole(turns, planned))
+    bulky = as_lookup(segments.where("is_bulky").select("conv_id").distinct())
+    whole = _repair_whole(turns.join(bulky, "conv_id", "left_anti"), planned)
+    divided = _repair_segments(*(rows.join(bulky, "conv_id", "left_semi") for rows in (turns, diagnosed, planned)))
+    return Repairs(_report(planned, ids), whole.union(divided))
 
 
 def _diagnose(turns: DataFrame) -> DataFrame:
-    """``(conv_id, position, turn, initial, digest, fault)``, with positions counted from the end."""
+    """``(conv_id, position, turn, initial, digest, n_bytes, fault)``, with positions counted from the end."""
     flaw = F.when(~F.col("text").rlike(VISIBLE), "blank").when(
         ~F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1)).isin(*".!?"), "truncated"
     )
-    columns = ["turn", "digest", F.expr("rpad(role, 1) AS initial"), flaw.alias("flaw")]
+    n_bytes = F.expr("bigint(octet_length(role)) + octet_length(text) AS n_bytes")
+    columns = ["turn", "digest", F.expr("rpad(role, 1) AS initial"), n_bytes, flaw.alias("flaw")]
     numbered, _ = stage(number_turns(turns, *columns, from_end=True))
     repeated = (
         numbered.where("NOT flaw <=> 'blank'")
@@ -102,7 +113,7 @@ def _diagnose(turns: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     return numbered.join(as_lookup(repeated), ["conv_id", "digest"], "left").selectExpr(
-        "conv_id", "position", "turn", "initial", "digest", "if(position < earliest, 'duplicate', flaw) AS fault"
+        "* EXCEPT (flaw, earliest, n)", "if(position < earliest, 'duplicate', flaw) AS fault"
     )
 
 
@@ -115,6 +126,7 @@ def _segments(diagnosed: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"sort_array(collect_list(struct(position, role, {symbol} AS symbol)), false) AS own"),
             F.expr("sort_array(collect_set(turn)) AS numbers"),
+            F.expr("sum(n_bytes) AS n_bytes"),
             *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in FAULTS),
         )
         .selectExpr(
@@ -125,6 +137,7 @@ def _segments(diagnosed: DataFrame) -> DataFrame:
             "try_element_at(numbers, 1) AS first_number",
             "try_element_at(numbers, -1) AS last_number",
             "size(numbers) AS n_numbers",
+            f"segment > 0 OR n_bytes > {WINDOW_BYTES} AS is_bulky",
             *FAULTS,
         )
     )
@@ -159,7 +172,10 @@ def _surroundings(segments: DataFrame) -> DataFrame:
 
 
 def _solve(segments: DataFrame) -> DataFrame:
-    """The plan for each distinct problem. Only the path at a border between two ranges is solved in both."""
+    """The plan for each distinct problem. Only the path at a border between two ranges is solved in both.
+
+    ``offsets`` counts the repaired turns before each of the original ones, and in all.
+    """
 
     def solve_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = SuffixGraph()
@@ -168,7 +184,9 @@ def _solve(segments: DataFrame) -> DataFrame:
             for signature, tail, entry in zip(*(batch[name].to_pylist() for name in _PROBLEM)):
                 if len(graph) > most_nodes:
                     graph = SuffixGraph()
-                plans.append(graph.plan(graph.add(signature, tail), entry))
+                cost, edits, states = graph.plan(graph.add(signature, tail), entry)
+                offsets = accumulate((len(own) - own.count("D") for own in edits), initial=0)
+                plans.append((cost, edits, states, list(offsets)))
             yield pa.record_batch([*batch.columns, *map(list, zip(*plans))], _PLANS)
 
     most_nodes = GRAPH_NODES
@@ -207,29 +225,45 @@ def _report(planned: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _repaired_turns(planned: DataFrame, diagnosed: DataFrame, turns: DataFrame) -> DataFrame:
-    """Carry the plans out. A turn that stays is the only one with its digest, by which it fetches its text."""
-    n_turns = "length(replace(array_join(edits, ''), 'D'))"
-    n_before = f"sum({n_turns}) OVER (PARTITION BY conv_id ORDER BY segment DESC) - {n_turns} AS n_before"
-    in_segment = "OVER (PARTITION BY conv_id, segment ORDER BY at, n_inserted)"
-    steps = (
-        planned.selectExpr("conv_id", "segment", "states", "array_append(edits, closing) AS moves", n_before)
-        .repartition("conv_id", "segment")
-        .selectExpr("*", "posexplode(moves) AS (at, move)")
-        .selectExpr("*", "posexplode(regexp_extract_all(move, '[^D]', 0)) AS (n_inserted, edit)")
-        .selectExpr(
-            "* EXCEPT (states, moves, move)",
-            f"segment * {SEGMENT_TURNS} + size(moves) - 1 - at AS position",
-            f"if((states[at] = {AFTER_USER}) = (n_inserted % 2 = 0), 'assistant', 'user') AS due",
-        )
-        .selectExpr("*", f"n_before + row_number() {in_segment} - 1 AS turn")
-    )
+def _repair_whole(turns: DataFrame, planned: DataFrame) -> DataFrame:
+    """Number the turns of conversations with one segment. Their plans meet them where that has put them."""
+    position = "row_number() OVER (PARTITION BY conv_id ORDER BY turn DESC, role DESC, text DESC) AS position"
+    return _carry_out(planned.where("segment = 0"), turns.selectExpr("*", position), ["conv_id"])
+
+
+def _repair_segments(turns: DataFrame, diagnosed: DataFrame, planned: DataFrame) -> DataFrame:
+    """A turn that may stay is the only one with its digest, by which it fetches its text for its segment."""
     contents = turns.groupBy("conv_id", "digest").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    stayed = (
-        steps.where("edit != 'I'")
-        .join(diagnosed.select("conv_id", "position", "digest").hint("merge"), ["conv_id", "position"])
+    placed = (
+        diagnosed.where("fault IS NULL OR fault = 'truncated' OR position = 1")
         .join(contents.hint("merge"), ["conv_id", "digest"])
+        .selectExpr("*", f"(position - 1) DIV {SEGMENT_TURNS} AS segment")
+    )
+    return _carry_out(planned, placed, ["conv_id", "segment"])
+
+
+def _carry_out(planned: DataFrame, turns: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace the turn at each ``position`` by what its edits leave. The last one adds the closing insertions."""
+    so_far = "OVER (PARTITION BY conv_id ORDER BY segment DESC)"
+    plans = planned.selectExpr(
+        *keys,
+        "edits",
+        "closing",
+        "offsets",
+        f"sum(element_at(offsets, -1)) {so_far} - element_at(offsets, -1) AS n_before",
+        f"max(int(array_contains(states, {AFTER_SYSTEM}))) {so_far} AS n_system",
     )
-    return stayed.selectExpr("conv_id", "turn", "if(edit = 'K', role, due) AS role", "text", "edit").union(
-        steps.where("edit = 'I'").selectExpr("conv_id", "turn", "due", "''", "edit")
+    return (
+        turns.select(*keys, "position", "role", "text")
+        .join(plans.hint("merge"), keys)
+        .selectExpr("*", f"int(size(edits) - 1 - (position - 1) % {SEGMENT_TURNS}) AS at")
+        .selectExpr("*", "n_before + offsets[at] AS first_turn", "edits[at] || if(position = 1, closing, '') AS move")
+        .selectExpr("*", "posexplode(regexp_extract_all(move, '[^D]', 0)) AS (n, edit)")
+        .selectExpr(
+            "conv_id",
+            "first_turn + n AS turn",
+            "if(edit = 'K', role, if((first_turn + n + n_system) % 2 = 0, 'user', 'assistant')) AS role",
+            "if(edit = 'I', '', text) AS text",
+            "edit",
+        )
     )

@@ -116,6 +116,19 @@ def test_conversations_too_long_for_a_task_get_the_same_repairs(spark, low_limit
     assert in_order(found.collect()) == in_order(brute_force(conversations_of(rows)))
 
 
+def test_conversations_with_too_much_text_for_a_window_get_the_same_repairs(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "WINDOW_BYTES", 120)
+    rows = mixed_turns()
+    found = jobs.repair_report(frame(spark, rows, TURNS))
+    assert in_order(found.collect()) == in_order(brute_force(conversations_of(rows)))
+
+
+def test_texts_are_shuffled_once_for_both_repair_and_checksum(spark, capsys):
+    jobs.repair_report(frame(spark, mixed_turns(), TURNS)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\b(text|value)#", columns)]) == 1
+
+
 def test_a_repair_by_hand(spark):
     long = prose(random.Random(2), 600_000) + "."
     said = [("system", "Be brief."), ("assistant", "Hello!"), ("user", long), ("user", long), ("user", "It is")]
