@@ -72,6 +72,7 @@ def scan_secrets(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Every row with the ``secrets`` in its whole ``text``, as an array of ``(kind, start, end)``.
 
@@ -79,11 +80,14 @@ def scan_secrets(
     given. Those of one kind are leftmost and do not overlap, while different kinds may cover the same
     characters. ``allow_list`` suppresses only findings by entropy, never those of a pattern.
 
+    A pattern's span is the secret alone, which is what redaction should remove. With ``whole_matches`` it is all
+    that the pattern matched, so that the span of ``password = ...`` begins at the name.
+
     A null or empty text has no secrets, and a text of any length is scanned whole. Other columns and repeated
     rows are kept, and a column named ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    found = [_pattern_spans(text, pattern, order) for order, pattern in enumerate(patterns)]
+    found = [_pattern_spans(text, pattern, order, whole_matches) for order, pattern in enumerate(patterns)]
     found += [_entropy_spans(text, own, allow_list, order) for order, own in enumerate(classes, len(patterns))]
     spans = F.sort_array(F.concat(F.array().cast(_SPANS), *found))
     secrets = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -161,10 +165,10 @@ def _width(run: Column, own: CharacterClass) -> Column:
     return F.least(F.length(run), F.lit(own.window))
 
 
-def _pattern_spans(text: Column, pattern: Pattern, order: int) -> Column:
+def _pattern_spans(text: Column, pattern: Pattern, order: int, whole_matches: bool) -> Column:
     def secret_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match)
-        return F.when(length >= pattern.min_length, length)
+        return F.when(length >= pattern.min_length, F.length(match) if whole_matches else length)
 
     return _spans(text, pattern.regex, pattern.kind, order, secret_length)
 

@@ -27,9 +27,9 @@ def entropy(run: str, window: int) -> float:
     return max(-sum(n / window * math.log2(n / window) for n in counts) for counts in windows)
 
 
-def brute_force(text: str) -> list[tuple[str, int, int]]:
+def brute_force(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, least in KINDS
         for match in re.finditer(regex, text)
         if len(match[group]) >= least
@@ -59,7 +59,7 @@ def test_findings_equal_brute_force(spark, tmp_path):
     rows = [(n % 500 or None, text, None, None, None) for n, text in enumerate(texts + texts[-5:])]
     expected = []
     for doc_id, text, *_ in rows:
-        spans = brute_force(text or "")
+        spans = brute_force(text or "", whole_matches=True)
         base = [span for span in spans if not span[0].startswith("entropy")]
         base_text, all_text = (",".join(":".join(map(str, span)) for span in own) for own in (base, spans))
         counts = [sum(span[0] == kind for span in base) for kind, *_ in KINDS]
@@ -133,3 +133,11 @@ def test_the_window_stops_only_once_it_has_had_enough(spark):
     own = CHARACTER_CLASSES[-1]
     stopped, whole = runs.select(peak_entropy(runs.run, own, enough=2.5), peak_entropy(runs.run, own)).first()
     assert 2.5 < stopped < 3 < 4.5 < whole
+
+
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    # Made-up credentials. The second value is too short, although its whole assignment is not.
+    text = "😀 Password = 'hunter22' token=abcde"
+    found = jobs.secret_findings(spark, write_tables(tmp_path, documents=[(1, text, None, None, None)])).first()
+    assert tuple(found) == (1, 1, 0, 0, hashlib.sha256(b"assign:2:22").hexdigest(), "assign:2:22")
+    assert redact_secrets(scan_secrets(frame(spark, [(1, text)])), "#").first().text == "😀 Password = '#' token=abcde"
