@@ -11,7 +11,10 @@ one region, and each round forms new regions from the open matches alone.
 
 from __future__ import annotations
 
-from itertools import count
+import heapq
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +23,20 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import BILLION, least_billionths
 from shelfmatch.operators.graph import connected_components
-from shelfmatch.operators.scaling import as_lookup, balanced_join, tasks_for
-from shelfmatch.operators.similarity import similar_within
+from shelfmatch.operators.scaling import as_lookup, balanced_join, broadcast_if_small, tasks_for
+from shelfmatch.operators.similarity import SLACK, similar_within
 from shelfmatch.operators.vectors import VectorSet
-from shelfmatch.sources.scratch import materialize, release, stage
+from shelfmatch.sources.scratch import materialize, measure, release, stage
 
 # About the most entities in one region.
-REGION_ENTITIES = 1_000
+REGION_ENTITIES = 20_000
+# Smaller regions are handed to Python together, about this many nodes at a time.
+PACK_NODES = 5_000
 # A change must add more value than this.
 MIN_GAIN = 1e-7
 
+_Vector = dict[int, float]
+
 
 def cohesive_groups(vectors: VectorSet, threshold: float) -> DataFrame:
     """``(side, id, entity_id, entity_size)`` for every record. An entity is named by its least ``side:id``.
@@ -46,7 +53,7 @@ def cohesive_groups(vectors: VectorSet, threshold: float) -> DataFrame:
     for key, end in (("left_vector", "a"), ("right_vector", "b")):
         edges = materialize(balanced_join(edges, nodes.select("vector", "node").toDF(key, end), [key]).drop(key))
 
-    found = _search(nodes.select("node", "copies", "terms", "weights"), edges, threshold)
+    found = _search(nodes.select("node", "copies", "terms", "weights", "rests"), edges, threshold)
     members = materialize(
         records.join(as_lookup(found), "node", "left").selectExpr("side", "id", "coalesce(entity, node) AS entity")
     )
@@ -58,15 +65,20 @@ def _search(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
     """``(node, entity)`` for the nodes of the matches ``(a, b)``."""
     state, size = stage(edges.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS entity"))
     edges = edges.selectExpr("a", "b", "a AS a_entity", "b AS b_entity", "true AS is_open")
-    n_tasks, spent = tasks_for(nodes.sparkSession, 50 * size["n_rows"]), [state]
+    spent = [state]
     for number in count():
         regions = _regions(edges.where("is_open").select("a_entity", "b_entity").toDF("a", "b"), number)
-        placed = state.select("node", "entity").join(as_lookup(regions), "entity", "left")
+        placed, size = measure(
+            state.select("node", "entity").join(as_lookup(regions), "entity", "left"), n_active="count(region)"
+        )
+        active = broadcast_if_small(placed.where("region IS NOT NULL"), 48 * size["n_active"])
+        n_tasks = tasks_for(nodes.sparkSession, 50 * size["n_active"])
+        n_packs = n_tasks * (size["n_active"] // (n_tasks * PACK_NODES) + 1)
         searched = (
-            placed.where("region IS NOT NULL")
-            .join(nodes.hint("merge"), "node")
-            .repartition(n_tasks, "region")
-            .groupBy("region")
+            nodes.join(active, "node")
+            .selectExpr("*", f"pmod(xxhash64(region), {n_packs}) AS pack", f"int(pack % {n_tasks}) AS task")
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "pack")
             .applyInArrow(lambda rows: _improve(rows, threshold), "node long, entity long, region long, is_new boolean")
         )
         state, _ = stage(searched.unionByName(placed.where("region IS NULL").selectExpr("*", "false AS is_new")))
@@ -100,55 +112,127 @@ def _regions(links: DataFrame, number: int) -> DataFrame:
 
 
 def _improve(rows: pa.Table, threshold: float) -> pa.Table:
-    """Search one region. An entity is labelled by its least node, and ``is_new`` if its members have changed."""
-    rows = rows.sort_by("node")
-    before = np.unique(rows["entity"], return_inverse=True)[1]
-    region = _Region(rows, threshold, before.copy())
-    while region.move_nodes() or region.merge_entities() or region.split_unconnected():
-        pass
-    _, firsts, after, sizes = np.unique(region.labels, return_index=True, return_inverse=True, return_counts=True)
-    n_stayed = np.bincount(after, before == before[firsts][after])
-    is_new = (n_stayed != sizes) | (n_stayed != np.bincount(before)[before[firsts]])
-    entities = rows["node"].take(firsts[after])
-    return pa.table({"node": rows["node"], "entity": entities, "region": rows["region"], "is_new": is_new[after]})
+    """Search some regions. An entity is labelled by its least node, and ``is_new`` if its members have changed."""
+    rows = rows.sort_by([("region", "ascending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
+    terms, weights, rests = (rows[name].flatten().to_numpy() for name in ("terms", "weights", "rests"))
+    offsets = np.append(0, np.cumsum(rows["terms"].value_lengths())).tolist()
+    is_leading = np.hypot(weights, rests) * SLACK >= threshold
+    n_leading = np.bincount(rows["terms"].value_parent_indices().to_numpy()[is_leading], minlength=len(rows))
+    before, copies = rows["entity"].to_numpy(), rows["copies"].to_numpy()
+    n_before = Counter(before.tolist())
+    firsts, is_new = np.arange(len(rows)), np.zeros(len(rows), bool)
+    for start, end in pairwise([*np.unique(rows["region"], return_index=True)[1].tolist(), len(rows)]):
+        vectors = [dict(zip(terms[a:b].tolist(), weights[a:b].tolist())) for a, b in pairwise(offsets[start : end + 1])]
+        leading = [terms[a : a + n].tolist() for a, n in zip(offsets[start:end], n_leading[start:end])]
+        region = _Region(vectors, leading, copies[start:end].tolist(), before[start:end].tolist(), threshold)
+        while region.move_nodes() or region.merge_entities() or region.split_unconnected():
+            pass
+        for entity in region.entities.values():
+            members = [start + node for node in entity.nodes]
+            origins = set(before[members].tolist())
+            firsts[members], is_new[members] = min(members), len(origins) > 1 or n_before[min(origins)] != len(members)
+    entities = rows["node"].take(firsts)
+    return pa.table({"node": rows["node"], "entity": entities, "region": rows["region"], "is_new": is_new})
+
+
+def _dot(a: _Vector, b: _Vector) -> float:
+    return sum([a[term] * b[term] for term in a.keys() & b.keys()])
+
+
+class _Entity:
+    """Some ``nodes``, with the number of their records and the ``total`` of these records' vectors."""
+
+    def __init__(self) -> None:
+        self.nodes: set[int] = set()
+        self.n_records = 0
+        self.total: _Vector = {}
 
 
 class _Region:
-    """Sparse vectors with their ``labels``. Each step says whether it changed any."""
+    """Sparse vectors in labelled ``entities``. Each step says whether it changed any.
+
+    Two vectors that reach the threshold share one of their ``leading`` terms, so only the entities that these
+    terms name are tried, each through its total and the largest first. A move never scans the whole region.
+    """
 
-    def __init__(self, rows: pa.Table, threshold: float, labels: np.ndarray):
-        terms = rows["terms"].combine_chunks()
-        self._owners = terms.value_parent_indices().to_numpy()
-        self._terms = np.unique(terms.flatten(), return_inverse=True)[1]
-        self._weights = rows["weights"].combine_chunks().flatten().to_numpy()
-        self._copies, self._threshold, self._nodes = rows["copies"].to_numpy(), threshold, np.arange(len(rows))
-        self.labels = labels
+    def __init__(
+        self, vectors: list[_Vector], leading: list[list[int]], copies: list[int], names: list[int], threshold: float
+    ):
+        self._vectors, self._leading, self._copies, self._threshold = vectors, leading, copies, threshold
+        self.entities: dict[int, _Entity] = defaultdict(_Entity)
+        # For each leading term, how many nodes of each entity lead with it.
+        self._holders: dict[int, dict[int, int]] = defaultdict(dict)
+        numbers = {name: label for label, name in enumerate(sorted(set(names)))}
+        self._labels, self._free = [numbers[name] for name in names], list(range(len(numbers), len(names) + 1))
+        for node in range(len(names)):
+            self._count(node, 1)
 
     def move_nodes(self) -> bool:
-        return any([self._move(self._nodes == node) for node in self._nodes])
+        return any([self._move([node], vector, self._copies[node]) for node, vector in enumerate(self._vectors)])
 
     def merge_entities(self) -> bool:
-        return any([self._move(self.labels == label) for label in np.flatnonzero(np.bincount(self.labels) > 1)])
+        larger = [entity for _, entity in sorted(self.entities.items()) if len(entity.nodes) > 1]
+        return any([self._move(sorted(entity.nodes), entity.total, 1) for entity in larger])
 
     def split_unconnected(self) -> bool:
-        parts, least = self._nodes.copy(), (least_billionths(self._threshold) - 0.5) / BILLION
-        for node in np.flatnonzero(np.bincount(self.labels)[self.labels] > 1):
-            is_linked = (self.labels == self.labels[node]) & (self._scores(self._nodes == node) >= least)
-            parts[np.isin(parts, parts[is_linked])] = parts[node]
-        n_before, self.labels = len(np.unique(self.labels)), parts
-        return len(np.unique(parts)) > n_before
-
-    def _move(self, is_moved: np.ndarray) -> bool:
-        """Put some nodes of one entity where they add the most value. One label is always free, and adds none."""
-        counts = is_moved * self._copies
-        worth = (self._scores(counts) - self._threshold * counts.sum()) * (self._copies - counts)
-        values = np.bincount(self.labels, worth, len(self._nodes) + 1)
-        if np.isclose(values.max(), values[self.labels[is_moved][0]], rtol=1e-12, atol=MIN_GAIN):
+        n_before, least = len(self.entities), (least_billionths(self._threshold) - 0.5) / BILLION
+        for entity in list(self.entities.values()):
+            rest = set(entity.nodes)
+            while rest:
+                part = [rest.pop()]
+                for node in part:
+                    linked = {other for other in rest if _dot(self._vectors[node], self._vectors[other]) >= least}
+                    rest = rest - linked
+                    part.extend(linked)
+                if rest:
+                    self._relabel(part, heapq.heappop(self._free))
+        return len(self.entities) > n_before
+
+    def _move(self, nodes: list[int], vector: _Vector, times: int) -> bool:
+        """Put some nodes of one entity, which sum to ``times`` a vector, where they add the most value."""
+        own, n_records = self._labels[nodes[0]], sum(self._copies[node] for node in nodes)
+
+        def value_with(entity: _Entity) -> float:
+            return times * _dot(vector, entity.total) - self._threshold * n_records * entity.n_records
+
+        now = 0.0
+        if len(nodes) < len(self.entities[own].nodes):
+            rest = {term: self.entities[own].total[term] - times * weight for term, weight in vector.items()}
+            now = times * _dot(vector, rest) - self._threshold * n_records * (self.entities[own].n_records - n_records)
+        terms = {term for node in nodes for term in self._leading[node]}
+        others = set().union(*(self._holders[term] for term in terms)) - {own}
+        best, most = None, 0.0
+        for label in sorted(others, key=lambda label: -self.entities[label].n_records):
+            # No score exceeds 1, so from here on the entities are too small to offer more.
+            if (SLACK - self._threshold) * n_records * self.entities[label].n_records < max(most, now):
+                break
+            value = value_with(self.entities[label])
+            if value > most or (value == most > 0 and label < best):
+                best, most = label, value
+        if most - now <= MIN_GAIN + 1e-12 * abs(now):
             return False
-        self.labels[is_moved] = values.argmax()
+        self._relabel(nodes, heapq.heappop(self._free) if best is None else best)
         return True
 
-    def _scores(self, counts: np.ndarray) -> np.ndarray:
-        """Each node's summed score with so many copies of every node, through the sum of their vectors."""
-        total = np.bincount(self._terms, self._weights * counts[self._owners])
-        return np.bincount(self._owners, self._weights * total[self._terms], len(self._nodes))
+    def _relabel(self, nodes: Iterable[int], label: int) -> None:
+        for node in nodes:
+            self._count(node, -1)
+            self._labels[node] = label
+            self._count(node, 1)
+
+    def _count(self, node: int, sign: int) -> None:
+        """Add a node to the entity of its label, or with a negative sign take it out."""
+        label, times = self._labels[node], sign * self._copies[node]
+        entity = self.entities[label]
+        entity.nodes ^= {node}
+        entity.n_records += times
+        if entity.nodes:
+            total = entity.total
+            for term, weight in self._vectors[node].items():
+                total[term] = total.get(term, 0.0) + times * weight
+        else:
+            del self.entities[label]
+            heapq.heappush(self._free, label)
+        for term in self._leading[node]:
+            if n_holders := self._holders[term].pop(label, 0) + sign:
+                self._holders[term][label] = n_holders

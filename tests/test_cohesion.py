@@ -68,3 +68,27 @@ def test_copies_that_do_not_match_each_other_join_only_while_it_pays(spark, tmp_
     found = cohesive_entities(spark, data_dir)
     assert_no_single_change_gains(found, data_dir)
     assert 1 < found.where("id = 'a'").first().entity_size < 10
+
+
+def test_popular_products_that_bundles_link_settle_in_one_round(spark, tmp_path, monkeypatch):
+    rounds = Mock(wraps=cohesion._regions)
+    monkeypatch.setattr(cohesion, "_regions", rounds)
+    rng = np.random.default_rng(3)
+    words = [[f"word{product}_{n}" for n in range(12)] for product in range(12)]
+    left = {f"set{n}": " ".join(words[n] + words[n + 1]) for n in range(11)}
+    right = {f"r{n}": " ".join(rng.choice(words[n % 12], 5)) for n in range(1_300)}
+    data_dir = catalog_folder(tmp_path, left, right)
+    assert_no_single_change_gains(cohesive_entities(spark, data_dir), data_dir)
+    assert rounds.call_count == 1
+
+
+def test_the_scores_of_a_search_grow_in_step_with_a_popular_product(monkeypatch):
+    scores = Mock(wraps=cohesion._dot)
+    monkeypatch.setattr(cohesion, "_dot", scores)
+    n_nodes = 1_000
+    vectors = [{node: 0.6, -1: 0.8} for node in range(n_nodes)]
+    region = cohesion._Region(vectors, [list(own) for own in vectors], [1] * n_nodes, list(range(n_nodes)), 0.3)
+    while region.move_nodes() or region.merge_entities() or region.split_unconnected():
+        pass
+    assert [entity.n_records for entity in region.entities.values()] == [n_nodes]
+    assert scores.call_count < 10 * n_nodes
