@@ -8,7 +8,8 @@ its terms after ``t``. Splitting cells again and again is inclusion and exclusio
 Each level leaves fewer pairs, and equal remainders merge, so the commonest terms cost next to nothing. But a
 split copies a set once for each of its terms, while comparing two sets directly takes only a bit per term. So
 a cell is split while that is cheaper, and what is left is compared through bitmaps. The larger the catalogs, the
-deeper the splits, and the smaller the share of pairs that is ever compared.
+deeper the splits, and the smaller the share of pairs that is ever compared. A large cell is stored once, in
+blocks, so comparing it takes no more scratch space than its sets do.
 """
 
 from __future__ import annotations
@@ -23,17 +24,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.blocks import Blocks, map_block_pairs
 from shelfmatch.operators.scaling import broadcast_if_small, tasks_for
 from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.sources.scratch import measure, release, stage
 
 # A set is worth splitting if it would otherwise be compared with this many sets for each of its terms.
-PARTNERS_PER_TERM = 10_000
+# A split writes the set out once per term, whereas a comparison writes nothing.
+PARTNERS_PER_TERM = 200_000
 # About the most sets, and the most terms of these, that a tile holds of each side.
 TILE_SETS = 8_192
 TILE_TERMS = 250_000
 # Smaller cells are compared together, about this many sets at a time.
 PACK_SETS = 2_048
+# A set is shuffled to at most this many tiles. Larger grids are stored in blocks.
+MAX_COPIES = 2
+# A block holds the sets of at most this many rows or columns of tiles.
+BLOCK_TILES = 16
 
 # So many bitmaps stay in the processor's cache while they are united with others.
 _CACHED_ROWS = 128
@@ -53,6 +60,14 @@ class Level(NamedTuple):
     n_compared: int
 
 
+class _Sets(NamedTuple):
+    """Numbered terms with the ascending numbers of the sets that hold them, and each set's number of records."""
+
+    codes: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
+
+
 def count_sharing_pairs(left: VectorSet, right: VectorSet) -> int:
     """The number of left-right record pairs that share a term. Copies of a record add no work."""
     return sum((-1) ** depth * level.n_pairs for depth, level in enumerate(levels(left, right)))
@@ -142,30 +157,84 @@ def _compare(sets: DataFrame) -> tuple[int, int]:
     members = sets.selectExpr("*", part).selectExpr("2 * cell + part AS grid", "side", "terms", "n")
     height, width = (f"ceil(greatest({side}_sets / {TILE_SETS}, {side}_terms / {TILE_TERMS}))" for side in SIDES)
     filling = f"(left_sets + right_sets) / {PACK_SETS} + (left_terms + right_terms) / {TILE_TERMS}"
+    is_stored = f"greatest(height, width) > {MAX_COPIES} AS is_stored"
     grids, size = measure(
         _by_side(members, ["grid"], terms="size(terms)").selectExpr(
-            "*", f"{height} AS height", f"{width} AS width", f"{filling} < 1 AS is_small"
+            "*", f"{height} AS height", f"{width} AS width", is_stored, f"NOT is_stored AND {filling} < 1 AS is_small"
         ),
         n_compared="sum(left_sets::decimal(19) * right_sets)",
-        n_terms="sum(double(left_terms) * width + double(right_terms) * height)",
+        n_terms="sum(if(is_stored, 0, double(left_terms) * width + double(right_terms) * height))",
         n_packs=f"sum(if(is_small, {filling}, 0))",
+        n_stored_tiles="sum(if(is_stored, height * width, 0))",
+    )
+    shapes = grids.select("grid", "height", "width", "is_small", "is_stored")
+    members, n_pairs = members.join(broadcast_if_small(shapes, 80 * size["n_rows"]), "grid"), 0
+    if size["n_terms"]:
+        n_pairs += _count_shuffled(members.where("NOT is_stored"), size["n_terms"], math.ceil(size["n_packs"]) or 1)
+    if size["n_stored_tiles"]:
+        n_pairs += _count_stored(members.where("is_stored"), shapes.where("is_stored"), size["n_stored_tiles"])
+    return n_pairs, int(size["n_compared"])
+
+
+def _count_stored(members: DataFrame, shapes: DataFrame, n_tiles: int) -> int:
+    """The sharing record pairs of large grids, whose sets are written once however many tasks read them."""
+    n_cores = members.sparkSession.sparkContext.defaultParallelism
+    span = min(max(math.isqrt(n_tiles // (2 * n_cores)), 1), BLOCK_TILES)
+    counts = [f"ceil({length} / {span})" for length in ("height", "width")]
+    totals = shapes.selectExpr(*(f"sum({n})" for n in counts)).first()
+    left, right = (
+        Blocks(
+            members.where(f"side = '{side}'").selectExpr("grid", "terms", "n", f"pmod(xxhash64(terms), {n}) AS block"),
+            total,
+        )
+        for side, n, total in zip(SIDES, counts, totals)
     )
-    if not size["n_rows"]:
-        return 0, 0
-    n_tasks = tasks_for(sets.sparkSession, size["n_terms"])
+    return _total(map_block_pairs(left, right, _count_in_blocks, "n_pairs bigint"))
+
+
+def _count_shuffled(members: DataFrame, n_terms: float, n_packs: int) -> int:
+    """The sharing record pairs of small grids, whose sets are sent to each of their few tiles."""
+    n_tasks = tasks_for(members.sparkSession, n_terms)
     row, column = "pmod(xxhash64(terms), height)", "pmod(xxhash64(terms), width)"
-    pack = f"if(is_small, pmod(xxhash64(grid, tile), {math.ceil(size['n_packs']) or 1}), xxhash64(grid, tile)) AS pack"
-    shapes = broadcast_if_small(grids.select("grid", "height", "width", "is_small"), 64 * size["n_rows"])
-    counts = (
-        members.join(shapes, "grid")
-        .selectExpr("*", "explode(sequence(0, if(side = 'left', width, height) - 1)) AS other")
+    pack = f"if(is_small, pmod(xxhash64(grid, tile), {n_packs}), xxhash64(grid, tile)) AS pack"
+    return _total(
+        members.selectExpr("*", "explode(sequence(0, if(side = 'left', width, height) - 1)) AS other")
         .selectExpr("*", f"if(side = 'left', {row} * width + other, other * width + {column}) AS tile")
-        .selectExpr(*members.columns, "tile", pack, f"int(pmod(pack, {n_tasks})) AS task")
+        .selectExpr("grid", "side", "terms", "n", "tile", pack, f"int(pmod(pack, {n_tasks})) AS task")
         .repartitionById(n_tasks, "task")
         .groupBy("task", "pack")
         .applyInArrow(_count_in_tiles, "n_pairs bigint")
     )
-    return int(counts.selectExpr("sum(n_pairs::decimal(19))").first()[0]), int(size["n_compared"])
+
+
+def _total(counts: DataFrame) -> int:
+    return int(counts.selectExpr("sum(n_pairs::decimal(19))").first()[0])
+
+
+def _count_in_blocks(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
+    """The record pairs of two blocks that share a term, for one tile's worth of left sets at a time."""
+    # Sets that stand for many records are dearer to count, so they are kept together.
+    left = left.sort_by("n")
+    coded, left_owners = left["terms"].flatten().dictionary_encode(), left["terms"].value_parent_indices().to_numpy()
+    right_codes = pc.index_in(right["terms"].flatten(), coded.dictionary)
+    right_owners = right["terms"].value_parent_indices().filter(right_codes.is_valid()).to_numpy()
+    left_codes, right_codes = coded.indices.to_numpy(), right_codes.drop_null().to_numpy().astype(np.intp)
+    is_shared = np.bincount(right_codes, minlength=len(coded.dictionary))[left_codes] > 0
+    left_codes, left_owners = left_codes[is_shared], left_owners[is_shared]
+    first = 0
+    while first < len(left):
+        start = np.searchsorted(left_owners, first)
+        last = left_owners[start + TILE_TERMS] if start + TILE_TERMS < len(left_owners) else len(left)
+        end = min(first + TILE_SETS, last + 1)
+        own = slice(start, np.searchsorted(left_owners, end))
+        is_held = np.bincount(left_codes[own], minlength=len(coded.dictionary)) > 0
+        numbers, held = np.cumsum(is_held) - 1, np.flatnonzero(is_held[right_codes])
+        n_pairs = _count_sharing(
+            _Sets(numbers[right_codes[held]], right_owners[held], right["n"].to_numpy()),
+            _Sets(numbers[left_codes[own]], left_owners[own] - first, left["n"].to_numpy()[first:end]),
+        )
+        yield {"n_pairs": pa.array([n_pairs], pa.int64())}
+        first = end
 
 
 def _count_in_tiles(rows: pa.Table) -> pa.Table:
@@ -180,21 +249,28 @@ def _count_in_tiles(rows: pa.Table) -> pa.Table:
     is_shared = np.logical_and(*(np.bincount(codes[own], minlength=len(codes)) for own in (of_left, ~of_left)))
     left, right = of_left & is_shared[codes], ~of_left & is_shared[codes]
     codes = (np.cumsum(is_shared) - 1)[codes]
-
-    right_weights = np.pad(weights[~is_left], (0, 64 - np.count_nonzero(~is_left) % 64))
-    holders = np.zeros((np.count_nonzero(is_shared), len(right_weights) // 64), np.uint64)
-    words, bits = np.divmod(places[right], 64)
-    np.bitwise_or.at(holders, (codes[right], words), np.uint64(1) << bits.astype(np.uint64))
-
-    # A right set stands for several records, which are counted one binary digit of their number at a time.
-    values = 1 << np.arange(int(right_weights.max()).bit_length())
-    digits = np.packbits(right_weights & values[:, None] > 0, axis=1, bitorder="little").view(np.uint64)
-    left_weights, n_pairs = weights[is_left], 0
-    for own, partners in _unions(holders, codes[left], np.bincount(places[left])):
-        n_pairs += int(values @ np.bitwise_count(partners & digits[:, None]).sum(2, np.int64) @ left_weights[own])
+    n_pairs = _count_sharing(
+        _Sets(codes[left], places[left], weights[is_left]), _Sets(codes[right], places[right], weights[~is_left])
+    )
     return pa.table({"n_pairs": pa.array([n_pairs], pa.int64())})
 
 
+def _count_sharing(probes: _Sets, indexed: _Sets) -> int:
+    """The record pairs that share a term. Some indexed set must hold each term of the probes."""
+    weights = np.pad(indexed.weights, (0, 64 - len(indexed.weights) % 64))
+    holders = np.zeros((indexed.codes.max(initial=0) + 1, len(weights) // 64), np.uint64)
+    words, bits = np.divmod(indexed.owners, 64)
+    np.bitwise_or.at(holders, (indexed.codes, words), np.uint64(1) << bits.astype(np.uint64))
+
+    # An indexed set stands for several records, which are counted one binary digit of their number at a time.
+    values = 1 << np.arange(int(weights.max()).bit_length())
+    digits = np.packbits(weights & values[:, None] > 0, axis=1, bitorder="little").view(np.uint64)
+    return sum(
+        int(values @ np.bitwise_count(partners & digits[:, None]).sum(2, np.int64) @ probes.weights[own])
+        for own, partners in _unions(holders, probes.codes, np.bincount(probes.owners))
+    )
+
+
 def _unions(bitmaps: np.ndarray, chosen: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The numbers of some runs of ``chosen`` and the union of each one's bitmaps, until all runs are done."""
     starts, by_length = np.cumsum(lengths) - lengths, np.argsort(lengths)

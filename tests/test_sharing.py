@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from shelfmatch.operators import sharing
 from shelfmatch.operators.vectors import fit_vectors
 from tests import brute_force
 from tests.samples import corpus_of, crowded_catalogs
+from tests.shuffles import with_shuffled_bytes
 
 
 def vectors_of(spark, left: list[np.ndarray], right: list[np.ndarray]):
@@ -69,3 +72,17 @@ def test_the_pairs_compared_grow_far_slower_than_all_pairs(spark, eager_splits):
 @pytest.mark.parametrize("right", [{}, {"a": ""}, {"a": "desk"}])
 def test_catalogs_that_share_nothing(spark, right):
     assert sharing.count_sharing_pairs(*fit_vectors(corpus_of(spark, {"a": "lamp"}, right))[:2]) == 0
+
+
+@pytest.mark.parametrize("limit, value", [("TILE_SETS", 100), ("TILE_TERMS", 3_000)])
+def test_shuffles_grow_no_faster_than_the_catalogs(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(sharing, limit, value)
+    rng, shuffled = np.random.default_rng(4), []
+    for n_records in (400, 1_600):
+        sides = [[rng.integers(0, 3_000, 30) for _ in range(n_records)] for _ in range(2)]
+        sides = [side + 3 * side[:20] for side in sides]
+        vectors = vectors_of(spark, *sides)
+        n_pairs, n_bytes = with_shuffled_bytes(spark, partial(sharing.count_sharing_pairs, *vectors))
+        assert n_pairs == sharing_pairs(*sides, 3_000)
+        shuffled.append(n_bytes)
+    assert shuffled[1] < 4.4 * shuffled[0]
