@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.scores import BILLION, least_billionths, reaches
-from shelfmatch.operators.scaling import as_lookup, balanced_join
+from shelfmatch.operators.scaling import as_lookup, balanced_join, fits_broadcast
 from shelfmatch.operators.similarity import SLACK, VECTOR_PAIR, score_vectors
 from shelfmatch.operators.vectors import SIDES, VectorSet
 from shelfmatch.sources.scratch import stage
@@ -25,6 +25,7 @@ from shelfmatch.sources.scratch import stage
 N_BANDS = 6
 
 _SIGNATURE = ["term", "second"]
+_CROWDED_BYTES = 32
 
 
 def similar_flat_vectors(left: VectorSet, right: VectorSet, min_similarity: float) -> DataFrame:
@@ -43,7 +44,7 @@ def meetings(left: VectorSet, right: VectorSet, cut: float) -> DataFrame:
         own.distinct.selectExpr(f"'{side}' AS side", "vector", "terms", "weights", "rests")
         for side, own in zip(SIDES, (left, right))
     )
-    signatures, _ = stage(_signatures(left_rows.union(right_rows), cut), "side")
+    signatures = _signatures(left_rows.union(right_rows), cut)
     # The product of two bounds reaches the cut if their losses add up to at most the number of bands.
     loss = f"least({N_BANDS} * log({cut}D, least(bound, 1)), {N_BANDS})"
     bands = f"explode(sequence(0, least(int({N_BANDS} - {loss}), {N_BANDS - 1})))", f"least(int({loss}), {N_BANDS - 1})"
@@ -57,22 +58,38 @@ def meetings(left: VectorSet, right: VectorSet, cut: float) -> DataFrame:
 
 
 def _signatures(vectors: DataFrame, cut: float) -> DataFrame:
-    """``(side, vector, term, second, bound)``. A term that stands alone is its own ``second``."""
-    leading = (
+    """``(side, vector, term, second, bound)``, cheap to read twice. A term that stands alone is its own ``second``.
+
+    A vector has many signatures, so they are made from it as it is read, unless that takes a shuffle.
+    """
+    leading = _leading_terms(vectors, cut)
+    saving = "double(count_if(side = 'left')) * count_if(side = 'right') - sum(n_couples) AS saving"
+    savings = leading.groupBy("term").agg(F.expr(saving))
+    crowded = as_lookup(savings.where("saving > 0").selectExpr("term", "true AS is_crowded"))
+    if fits_broadcast(_CROWDED_BYTES * crowded.count()):
+        return _singles_and_couples(leading.join(crowded, "term", "left"), cut)
+    # A shuffle by term would move a vector's arrays once per term, so the places of crowded terms come to the vector.
+    places = leading.join(crowded, "term", "left_semi").groupBy("side", "vector").agg(F.expr("collect_list(i) places"))
+    placed = _leading_terms(vectors.join(as_lookup(places), ["side", "vector"], "left"), cut)
+    marked = placed.selectExpr("*", "array_contains(places, i) AS is_crowded")
+    return stage(_singles_and_couples(marked, cut), "side")[0]
+
+
+def _leading_terms(vectors: DataFrame, cut: float) -> DataFrame:
+    """Repeat each vector for every ``term``, at place ``i``, from which on its length is at least ``cut``."""
+    return (
         vectors.selectExpr("*", f"size(filter(rests, rest -> rest >= {cut}D)) + 1 AS n_leading")
         .selectExpr("*", "posexplode(terms) AS (i, term)")
-        .selectExpr("side", "vector", "i", "term", "n_leading - i AS n_couples", "hypot(weights[i], rests[i]) AS bound")
-        .where(f"bound >= {cut}D")
+        .selectExpr("*", "n_leading - i AS n_couples")
+        .where(f"hypot(weights[i], rests[i]) >= {cut}D")
     )
-    saving = "double(count_if(side = 'left')) * count_if(side = 'right') - sum(n_couples) AS saving"
-    crowded = as_lookup(leading.groupBy("term").agg(F.expr(saving)).where("saving > 0").select("term"))
-    places = leading.join(crowded, "term", "left_semi").groupBy("side", "vector").agg(F.expr("collect_list(i) places"))
-    couples = (
-        vectors.join(as_lookup(places), ["side", "vector"])
-        .selectExpr("*", "explode(places) AS i")
-        .selectExpr("*", "explode(sequence(i, size(terms) - 1)) AS j")
-        .selectExpr("side", "vector", "terms[i]", "terms[j]", "hypot(weights[i], if(j > i, rests[j - 1], 0)) AS bound")
+
+
+def _singles_and_couples(leading: DataFrame, cut: float) -> DataFrame:
+    """A signature for each leading term, or, if it ``is_crowded``, one for each of its couples."""
+    rest = "CASE WHEN j > i THEN rests[j - 1] WHEN is_crowded THEN 0 ELSE rests[i] END"
+    return (
+        leading.selectExpr("*", "explode(sequence(i, if(is_crowded, size(terms) - 1, i))) AS j")
+        .selectExpr("side", "vector", "term", "terms[j] AS second", f"hypot(weights[i], {rest}) AS bound")
         .where(f"bound >= {cut}D")
     )
-    singles = leading.join(crowded, "term", "left_anti").selectExpr("side", "vector", "term", "term AS second", "bound")
-    return singles.union(couples)

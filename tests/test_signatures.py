@@ -40,3 +40,11 @@ def test_unrelated_records_seldom_meet(spark):
     # Six of a record's ten terms lead it, so single terms would cause at least this many meetings.
     on_single_terms = 1_000 * (6 * 5_000 / 1_000) ** 2
     assert met.count() < on_single_terms / 10
+
+
+def test_signatures_are_made_from_the_vectors_without_a_table_of_their_own(spark):
+    rng = np.random.default_rng(3)
+    left, right = unweighted(spark, *([rng.choice(20, 6, replace=False) for _ in range(100)] for _ in range(2)))
+    met = signatures.meetings(left, right, 0.7)
+    assert met.where("term != second").count() > 0
+    assert set(met.inputFiles()) <= {*left.records.inputFiles(), *right.records.inputFiles()}
