@@ -197,7 +197,8 @@ def ranking_quality(spark: SparkSession, data_dir: str, depths: Sequence[int] =
     left, right, _ = catalogs.vectors()
     gold = materialize(known_pairs(catalogs.gold, left, right))
     judged = left.restrict(gold.selectExpr("left_id AS id"))
-    return evaluation.ranking_metrics(nearest_records(judged, right, max(depths)), gold, depths)
+    ranked = nearest_records(judged, right, max(depths), down_to=gold)
+    return evaluation.ranking_metrics(ranked, gold, depths)
 
 
 def blocking_quality(
